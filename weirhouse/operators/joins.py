@@ -59,6 +59,21 @@ def enrich(facts: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataF
     return facts
 
 
+def with_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Here, null does match null."""
+    return _filter_by(rows, others, on, "left_semi")
+
+
+def without_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out."""
+    return _filter_by(rows, others, on, "left_anti")
+
+
+def _filter_by(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in on))
+    return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in on], how)
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,

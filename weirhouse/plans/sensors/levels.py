@@ -185,7 +185,8 @@ def run_level_histogram(
     spark: SparkSession, readings: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain a count of each sensor's levels and return it."""
-    counts = totals.value_histogram(stream_readings(spark, readings, pace), SENSOR, "vc", "vc_count")
+    stream = stream_readings(spark, readings, pace)
+    counts = totals.value_histogram(stream, SENSOR, "vc", "vc_count")
     return run_aggregation(counts, output, pace, [*SENSOR, "vc"])
 
 

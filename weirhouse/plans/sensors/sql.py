@@ -159,7 +159,9 @@ FROM readings WHERE start10 % 60 = 0 GROUP BY ALL
 
 WINDOW_TOP_VALUES = f"""
 WITH {_READINGS},
-counts AS (SELECT window_start + 10 AS window_end, vc, count(*) AS vc_count FROM slides GROUP BY ALL)
+counts AS (
+    SELECT window_start + 10 AS window_end, vc, count(*) AS vc_count FROM slides GROUP BY ALL
+)
 SELECT window_end,
        CAST(row_number() OVER (PARTITION BY window_end ORDER BY vc_count DESC, vc) AS INT) AS rank,
        vc, vc_count

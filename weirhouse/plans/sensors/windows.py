@@ -54,8 +54,12 @@ def run_tumbling_windows(
         [*SENSOR, "window_start", "window_end"],
         {**_count_and_sum(), "vc_max": max_of("vc")},
     )
-    stream = assign_windows(stream_readings(spark, readings, pace), "ts", size)
-    run_batches(stream.select(*windows.keys, "vc"), output, lambda b: windows.add(b.rows, b.id), pace)
+
+    def process(batch: MicroBatch) -> None:
+        windows.add(assign_windows(batch.rows, "ts", size), batch.id)
+
+    stream = stream_readings(spark, readings, pace).select(*SENSOR, "ts", "vc")
+    run_batches(stream, output, process, pace)
     return windows.read()
 
 
@@ -141,8 +145,8 @@ def arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which raw lines kept arriving, cut by ten seconds of silence."""
-    lines = SENSOR_LINES.load(spark, data_dir)
-    stretches = sessions(lines, [], F.unix_millis("arrived_at"), FEED_GAP_MS, record_count=row_count())
+    lines, arrival = SENSOR_LINES.load(spark, data_dir), F.unix_millis("arrived_at")
+    stretches = sessions(lines, [], arrival, FEED_GAP_MS, record_count=row_count())
     return stretches.withColumnsRenamed({"session_start": "start_ms", "session_end": "end_ms"})
 
 
@@ -157,7 +161,8 @@ def _closed(windows: DataFrame) -> DataFrame:
 def sensor_count_windows(readings: DataFrame, size: int, step: int) -> DataFrame:
     """After every ``step`` readings of a sensor, its last ``size``."""
     numbered = running.running_count(readings, SENSOR, ARRIVAL, "n")
-    return _closed(running.count_windows(numbered, SENSOR, "n", size, step, **_count_window_totals()))
+    windows = running.count_windows(numbered, SENSOR, "n", size, step, **_count_window_totals())
+    return _closed(windows)
 
 
 def run_count_windows(

@@ -47,7 +47,9 @@ def _facts(dictionary: DataFrame) -> dict[str, _Fact]:
     }
 
 
-def run_trade_backfill(spark: SparkSession, changes: str, dictionary: str, output: str) -> DataFrame:
+def run_trade_backfill(
+    spark: SparkSession, changes: str, dictionary: str, output: str
+) -> DataFrame:
     """Replace all fact tables, each in one folder per day, and return their control totals.
 
     The feed is parsed once. The facts are the same functions that the streaming

@@ -41,7 +41,8 @@ def run_image_decoding(
     spark: SparkSession, images: str, output: str, key: str = "id", pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Store a feed of before and after images as change rows, and return them."""
-    return run_to_files(decode_row_images(ROW_CHANGES.stream(spark, images, pace), key), output, pace)
+    changes = decode_row_images(ROW_CHANGES.stream(spark, images, pace), key)
+    return run_to_files(changes, output, pace)
 
 
 def change_feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:

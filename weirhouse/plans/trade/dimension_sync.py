@@ -85,7 +85,8 @@ class DimensionStore:
         if rule is None:
             raise KeyError(f"no rule routes changes to {name!r}")
         in_folder = F.col("dimension") == folder_name(F.lit(name))
-        rows = self._cells.read().where(in_folder & is_named).groupBy(F.col("row_key").alias("_key"))
+        cells = self._cells.read().where(in_folder & is_named)
+        rows = cells.groupBy(F.col("row_key").alias("_key"))
         return rows.pivot("column_name", rule["columns"]).agg(F.max("column_value")).drop("_key")
 
 

@@ -86,7 +86,9 @@ def lines_with_product_version(changes: DataFrame) -> DataFrame:
         "seq", *fields("id", "sku_id", "order_price")
     )
     versions = select_changes(changes, "sku_info", *UPSERTS).select(
-        "seq", F.col("seq").alias("version_seq"), *fields("sku_name", list_price="price", sku_id="id")
+        "seq",
+        F.col("seq").alias("version_seq"),
+        *fields("sku_name", list_price="price", sku_id="id"),
     )
     return as_of_join(lines, versions, ["sku_id"], time="seq", fact_id="seq")
 

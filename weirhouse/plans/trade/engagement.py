@@ -62,7 +62,8 @@ def coupon_orders(changes: DataFrame) -> DataFrame:
     """Coupons that went from unused to reserved for an order."""
     reserved = {"coupon_status": COUPON_RESERVED}
     updates = select_changes(changes, "coupon_use", UPDATE, having=reserved)
-    return _coupon_use(updates.where(old("coupon_status") == COUPON_UNUSED), order_time="using_time")
+    was_unused = old("coupon_status") == COUPON_UNUSED
+    return _coupon_use(updates.where(was_unused), order_time="using_time")
 
 
 def coupon_payments(changes: DataFrame) -> DataFrame:

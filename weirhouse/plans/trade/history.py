@@ -71,7 +71,8 @@ def _linked(changes: DataFrame, tables: Sequence[str]) -> DataFrame:
     is_discount = table.isin(*DISCOUNT_TABLES)
     order_id = F.when(table == "order_info", data("id")).when(~is_discount, data("order_id"))
     line_id = F.when(table == "order_detail", data("id")).when(is_discount, data("order_detail_id"))
-    return changes.where(table.isin(*tables)).withColumns({"order_id": order_id, "line_id": line_id})
+    links = {"order_id": order_id, "line_id": line_id}
+    return changes.where(table.isin(*tables)).withColumns(links)
 
 
 def _known(changes: DataFrame, link: str) -> DataFrame:

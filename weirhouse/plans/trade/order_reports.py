@@ -99,7 +99,9 @@ def order_value_by_province(changes: DataFrame) -> DataFrame:
         return latest_per_key(known, ["id"], "seq").drop("seq")
 
     orders = inserted("order_info", *fields("province_id")).withColumnRenamed("id", "order_id")
-    lines = inserted("order_detail", *fields("order_id", "split_total_amount"), day_of("create_time"))
+    lines = inserted(
+        "order_detail", *fields("order_id", "split_total_amount"), day_of("create_time")
+    )
     provinces = dimension_rows(changes, ["base_province"]).select(
         *fields(province_id="id", province_name="name")
     )

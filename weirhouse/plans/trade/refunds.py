@@ -149,7 +149,9 @@ def run_paid_refunds(
     spark: SparkSession, changes: str, dictionary: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append to the paid refund fact table and return it."""
-    return _append_refund_fact(spark, paid_refunds, REFUND_TABLES, changes, dictionary, output, pace)
+    return _append_refund_fact(
+        spark, paid_refunds, REFUND_TABLES, changes, dictionary, output, pace
+    )
 
 
 class RefundSummary:
@@ -198,8 +200,9 @@ class RefundSummary:
             .where("seconds IS NOT NULL")
             .select("seconds", "user_id", "order_id", "sku_id")
             .distinct()
+            .withColumn("stt", clock_text(F.col("seconds")))
         )
-        return self._refunds.write(refunds.withColumn("stt", clock_text(F.col("seconds"))), batch.id)
+        return self._refunds.write(refunds, batch.id)
 
     def _store_dimensions(self, batch: MicroBatch) -> None:
         self._dimensions.write(dimension_rows(decode_changes(batch.rows, PRODUCT_TABLES)), batch.id)

@@ -28,7 +28,7 @@ class SharedPath:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        return self._fs.makeQualified(self._path).toString()
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

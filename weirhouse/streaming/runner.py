@@ -18,15 +18,20 @@ class Pace:
     Without an ``interval`` such as ``"30 seconds"`` the job works off what has
     arrived and stops. With one it keeps running. ``max_files`` or ``max_bytes``
     bounds each micro-batch; files are then taken oldest first, which jobs
-    regard as the order of arrival.
+    regard as the order of arrival. ``max_records`` does the same for Kafka.
     """
 
     interval: str | None = None
     max_files: int | None = None
     max_bytes: int | None = None
+    max_records: int | None = None
 
     def limit(self, reader: DataStreamReader) -> DataStreamReader:
-        limits = {"maxFilesPerTrigger": self.max_files, "maxBytesPerTrigger": self.max_bytes}
+        limits = {
+            "maxFilesPerTrigger": self.max_files,
+            "maxBytesPerTrigger": self.max_bytes,
+            "maxOffsetsPerTrigger": self.max_records,
+        }
         return reader.options(**{name: size for name, size in limits.items() if size is not None})
 
 

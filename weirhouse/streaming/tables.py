@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from weirhouse.operators.joins import with_keys, without_keys
 from weirhouse.operators.totals import Total, earliest_per_key, latest_per_key, totals_by
 from weirhouse.storage import SharedPath, count_folders, materialize, publish, published_schema
 
@@ -212,7 +213,7 @@ class FirstSeenTable(MergeTable):
         firsts = earliest_per_key(rows, self.keys, "seq")
         seen = self.before(batch_id, matching(rows, self.keys))
         if seen is not None:
-            firsts = _filter_by(firsts, seen, self.keys, "left_anti")
+            firsts = without_keys(firsts, seen, self.keys)
         return self.write(firsts, batch_id)
 
 
@@ -232,11 +233,6 @@ def matching(wanted: DataFrame, on: Sequence[str]) -> Transform:
             near = leading.isin([value for value in values if value is not None])
         else:
             near = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
-        return _filter_by(stored.where(near | leading.isNull()), keys, on, "left_semi")
+        return with_keys(stored.where(near | leading.isNull()), keys, on)
 
     return narrow
-
-
-def _filter_by(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in on))
-    return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in on], how)
