@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.support import configured
 from weirhouse.operators.sizing import SMALL_INPUT_SETTING
 from weirhouse.session import build_session
 
@@ -33,9 +34,8 @@ def data_dir() -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make operators sample, cut and salt their input however small it is."""
-    spark.conf.set(SMALL_INPUT_SETTING, "0")
-    yield
-    spark.conf.unset(SMALL_INPUT_SETTING)
+    with configured(spark, {SMALL_INPUT_SETTING: "0"}):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

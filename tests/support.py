@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timezone
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +19,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from weirhouse.sources.feeds import Input
+
+ARRIVED = datetime(2024, 3, 1, tzinfo=timezone.utc)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
 
 def arrow_table(schema: str, rows: Iterable[Sequence[Any]]) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
@@ -73,6 +102,7 @@ class Arrivals:
     def __init__(self, table: pa.Table, folder: Path, files: int) -> None:
         self.table = table.sort_by("seq") if "seq" in table.column_names else table
         self.folder = folder
+        self.path = str(folder)
         self.files = files
         self.delivered = 0
         folder.mkdir(parents=True)
@@ -85,3 +115,15 @@ class Arrivals:
             # The file source orders files by modification time.
             os.utime(path, (1_700_000_000 + number,) * 2)
         self.delivered += files
+
+
+def arriving(kind: Input, rows: Iterable[Sequence[Any]], data_dir: Path, files: int) -> Arrivals:
+    """Rows of an input table that have yet to be delivered into ``data_dir``."""
+    return Arrivals(arrow_table(kind.schema, rows), Path(kind.path(str(data_dir))), files)
+
+
+def delivered(kind: Input, rows: Sequence[Sequence[Any]], data_dir: Path, files: int = 1) -> str:
+    """Store an input table in ``data_dir`` and return its path."""
+    arrivals = arriving(kind, rows, data_dir, files)
+    arrivals.deliver(files)
+    return arrivals.path

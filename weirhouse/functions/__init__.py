@@ -1 +1,13 @@
 """Column expressions for JSON, text and time. All of them run inside the JVM."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, as a column that later filters and projections read and do not repeat.
+
+    The optimizer copies an ordinary expression into each filter that uses it,
+    but cannot see through the explosion of a one-element array.
+    """
+    return F.explode(F.array(costly))

@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.functions import computed_once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,18 +44,17 @@ def with_json_object(records: DataFrame, source: str, fields: str, name: str) ->
     lists that may hold anything as ``array<string>`` and decode their elements
     afterwards.
     """
-    # The parser reaches the closing marker only if the record ends where it should.
-    framed = F.concat(F.lit('{"value":'), quote_fractions(F.col(source)), F.lit(',"whole":true}'))
-    schema = f"value struct<{fields}>, whole boolean, flawed string"
-    # Exploding a one-element array keeps the optimizer from copying the parse
-    # into every filter and column that uses a field.
-    parsed = records.withColumn(name, F.explode(F.array(F.from_json(framed, schema, _STRICT))))
+    # Only a single value that ends where the text does gives one element and the closing marker.
+    framed = F.concat(F.lit('{"all":['), quote_fractions(F.col(source)), F.lit('],"whole":true}'))
+    schema = f"all array<struct<{fields}>>, whole boolean, flawed string"
+    parsed = records.withColumn(name, computed_once(F.from_json(framed, schema, _STRICT)))
     result = F.col(name)
     # A flaw is either a misfit value or bad syntax; only these rare rows are parsed again.
-    well_formed = F.when(result["flawed"].isNull(), result["whole"]).otherwise(
+    is_whole = F.when(result["flawed"].isNull(), result["whole"]).otherwise(
         F.from_json(framed, "whole boolean", _STRICT)["whole"]
     )
-    return parsed.withColumn(name, F.explode(F.array(F.when(well_formed, result["value"]))))
+    only = F.when(is_whole & (F.size(result["all"]) == 1), result["all"][0])
+    return parsed.withColumn(name, computed_once(only))
 
 
 def decode_json_table(

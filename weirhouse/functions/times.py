@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
@@ -61,18 +60,15 @@ def clock_text(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", in_calendar(seconds), F.expr(_EPOCH)).cast("string")
 
 
-def _parse_clock(text: Column) -> Column:
-    return F.when(text.rlike(_CLOCK_TEXT), text.try_cast("timestamp_ntz"))
-
-
 def clock_seconds(text: Column) -> Column:
     """Epoch seconds of ``yyyy-MM-dd HH:mm:ss``; null for other text and impossible dates."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH), _parse_clock(text))
+    in_utc = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return F.when(text.rlike(_CLOCK_TEXT), F.unix_seconds(in_utc))
 
 
 def clock_date_id(text: Column) -> Column:
     """The ``yyyy-MM-dd`` of ``yyyy-MM-dd HH:mm:ss``; null where :func:`clock_seconds` is."""
-    return _parse_clock(text).cast("date").cast("string")
+    return F.when(clock_seconds(text).isNotNull(), F.substring(text, 1, 10))
 
 
 def midnight_seconds(day: date) -> int:

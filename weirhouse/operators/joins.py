@@ -7,6 +7,8 @@ different column names. Large sides are sampled, so pass stored or cached rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from weirhouse.operators.totals import max_of
 
 _SALT = "_salt"
 _SAMPLES_PER_TASK = 64
+_SALTS_PER_TASK = 32
 _MAX_EMBEDDED_VERSIONS = 10_000
 
 
@@ -27,13 +30,13 @@ def skew_join(
 ) -> DataFrame:
     """An inner or left many-to-many join in which no hot key goes to a single task.
 
-    The rows of a key that is hot on one side are dealt out over all tasks, and
+    The rows of a key that is hot on one side are dealt out over many tasks, and
     the other side's rows of that key are copied to each. Streams, which cannot
     be sampled, are joined plainly.
     """
     if left.isStreaming or right.isStreaming:
         return left.join(right, list(on), how)
-    return _salted_join(left, right, on, how, _hot_keys(left, on), _hot_keys(right, on))
+    return _salted_join(left, right, on, how, _salt_counts(left, on), _salt_counts(right, on))
 
 
 def lookup_join(
@@ -46,7 +49,7 @@ def lookup_join(
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), list(on), how)
-    return _salted_join(facts, dimension, on, how, _hot_keys(facts, on), None)
+    return _salted_join(facts, dimension, on, how, _salt_counts(facts, on), None)
 
 
 def enrich(facts: DataFrame, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
@@ -98,10 +101,10 @@ def interval_join(
     right = right.withColumn("_cell", F.explode(F.array_distinct(F.array(*reachable))))
     keys = [*on, "_cell"]
     close = F.try_subtract(right_time, left_time).between(lower, upper)
-    hot = _hot_keys(left, keys)
+    left_salts = _salt_counts(left, keys)
     # A left join cannot copy left rows: a copy without a partner would be padded with nulls.
-    hot_right = _hot_keys(right, keys) if how == "inner" else None
-    return _salted_join(left, right, keys, how, hot, hot_right, close).drop("_cell")
+    right_salts = _salt_counts(right, keys) if how == "inner" else None
+    return _salted_join(left, right, keys, how, left_salts, right_salts, close).drop("_cell")
 
 
 def window_join(
@@ -146,15 +149,26 @@ def _embedded_version(versions: DataFrame, time: str, added: Sequence[str]) -> C
     return F.get(history.array, history.count_up_to(F.col(time), field=time) - 1)
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> SortedLiteral | None:
-    """The keys that hold over half a task's share of the rows; at most two per task."""
+def _salt_counts(rows: DataFrame, on: Sequence[str]) -> Column | None:
+    """How many salts a row's key needs if it is hot, else null; ``None`` if no key is hot.
+
+    A key is hot with over half a task's share of the rows, so there are at most
+    two per task. Each gets salts in proportion to its size.
+    """
     if rows.isStreaming or is_small(rows):
         return None
     tasks = task_count(rows.sparkSession)
     sample, size = sample_of(rows.select(*on), tasks * _SAMPLES_PER_TASK)
-    counts = sample.groupBy(*on).agg(F.count("*").alias("_rows"))
-    hot = SortedLiteral(counts.where(F.col("_rows") > max(1, size / (2 * tasks))).select(*on))
-    return hot if hot.size else None
+    task_shares = F.count("*") * tasks / max(size, 1)
+    hot = SortedLiteral(
+        sample.groupBy(F.struct(*on).alias("key"))
+        .agg(F.ceil(task_shares * _SALTS_PER_TASK).alias("salts"))
+        .where(F.col("salts") > _SALTS_PER_TASK / 2)
+    )
+    if hot.size == 0:
+        return None
+    position = F.array_position(hot.array["key"], F.struct(*on)).cast("int")
+    return F.get(hot.array["salts"], position - 1)
 
 
 def _salted_join(
@@ -162,42 +176,38 @@ def _salted_join(
     right: DataFrame,
     on: Sequence[str],
     how: str,
-    hot_left: SortedLiteral | None,
-    hot_right: SortedLiteral | None,
+    left_salts: Column | None,
+    right_salts: Column | None,
     condition: Column | None = None,
 ) -> DataFrame:
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    if hot_left is None and hot_right is None:
+    if left_salts is None and right_salts is None:
         return _join(left, right, on, how, condition)
 
-    def among(hot: SortedLiteral | None) -> Column:
-        return F.lit(False) if hot is None else F.array_contains(hot.array, F.struct(*on))
-
-    tasks = task_count(left.sparkSession)
-    every_salt = F.sequence(F.lit(0), F.lit(tasks - 1))
-    deal_left = among(hot_left)
-    deal_right = ~deal_left & among(hot_right)
-    for key in on:
-        deal_right &= F.col(key).isNotNull()
-
-    def salted(side: DataFrame, dealt: Column, copied: Column) -> DataFrame:
-        # A hash of the row, unlike a random number, is the same when a task is retried.
-        plain = [field.name for field in side.schema if isinstance(field.dataType, AtomicType)]
-        own_salt = F.array(F.pmod(F.xxhash64(*plain), F.lit(tasks)).cast("int"))
-        salts = F.when(dealt, own_salt).when(copied, every_salt).otherwise(F.lit([0]))
-        return side.withColumn(_SALT, F.explode(salts))
-
-    partners = right.dropna(subset=list(on)).withColumn("_matched", F.lit(True))
+    left_salts, right_salts = (F.lit(salts).cast("bigint") for salts in (left_salts, right_salts))
+    has_key = reduce(and_, map(F.isnotnull, on))
+    # Where both sides are hot, dealing out one of them is enough.
+    right_salts = F.when(left_salts.isNull() & has_key, right_salts)
     joined = _join(
-        salted(left, deal_left, deal_right),
-        salted(partners, deal_right, deal_left),
+        _salted(left, dealt_over=left_salts, copied_to=right_salts),
+        _salted(right.where(has_key), dealt_over=right_salts, copied_to=left_salts).withColumn(
+            "_matched", F.lit(True)
+        ),
         [*on, _SALT],
         how,
         condition,
     )
     # A key that is hot on the right has partners, though perhaps not under every salt.
-    return joined.where(F.col("_matched") | ~deal_right).drop(_SALT, "_matched")
+    return joined.where(F.col("_matched") | right_salts.isNull()).drop(_SALT, "_matched")
+
+
+def _salted(rows: DataFrame, dealt_over: Column, copied_to: Column) -> DataFrame:
+    # A hash of the row, unlike a random number, is the same when a task is retried.
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    own_salt = F.coalesce(F.pmod(F.xxhash64(*plain), dealt_over), F.lit(0))
+    salts = F.coalesce(F.sequence(F.lit(0), copied_to - 1), F.array(own_salt))
+    return rows.withColumn(_SALT, F.explode(salts))
 
 
 def _join(

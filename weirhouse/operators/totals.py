@@ -6,7 +6,7 @@ sends one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +21,6 @@ class Total:
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
 
-    def of(self, partial_results: str) -> Total:
-        """The same total, taken over a column of partial results."""
-        return replace(self, value=partial_results)
-
 
 def _add(first: Column, second: Column) -> Column:
     return F.coalesce(first + second, first, second)
@@ -46,6 +42,11 @@ def min_of(value: Column | str) -> Total:
     return Total(value, F.min, F.least)
 
 
+def of_partial_results(totals: Mapping[str, Total]) -> dict[str, Total]:
+    """The same totals, each taken over the column of its own name that holds partial results."""
+    return {name: replace(total, value=name) for name, total in totals.items()}
+
+
 def totals_by(rows: DataFrame, keys: Sequence[Column | str], **totals: Total) -> DataFrame:
     """One row per key with each named total."""
     aggregates = [total.aggregate(total.value).alias(name) for name, total in totals.items()]

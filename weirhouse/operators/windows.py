@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from weirhouse.functions.times import floor_to
 from weirhouse.operators.ordered import Ordered
 from weirhouse.operators.sizing import reusable
-from weirhouse.operators.totals import Total, max_of, row_count, sum_of, totals_by
+from weirhouse.operators.totals import (
+    Total,
+    max_of,
+    of_partial_results,
+    row_count,
+    sum_of,
+    totals_by,
+)
 
 
 def assign_windows(
@@ -114,5 +121,5 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], **totals: Total) -> Da
         .running(_opened=max_of(opening))
         .rows
     )
-    merged = {name: total.of(name) for name, total in totals.items()}
+    merged = of_partial_results(totals)
     return totals_by(labelled, [*keys, F.col("_opened").alias("session_start")], **bounds, **merged)

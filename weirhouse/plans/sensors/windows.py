@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from weirhouse.functions.times import floor_div
 from weirhouse.operators import running
 from weirhouse.operators.routing import union_all
 from weirhouse.operators.sizing import reusable
-from weirhouse.operators.totals import Total, max_of, min_of, row_count, sum_of
+from weirhouse.operators.totals import Total, max_of, min_of, of_partial_results, row_count, sum_of
 from weirhouse.operators.windows import (
     assign_windows,
     merge_sessions,
@@ -108,9 +110,8 @@ def run_sessions(
 ) -> DataFrame:
     """Maintain each sensor's sessions and return them. A late reading may merge two."""
     totals = _count_and_sum()
-    stored = MergeTable(
-        spark, f"{output}/sessions", lambda spans: merge_sessions(spans, SENSOR, **totals)
-    )
+    merge = partial(merge_sessions, keys=SENSOR, **of_partial_results(totals))
+    stored = MergeTable(spark, f"{output}/sessions", merge)
 
     def process(batch: MicroBatch) -> None:
         stored.write(sessions(batch.rows, SENSOR, "ts", gap, **totals), batch.id)

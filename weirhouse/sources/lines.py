@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions import computed_once
 from weirhouse.functions.text import strict_integer
 from weirhouse.streaming.runner import Pace, run_stream
 
@@ -36,15 +37,14 @@ def parse_delimited(
     nothing, and judges a line the same whichever columns are selected later.
     """
     line = F.rtrim("line", F.lit(",")) if drop_trailing_empty else F.col("line")
-    # Each explode yields one row, and keeps later filters from repeating the work before it.
-    cut = lines.withColumn("_parts", F.explode(F.array(F.split(line, ",", len(fields) + 1))))
+    cut = lines.withColumn("_parts", computed_once(F.split(line, ",", len(fields) + 1)))
     values = [
         (part if kind == "string" else strict_integer(part, kind)).alias(name)
         for position, (name, kind) in enumerate(fields.items())
         for part in [F.get("_parts", position)]
     ]
     counted = F.when(F.size("_parts") == len(fields), F.struct(*values))
-    typed = cut.withColumn("_record", F.explode(F.array(counted)))
+    typed = cut.withColumn("_record", computed_once(counted))
 
     record = F.col("_record")
     status = F.when(record.isNull(), "bad_field_count")

@@ -105,7 +105,7 @@ def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> N
     staging = f"{posixpath.dirname(folder)}/_writing-{uuid.uuid4().hex}"
     # Rebalancing gathers small partitions into one file and splits large ones across tasks.
     laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    laid_out.write.partitionBy(*partition_by).parquet(staging)
+    laid_out.write.partitionBy(*partition_by).parquet(staging, compression="snappy")
     SharedPath(spark, f"{staging}/{_SCHEMA_FILE}").write_text(rows.schema.json())
     SharedPath(spark, staging).rename(SharedPath(spark, folder))
 

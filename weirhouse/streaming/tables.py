@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.operators.joins import with_keys, without_keys
-from weirhouse.operators.totals import Total, earliest_per_key, latest_per_key, totals_by
+from weirhouse.operators.totals import (
+    Total,
+    earliest_per_key,
+    latest_per_key,
+    of_partial_results,
+    totals_by,
+)
 from weirhouse.storage import SharedPath, count_folders, materialize, publish, published_schema
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -154,7 +160,7 @@ class TotalsTable(MergeTable):
         totals: dict[str, Total],
         partition_by: Sequence[str] = (),
     ) -> None:
-        shares = {name: total.of(name) for name, total in totals.items()}
+        shares = of_partial_results(totals)
         super().__init__(spark, path, lambda rows: totals_by(rows, keys, **shares), partition_by)
         self.keys = keys
         self.totals = totals
