@@ -107,6 +107,9 @@ SIZE_DEPENDENT_BATCHES: list[Query] = [
     records.shard_replay,
 ]
 
+# What a watermark drops depends on the cut, so SQL states these for a single batch only.
+WATERMARKED_STREAMS: list[Query] = [event_time.closed_sensor_windows, orders.unpaid_order_alerts]
+
 OTHER_BATCHES: list[Query] = [
     logs.log_typed_decode,
     summaries.uv_by_channel,

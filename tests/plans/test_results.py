@@ -2,11 +2,11 @@
 
 import pytest
 
-from tests.plans.cases import OTHER_BATCHES, SIZE_DEPENDENT_BATCHES, sql_for
+from tests.plans.cases import OTHER_BATCHES, SIZE_DEPENDENT_BATCHES, WATERMARKED_STREAMS, sql_for
 from tests.support import assert_matches_sql
 
 
-@pytest.mark.parametrize("query", OTHER_BATCHES)
+@pytest.mark.parametrize("query", [*OTHER_BATCHES, *WATERMARKED_STREAMS])
 def test_matches_sql(spark, data_dir, query):
     assert assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir) > 0
 

@@ -20,20 +20,17 @@ _STRICT = {
     "columnNameOfCorruptRecord": "flawed",
 }
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _EXPONENT = r"[eE][+-]?\d++"
-_INEXACT_NUMBER = rf"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0)(?=\s*+[,}}])"
-# Each match starts where the last one ended and steps over whole strings, so
-# digits inside a string are never taken for a number.
-_NEXT_INEXACT_NUMBER = (
-    rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_INEXACT_NUMBER}))*+:\s*+)({_INEXACT_NUMBER})'
-)
+_INEXACT_NUMBER = rf"-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0"
+# A quote that follows neither a separator nor a backslash closes a string, so a
+# colon after it lies outside all strings and introduces a field's value.
+_AFTER_FIELD_NAME = r'(?<=[^\s{\[,:\\]"\s{0,64}:)'
+_INEXACT_VALUE = rf":(?=\s*+({_INEXACT_NUMBER})\s*+[,}}]){_AFTER_FIELD_NAME}\s*+\1"
 
 
 def quote_fractions(text: Column) -> Column:
     """Turn field values such as ``10.50`` or ``1e3`` into strings, so they stay as written."""
-    quoted = F.regexp_replace(text, _NEXT_INEXACT_NUMBER, '$1"$2"')
-    return F.when(text.rlike(r":\s*+(?:-0|-?\d++[.eE])"), quoted).otherwise(text)
+    return F.regexp_replace(text, _INEXACT_VALUE, ':"$1"')
 
 
 def with_json_object(records: DataFrame, source: str, fields: str, name: str) -> DataFrame:

@@ -84,12 +84,14 @@ def interval_join(
     times: tuple[str, str],
     bounds: tuple[int, int],
     how: str = "inner",
+    also: Column | None = None,
 ) -> DataFrame:
     """Pair rows of one key whose right time minus left time is within ``bounds``, inclusive.
 
     Time is cut into cells as wide as the interval, and the cell becomes part of
     the join key. A right row is offered to the one or two cells that can match
-    it, so rows far apart in time are never compared.
+    it, so rows far apart in time are never compared. ``also`` is a further
+    condition that pairs must meet.
     """
     left_time, right_time = map(F.col, times)
     lower, upper = bounds
@@ -101,6 +103,8 @@ def interval_join(
     right = right.withColumn("_cell", F.explode(F.array_distinct(F.array(*reachable))))
     keys = [*on, "_cell"]
     close = F.try_subtract(right_time, left_time).between(lower, upper)
+    if also is not None:
+        close &= also
     left_salts = _salt_counts(left, keys)
     # A left join cannot copy left rows: a copy without a partner would be padded with nulls.
     right_salts = _salt_counts(right, keys) if how == "inner" else None
@@ -131,7 +135,10 @@ def as_of_join(
     added = [column for column in versions.columns if column not in (*on, time)]
     versions = versions.dropna(subset=[*on, time])
     if not on and is_small(versions) and versions.count() <= _MAX_EMBEDDED_VERSIONS:
-        found = facts.withColumn("_version", _embedded_version(versions, time, added))
+        # Searching a short history inside the plan saves shuffling the facts.
+        history = SortedLiteral(versions.select(time, *added))
+        located = history.locate(facts, "_passed", F.col(time), field=time)
+        found = located.withColumn("_version", F.get(history.array, F.col("_passed") - 1))
     else:
         # Versions have no fact id, so they come before the facts of the same instant.
         merged = facts.withColumn("_fact", F.col(fact_id)).unionByName(
@@ -143,12 +150,6 @@ def as_of_join(
     return found.select(*facts.columns, *(F.col("_version")[c].alias(c) for c in added))
 
 
-def _embedded_version(versions: DataFrame, time: str, added: Sequence[str]) -> Column:
-    """Search a short history inside the plan, which saves shuffling the facts."""
-    history = SortedLiteral(versions.select(time, *added))
-    return F.get(history.array, history.count_up_to(F.col(time), field=time) - 1)
-
-
 def _salt_counts(rows: DataFrame, on: Sequence[str]) -> Column | None:
     """How many salts a row's key needs if it is hot, else null; ``None`` if no key is hot.
 

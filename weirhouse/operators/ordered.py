@@ -4,8 +4,7 @@
 stalls on a hot key and cannot scale at all without a key. :class:`Ordered`
 instead cuts the rows at sampled points of the (key, order) range:
 
-1. A key that contains a cut point falls into *pieces* of about equal size.
-   All other keys stay whole.
+1. A hot key falls into *pieces* of about equal size. All other keys stay whole.
 2. The window runs within each piece.
 3. Each piece is also reduced to one summary row. There are at most two per cut
    point, so they are combined cheaply and broadcast back, to supply what a
@@ -28,6 +27,7 @@ from pyspark.sql.types import StructField, StructType
 
 from weirhouse.operators.sizing import SortedLiteral, is_small, sample_of, task_count
 from weirhouse.operators.totals import Total
+from weirhouse.storage import materialize
 
 # Numbers the pieces of cut keys in ascending order; null for keys that stay whole.
 PIECE = "_piece"
@@ -51,11 +51,11 @@ class Ordered:
 
         Large input is read more than once, so pass stored or cached rows.
         """
-        if is_small(rows):
+        cuts = None if is_small(rows) else _cut_points(rows, keys, order)
+        if cuts is None or cuts.size == 0:
             whole = rows.withColumn(PIECE, F.lit(None).cast("int"))
             return cls(whole, tuple(keys), tuple(order), is_cut=False)
-        pieces = rows.withColumn(PIECE, _piece_number(rows, keys, order))
-        return cls(pieces, tuple(keys), tuple(order), is_cut=True)
+        return cls(_with_pieces(rows, keys, order, cuts), tuple(keys), tuple(order), is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -99,9 +99,10 @@ class Ordered:
         combine: Mapping[str, Callable[[Column, Column], Column]],
     ) -> Ordered:
         """Combine results from within each piece with what ``carried`` holds for that piece."""
-        renamed = carried.select(PIECE, F.struct(*combine).alias("_carried"))
+        # Stored, so that later steps do not scan the rows again to derive it.
+        per_piece = materialize(carried.select(PIECE, F.struct(*combine).alias("_carried")))
         # At most two rows per cut point, of which there are at most 4 * MAX_TASKS.
-        joined = local.join(F.broadcast(renamed), PIECE, "left")
+        joined = local.join(F.broadcast(per_piece), PIECE, "left")
         results = {
             name: merge(F.col(name), F.col("_carried")[name]) for name, merge in combine.items()
         }
@@ -171,20 +172,32 @@ class Ordered:
         return self.cut_rows.groupBy(*self.keys, PIECE).agg(*named)
 
 
-def _piece_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SortedLiteral:
+    """Evenly spaced rows of a sorted sample, for the keys that hold two or more of them."""
     pieces = _PIECES_PER_TASK * task_count(rows.sparkSession)
     sample, _ = sample_of(rows.select(*keys, *order), pieces * _SAMPLES_PER_PIECE)
-    cuts = SortedLiteral(sample, every=_SAMPLES_PER_PIECE)
-    cuts_passed = cuts.count_up_to(F.struct(*keys, *order))
-    if not keys:
-        return cuts_passed
 
-    def has_key_of(index: Column) -> Column:
-        cut = F.get(cuts.array, index)
-        return cut.isNotNull() & (F.struct(*(cut[k].alias(k) for k in keys)) == F.struct(*keys))
+    def is_cut_point(row: Column, index: Column) -> Column:
+        before, after = (F.get("elements", index + side * _SAMPLES_PER_PIECE) for side in (-1, 1))
+        own_key = [row[key] for key in keys]
+        is_hot = _has_key(before, keys, own_key) | _has_key(after, keys, own_key)
+        return ((index + 1) % _SAMPLES_PER_PIECE == 0) & is_hot
 
-    # Between two cut points, only the keys of those two points can be incomplete.
-    def number(passed: Column) -> Column:
-        return F.when(has_key_of(passed - 1), 2 * passed).when(has_key_of(passed), 2 * passed + 1)
+    return SortedLiteral(sample, keep=is_cut_point)
 
-    return F.transform(F.array(cuts_passed), number)[0]
+
+def _with_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: SortedLiteral
+) -> DataFrame:
+    passed, own_key = F.col(PIECE), [F.col(key) for key in keys]
+    continues = _has_key(F.get(cuts.array, passed - 1), keys, own_key)
+    begins = _has_key(F.get(cuts.array, passed), keys, own_key)
+    located = cuts.locate(rows, PIECE, F.struct(*keys, *order))
+    return located.withColumn(PIECE, F.when(continues, 2 * passed).when(begins, 2 * passed + 1))
+
+
+def _has_key(row: Column, keys: Sequence[str], values: Sequence[Column]) -> Column:
+    same = row.isNotNull()
+    for key, value in zip(keys, values):
+        same &= row[key].eqNullSafe(value)
+    return same

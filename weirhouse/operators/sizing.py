@@ -5,10 +5,13 @@ Samples only ever decide where rows are processed. They never change a result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from weirhouse.functions import computed_once
 from weirhouse.storage import materialize
 
 SMALL_INPUT_SETTING = "spark.weirhouse.smallInputBytes"
@@ -34,10 +37,11 @@ def is_small(rows: DataFrame) -> bool:
     if rows.isStreaming:
         return False
     limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_MIN_SPLIT_BYTES)))
-    return _largest_input(rows) < limit
+    return input_bytes(rows) < limit
 
 
-def _largest_input(rows: DataFrame) -> int:
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the plan's largest input, from the statistics that Spark plans with."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
 
@@ -56,9 +60,9 @@ def reusable(rows: DataFrame) -> DataFrame:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out input that is too small for Spark to split, ahead of costly parsing."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or _largest_input(rows) > min(cores * _MIN_SPLIT_BYTES, _FULL_SPLIT_BYTES):
+    if rows.isStreaming or input_bytes(rows) > min(cores * _MIN_SPLIT_BYTES, _FULL_SPLIT_BYTES):
         return rows
-    tasks = min(cores, _largest_input(rows) // _PARSE_BYTES_PER_TASK)
+    tasks = min(cores, input_bytes(rows) // _PARSE_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 else rows
 
 
@@ -77,20 +81,29 @@ class SortedLiteral:
     of a plan and in every retry of a task.
     """
 
-    def __init__(self, rows: DataFrame, every: int = 1) -> None:
-        """Sort ``rows``, whose number the caller has bounded, and keep each ``every``-th."""
-        ordered = F.sort_array(F.collect_list(F.struct(*rows.columns)))
-        kept = F.filter(ordered, lambda _, index: F.pmod(index + 1, F.lit(every)) == 0)
-        text, self.size = rows.agg(F.to_json(kept, _MICROSECONDS), F.size(kept)).first()
+    def __init__(
+        self, rows: DataFrame, keep: Callable[[Column, Column], Column] | None = None
+    ) -> None:
+        """Sort ``rows``, whose number the caller has bounded.
+
+        ``keep(element, index)`` thins the array, which it can see as column ``elements``.
+        """
+        ordered = rows.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("elements"))
+        kept = F.col("elements") if keep is None else F.filter("elements", keep)
+        thinned = ordered.withColumn("elements", computed_once(F.col("elements")))
+        text, self.size = thinned.select(F.to_json(kept, _MICROSECONDS), F.size(kept)).first()
         self.array = F.from_json(F.lit(text), ArrayType(rows.schema), _MICROSECONDS)
 
-    def count_up_to(self, value: Column, field: str | None = None) -> Column:
-        """How many elements, or their leading ``field``, are at most ``value``: a binary search."""
-
-        def advance(count: Column, step: Column) -> Column:
-            element = F.get(self.array, count + step - 1)
-            reached = (element if field is None else element[field]) <= value
-            return F.when(reached, count + step).otherwise(count)
-
-        steps = [1 << bit for bit in reversed(range(max(self.size, 1).bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def locate(
+        self, rows: DataFrame, name: str, value: Column, field: str | None = None
+    ) -> DataFrame:
+        """Add how many elements, or their leading ``field``, are at most ``value``.
+
+        A binary search with one projection per step, which Spark compiles.
+        """
+        elements = self.array if field is None else self.array[field]
+        rows, count = rows.withColumn(name, F.lit(0)), F.col(name)
+        for bit in reversed(range(self.size.bit_length())):
+            reached = F.get(elements, count + ((1 << bit) - 1)) <= value
+            rows = rows.withColumn(name, F.when(reached, count + (1 << bit)).otherwise(count))
+        return rows.withColumn(name, computed_once(count))

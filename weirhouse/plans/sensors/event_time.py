@@ -14,8 +14,9 @@ from weirhouse.plans.sensors.model import ARRIVAL, SENSOR, stream_readings
 from weirhouse.plans.sensors.windows import WINDOW_SECONDS
 from weirhouse.sources.feeds import SENSOR_READINGS
 from weirhouse.storage import in_parallel, scratch_dir
-from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
+from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_to_files
 from weirhouse.streaming.tables import AppendTable, FirstSeenTable, TotalsTable
+from weirhouse.streaming.watermarks import closing_windows
 
 DISORDER_SECONDS = 3
 GRACE_SECONDS = 2
@@ -34,7 +35,7 @@ def _run_judging_lateness(
     progress = TotalsTable(spark, f"{output}/progress", [], {"ts": max_of("ts")})
 
     def process(batch: MicroBatch) -> None:
-        rows = batch.share(batch.rows)
+        rows = batch.rows
         reached = progress.before(batch.id).first()["ts"] if batch.id else None
         judged = batch.share(
             with_window_status(
@@ -93,6 +94,26 @@ def windows_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_graceful_windows(spark, SENSOR_READINGS.path(data_dir), scratch_dir(spark))
 
 
+def run_closing_windows(
+    spark: SparkSession,
+    readings: str,
+    output: str,
+    size: int = WINDOW_SECONDS,
+    slide: int | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Append each sensor's windows once, as the watermark closes them, and return them."""
+    stream = stream_readings(spark, readings, pace)
+    totals = {"reading_count": row_count(), "vc_sum": sum_of("vc")}
+    closed = closing_windows(stream, SENSOR, "ts", DISORDER_SECONDS, size, slide, **totals)
+    return run_to_files(closed, output, pace)
+
+
+def closed_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-second windows that a three-second watermark has closed when the input ends."""
+    return run_closing_windows(spark, SENSOR_READINGS.path(data_dir), scratch_dir(spark))
+
+
 def run_timers(
     spark: SparkSession,
     readings: str,
@@ -107,7 +128,7 @@ def run_timers(
 
     def process(batch: MicroBatch) -> None:
         waiting = pending.batch(batch.id - 1) if batch.id else None
-        timers = batch.share(union_all(batch.rows, waiting))
+        timers = union_all(batch.rows, waiting)
         # The newest reading's timer is always still pending, so it carries event time forward.
         newest = F.lit(timers.agg(F.max("ts")).first()[0])
         is_due = F.col("deadline") < F.try_subtract(newest, F.lit(DISORDER_SECONDS))

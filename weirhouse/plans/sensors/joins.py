@@ -112,7 +112,7 @@ class PunctualJoin:
 
     def advance(self, batch: MicroBatch) -> None:
         minute = floor_div(F.unix_seconds("arrived_at"), 60)
-        new = batch.share(self._vicinity.index(batch.rows).withColumn("minute", minute))
+        new = self._vicinity.index(batch.rows).withColumn("minute", minute)
         judged = batch.cache(self._judge(new, batch.id))
         late = judged.where("is_late").select(*new.columns)
         accepted = judged.where("is_new AND NOT is_late").select(*new.columns)

@@ -210,7 +210,7 @@ def run_expiring_histogram(
         return F.col("clock") > F.lit(writes.agg(F.min("clock")).first()[0]) - life_micros
 
     def process(batch: MicroBatch) -> None:
-        writes = batch.share(batch.rows)
+        writes = batch.rows
         stored = entries.before(batch.id, matching(writes, SENSOR))
         if stored is not None:
             live = stored.where(may_be_live(writes)).selectExpr(

@@ -180,7 +180,7 @@ def run_count_windows(
     )
 
     def process(batch: MicroBatch) -> None:
-        numbered = numbers.advance(batch.share(batch.rows), batch.id)
+        numbered = numbers.advance(batch.rows, batch.id)
         windows.write(running.count_windows(numbered, SENSOR, "n", size, step, **totals), batch.id)
 
     run_batches(stream_readings(spark, readings, pace), output, process, pace)

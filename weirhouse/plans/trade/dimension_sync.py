@@ -28,6 +28,8 @@ from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from weirhouse.streaming.tables import AppendTable, MergeTable
 
 _CELL = ("sink_table", "row_key", "column_name")
+# With more routed tables, searching each record for their names costs more than parsing it.
+_MAX_SEARCHED_TABLES = 24
 
 
 def current_routes(route_changes: DataFrame) -> DataFrame:
@@ -69,9 +71,12 @@ class DimensionStore:
         self._routes = AppendTable(spark, f"{output}/routes")
         self._cells = MergeTable(spark, f"{output}/dimensions", _latest_cells, ["dimension"])
 
-    def upsert(self, changes: DataFrame, routes: DataFrame, batch_id: int) -> None:
+    def upsert(self, records: DataFrame, routes: DataFrame, batch_id: int) -> None:
+        """Apply a batch of the raw change feed."""
         # The rules are stored first, so a replayed batch follows the same ones.
         routes = self._routes.write(routes, batch_id)
+        routed = [rule["table"] for rule in routes.select("table").head(_MAX_SEARCHED_TABLES + 1)]
+        changes = decode_changes(records, routed if len(routed) <= _MAX_SEARCHED_TABLES else None)
         self._cells.write(_latest_cells(routed_cells(changes, routes)), batch_id)
 
     def cells(self) -> DataFrame:
@@ -102,7 +107,7 @@ def run_dimension_sync(
 
     def process(batch: MicroBatch) -> None:
         rules = current_routes(ROUTE_CHANGES.read(spark, routes))
-        store.upsert(decode_changes(batch.rows), rules, batch.id)
+        store.upsert(batch.rows, rules, batch.id)
 
     run_batches(stream_changes(spark, changes, pace), output, process, pace)
     return store.cells()

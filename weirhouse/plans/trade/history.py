@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from weirhouse.operators.routing import union_all
 from weirhouse.sources.changes import data
 from weirhouse.storage import materialize
-from weirhouse.streaming.tables import MergeTable, matching
+from weirhouse.streaming.tables import HistoryTable, matching
 
 # These tables name an order line, and reach their order only through it.
 DISCOUNT_TABLES = ("order_detail_activity", "order_detail_coupon")
@@ -47,7 +47,7 @@ class OrderHistory:
 
     def __init__(self, spark: SparkSession, output: str, tables: Sequence[str]) -> None:
         self.tables = tables
-        self._changes = MergeTable(spark, f"{output}/order_history", partition_by=["table"])
+        self._changes = HistoryTable(spark, f"{output}/order_history", partition_by=["table"])
 
     def advance(self, changes: DataFrame, batch_id: int) -> TouchedOrders:
         new = self._changes.write(_linked(changes, self.tables), batch_id)

@@ -25,8 +25,9 @@ from weirhouse.plans.trade.model import (
 from weirhouse.sources.changes import INSERT, UPDATE, decode_changes, old, select_changes
 from weirhouse.sources.feeds import BASE_DIC, DB_CHANGES
 from weirhouse.storage import scratch_dir
-from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
+from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_to_files
 from weirhouse.streaming.tables import KeyedTable, MergeTable, Transform, matching
+from weirhouse.streaming.watermarks import expiring_join
 
 ORDER_TABLES = ("order_info", "order_detail", *DISCOUNT_TABLES)
 PAYMENT_TABLES = (*ORDER_TABLES, "payment_info")
@@ -50,6 +51,8 @@ _LINE = (
 )
 # The four changes that a wide row combines. Together they identify it.
 _ORIGIN = ("line_seq", "order_seq", "activity_seq", "coupon_seq")
+_WATCHED_TABLES = ("order_info", "payment_info")
+_WATCHED_TIMES = ("order_ts", "payment_ts")
 
 
 @dataclass(frozen=True)
@@ -169,20 +172,20 @@ def _last_payment(matches: DataFrame) -> DataFrame:
     return latest_per_key(matches, ["order_detail_id"], "payment_seq", *_ORIGIN)
 
 
-def awaited_payments(changes: DataFrame, wait: int = PAYMENT_WAIT_SECONDS) -> DataFrame:
-    """Each new order with each payment settled within ``wait`` seconds, or nulls if none."""
+def _orders_and_payments(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     orders = select_changes(changes, "order_info", INSERT).select(
         F.col("seq").alias("order_seq"), *fields(order_id="id"), F.col("ts").alias("order_ts")
     )
-    payments = _settled_payments(changes).drop("callback_time")
-    return interval_join(
-        orders.where("order_ts IS NOT NULL"),
-        payments.withColumnRenamed("payment_type_code", "payment_type"),
-        ["order_id"],
-        ("order_ts", "payment_ts"),
-        (-wait, wait),
-        how="left",
+    payments = _settled_payments(changes).selectExpr(
+        "order_id", "payment_seq", "payment_ts", "payment_type_code AS payment_type"
     )
+    return orders.where("order_ts IS NOT NULL"), payments
+
+
+def awaited_payments(changes: DataFrame, wait: int = PAYMENT_WAIT_SECONDS) -> DataFrame:
+    """Each new order with each payment settled within ``wait`` seconds, or nulls if none."""
+    sides = _orders_and_payments(changes)
+    return interval_join(*sides, ["order_id"], _WATCHED_TIMES, (-wait, wait), "left")
 
 
 def _rebuild_touched_orders(
@@ -263,8 +266,30 @@ def run_payment_watch(
     spark: SparkSession, changes: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain each order's timely payments, or that it has none so far, and return them."""
-    identity, tables = ("order_seq", "payment_seq"), ("order_info", "payment_info")
-    return _rebuild_touched_orders(spark, awaited_payments, identity, tables, changes, output, pace)
+    identity = ("order_seq", "payment_seq")
+    return _rebuild_touched_orders(
+        spark, awaited_payments, identity, _WATCHED_TABLES, changes, output, pace
+    )
+
+
+def run_unpaid_order_alerts(
+    spark: SparkSession,
+    changes: str,
+    output: str,
+    wait: int = PAYMENT_WAIT_SECONDS,
+    disorder: int = 5,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Append each order once its time to pay has passed without a payment; return them.
+
+    Unlike :func:`run_payment_watch`, this keeps only the last ``wait`` seconds
+    of orders, and ignores payments that come over ``disorder`` seconds late.
+    """
+    decoded = decode_changes(stream_changes(spark, changes, pace), _WATCHED_TABLES)
+    sides = _orders_and_payments(decoded)
+    outcomes = expiring_join(*sides, ["order_id"], _WATCHED_TIMES, (-wait, wait), disorder, "left")
+    unpaid = outcomes.where("payment_seq IS NULL").select("order_seq", "order_id", "order_ts")
+    return run_to_files(unpaid, output, pace)
 
 
 def _locations(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
@@ -305,3 +330,8 @@ def payment_success_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_payment_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new order with its payment within 905 seconds, or with nulls if none came."""
     return run_payment_watch(spark, DB_CHANGES.path(data_dir), scratch_dir(spark))
+
+
+def unpaid_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that a live watch has reported as unpaid when the input ends."""
+    return run_unpaid_order_alerts(spark, DB_CHANGES.path(data_dir), scratch_dir(spark))

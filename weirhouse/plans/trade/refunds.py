@@ -27,7 +27,7 @@ from weirhouse.sources.changes import INSERT, UPDATE, decode_changes, select_cha
 from weirhouse.sources.feeds import BASE_DIC, DB_CHANGES
 from weirhouse.storage import in_parallel, materialize, scratch_dir
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
-from weirhouse.streaming.tables import AppendTable, KeyedTable, MergeTable, matching
+from weirhouse.streaming.tables import AppendTable, HistoryTable, KeyedTable, MergeTable, matching
 
 REQUEST_TABLES = ("order_info", "order_refund_info")
 REFUND_TABLES = (*REQUEST_TABLES, "refund_payment")
@@ -169,7 +169,7 @@ class RefundSummary:
         )
         self._history = OrderHistory(spark, output, REQUEST_TABLES)
         self._dimensions = MergeTable(spark, f"{output}/dimensions", dimension_rows)
-        self._refunds = MergeTable(spark, f"{output}/refunds")
+        self._refunds = HistoryTable(spark, f"{output}/refunds")
 
     def advance(self, batch: MicroBatch) -> None:
         refunds, _ = in_parallel(

@@ -264,6 +264,14 @@ FROM changes LEFT JOIN payments ON payments.order_id = id AND abs(payment_ts - t
 WHERE tbl = 'order_info' AND type = 'insert' AND ts IS NOT NULL
 """
 
+UNPAID_ORDER_ALERTS = f"""
+WITH {_WIDE}, watched AS ({ORDER_PAYMENT_TIMEOUT})
+SELECT order_seq, order_id, order_ts FROM watched
+WHERE payment_seq IS NULL
+  AND order_ts + 905 + 5 < (SELECT max(order_ts) FROM watched)
+  AND order_ts + 905 + 5 < (SELECT max(payment_ts) FROM payments WHERE order_id IS NOT NULL)
+"""
+
 ORDER_REFUND_FACT = f"""
 WITH {CHANGES}
 SELECT r.id, {_text("r", "user_id", "order_id", "sku_id")}, {_text("o", "province_id")},

@@ -69,7 +69,7 @@ def run_bounce_risk(
     spark: SparkSession, logs: str, model: str, holdout_from: date = HOLDOUT_FROM
 ) -> DataFrame:
     """Train on entries before a day, save to the new folder ``model``, and score the rest."""
-    views = decode_page_views(APP_LOG.read(spark, logs)).select(*TRAIL, *_PREDICTORS)
+    views = decode_page_views(APP_LOG.read(spark, logs), _PREDICTORS).select(*TRAIL, *_PREDICTORS)
     entries = materialize(label_entries(reusable(views)))
     is_past = F.col("ts") < midnight_seconds(holdout_from) * 1_000
     train_bounce_model(entries.where(is_past)).save(model)

@@ -41,7 +41,7 @@ def trailing_visitors(sketches: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
 
 def run_channel_visitors(spark: SparkSession, logs: str, output: str) -> DataFrame:
     """Store the daily sketches, and estimate daily and weekly visitors from them."""
-    sketches = daily_channel_sketches(decode_page_views(APP_LOG.read(spark, logs)))
+    sketches = daily_channel_sketches(decode_page_views(APP_LOG.read(spark, logs), ["ch"]))
     return trailing_visitors(SnapshotTable(spark, output).replace(sketches))
 
 
@@ -52,7 +52,8 @@ def approx_channel_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of time on page, per day and page."""
-    timed = decode_page_views(APP_LOG.load(spark, data_dir)).where("during_time IS NOT NULL")
+    views = decode_page_views(APP_LOG.load(spark, data_dir), ["page_id", "during_time"])
+    timed = views.where("during_time IS NOT NULL")
     quantiles = F.percentile_approx("during_time", list(_QUANTILES.values()), _RANK_ACCURACY)
     return timed.groupBy("date_id", "page_id").agg(
         F.count("*").alias("view_count"),

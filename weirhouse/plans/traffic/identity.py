@@ -41,4 +41,4 @@ def identity_groups(logs: DataFrame) -> DataFrame:
 
 def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices linked through shared users, by chains of any length."""
-    return identity_groups(valid_logs(decode_logs(APP_LOG.load(spark, data_dir))))
+    return identity_groups(valid_logs(decode_logs(APP_LOG.load(spark, data_dir), ["uid"])))

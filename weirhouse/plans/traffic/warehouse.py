@@ -19,7 +19,14 @@ from weirhouse.plans.traffic.summaries import (
     PageVisitorSummary,
     TrafficSummary,
 )
-from weirhouse.sources.click_logs import decode_logs, invalid_logs, page_views, valid_logs
+from weirhouse.sources.click_logs import (
+    COMMON,
+    PAGE,
+    decode_logs,
+    invalid_logs,
+    page_views,
+    valid_logs,
+)
 from weirhouse.sources.feeds import APP_LOG, KEYWORD_DICT
 from weirhouse.storage import in_parallel, scratch_dir
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
@@ -49,7 +56,6 @@ def run_traffic_warehouse(
     built from what the layer below it stored.
     """
     dirty = AppendTable(spark, f"{output}/dirty")
-    pages = AppendTable(spark, f"{output}/page", ["date_id"])
     registry = VisitorRegistry(spark, output)
     traffic = TrafficSummary(spark, output)
     keywords = KeywordSummary(spark, output, dictionary)
@@ -57,11 +63,12 @@ def run_traffic_warehouse(
     logins = LoginSummary(spark, output)
 
     def process(batch: MicroBatch) -> None:
-        decoded = batch.cache(decode_logs(batch.rows))
-        dirty.write(invalid_logs(decoded), batch.id)
-        views = pages.write(page_views(registry.repair(valid_logs(decoded), batch.id)), batch.id)
+        decoded = batch.cache(decode_logs(batch.rows, [*COMMON, *PAGE]))
+        repaired = registry.repair(valid_logs(decoded), batch.id)
+        views = traffic.bounces.store_views(page_views(repaired), batch.id)
         in_parallel(
             spark,
+            lambda: dirty.write(invalid_logs(decoded), batch.id),
             lambda: traffic.advance(views, batch.id),
             lambda: keywords.advance(views, batch),
             lambda: page_visitors.advance(views, batch),

@@ -35,7 +35,7 @@ def run_shard_counts(
     numbered = AppendTable(spark, f"{output}/numbered")
 
     def process(batch: MicroBatch) -> None:
-        numbered.write(numbers.advance(batch.share(batch.rows), batch.id), batch.id)
+        numbered.write(numbers.advance(batch.rows, batch.id), batch.id)
 
     run_batches(APP_LOG.stream(spark, records, pace).select("seq", "shard"), output, process, pace)
     return numbered.read()
@@ -54,6 +54,13 @@ def replay_shards(spark: SparkSession, records: str, starts: Mapping[int, int])
     )
 
 
+def run_shard_replay(
+    spark: SparkSession, records: str, starts: Mapping[int, int], output: str
+) -> DataFrame:
+    """Store :func:`replay_shards` as a table for a backfill to read, and return it."""
+    return SnapshotTable(spark, output).replace(replay_shards(spark, records, starts))
+
+
 def shard_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard 0 of the archived log, from offset 2 on."""
     return replay_shards(spark, APP_LOG.path(data_dir), {0: 2})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,12 @@ ERROR_SCHEMA = "error_code bigint, msg string"
 DISPLAY_SCHEMA = "display_type string, item string, item_type string, pos_id bigint"
 ACTION_SCHEMA = "action_id string, item string, item_type string, ts bigint"
 
-_LOG_SCHEMA = f"""
-    common struct<{", ".join(f"{name} string" for name in COMMON)}>,
-    page struct<page_id string, last_page_id string, item string, item_type string,
-                during_time bigint>,
-    start struct<entry string, loading_time bigint, open_ad_id bigint, open_ad_ms bigint,
-                 open_ad_skip_ms bigint>,
-    ts bigint
-"""
-# Kept as JSON text, so that whatever they hold cannot spoil the rest of the log.
-_ATTACHMENT_SCHEMA = "err string, displays array<string>, actions array<string>"
+# Attachments stay JSON text, so that whatever they hold cannot spoil the rest of the log.
+_ATTACHMENTS = {"err": "string", "displays": "array<string>", "actions": "array<string>"}
+_INTEGERS = {"during_time", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_skip_ms"}
+_ALWAYS_READ = {"mid", "last_page_id", "entry"}
+
+ALL_FIELDS = (*COMMON, *PAGE, *START, *_ATTACHMENTS)
 
 _FAULT = """
     CASE WHEN log IS NULL THEN 'not_object'
@@ -38,17 +36,28 @@ _FAULT = """
 """
 
 
-def decode_logs(records: DataFrame, attachments: bool = False) -> DataFrame:
+def _log_schema(fields: Collection[str]) -> str:
+    def struct(names: Sequence[str]) -> str:
+        wanted = [name for name in names if name in fields or name in _ALWAYS_READ]
+        typed = (f"{name} {'bigint' if name in _INTEGERS else 'string'}" for name in wanted)
+        return f"struct<{', '.join(typed)}>"
+
+    parts = [f"common {struct(COMMON)}", f"page {struct(PAGE)}", f"start {struct(START)}"]
+    parts += [f"{name} {kind}" for name, kind in _ATTACHMENTS.items() if name in fields]
+    return ", ".join([*parts, "ts bigint"])
+
+
+def decode_logs(records: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """One flat, typed row for every record that has a ``body``.
 
+    Every row has ``seq``, ``mid``, ``ts`` in epoch milliseconds, its ``date_id``
+    and ``is_launch``. The parser skips other ``fields`` than those asked for.
     ``fault`` says why a log is invalid and is null for valid ones; only invalid
-    logs keep their ``body``. ``is_launch`` marks app launches. With
-    ``attachments``, ``err``, ``displays`` and ``actions`` are kept as JSON text.
+    logs keep their ``body``.
     """
-    schema = f"{_LOG_SCHEMA}, {_ATTACHMENT_SCHEMA}" if attachments else _LOG_SCHEMA
     bodies = use_all_cores(records.select("seq", "body").where("body IS NOT NULL"))
     return (
-        with_json_object(bodies, "body", schema, "log")
+        with_json_object(bodies, "body", _log_schema(fields), "log")
         .withColumn("fault", F.expr(_FAULT))
         .selectExpr(
             "seq",
@@ -59,7 +68,7 @@ def decode_logs(records: DataFrame, attachments: bool = False) -> DataFrame:
             "log.page.*",
             "log.start IS NOT NULL AS is_launch",
             "log.start.*",
-            *(("log.err", "log.displays", "log.actions") if attachments else ()),
+            *(f"log.{name}" for name in _ATTACHMENTS if name in fields),
         )
         .withColumn("date_id", date_id(seconds_of("ts")))
     )
@@ -83,6 +92,6 @@ def page_views(valid: DataFrame) -> DataFrame:
     )
 
 
-def decode_page_views(records: DataFrame) -> DataFrame:
+def decode_page_views(records: DataFrame, fields: Collection[str]) -> DataFrame:
     """The page views among raw records, with their flags as logged."""
-    return page_views(valid_logs(decode_logs(records)))
+    return page_views(valid_logs(decode_logs(records, fields)))

@@ -103,13 +103,16 @@ def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> N
     """
     spark = rows.sparkSession
     staging = f"{posixpath.dirname(folder)}/_writing-{uuid.uuid4().hex}"
-    # Rebalancing gathers small partitions into one file and splits large ones across tasks.
-    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    laid_out.write.partitionBy(*partition_by).parquet(staging, compression="snappy")
+    rows.write.partitionBy(*partition_by).parquet(staging, compression="snappy")
     SharedPath(spark, f"{staging}/{_SCHEMA_FILE}").write_text(rows.schema.json())
     SharedPath(spark, staging).rename(SharedPath(spark, folder))
 
 
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together to avoid tiny files. Spark splits a large folder again."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
 def published_schema(spark: SparkSession, folder: str) -> StructType:
     """The columns of a published folder, known even if it holds no rows."""
     text = SharedPath(spark, f"{folder}/{_SCHEMA_FILE}").read_text()
@@ -132,7 +135,7 @@ class SnapshotTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish new content and return it as stored."""
         folder = self._folder(count_folders(self.spark, self._folder))
-        publish(rows, folder, self.partition_by)
+        publish(gathered(rows, self.partition_by), folder, self.partition_by)
         return self._load(folder, rows.schema)
 
     def current_folder(self) -> str:

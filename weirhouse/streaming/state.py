@@ -37,7 +37,7 @@ def run_keyed_scan(
     last_results = KeyedTable(spark, f"{output}/last_result", keys)
 
     def process(batch: MicroBatch) -> None:
-        rows = batch.share(batch.rows)
+        rows = batch.rows
         last = last_results.before(batch.id, matching(rows, keys))
         if last is not None:
             rows = rows.unionByName(reusable(resume(last)), allowMissingColumns=True)

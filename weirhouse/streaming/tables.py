@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.operators.joins import with_keys, without_keys
+from weirhouse.operators.sizing import input_bytes, is_small
 from weirhouse.operators.totals import (
     Total,
     earliest_per_key,
@@ -25,11 +26,19 @@ from weirhouse.operators.totals import (
     of_partial_results,
     totals_by,
 )
-from weirhouse.storage import SharedPath, count_folders, materialize, publish, published_schema
+from weirhouse.storage import (
+    SharedPath,
+    count_folders,
+    gathered,
+    materialize,
+    publish,
+    published_schema,
+)
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _FAN_IN = 16
+_LARGE_FOLDER_BYTES = 16 * 1024**3
 _MAX_LISTED_VALUES = 256
 
 
@@ -50,7 +59,7 @@ class AppendTable:
         """Store a batch's rows unless they are stored already, and return them as stored."""
         self._schema = rows.schema
         if not self._exists(self._folder(batch_id)):
-            publish(rows, self._folder(batch_id), self.partition_by)
+            publish(self._lay_out(rows), self._folder(batch_id), self.partition_by)
         return self.batch(batch_id)
 
     def batch(self, batch_id: int) -> DataFrame:
@@ -79,6 +88,12 @@ class AppendTable:
             raise FileNotFoundError(f"no micro-batch has been written to {self.path}")
         return count
 
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        """Facts arrive roughly in time order, so large batches need no shuffle to fill files."""
+        if self.partition_by and is_small(rows):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        return rows
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
@@ -106,7 +121,7 @@ class MergeTable(AppendTable):
         self,
         spark: SparkSession,
         path: str,
-        merge: Transform = _unchanged,
+        merge: Transform,
         partition_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, partition_by)
@@ -117,9 +132,9 @@ class MergeTable(AppendTable):
         end, span = batch_id + 1, _FAN_IN
         while end % span == 0:
             folder = self._folder(end - span, span)
-            if not self._exists(folder):
-                parts = self._load(self._cover(end - span, end))
-                publish(self.merge(parts), folder, self.partition_by)
+            parts = self._load(self._cover(end - span, end))
+            if not self._exists(folder) and self._is_worth_merging(parts):
+                publish(self._lay_out(self.merge(parts)), folder, self.partition_by)
             span *= _FAN_IN
         return stored
 
@@ -131,6 +146,12 @@ class MergeTable(AppendTable):
         rows = narrow(self._load(folders))
         return self.merge(rows) if len(folders) > 1 else rows
 
+    def _is_worth_merging(self, parts: DataFrame) -> bool:
+        return True
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return super()._lay_out(rows) if is_small(rows) else gathered(rows, self.partition_by)
+
     def _folder(self, batch_id: int, span: int = 1) -> str:
         suffix = "" if span == 1 else f"-{batch_id + span - 1}"
         return super()._folder(batch_id) + suffix
@@ -149,6 +170,19 @@ class MergeTable(AppendTable):
         return folders
 
 
+class HistoryTable(MergeTable):
+    """Rows that only accumulate and that later batches look up. Only small folders are merged."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, _unchanged, partition_by)
+
+    def _is_worth_merging(self, parts: DataFrame) -> bool:
+        return input_bytes(parts) < _LARGE_FOLDER_BYTES
+
+    def _lay_out(self, rows: DataFrame) -> DataFrame:
+        return AppendTable._lay_out(self, rows)
+
+
 class TotalsTable(MergeTable):
     """Totals per key. A batch stores only its own share, so late rows cost nothing extra."""
 
@@ -211,7 +245,7 @@ class FirstSeenTable(MergeTable):
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()
     ) -> None:
-        super().__init__(spark, path, partition_by=partition_by)
+        super().__init__(spark, path, _unchanged, partition_by)
         self.keys = keys
 
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
