@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import configured
-from weirhouse.operators.sizing import SMALL_INPUT_SETTING
 from weirhouse.session import build_session
 
 
@@ -33,8 +32,9 @@ def data_dir() -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make operators sample, cut and salt their input however small it is."""
-    with configured(spark, {SMALL_INPUT_SETTING: "0"}):
+    """No input counts as small, and with this many tasks even a modest key is hot."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
+    with configured(spark, settings):
         yield
 
 

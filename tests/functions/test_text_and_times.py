@@ -28,6 +28,7 @@ def test_names_unfit_for_a_folder_share_one(spark):
 def test_division_rounds_down_exactly(spark):
     cases = {19: 1, -1: -1, -10: -1, -11: -2, 2**63 - 1: (2**63 - 1) // 10}
     check(spark, "bigint", lambda x: times.floor_div(x, 10), cases)
+    check(spark, "int", lambda x: times.floor_div(x, 5), {-(2**31): -(2**31) // 5})
 
 
 def test_clock_text_is_utc_and_null_beyond_the_calendar(spark):

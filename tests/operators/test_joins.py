@@ -68,7 +68,7 @@ def test_window(sides):
     assert_rows(joined, nested_loops("inner", lambda a, b: a // 5 == b // 5))
 
 
-def test_a_hot_key_reaches_every_task(spark, as_if_large):
+def test_a_hot_key_reaches_every_task(spark):
     facts = spark.range(9_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     dimension = spark.range(9_000).selectExpr("id AS key", "-id AS name")
     shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}

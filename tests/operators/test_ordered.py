@@ -1,4 +1,4 @@
-"""The order-dependent operators against sequential Python, whole and cut into pieces."""
+"""The order-dependent operators against sequential Python, on cut keys and whole ones."""
 
 from __future__ import annotations
 
@@ -23,9 +23,9 @@ KEY, ORDER = ["key"], ["seq"]
 
 
 def skewed_rows(count: int = 900) -> list[tuple]:
-    """Half of the rows have one key, and a null key is large enough to be cut as well."""
+    """Nearly half of the rows have one key, and a null key is large enough to be cut as well."""
     rng = random.Random(1)
-    keys = ["hot"] * 10 + [None] * 3 + ["", "Hot", "a", "b", "c", "d", "é"]
+    keys = ["hot"] * 10 + [None] * 5 + ["", "Hot", "a", "b", "c", "d", "é"]
     values = [-5, 0, 1, 1, 2, 3, 7, 40, 2**31 - 1]
     rows = [(rng.choice(keys), seq**2 - 500, rng.choice(values)) for seq in range(count)]
     return [*rows, ("lone", 2**62, 4)]
@@ -45,12 +45,12 @@ def rows():
 
 
 @pytest.fixture
-def table(spark, rows, either_size):
+def table(spark, rows):
     return frame(spark, SCHEMA, random.Random(2).sample(rows, len(rows)))
 
 
 @pytest.mark.parametrize("keys", [KEY, []])
-def test_no_piece_holds_much_of_a_hot_key(spark, as_if_large, keys):
+def test_no_piece_holds_much_of_a_hot_key(spark, keys):
     rows = skewed_rows(20_000)
     stored = materialize(frame(spark, SCHEMA, rows))
     pieces = Ordered.of(stored, keys, ORDER).frame.groupBy(*keys, PIECE).count()
@@ -72,7 +72,7 @@ def test_running_totals(table, rows):
     )
 
 
-def test_a_sum_skips_nulls_and_is_null_until_the_first_value(spark, either_size):
+def test_a_sum_skips_nulls_and_is_null_until_the_first_value(spark):
     rows = [("k", seq, 1 if seq in (70, 150) else None) for seq in range(200)]
     summed = running.running_sum(frame(spark, SCHEMA, rows), KEY, ORDER, "value", "total")
     expected = [(seq, None if seq < 70 else 1 if seq < 150 else 2) for seq in range(200)]
@@ -93,12 +93,12 @@ def test_neighbours(table, rows):
     assert_rows(result.select("before.seq", "seq", "after.seq"), expected)
 
 
-def test_empty_input_gives_no_rows(spark, either_size):
+def test_empty_input_gives_no_rows(spark):
     assert_rows(running.running_count(frame(spark, SCHEMA, []), KEY, ORDER, "n"), [])
 
 
 @pytest.mark.parametrize("k", [1, 4])
-def test_top_k_keeps_equal_values(spark, either_size, k):
+def test_top_k_keeps_equal_values(spark, k):
     rng = random.Random(3)
     rows = [(key, seq, n // 40 + rng.randrange(9)) for n, (key, seq, _) in enumerate(skewed_rows())]
     result = running.running_top_k(frame(spark, SCHEMA, rows), KEY, ORDER, "value", k, "top")
@@ -133,7 +133,7 @@ def test_a_smoothing_fold(table, rows):
     assert_rows(folded, [(*row, reduce(rule, seen)) for row, seen in with_history(rows)])
 
 
-def test_a_fold_that_never_forgets_is_still_exact(spark, as_if_large):
+def test_a_fold_that_never_forgets_is_still_exact(spark):
     def rule(state, value):
         return (31 * state + value) % 1_000_003
 
@@ -142,14 +142,14 @@ def test_a_fold_that_never_forgets_is_still_exact(spark, as_if_large):
     assert_rows(folded, [(*row, reduce(rule, seen)) for row, seen in with_history(rows)])
 
 
-def test_a_fold_that_stays_one_below_a_constant_level_is_exact(spark, as_if_large):
+def test_a_fold_that_stays_one_below_a_constant_level_is_exact(spark):
     rows = [("k", seq, 9 if seq else 8) for seq in range(400)]
     table = frame(spark, SCHEMA, rows)
     folded = keyed_reduce(table, KEY, ORDER, "value", lambda a, b: (a + b) // 2, "state")
     assert_rows(folded, [(*row, 8) for row in rows])
 
 
-def test_entries_expire_by_a_clock_that_may_step_back(spark, rows, either_size):
+def test_entries_expire_by_a_clock_that_may_step_back(spark, rows):
     rng, clock, timed = random.Random(4), 0, []
     for row in rows:
         clock += rng.choice([0, 1, 1, 2, 5, -4])

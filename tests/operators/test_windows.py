@@ -29,7 +29,7 @@ def test_top_items_tie_towards_the_lower_item(spark):
     )
 
 
-def test_sessions_merge_spans_that_touch_or_are_bridged(spark, either_size):
+def test_sessions_merge_spans_that_touch_or_are_bridged(spark):
     rng = random.Random(6)
     rows = [
         (rng.choice("hhhab"), rng.randrange(-500, 2_500), rng.choice([-1, 0, 1, 2, 5, 5, 60]))
@@ -46,7 +46,7 @@ def test_sessions_merge_spans_that_touch_or_are_bridged(spark, either_size):
     assert_rows(sessions(table, ["key"], "t", F.col("gap"), n=row_count()), expected)
 
 
-def test_one_session_may_span_every_piece(spark, as_if_large):
+def test_one_session_may_span_every_piece(spark):
     ticks = frame(spark, "t bigint", zip(range(0, 5_000, 5)))
     assert_rows(sessions(ticks, [], "t", 5, n=row_count()), [(0, 5_000, 1_000)])
 

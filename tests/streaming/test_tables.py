@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, configured, frame, plan_of
 from weirhouse.operators.totals import row_count
-from weirhouse.storage import SnapshotTable, materialize, scratch_dir
+from weirhouse.storage import (
+    SharedPath,
+    SnapshotTable,
+    in_parallel,
+    materialize,
+    scratch_dir,
+    scratch_scope,
+)
 from weirhouse.streaming import tables
 from weirhouse.streaming.tables import (
     AppendTable,
@@ -29,6 +36,14 @@ def test_a_repeated_batch_is_ignored_and_any_reader_can_read_the_folder(spark, t
     assert table.before(0) is None
 
 
+def test_a_stream_that_lost_its_checkpoint_is_stopped(spark, tmp_path):
+    table, rows = AppendTable(spark, str(tmp_path)), spark.range(1)
+    table.write(rows, 0)
+    table.write(rows, 1)
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        table.write(rows, 0)
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     AppendTable(spark, str(tmp_path), ["key"]).write(frame(spark, SCHEMA, []), 0)
     assert AppendTable(spark, str(tmp_path)).read().dtypes == [("key", "string"), ("seq", "bigint")]
@@ -95,3 +110,12 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):
     unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with configured(spark, unlocked), configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         assert scratch_dir(spark).startswith(f"{tmp_path}/")
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    lasting = scratch_dir(spark)
+    with scratch_scope():
+        passing = [scratch_dir(spark), *in_parallel(spark, lambda: scratch_dir(spark))]
+        assert all(SharedPath(spark, folder).exists() for folder in passing)
+    assert not any(SharedPath(spark, folder).exists() for folder in passing)
+    assert SharedPath(spark, lasting).exists()

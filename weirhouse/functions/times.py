@@ -21,8 +21,8 @@ _CLOCK_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def floor_to(value: Column | str, step: int) -> Column:
-    """Round an integer down to a multiple of ``step``, also below zero."""
-    return F.try_subtract(value, F.pmod(value, F.lit(step)))
+    """Lower an integer to a multiple of ``step``, also below zero, in 64 bits."""
+    return F.try_subtract(value, F.pmod(value, F.lit(step).cast("bigint")))
 
 
 def floor_div(value: Column | str, step: int) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from weirhouse.operators.ordered import PIECE, Ordered
-from weirhouse.operators.sizing import reusable
 from weirhouse.operators.totals import max_of, sum_of
+from weirhouse.storage import materialize
 
 
 def expiring_histogram(
@@ -44,7 +44,7 @@ def expiring_histogram(
         .rows.withColumn("entry_count", F.col("_written") - F.col("_forgotten"))
         .drop("_last_write", "_written", "_forgotten")
     )
-    return _with_live_entries(reusable(counted), keys, order, value, clock, time_to_live)
+    return _with_live_entries(materialize(counted), keys, order, value, clock, time_to_live)
 
 
 def _with_live_entries(

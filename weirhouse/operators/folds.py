@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from itertools import pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,13 @@ from weirhouse.storage import materialize
 
 Rule = Callable[[Any, Any], Any]
 
+_SPECULATIVE_PASSES = 8
+
+
+class _Run(NamedTuple):
+    start: Any
+    end: Any
+
 
 def keyed_reduce(
     rows: DataFrame,
@@ -33,8 +39,8 @@ def keyed_reduce(
     from a guessed start, then again wherever the preceding piece ended
     differently, until every start is confirmed. The result is always that of
     one sequential fold. A rule that forgets old values, such as smoothing,
-    settles in two or three passes. One that never forgets needs a pass per
-    piece, so prefer :meth:`Ordered.running` for sums and maxima.
+    settles in two or three passes. One that never forgets ends up taking the
+    pieces one after another, so prefer :meth:`Ordered.running` for sums.
     """
     ordered = Ordered.of(rows, keys, order)
     result = StructField(name, rows.schema[value].dataType)
@@ -61,30 +67,43 @@ def _fold(
 def _confirmed_starts(
     ordered: Ordered, value: str, rule: Rule, result: StructField
 ) -> dict[int, Any]:
-    """The state with which each piece begins, for all but the first piece of a key."""
+    """The state with which each piece begins, for all but the first piece of a key.
+
+    Only one state per piece is collected, and the cut points bound their number.
+    """
     needed = dict.fromkeys([*ordered.keys, *ordered.order, value, PIECE])
     cut_rows = materialize(ordered.cut_rows.select(*needed))
-    successor = _successors(cut_rows, ordered.keys)
+    per_key = cut_rows.groupBy(*ordered.keys).agg(F.sort_array(F.collect_set(PIECE)).alias(PIECE))
+    chains = [row[PIECE] for row in per_key.collect()]
+
     starts: dict[int, Any] = {}
-    unsettled = list(successor)
-    while unsettled:
-        pieces = replace(ordered, frame=cut_rows.where(F.col(PIECE).isin(unsettled)))
+    runs: dict[int, _Run] = {}
+    budget = _SPECULATIVE_PASSES * sum(map(len, chains))
+    while True:
+        unsettled = [_pass_states_on(chain, runs, starts) for chain in chains]
+        chosen = [piece for pieces in unsettled for piece in (pieces if budget > 0 else pieces[:1])]
+        if not chosen:
+            return starts
+        budget -= len(chosen)
+        pieces = replace(ordered, frame=cut_rows.where(F.col(PIECE).isin(chosen)))
         folded = _fold(pieces, value, rule, result, starts).frame
         ends = folded.groupBy(PIECE).agg(F.max_by(result.name, F.struct(*ordered.order)))
-        proposed = {successor[piece]: end for piece, end in ends.collect()}
-        changed = [p for p, start in proposed.items() if p not in starts or starts[p] != start]
-        starts.update(proposed)
-        unsettled = [piece for piece in changed if piece in successor]
-    return starts
-
-
-def _successors(cut_rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map each piece to the next piece of its key. There are at most two per cut point."""
-    pieces_of = defaultdict(list)
-    for piece, *key in cut_rows.select(PIECE, *keys).distinct().collect():
-        pieces_of[tuple(key)].append(piece)
-    return {
-        piece: following
-        for pieces in pieces_of.values()
-        for piece, following in pairwise(sorted(pieces))
-    }
+        runs.update({piece: _Run(starts.get(piece), end) for piece, end in ends.collect()})
+
+
+def _pass_states_on(chain: list[int], runs: dict[int, _Run], starts: dict[int, Any]) -> list[int]:
+    """Update the starts along one key's pieces, and return those that must be folded again."""
+    unsettled = []
+    for piece, following in pairwise(chain):
+        run, start = runs.get(piece), starts.get(piece)
+        if run is None or not _same(run.start, start):
+            unsettled.append(piece)
+        if run is not None:
+            # A piece that left one state as it was, as on a plateau, likely leaves another too.
+            starts[following] = start if _same(run.start, run.end) else run.end
+    return unsettled
+
+
+def _same(first: Any, second: Any) -> bool:
+    """Unlike ``==``, this tells 0.0 from -0.0 and holds for NaN."""
+    return repr(first) == repr(second)

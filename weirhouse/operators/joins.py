@@ -31,11 +31,9 @@ def skew_join(
     """An inner or left many-to-many join in which no hot key goes to a single task.
 
     The rows of a key that is hot on one side are dealt out over many tasks, and
-    the other side's rows of that key are copied to each. Streams, which cannot
-    be sampled, are joined plainly.
+    the other side's rows of that key are copied to each. Small sides, which Spark
+    broadcasts, and streams, which cannot be sampled, are taken as they are.
     """
-    if left.isStreaming or right.isStreaming:
-        return left.join(right, list(on), how)
     return _salted_join(left, right, on, how, _salt_counts(left, on), _salt_counts(right, on))
 
 

@@ -25,15 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from weirhouse.operators.sizing import SortedLiteral, is_small, sample_of, task_count
+from weirhouse.operators.sizing import SortedLiteral, sample_of, task_count
 from weirhouse.operators.totals import Total
 from weirhouse.storage import materialize
 
 # Numbers the pieces of cut keys in ascending order; null for keys that stay whole.
 PIECE = "_piece"
 
-_PIECES_PER_TASK = 4
-_SAMPLES_PER_PIECE = 16
+_PIECES_PER_TASK = 16
+_MAX_PIECES = 32_768
+_SAMPLES_PER_PIECE = 8
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,10 @@ class Ordered:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
         """Order rows by the ascending ``order`` columns, which must be unique within a key.
 
-        Large input is read more than once, so pass stored or cached rows.
+        The rows are read more than once, so pass stored or cached ones.
         """
-        cuts = None if is_small(rows) else _cut_points(rows, keys, order)
-        if cuts is None or cuts.size == 0:
+        cuts = _cut_points(rows, keys, order)
+        if cuts.size == 0:
             whole = rows.withColumn(PIECE, F.lit(None).cast("int"))
             return cls(whole, tuple(keys), tuple(order), is_cut=False)
         return cls(_with_pieces(rows, keys, order, cuts), tuple(keys), tuple(order), is_cut=True)
@@ -101,7 +102,7 @@ class Ordered:
         """Combine results from within each piece with what ``carried`` holds for that piece."""
         # Stored, so that later steps do not scan the rows again to derive it.
         per_piece = materialize(carried.select(PIECE, F.struct(*combine).alias("_carried")))
-        # At most two rows per cut point, of which there are at most 4 * MAX_TASKS.
+        # At most two rows per cut point, of which there are at most about _MAX_PIECES.
         joined = local.join(F.broadcast(per_piece), PIECE, "left")
         results = {
             name: merge(F.col(name), F.col("_carried")[name]) for name, merge in combine.items()
@@ -173,17 +174,15 @@ class Ordered:
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SortedLiteral:
-    """Evenly spaced rows of a sorted sample, for the keys that hold two or more of them."""
-    pieces = _PIECES_PER_TASK * task_count(rows.sparkSession)
-    sample, _ = sample_of(rows.select(*keys, *order), pieces * _SAMPLES_PER_PIECE)
-
-    def is_cut_point(row: Column, index: Column) -> Column:
-        before, after = (F.get("elements", index + side * _SAMPLES_PER_PIECE) for side in (-1, 1))
-        own_key = [row[key] for key in keys]
-        is_hot = _has_key(before, keys, own_key) | _has_key(after, keys, own_key)
-        return ((index + 1) % _SAMPLES_PER_PIECE == 0) & is_hot
-
-    return SortedLiteral(sample, keep=is_cut_point)
+    """Evenly spaced rows of a sorted sample, for the keys with more than one task's share."""
+    tasks = task_count(rows.sparkSession)
+    pieces = min(tasks * _PIECES_PER_TASK, _MAX_PIECES)
+    sample, size = sample_of(rows.select(*keys, *order), pieces * _SAMPLES_PER_PIECE)
+    if keys:
+        key_size = F.count("*").over(Window.partitionBy(*keys))
+        sized = sample.repartition(1).withColumn("_key_size", key_size)
+        sample = sized.where(F.col("_key_size") > size / tasks).drop("_key_size")
+    return SortedLiteral(sample, every=_SAMPLES_PER_PIECE)
 
 
 def _with_pieces(

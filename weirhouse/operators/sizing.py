@@ -5,8 +5,6 @@ Samples only ever decide where rows are processed. They never change a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -14,7 +12,6 @@ from pyspark.sql.types import ArrayType
 from weirhouse.functions import computed_once
 from weirhouse.storage import materialize
 
-SMALL_INPUT_SETTING = "spark.weirhouse.smallInputBytes"
 # Bounds every sample and every list of cut points or hot keys, whatever the size of the data.
 MAX_TASKS = 8_192
 
@@ -30,14 +27,12 @@ _MICROSECONDS = {
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every input of the plan is known to be tiny. Runs no job.
+    """Whether every input of the plan is under ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Streams and inputs of unknown size are not small.
+    Runs no job. Streams and inputs of unknown size are not small.
     """
-    if rows.isStreaming:
-        return False
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_MIN_SPLIT_BYTES)))
-    return input_bytes(rows) < limit
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return not rows.isStreaming and input_bytes(rows) <= limit
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -53,8 +48,8 @@ def task_count(spark: SparkSession) -> int:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Store rows that are costly to compute, ahead of an operator that samples them."""
-    return rows if rows.isStreaming or is_small(rows) else materialize(rows)
+    """Store rows that will be read again, unless they are so few that recomputing is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -81,17 +76,11 @@ class SortedLiteral:
     of a plan and in every retry of a task.
     """
 
-    def __init__(
-        self, rows: DataFrame, keep: Callable[[Column, Column], Column] | None = None
-    ) -> None:
-        """Sort ``rows``, whose number the caller has bounded.
-
-        ``keep(element, index)`` thins the array, which it can see as column ``elements``.
-        """
-        ordered = rows.agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias("elements"))
-        kept = F.col("elements") if keep is None else F.filter("elements", keep)
-        thinned = ordered.withColumn("elements", computed_once(F.col("elements")))
-        text, self.size = thinned.select(F.to_json(kept, _MICROSECONDS), F.size(kept)).first()
+    def __init__(self, rows: DataFrame, every: int = 1) -> None:
+        """Sort ``rows``, whose number the caller has bounded, and keep each ``every``-th."""
+        ordered = F.sort_array(F.collect_list(F.struct(*rows.columns)))
+        kept = F.filter(ordered, lambda _, index: (index + 1) % every == 0)
+        text, self.size = rows.agg(F.to_json(kept, _MICROSECONDS), F.size(kept)).first()
         self.array = F.from_json(F.lit(text), ArrayType(rows.schema), _MICROSECONDS)
 
     def locate(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import floor_to
 from weirhouse.operators.ordered import Ordered
-from weirhouse.operators.sizing import reusable
 from weirhouse.operators.totals import (
     Total,
     max_of,
@@ -23,6 +22,7 @@ from weirhouse.operators.totals import (
     sum_of,
     totals_by,
 )
+from weirhouse.storage import materialize
 
 
 def assign_windows(
@@ -112,7 +112,7 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], **totals: Total) -> Da
     needs a key, and a single session may be arbitrarily long.
     """
     bounds = {"session_end": max_of("session_end")}
-    by_start = reusable(totals_by(spans, [*keys, "session_start"], **bounds, **totals))
+    by_start = materialize(totals_by(spans, [*keys, "session_start"], **bounds, **totals))
     continues = F.col("session_start") <= F.col("_reach")
     opening = F.when(continues, None).otherwise(F.col("session_start"))
     labelled = (

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators import expiry, folds, running, totals
-from weirhouse.operators.sizing import reusable
 from weirhouse.plans.sensors.model import ARRIVAL, SENSOR, load_readings, stream_readings
 from weirhouse.sources.feeds import SENSOR_READINGS
-from weirhouse.storage import scratch_dir
+from weirhouse.storage import materialize, scratch_dir
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from weirhouse.streaming.state import run_aggregation, run_keyed_scan
 from weirhouse.streaming.tables import AppendTable, KeyedTable, matching
@@ -216,7 +215,7 @@ def run_expiring_histogram(
             live = stored.where(may_be_live(writes)).selectExpr(
                 "sensor_id", "vc", "clock", "entry_count AS n"
             )
-            writes = writes.unionByName(reusable(live), allowMissingColumns=True)
+            writes = writes.unionByName(materialize(live), allowMissingColumns=True)
         counted = expiry.expiring_histogram(
             writes, SENSOR, ARRIVAL, "vc", "clock", life_micros, stands_for=F.col("n")
         )

@@ -301,5 +301,5 @@ FROM readings ASOF LEFT JOIN settings USING (arrived_at) WHERE vc > threshold
 CLOSED_SENSOR_WINDOWS = f"""
 WITH {_READINGS}
 SELECT sensor_id, start10 AS window_start, start10 + 10 AS window_end, {_COUNT_AND_SUM}
-FROM readings WHERE window_end <= (SELECT max(ts) - 3 FROM readings) GROUP BY ALL
+FROM readings WHERE window_end BETWEEN 1 AND (SELECT max(ts) - 3 FROM readings) GROUP BY ALL
 """

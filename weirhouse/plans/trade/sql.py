@@ -265,11 +265,13 @@ WHERE tbl = 'order_info' AND type = 'insert' AND ts IS NOT NULL
 """
 
 UNPAID_ORDER_ALERTS = f"""
-WITH {_WIDE}, watched AS ({ORDER_PAYMENT_TIMEOUT})
-SELECT order_seq, order_id, order_ts FROM watched
-WHERE payment_seq IS NULL
-  AND order_ts + 905 + 5 < (SELECT max(order_ts) FROM watched)
-  AND order_ts + 905 + 5 < (SELECT max(payment_ts) FROM payments WHERE order_id IS NOT NULL)
+WITH {_WIDE}, placed AS (SELECT * FROM changes WHERE tbl = 'order_info' AND type = 'insert')
+SELECT seq AS order_seq, id AS order_id, ts AS order_ts
+FROM placed ANTI JOIN payments
+  ON payments.order_id = id AND payment_ts > 0 AND abs(payment_ts - ts) <= 905
+WHERE ts > 0
+  AND ts + 905 < (SELECT max(ts) - 5 FROM placed)
+  AND ts + 905 < (SELECT max(payment_ts) - 5 FROM payments WHERE order_id IS NOT NULL)
 """
 
 ORDER_REFUND_FACT = f"""

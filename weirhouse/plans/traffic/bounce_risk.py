@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import midnight_seconds
-from weirhouse.operators.sizing import reusable
 from weirhouse.plans.traffic.visits import TRAIL, label_entries
 from weirhouse.sources.click_logs import decode_page_views
 from weirhouse.sources.feeds import APP_LOG
@@ -54,7 +53,7 @@ def train_bounce_model(entries: DataFrame) -> LogisticRegressionModel:
         counts.unionByName(prior, allowMissingColumns=True), weight=F.sum("weight")
     )
     regression = LogisticRegression(
-        weightCol="weight", regParam=_SHRINKAGE / seen["weight"], standardization=False, tol=1e-5
+        weightCol="weight", regParam=_SHRINKAGE / seen["weight"], standardization=False, tol=1e-4
     )
     return regression.fit(_vectors(examples).withColumn("label", F.col("bounced").cast("double")))
 
@@ -70,7 +69,7 @@ def run_bounce_risk(
 ) -> DataFrame:
     """Train on entries before a day, save to the new folder ``model``, and score the rest."""
     views = decode_page_views(APP_LOG.read(spark, logs), _PREDICTORS).select(*TRAIL, *_PREDICTORS)
-    entries = materialize(label_entries(reusable(views)))
+    entries = materialize(label_entries(materialize(views)))
     is_past = F.col("ts") < midnight_seconds(holdout_from) * 1_000
     train_bounce_model(entries.where(is_past)).save(model)
     scored = score_entries(entries.where(~is_past), LogisticRegressionModel.load(model))

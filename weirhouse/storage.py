@@ -6,8 +6,10 @@ import json
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _SCHEMA_FILE = "_schema.json"
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 class SharedPath:
@@ -36,6 +39,16 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def make_temporary(self, scope: ExitStack | None) -> None:
+        """Make this new folder, to be removed when ``scope`` or else the application ends."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self._fs.mkdirs(self._path)
+        if scope is None:
+            self._fs.deleteOnExit(self._path)
+        else:
+            scope.callback(self._fs.delete, self._path, True)
+
     def rename(self, target: SharedPath) -> None:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {target.uri()}; is another job writing there?")
@@ -67,14 +80,23 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing :func:`scratch_scope` or else the application ends.
+    """
     location = f"{_shared_root(spark)}/weirhouse-{uuid.uuid4().hex}"
-    folder = SharedPath(spark, location)
-    folder._fs.mkdirs(folder._path)
-    folder._fs.deleteOnExit(folder._path)
+    SharedPath(spark, location).make_temporary(_SCOPE.get())
     return location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block, so an endless stream leaves none behind."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
@@ -173,5 +195,8 @@ def count_folders(spark: SparkSession, folder_of: Callable[[int], str]) -> int:
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent writes as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

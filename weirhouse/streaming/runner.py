@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from weirhouse.operators.sizing import is_small
+from weirhouse.storage import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,8 @@ def run_batches(
                 # Spark commits aggregation state only once every partition has been read,
                 # which a write that is skipped as a repeat would not do.
                 batch.cache(rows).count()
-            process(batch)
+            with scratch_scope():
+                process(batch)
         finally:
             batch.release()
 

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.running import running_sum
-from weirhouse.operators.sizing import reusable
 from weirhouse.operators.totals import latest_per_key, row_count
-from weirhouse.storage import in_parallel
+from weirhouse.storage import in_parallel, materialize
 from weirhouse.streaming.runner import MicroBatch, Pace, run_batches
 from weirhouse.streaming.tables import AppendTable, KeyedTable, TotalsTable, Transform, matching
 
@@ -40,7 +39,7 @@ def run_keyed_scan(
         rows = batch.rows
         last = last_results.before(batch.id, matching(rows, keys))
         if last is not None:
-            rows = rows.unionByName(reusable(resume(last)), allowMissingColumns=True)
+            rows = rows.unionByName(materialize(resume(last)), allowMissingColumns=True)
         scanned = batch.share(scan(rows).where("seq IS NOT NULL"))
         in_parallel(
             spark,
@@ -78,6 +77,6 @@ class RowNumbers:
         weighted = rows.withColumn("_rows", F.lit(1))
         earlier = self._counts.before(batch_id, matching(rows, self.keys))
         if earlier is not None:
-            weighted = weighted.unionByName(reusable(earlier), allowMissingColumns=True)
+            weighted = weighted.unionByName(materialize(earlier), allowMissingColumns=True)
         numbered = running_sum(weighted, self.keys, ["seq"], "_rows", self.name)
         return numbered.where("seq IS NOT NULL").drop("_rows")

@@ -57,6 +57,8 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows unless they are stored already, and return them as stored."""
+        if self._exists(self._folder(batch_id + 1)):
+            raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint lost?")
         self._schema = rows.schema
         if not self._exists(self._folder(batch_id)):
             publish(self._lay_out(rows), self._folder(batch_id), self.partition_by)

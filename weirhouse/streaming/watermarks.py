@@ -3,7 +3,8 @@
 Use these where each result must be emitted once, promptly and for good, and
 state must stay small. The price is that rows behind the watermark are dropped,
 and since it moves once per micro-batch, which rows those are depends on how the
-stream is cut. The rest of this package accepts rows however late.
+stream is cut. It starts at the epoch, so earlier times are always behind it.
+The rest of this package accepts rows however late.
 """
 
 from __future__ import annotations
