@@ -18,6 +18,7 @@ from weirhouse.plans.trade import (
     engagement,
     order_reports,
     orders,
+    payments,
     refunds,
 )
 from weirhouse.plans.trade import summaries as trade_summaries
@@ -41,8 +42,8 @@ STATEFUL_STREAMS: list[Query] = [
     orders.order_wide_fact,
     orders.order_detail_fact,
     orders.order_cancel_fact,
-    orders.payment_success_fact,
-    orders.order_payment_timeout,
+    payments.payment_success_fact,
+    payments.order_payment_timeout,
     order_reports.order_lifecycle,
     refunds.order_refund_fact,
     refunds.refund_success_fact,
@@ -108,7 +109,7 @@ SIZE_DEPENDENT_BATCHES: list[Query] = [
 ]
 
 # What a watermark drops depends on the cut, so SQL states these for a single batch only.
-WATERMARKED_STREAMS: list[Query] = [event_time.closed_sensor_windows, orders.unpaid_order_alerts]
+WATERMARKED_STREAMS: list[Query] = [event_time.closed_sensor_windows, payments.unpaid_order_alerts]
 
 OTHER_BATCHES: list[Query] = [
     logs.log_typed_decode,

@@ -7,7 +7,15 @@ from decimal import Decimal
 
 from tests.plans.feeds import FILE_BY_FILE, change, change_feed, dictionary, image_feed
 from tests.support import assert_rows
-from weirhouse.plans.trade import backfill, capture, dimension_sync, engagement, orders, refunds
+from weirhouse.plans.trade import (
+    backfill,
+    capture,
+    dimension_sync,
+    engagement,
+    orders,
+    payments,
+    refunds,
+)
 from weirhouse.sources.feeds import ROUTE_CHANGES, ROW_CHANGES
 
 NOON = "2024-03-01 12:00:05"
@@ -68,7 +76,7 @@ def test_the_last_payment_within_905_seconds_wins(spark, tmp_path):
         payment(1_001, code="unknown"),
     ]
     inputs = change_feed(tmp_path, bodies, files=2), dictionary(tmp_path, "s", "p")
-    paid = orders.run_paid_lines(spark, *inputs, f"{tmp_path}/out", FILE_BY_FILE)
+    paid = payments.run_paid_lines(spark, *inputs, f"{tmp_path}/out", FILE_BY_FILE)
     assert_rows(paid.select("order_detail_id", "callback_time"), [("1", "95")])
 
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from tests.support import arriving, assert_rows, frame
+from tests.support import ARRIVED, arriving, assert_rows, delivered, frame
 from weirhouse.plans.behavior.popularity import report_hot_items, run_hot_items
 from weirhouse.plans.sensors.intake import READING_FIELDS
 from weirhouse.plans.text.words import report_words, run_file_word_counts
@@ -64,3 +64,8 @@ def test_the_archive_rolls_by_size_and_hides_unfinished_files(spark, tmp_path):
     assert_rows(stored, [(f"{day:%F}", line) for _, day, line in rows[: len(kept)]])
     sizes = [file.stat().st_size for file in archive.glob("dt=*/part-*")]
     assert len(sizes) > 6 and max(sizes) < 520
+
+
+def test_an_archive_without_lines_reads_as_empty(spark, tmp_path):
+    lines = delivered(SENSOR_LINES, [(1, ARRIVED, None)], tmp_path)
+    assert_rows(run_line_archive(spark, lines, str(tmp_path / "archive")), [])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import ARRIVED, arriving, assert_rows, frame
 from weirhouse.plans.transport.messaging import run_line_publishing, run_topic_consumer
+from weirhouse.plans.transport.records import run_shard_counts
 from weirhouse.sources.feeds import SENSOR_LINES
 from weirhouse.sources.topics import KafkaTopic, Subscription, as_upserts, open_topic
 
@@ -34,9 +35,9 @@ def test_a_consumer_resumes_from_its_committed_position(spark, tmp_path, publish
         run_topic_consumer(spark, topic, output, start="committed")
     run_topic_consumer(spark, topic, output, start="earliest")
     assert_rows(
-        run_topic_consumer(spark, publish_next(), output, start="committed"),
-        [(0, 0, "s1", "s1,1,12"), (1, 1, "s2", "s2,2,22"), (1, 2, "é", "é2")]
-        + [(0, 3, "s1", "s1,4,42")],
+        run_topic_consumer(spark, publish_next(), output, start="committed").drop("arrived_at"),
+        [(0, 0, "s1", "s1,1,12"), (1, 1, "s2", "s2,2,22"), (2, 1, "é", "é2")]
+        + [(3, 0, "s1", "s1,4,42")],
     )
 
 
@@ -44,7 +45,7 @@ def test_a_consumer_from_the_latest_position_sees_only_what_follows(spark, tmp_p
     output = f"{tmp_path}/consumer"
     assert_rows(run_topic_consumer(spark, publish_next(), output, start="latest"), [])
     later = run_topic_consumer(spark, publish_next(), output, start="latest")
-    assert_rows(later.select("offset"), [(2,), (3,)])
+    assert_rows(later.select("seq"), [(2,), (3,)])
 
 
 @pytest.mark.parametrize(("committed_only", "offsets"), [(True, [0, 1]), (False, [0, 0, 1])])
@@ -55,7 +56,14 @@ def test_uncommitted_records_show_only_on_request(
     written = next(tmp_path.glob("topic/partition=0/part-*"))
     shutil.copy(written, written.with_name("part-of-a-failed-task.parquet"))
     seen = run_topic_consumer(spark, topic, f"{tmp_path}/consumer", committed_only=committed_only)
-    assert_rows(seen.select("offset"), zip(offsets))
+    assert_rows(seen.select("seq"), zip(offsets))
+
+
+def test_a_landed_topic_is_a_feed_for_other_jobs(spark, tmp_path, publish_next):
+    for _ in range(2):
+        run_topic_consumer(spark, publish_next(), f"{tmp_path}/feed")
+        numbered = run_shard_counts(spark, f"{tmp_path}/feed", f"{tmp_path}/numbered")
+    assert_rows(numbered, [(0, 0, 1), (1, 1, 1), (2, 1, 2), (3, 0, 2)])
 
 
 def test_chosen_partitions_replay_from_chosen_offsets(spark, publish_next):

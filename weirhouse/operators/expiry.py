@@ -81,22 +81,28 @@ def _with_live_entries(
 def _inherited_entries(ordered: Ordered, value: str, clock: str, time_to_live: int) -> DataFrame:
     """For each piece, the entries from earlier pieces that may still be live in it."""
     keys = ordered.keys
-    last_writes = (
-        ordered.cut_rows.groupBy(*keys, value, F.col(PIECE).alias("_written_in"))
-        .agg(F.max_by(clock, F.struct(*ordered.order)).alias(clock))
-        .withColumn(
-            "_rewritten_in",
-            F.lead("_written_in").over(Window.partitionBy(*keys, value).orderBy("_written_in")),
+    last_writes = materialize(
+        ordered.cut_rows.groupBy(*keys, value, PIECE).agg(
+            F.max_by(clock, F.struct(*ordered.order)).alias(clock), F.min(clock).alias("_earliest")
         )
     )
-    pieces = ordered.cut_rows.groupBy(F.struct(*keys).alias("_key"), PIECE).agg(
-        F.min(clock).alias("_earliest")
+    backwards = Window.partitionBy(*keys).orderBy(F.desc(PIECE))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    # One row per piece, so the cut points bound both broadcasts.
+    pieces = last_writes.groupBy(*keys, PIECE).agg(F.min("_earliest").alias("_starts_at"))
+    outlook = pieces.select(
+        PIECE,
+        F.min("_starts_at").over(later).alias("_soonest"),
+        F.max(PIECE).over(later).alias("_last_piece"),
     )
-    inherits = (
-        (F.struct(*keys) == F.col("_key"))
-        & (F.col(PIECE) > F.col("_written_in"))
-        & (F.col(PIECE) <= F.coalesce("_rewritten_in", PIECE))
-        & (F.col("_earliest") - F.col(clock) < time_to_live)
+    rewritten_in = F.lead(PIECE).over(Window.partitionBy(*keys, value).orderBy(PIECE))
+    heirs = F.sequence(F.col(PIECE) + 1, F.coalesce("_rewritten_in", "_last_piece"))
+    return (
+        last_writes.withColumn("_rewritten_in", rewritten_in)
+        .join(F.broadcast(outlook), PIECE)
+        .where(F.col("_soonest") - F.col(clock) < time_to_live)
+        .withColumn(PIECE, F.explode(heirs))
+        .join(F.broadcast(pieces.select(PIECE, "_starts_at")), PIECE)
+        .where(F.col("_starts_at") - F.col(clock) < time_to_live)
+        .select(*keys, PIECE, value, clock)
     )
-    # One row per piece, so the cut points bound this broadcast.
-    return last_writes.join(F.broadcast(pieces), inherits).select(*keys, PIECE, value, clock)

@@ -15,9 +15,6 @@ from weirhouse.storage import materialize
 # Bounds every sample and every list of cut points or hot keys, whatever the size of the data.
 MAX_TASKS = 8_192
 
-# By default Spark gives a scan task between this much and a full split of a file.
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
-_FULL_SPLIT_BYTES = 128 * 1024 * 1024
 _PARSE_BYTES_PER_TASK = 256 * 1024
 
 _MICROSECONDS = {
@@ -53,10 +50,10 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out input that is too small for Spark to split, ahead of costly parsing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) > min(cores * _MIN_SPLIT_BYTES, _FULL_SPLIT_BYTES):
+    """Deal out input so small that Spark would hardly split it, ahead of costly parsing."""
+    if not is_small(rows):
         return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, input_bytes(rows) // _PARSE_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 else rows
 

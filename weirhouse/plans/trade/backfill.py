@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import clock_date_id
 from weirhouse.operators.routing import merge_feeds
-from weirhouse.plans.trade import engagement, orders, refunds
+from weirhouse.plans.trade import engagement, orders, payments, refunds
 from weirhouse.plans.trade.model import read_changes
 from weirhouse.sources.feeds import BASE_DIC, DB_CHANGES
 from weirhouse.storage import SnapshotTable, in_parallel, scratch_dir
@@ -35,7 +35,9 @@ def _facts(dictionary: DataFrame) -> dict[str, _Fact]:
         "cart_add": _Fact(coded(engagement.cart_adds)),
         "order_detail": _Fact(coded(orders.placed_lines), "create_time", "split_total_amount"),
         "order_cancel": _Fact(coded(orders.cancelled_lines), "cancel_time", "split_total_amount"),
-        "payment_success": _Fact(coded(orders.paid_lines), "callback_time", "split_payment_amount"),
+        "payment_success": _Fact(
+            coded(payments.paid_lines), "callback_time", "split_payment_amount"
+        ),
         "order_refund": _Fact(coded(refunds.refund_requests), amount="refund_amount"),
         "refund_success": _Fact(coded(refunds.paid_refunds), amount="refund_amount"),
         "coupon_get": _Fact(engagement.coupon_claims),
@@ -55,7 +57,7 @@ def run_trade_backfill(
     The feed is parsed once. The facts are the same functions that the streaming
     jobs apply, so a backfill and a live run agree.
     """
-    tables = sorted({*_ENGAGEMENT_TABLES, *orders.PAYMENT_TABLES, *refunds.REFUND_TABLES})
+    tables = sorted({*_ENGAGEMENT_TABLES, *payments.PAYMENT_TABLES, *refunds.REFUND_TABLES})
     decoded = read_changes(spark, changes, tables)
     facts = _facts(BASE_DIC.read(spark, dictionary))
 

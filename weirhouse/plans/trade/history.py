@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.routing import union_all
-from weirhouse.sources.changes import data
+from weirhouse.plans.trade.model import stream_changes
+from weirhouse.sources.changes import data, decode_changes
 from weirhouse.storage import materialize
-from weirhouse.streaming.tables import HistoryTable, matching
+from weirhouse.streaming.runner import MicroBatch, Pace, run_batches
+from weirhouse.streaming.tables import HistoryTable, KeyedTable, Transform, matching
 
 # These tables name an order line, and reach their order only through it.
 DISCOUNT_TABLES = ("order_detail_activity", "order_detail_coupon")
@@ -32,7 +34,7 @@ class TouchedOrders:
     def ids(self) -> DataFrame:
         return _known(self.changes, "order_id")
 
-    def added(self, fact: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def added(self, fact: Transform) -> DataFrame:
         """The rows that the batch adds to a fact which is built from inner joins."""
         facts = fact(self.changes)
         return facts if self.earlier is None else facts.exceptAll(fact(self.earlier))
@@ -45,13 +47,21 @@ class OrderHistory:
     watermark could bound a join's state.
     """
 
-    def __init__(self, spark: SparkSession, output: str, tables: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, tables: Sequence[str], order_changes: Column
+    ) -> None:
+        """Of the changes to orders themselves, only those that meet ``order_changes`` are kept."""
+        self.spark = spark
+        self.output = output
         self.tables = tables
+        self._is_kept = (F.col("table") != "order_info") | order_changes
         self._changes = HistoryTable(spark, f"{output}/order_history", partition_by=["table"])
 
-    def advance(self, changes: DataFrame, batch_id: int) -> TouchedOrders:
-        new = self._changes.write(_linked(changes, self.tables), batch_id)
-        history = self._changes.before(batch_id)
+    def advance(self, batch: MicroBatch) -> TouchedOrders:
+        """Decode and store a batch of the raw feed, and fetch the history that it touches."""
+        changes = decode_changes(batch.rows, self.tables).where(self._is_kept)
+        new = self._changes.write(_linked(changes), batch.id)
+        history = self._changes.before(batch.id)
         if history is None:
             return TouchedOrders(new, None)
         if set(self.tables).isdisjoint(DISCOUNT_TABLES):
@@ -65,14 +75,32 @@ class OrderHistory:
         return TouchedOrders(new, union_all(orders, materialize(discounts)))
 
 
-def _linked(changes: DataFrame, tables: Sequence[str]) -> DataFrame:
+def maintain_order_fact(
+    history: OrderHistory, fact: Transform, identity: Sequence[str], changes: str, pace: Pace
+) -> DataFrame:
+    """Run a fact whose rows are unique in ``identity`` over the change stream, and return it.
+
+    All rows of a touched order are replaced, so a partner that comes late leaves
+    no null-padded row behind.
+    """
+    facts = KeyedTable(history.spark, f"{history.output}/facts", ["order_id", *identity])
+
+    def process(batch: MicroBatch) -> None:
+        touched = history.advance(batch)
+        stale = facts.before(batch.id, matching(touched.ids, ["order_id"]))
+        facts.upsert(fact(touched.changes), batch.id, delete=stale)
+
+    run_batches(stream_changes(history.spark, changes, pace), history.output, process, pace)
+    return facts.read()
+
+
+def _linked(changes: DataFrame) -> DataFrame:
     """Lift the ids by which changes find each other into columns that a scan can filter."""
     table = F.col("table")
     is_discount = table.isin(*DISCOUNT_TABLES)
     order_id = F.when(table == "order_info", data("id")).when(~is_discount, data("order_id"))
     line_id = F.when(table == "order_detail", data("id")).when(is_discount, data("order_detail_id"))
-    links = {"order_id": order_id, "line_id": line_id}
-    return changes.where(table.isin(*tables)).withColumns(links)
+    return changes.withColumns({"order_id": order_id, "line_id": line_id})
 
 
 def _known(changes: DataFrame, link: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import clock_date_id
 from weirhouse.operators.joins import lookup_join
-from weirhouse.sources.changes import data, decode_changes
+from weirhouse.sources.changes import INSERT, UPDATE, data, decode_changes, old
 from weirhouse.sources.feeds import DB_CHANGES
 from weirhouse.storage import materialize
 from weirhouse.streaming.runner import Pace
@@ -57,6 +57,16 @@ def day_of(column: str, name: str = "date_id") -> Column:
     return clock_date_id(data(column)).alias(name)
 
 
+def is_insert() -> Column:
+    return F.col("type") == INSERT
+
+
+def moves_order_to(status: str) -> Column:
+    """True for an update that changed an order's status from another one to ``status``."""
+    had_another = (F.col("type") == UPDATE) & old("order_status").isNotNull()
+    return had_another & (data("order_status") == status)
+
+
 def with_code_name(rows: DataFrame, dictionary: DataFrame, code: str, name: str) -> DataFrame:
     """Put the dictionary's ``name`` for a ``code`` right after it. Unknown codes drop the row."""
     names = dictionary.selectExpr(f"dic_code AS {code}", f"dic_name AS {name}")

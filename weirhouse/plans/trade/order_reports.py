@@ -17,19 +17,11 @@ from weirhouse.plans.trade.model import (
     SHOP,
     day_of,
     fields,
+    moves_order_to,
     read_changes,
     stream_changes,
 )
-from weirhouse.sources.changes import (
-    DELETE,
-    INSERT,
-    UPDATE,
-    UPSERTS,
-    data,
-    decode_changes,
-    old,
-    select_changes,
-)
+from weirhouse.sources.changes import DELETE, INSERT, UPSERTS, data, decode_changes, select_changes
 from weirhouse.sources.feeds import DB_CHANGES
 from weirhouse.storage import scratch_dir
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
@@ -45,9 +37,8 @@ _CURRENT = ("user_id", "order_status", "total_amount", "create_time")
 
 
 def _lifecycle_totals() -> dict[str, Total]:
-    is_transition = (F.col("type") == UPDATE) & old("order_status").isNotNull()
     reached = {
-        stage: min_of(F.when(is_transition & (data("order_status") == status), F.col("ts")))
+        stage: min_of(F.when(moves_order_to(status), F.col("ts")))
         for stage, status in _STAGES.items()
     }
     return {"latest": max_of(F.struct("seq", "type", *fields(*_CURRENT))), **reached}

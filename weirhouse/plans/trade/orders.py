@@ -1,38 +1,32 @@
-"""Facts about order lines: their wide history, placement, cancellation and payment."""
+"""Facts about order lines: their wide history, their placement and their cancellation."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.operators.joins import interval_join, skew_join
+from weirhouse.operators.joins import skew_join
 from weirhouse.operators.sizing import reusable
-from weirhouse.operators.totals import latest_per_key
-from weirhouse.plans.trade.history import DISCOUNT_TABLES, OrderHistory
+from weirhouse.plans.trade.history import DISCOUNT_TABLES, OrderHistory, maintain_order_fact
 from weirhouse.plans.trade.model import (
     ORDER_CANCELLED,
-    PAYMENT_SETTLED,
-    PAYMENT_WAIT_SECONDS,
     SHOP,
     day_of,
     fields,
-    stream_changes,
+    is_insert,
+    moves_order_to,
     with_code_name,
 )
-from weirhouse.sources.changes import INSERT, UPDATE, decode_changes, old, select_changes
+from weirhouse.sources.changes import old, select_changes
 from weirhouse.sources.feeds import BASE_DIC, DB_CHANGES
 from weirhouse.storage import scratch_dir
-from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_to_files
-from weirhouse.streaming.tables import KeyedTable, MergeTable, Transform, matching
-from weirhouse.streaming.watermarks import expiring_join
+from weirhouse.streaming.runner import CATCH_UP, Pace
 
 ORDER_TABLES = ("order_info", "order_detail", *DISCOUNT_TABLES)
-PAYMENT_TABLES = (*ORDER_TABLES, "payment_info")
 
-_LINE = (
+LINE_COLUMNS = (
     "order_id",
     "user_id",
     "sku_id",
@@ -50,20 +44,15 @@ _LINE = (
     "split_coupon_amount",
 )
 # The four changes that a wide row combines. Together they identify it.
-_ORIGIN = ("line_seq", "order_seq", "activity_seq", "coupon_seq")
-_WATCHED_TABLES = ("order_info", "payment_info")
-_WATCHED_TIMES = ("order_ts", "payment_ts")
+ORIGIN = ("line_seq", "order_seq", "activity_seq", "coupon_seq")
 
 
-@dataclass(frozen=True)
-class _OrderParts:
-    lines: DataFrame
-    orders: DataFrame
-    activities: DataFrame
-    coupons: DataFrame
+class OrderParts:
+    """The shop's changes to lines, orders, activities and coupons, as four typed tables."""
+
+    def __init__(self, changes: DataFrame, dictionary: DataFrame, order_changes: Column) -> None:
+        """Of the changes to orders, only those that meet ``order_changes`` are taken."""
 
-    @classmethod
-    def of(cls, changes: DataFrame, dictionary: DataFrame) -> _OrderParts:
         def of_table(table: str, seq: str) -> DataFrame:
             return select_changes(changes, table, database=SHOP).withColumnRenamed("seq", seq)
 
@@ -75,40 +64,24 @@ class _OrderParts:
             *fields("create_time", "source_id", source_type_id="source_type"),
             day_of("create_time"),
         )
-        orders = of_table("order_info", "order_seq").select(
+        orders = of_table("order_info", "order_seq").where(order_changes)
+        self.lines = with_code_name(lines, dictionary, "source_type_id", "source_type_name")
+        self.orders = orders.select(
             "order_seq",
             *fields("user_id", "province_id", "order_status", "operate_time", order_id="id"),
             day_of("operate_time", "operate_date_id"),
             F.col("type").alias("change_type"),
             "old",
         )
-        activities = of_table("order_detail_activity", "activity_seq").select(
+        self.activities = of_table("order_detail_activity", "activity_seq").select(
             "activity_seq", *fields("activity_id", "activity_rule_id", id="order_detail_id")
         )
-        coupons = of_table("order_detail_coupon", "coupon_seq").select(
+        self.coupons = of_table("order_detail_coupon", "coupon_seq").select(
             "coupon_seq", *fields("coupon_id", id="order_detail_id")
         )
-        named = with_code_name(lines, dictionary, "source_type_id", "source_type_name")
-        return cls(named, orders, activities, coupons)
-
-    def placed(self) -> _OrderParts:
-        return replace(self, orders=self.orders.where(F.col("change_type") == INSERT))
-
-    def cancelled(self) -> _OrderParts:
-        is_update = (F.col("change_type") == UPDATE) & old("order_status").isNotNull()
-        cancels = is_update & (F.col("order_status") == ORDER_CANCELLED)
-        return replace(self, orders=self.orders.where(cancels))
-
-    def latest(self) -> _OrderParts:
-        """Keep one order, activity and coupon per line, so that repeats multiply nothing."""
-        return replace(
-            self,
-            orders=latest_per_key(self.orders, ["order_id"], "order_seq"),
-            activities=latest_per_key(self.activities, ["id"], "activity_seq"),
-            coupons=latest_per_key(self.coupons, ["id"], "coupon_seq"),
-        )
 
     def joined(self) -> DataFrame:
+        """Every combination of a line and its order, with nulls for a missing discount."""
         wide = skew_join(self.lines, self.orders, ["order_id"])
         for discounts in (self.activities, self.coupons):
             wide = skew_join(reusable(wide), discounts, ["id"], "left")
@@ -117,102 +90,27 @@ class _OrderParts:
 
 def order_wide(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each line change with each change of its order, its activities and its coupons."""
-    return _OrderParts.of(changes, dictionary).joined()
+    return OrderParts(changes, dictionary, F.lit(True)).joined()
 
 
 def placed_lines(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The lines as they were ordered. Later changes to the order remove nothing."""
-    wide = _OrderParts.of(changes, dictionary).placed().joined()
-    return wide.select("id", *_LINE, "create_time", "split_total_amount", *_ORIGIN)
+    wide = OrderParts(changes, dictionary, is_insert()).joined()
+    return wide.select("id", *LINE_COLUMNS, "create_time", "split_total_amount", *ORIGIN)
 
 
 def cancelled_lines(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The lines of orders whose status changed to cancelled."""
-    wide = _OrderParts.of(changes, dictionary).cancelled().joined()
+    wide = OrderParts(changes, dictionary, moves_order_to(ORDER_CANCELLED)).joined()
     return wide.selectExpr(
-        "id", *_LINE, "operate_time AS cancel_time", "split_total_amount", *_ORIGIN
-    )
-
-
-def _settled_payments(changes: DataFrame) -> DataFrame:
-    settled = {"payment_status": PAYMENT_SETTLED}
-    return select_changes(changes, "payment_info", UPDATE, having=settled).select(
-        F.col("seq").alias("payment_seq"),
-        F.col("ts").alias("payment_ts"),
-        *fields("order_id", "callback_time", payment_type_code="payment_type"),
-    )
-
-
-def paid_lines(
-    changes: DataFrame, dictionary: DataFrame, wait: int = PAYMENT_WAIT_SECONDS
-) -> DataFrame:
-    """One row per placed line with the last payment settled within ``wait`` seconds of it."""
-    named = with_code_name(
-        _settled_payments(changes), dictionary, "payment_type_code", "payment_type_name"
+        "id", *LINE_COLUMNS, "operate_time AS cancel_time", "split_total_amount", *ORIGIN
     )
-    # Of an order's payments in one second only the last can win, which bounds a line's matches.
-    payments = latest_per_key(named, ["order_id", "payment_ts"], "payment_seq")
-    lines = _OrderParts.of(changes, dictionary).placed().latest().joined().where("id IS NOT NULL")
-    matches = interval_join(
-        reusable(lines), payments, ["order_id"], ("line_ts", "payment_ts"), (-wait, wait)
-    ).selectExpr(
-        "id AS order_detail_id",
-        *_LINE,
-        "payment_type_code",
-        "payment_type_name",
-        "callback_time",
-        "split_total_amount AS split_payment_amount",
-        "payment_seq",
-        *_ORIGIN,
-    )
-    return _last_payment(matches)
-
-
-def _last_payment(matches: DataFrame) -> DataFrame:
-    return latest_per_key(matches, ["order_detail_id"], "payment_seq", *_ORIGIN)
-
-
-def _orders_and_payments(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    orders = select_changes(changes, "order_info", INSERT).select(
-        F.col("seq").alias("order_seq"), *fields(order_id="id"), F.col("ts").alias("order_ts")
-    )
-    payments = _settled_payments(changes).selectExpr(
-        "order_id", "payment_seq", "payment_ts", "payment_type_code AS payment_type"
-    )
-    return orders.where("order_ts IS NOT NULL"), payments
-
-
-def awaited_payments(changes: DataFrame, wait: int = PAYMENT_WAIT_SECONDS) -> DataFrame:
-    """Each new order with each payment settled within ``wait`` seconds, or nulls if none."""
-    sides = _orders_and_payments(changes)
-    return interval_join(*sides, ["order_id"], _WATCHED_TIMES, (-wait, wait), "left")
-
-
-def _rebuild_touched_orders(
-    spark: SparkSession,
-    fact: Transform,
-    identity: Sequence[str],
-    tables: Sequence[str],
-    changes: str,
-    output: str,
-    pace: Pace,
-) -> DataFrame:
-    """Replace the rows of each order that a batch touches, so late partners leave no padding."""
-    history = OrderHistory(spark, output, tables)
-    facts = KeyedTable(spark, f"{output}/facts", ["order_id", *identity])
-
-    def process(batch: MicroBatch) -> None:
-        touched = history.advance(decode_changes(batch.rows, tables), batch.id)
-        stale = facts.before(batch.id, matching(touched.ids, ["order_id"]))
-        facts.upsert(fact(touched.changes), batch.id, delete=stale)
-
-    run_batches(stream_changes(spark, changes, pace), output, process, pace)
-    return facts.read()
 
 
 def _run_line_fact(
     spark: SparkSession,
     fact: Callable[[DataFrame, DataFrame], DataFrame],
+    order_changes: Column,
     changes: str,
     dictionary: str,
     output: str,
@@ -221,86 +119,38 @@ def _run_line_fact(
     def with_current_codes(touched: DataFrame) -> DataFrame:
         return fact(touched, BASE_DIC.read(spark, dictionary))
 
-    return _rebuild_touched_orders(
-        spark, with_current_codes, _ORIGIN, ORDER_TABLES, changes, output, pace
-    )
+    history = OrderHistory(spark, output, ORDER_TABLES, order_changes)
+    return maintain_order_fact(history, with_current_codes, ORIGIN, changes, pace)
 
 
 def run_order_wide(
     spark: SparkSession, changes: str, dictionary: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the wide history, with each order change's whole ``old`` map, and return it."""
-    return _run_line_fact(spark, order_wide, changes, dictionary, output, pace)
+    return _run_line_fact(spark, order_wide, F.lit(True), changes, dictionary, output, pace)
 
 
 def run_placed_lines(
     spark: SparkSession, changes: str, dictionary: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the order line fact table and return it."""
-    return _run_line_fact(spark, placed_lines, changes, dictionary, output, pace)
+    return _run_line_fact(spark, placed_lines, is_insert(), changes, dictionary, output, pace)
 
 
 def run_cancelled_lines(
     spark: SparkSession, changes: str, dictionary: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Maintain the cancellation fact table and return it."""
-    return _run_line_fact(spark, cancelled_lines, changes, dictionary, output, pace)
-
-
-def run_paid_lines(
-    spark: SparkSession, changes: str, dictionary: str, output: str, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Upsert the payment fact table by order line and return it."""
-    history = OrderHistory(spark, output, PAYMENT_TABLES)
-    facts = MergeTable(spark, f"{output}/facts", _last_payment)
-
-    def process(batch: MicroBatch) -> None:
-        touched = history.advance(decode_changes(batch.rows, PAYMENT_TABLES), batch.id)
-        facts.write(paid_lines(touched.changes, BASE_DIC.read(spark, dictionary)), batch.id)
-
-    run_batches(stream_changes(spark, changes, pace), output, process, pace)
-    return facts.read()
-
-
-def run_payment_watch(
-    spark: SparkSession, changes: str, output: str, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Maintain each order's timely payments, or that it has none so far, and return them."""
-    identity = ("order_seq", "payment_seq")
-    return _rebuild_touched_orders(
-        spark, awaited_payments, identity, _WATCHED_TABLES, changes, output, pace
-    )
-
-
-def run_unpaid_order_alerts(
-    spark: SparkSession,
-    changes: str,
-    output: str,
-    wait: int = PAYMENT_WAIT_SECONDS,
-    disorder: int = 5,
-    pace: Pace = CATCH_UP,
-) -> DataFrame:
-    """Append each order once its time to pay has passed without a payment; return them.
-
-    Unlike :func:`run_payment_watch`, this keeps only the last ``wait`` seconds
-    of orders, and ignores payments that come over ``disorder`` seconds late.
-    """
-    decoded = decode_changes(stream_changes(spark, changes, pace), _WATCHED_TABLES)
-    sides = _orders_and_payments(decoded)
-    outcomes = expiring_join(*sides, ["order_id"], _WATCHED_TIMES, (-wait, wait), disorder, "left")
-    unpaid = outcomes.where("payment_seq IS NULL").select("order_seq", "order_id", "order_ts")
-    return run_to_files(unpaid, output, pace)
-
-
-def _locations(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
-    return DB_CHANGES.path(data_dir), BASE_DIC.path(data_dir), scratch_dir(spark)
+    cancels = moves_order_to(ORDER_CANCELLED)
+    return _run_line_fact(spark, cancelled_lines, cancels, changes, dictionary, output, pace)
 
 
 def order_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines joined with every change of their order, their discounts and source names."""
-    return run_order_wide(spark, *_locations(spark, data_dir)).select(
+    inputs = DB_CHANGES.path(data_dir), BASE_DIC.path(data_dir)
+    return run_order_wide(spark, *inputs, scratch_dir(spark)).select(
         "id",
-        *_LINE,
+        *LINE_COLUMNS,
         "order_status",
         "date_id",
         "create_time",
@@ -314,24 +164,11 @@ def order_wide_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_detail_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placed order lines with buyer, province, activity, coupon and amounts."""
-    return run_placed_lines(spark, *_locations(spark, data_dir)).drop(*_ORIGIN)
+    inputs = DB_CHANGES.path(data_dir), BASE_DIC.path(data_dir)
+    return run_placed_lines(spark, *inputs, scratch_dir(spark)).drop(*ORIGIN)
 
 
 def order_cancel_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancelled order lines, however long after ordering the cancellation came."""
-    return run_cancelled_lines(spark, *_locations(spark, data_dir)).drop(*_ORIGIN)
-
-
-def payment_success_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paid order lines, one row each."""
-    return run_paid_lines(spark, *_locations(spark, data_dir)).drop("payment_seq", *_ORIGIN)
-
-
-def order_payment_timeout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new order with its payment within 905 seconds, or with nulls if none came."""
-    return run_payment_watch(spark, DB_CHANGES.path(data_dir), scratch_dir(spark))
-
-
-def unpaid_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that a live watch has reported as unpaid when the input ends."""
-    return run_unpaid_order_alerts(spark, DB_CHANGES.path(data_dir), scratch_dir(spark))
+    inputs = DB_CHANGES.path(data_dir), BASE_DIC.path(data_dir)
+    return run_cancelled_lines(spark, *inputs, scratch_dir(spark)).drop(*ORIGIN)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import clock_seconds, clock_text, floor_to
-from weirhouse.operators.joins import enrich, skew_join
+from weirhouse.operators.joins import enrich, lookup_join, skew_join
 from weirhouse.operators.routing import union_all
 from weirhouse.operators.sizing import reusable
 from weirhouse.plans.summary import WINDOW_SECONDS, figures, stamped, summarize
@@ -20,10 +20,11 @@ from weirhouse.plans.trade.model import (
     REFUND_PAID,
     day_of,
     fields,
+    moves_order_to,
     stream_changes,
     with_code_name,
 )
-from weirhouse.sources.changes import INSERT, UPDATE, decode_changes, select_changes
+from weirhouse.sources.changes import INSERT, decode_changes, select_changes
 from weirhouse.sources.feeds import BASE_DIC, DB_CHANGES
 from weirhouse.storage import in_parallel, materialize, scratch_dir
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
@@ -46,14 +47,11 @@ _SUMMARY_DIMENSIONS = (
 
 
 def _orders_reaching(changes: DataFrame, status: str, *columns: str) -> DataFrame:
-    updates = select_changes(
-        changes, "order_info", UPDATE, having={"order_status": status}, changed="order_status"
-    )
+    updates = select_changes(changes, "order_info").where(moves_order_to(status))
     return updates.select(F.col("seq").alias("order_seq"), *fields(*columns, order_id="id"))
 
 
-def refund_requests(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Each new refund request, once for every update that marked its order as asked for."""
+def _named_requests(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     requests = select_changes(changes, "order_refund_info", INSERT).select(
         "seq",
         *fields("id", "user_id", "order_id", "sku_id", "create_time"),
@@ -64,8 +62,13 @@ def refund_requests(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     for code in ("refund_type", "refund_reason_type"):
         requests = with_code_name(requests, dictionary, f"{code}_code", f"{code}_name")
+    return requests
+
+
+def refund_requests(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each new refund request, once for every update that marked its order as asked for."""
     orders = _orders_reaching(changes, ORDER_REFUND_ASKED, "province_id")
-    return skew_join(requests, orders, ["order_id"]).select(
+    return skew_join(_named_requests(changes, dictionary), orders, ["order_id"]).select(
         "id",
         "user_id",
         "order_id",
@@ -84,6 +87,21 @@ def refund_requests(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
+def _refunded_products(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The distinct window, user, order and product of :func:`refund_requests`, without pairing."""
+    requests = (
+        _named_requests(changes, dictionary)
+        .withColumn("seconds", floor_to(clock_seconds(F.col("create_time")), WINDOW_SECONDS))
+        .where("seconds IS NOT NULL")
+        .select("seconds", "user_id", "order_id", "sku_id")
+        .distinct()
+    )
+    orders = _orders_reaching(changes, ORDER_REFUND_ASKED).select("order_id").distinct()
+    return lookup_join(requests, orders, ["order_id"]).withColumn(
+        "stt", clock_text(F.col("seconds"))
+    )
+
+
 def paid_refunds(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each paid refund with each update that marked its order refunded, and each request change."""
     paid = select_changes(changes, "refund_payment", having={"refund_status": REFUND_PAID}).select(
@@ -116,21 +134,19 @@ def paid_refunds(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _append_refund_fact(
-    spark: SparkSession,
+    history: OrderHistory,
     fact: Callable[[DataFrame, DataFrame], DataFrame],
-    tables: Sequence[str],
     changes: str,
     dictionary: str,
-    output: str,
     pace: Pace,
 ) -> DataFrame:
-    history = OrderHistory(spark, output, tables)
+    spark, output = history.spark, history.output
     facts = AppendTable(spark, f"{output}/facts", ["date_id"])
 
     def process(batch: MicroBatch) -> None:
         codes = BASE_DIC.read(spark, dictionary)
-        touched = history.advance(decode_changes(batch.rows, tables), batch.id)
-        facts.write(stamped(touched.added(lambda rows: fact(rows, codes))), batch.id)
+        added = history.advance(batch).added(lambda touched: fact(touched, codes))
+        facts.write(stamped(added), batch.id)
 
     run_batches(stream_changes(spark, changes, pace), output, process, pace)
     return facts.read()
@@ -140,18 +156,16 @@ def run_refund_requests(
     spark: SparkSession, changes: str, dictionary: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append to the refund request fact table and return it."""
-    return _append_refund_fact(
-        spark, refund_requests, REQUEST_TABLES, changes, dictionary, output, pace
-    )
+    history = OrderHistory(spark, output, REQUEST_TABLES, moves_order_to(ORDER_REFUND_ASKED))
+    return _append_refund_fact(history, refund_requests, changes, dictionary, pace)
 
 
 def run_paid_refunds(
     spark: SparkSession, changes: str, dictionary: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append to the paid refund fact table and return it."""
-    return _append_refund_fact(
-        spark, paid_refunds, REFUND_TABLES, changes, dictionary, output, pace
-    )
+    history = OrderHistory(spark, output, REFUND_TABLES, moves_order_to(ORDER_REFUNDED))
+    return _append_refund_fact(history, paid_refunds, changes, dictionary, pace)
 
 
 class RefundSummary:
@@ -167,7 +181,9 @@ class RefundSummary:
         self.table = KeyedTable(
             spark, f"{output}/refund_summary", ["stt", "user_id", "trademark_id", "category3_id"]
         )
-        self._history = OrderHistory(spark, output, REQUEST_TABLES)
+        self._history = OrderHistory(
+            spark, output, REQUEST_TABLES, moves_order_to(ORDER_REFUND_ASKED)
+        )
         self._dimensions = MergeTable(spark, f"{output}/dimensions", dimension_rows)
         self._refunds = HistoryTable(spark, f"{output}/refunds")
 
@@ -193,15 +209,8 @@ class RefundSummary:
 
     def _store_refunds(self, batch: MicroBatch) -> DataFrame:
         codes = BASE_DIC.read(self.spark, self.dictionary)
-        touched = self._history.advance(decode_changes(batch.rows, REQUEST_TABLES), batch.id)
-        refunds = (
-            touched.added(lambda changes: refund_requests(changes, codes))
-            .withColumn("seconds", floor_to(clock_seconds(F.col("create_time")), WINDOW_SECONDS))
-            .where("seconds IS NOT NULL")
-            .select("seconds", "user_id", "order_id", "sku_id")
-            .distinct()
-            .withColumn("stt", clock_text(F.col("seconds")))
-        )
+        touched = self._history.advance(batch)
+        refunds = touched.added(lambda changes: _refunded_products(changes, codes))
         return self._refunds.write(refunds, batch.id)
 
     def _store_dimensions(self, batch: MicroBatch) -> None:

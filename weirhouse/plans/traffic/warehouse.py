@@ -65,7 +65,7 @@ def run_traffic_warehouse(
     def process(batch: MicroBatch) -> None:
         decoded = batch.cache(decode_logs(batch.rows, [*COMMON, *PAGE]))
         repaired = registry.repair(valid_logs(decoded), batch.id)
-        views = traffic.bounces.store_views(page_views(repaired), batch.id)
+        views = traffic.pages.add(page_views(repaired), batch.id)
         in_parallel(
             spark,
             lambda: dirty.write(invalid_logs(decoded), batch.id),

@@ -103,12 +103,17 @@ def run_topic_consumer(
     committed_only: bool = True,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Land a topic's records as text and return them. Records without a value are skipped.
+    """Land a topic as a feed, which the log and change jobs can take as input; return it.
 
-    See :class:`Subscription` for ``start`` and ``committed_only``.
+    Records without a value are skipped. See :class:`Subscription` for ``start``
+    and ``committed_only``.
     """
     records = open_topic(topic).stream(spark, Subscription(output, start, committed_only), pace)
-    texts = records.where("value IS NOT NULL").selectExpr(
-        "partition AS shard", "offset", "string(key) AS msg_key", "string(value) AS body"
+    feed = records.where("value IS NOT NULL").selectExpr(
+        "seq",
+        "current_timestamp() AS arrived_at",
+        "partition AS shard",
+        "string(key) AS msg_key",
+        "string(value) AS body",
     )
-    return run_to_files(texts, output, pace)
+    return run_to_files(feed, output, pace)

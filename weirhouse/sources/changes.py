@@ -88,13 +88,8 @@ def select_changes(
     *types: str,
     database: str | None = None,
     having: Mapping[str, str] | None = None,
-    changed: str | None = None,
 ) -> DataFrame:
-    """One table's changes, of the given ``types`` or else of all.
-
-    ``having`` fixes values of the row. ``changed`` names a column that must
-    have had another, non-null value before.
-    """
+    """One table's changes, of the given ``types`` or else of all, ``having`` values in the row."""
     wanted = F.col("table") == table
     if types:
         wanted &= F.col("type").isin(*types)
@@ -102,8 +97,6 @@ def select_changes(
         wanted &= F.col("database") == database
     for column, value in (having or {}).items():
         wanted &= data(column) == value
-    if changed is not None:
-        wanted &= old(changed).isNotNull()
     return changes.where(wanted)
 
 

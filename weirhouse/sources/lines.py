@@ -102,5 +102,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The ``dt`` and ``line`` of every line in the finished files of an archive."""
     # Files are small, and the line reader would strip a byte order mark from their first line.
     files = spark.read.schema("value string, dt string").text(path, wholetext=True)
+    if not files.inputFiles():
+        return spark.createDataFrame([], "dt string, line string")
     pieces = files.select("dt", F.split("value", "\n").alias("lines"))
     return pieces.select("dt", F.explode(F.slice("lines", 1, F.size("lines") - 1)).alias("line"))

@@ -1,7 +1,8 @@
 """Message topics, on a Kafka cluster or as a folder of files that stands in for one.
 
 A *record* has a binary ``key`` and ``value``, a ``partition``, and an
-``offset`` that grows within its partition and may have gaps.
+``offset`` that grows within its partition and may have gaps. A consumer also
+gets a ``seq`` that is unique in the topic and ordered within each partition.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ RECORD_COLUMNS = ("key", "value", "partition", "offset")
 STARTS = ("earliest", "latest", "committed")
 
 _RECORD_SCHEMA = "key binary, value binary, partition int, offset bigint"
+_MAX_PARTITIONS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,8 @@ class KafkaTopic:
     ) -> DataFrame:
         subscription.check(spark)
         reader = spark.readStream.format("kafka").options(**self.consumer_options(subscription))
-        return pace.limit(reader).load().select(*RECORD_COLUMNS)
+        seq = F.col("offset") * _MAX_PARTITIONS + F.col("partition")
+        return pace.limit(reader).load().select(*RECORD_COLUMNS, seq.alias("seq"))
 
     def read(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
         """All records, or those of the given partitions from the given offsets on."""
@@ -106,7 +109,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept as Parquet, in one folder per partition. Records keep their given offsets."""
+    """A topic kept as Parquet, in one folder per partition. Offsets are the source's ``seq``."""
 
     path: str
 
@@ -120,7 +123,7 @@ class FileTopic:
         if subscription.start == "latest":
             for partition, end in self._ends_when_subscribing(spark, subscription):
                 records = records.where((F.col("partition") != partition) | (F.col("offset") > end))
-        return records.select(*RECORD_COLUMNS)
+        return records.select(*RECORD_COLUMNS, F.col("offset").alias("seq"))
 
     def read(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
         """All records, or those of the given partitions from the given offsets on."""

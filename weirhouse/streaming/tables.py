@@ -49,6 +49,9 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 class AppendTable:
     """A table to which each batch adds rows. Any Parquet reader can read its folder."""
 
+    # Such rows are already clustered by time, so a large batch fills files without a shuffle.
+    _comes_in_arrival_order = True
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
@@ -91,10 +94,9 @@ class AppendTable:
         return count
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
-        """Facts arrive roughly in time order, so large batches need no shuffle to fill files."""
         if self.partition_by and is_small(rows):
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
-        return rows
+        return rows if self._comes_in_arrival_order else gathered(rows, self.partition_by)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
@@ -119,6 +121,8 @@ class MergeTable(AppendTable):
     table through this class: the merged folders lie beside those they replace.
     """
 
+    _comes_in_arrival_order = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -151,9 +155,6 @@ class MergeTable(AppendTable):
     def _is_worth_merging(self, parts: DataFrame) -> bool:
         return True
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        return super()._lay_out(rows) if is_small(rows) else gathered(rows, self.partition_by)
-
     def _folder(self, batch_id: int, span: int = 1) -> str:
         suffix = "" if span == 1 else f"-{batch_id + span - 1}"
         return super()._folder(batch_id) + suffix
@@ -175,15 +176,14 @@ class MergeTable(AppendTable):
 class HistoryTable(MergeTable):
     """Rows that only accumulate and that later batches look up. Only small folders are merged."""
 
+    _comes_in_arrival_order = True
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path, _unchanged, partition_by)
 
     def _is_worth_merging(self, parts: DataFrame) -> bool:
         return input_bytes(parts) < _LARGE_FOLDER_BYTES
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        return AppendTable._lay_out(self, rows)
-
 
 class TotalsTable(MergeTable):
     """Totals per key. A batch stores only its own share, so late rows cost nothing extra."""
