@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import configured
+from tests.support import AS_IF_LARGE, configured
 from weirhouse.session import build_session
 
 
@@ -32,14 +32,12 @@ def data_dir() -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """No input counts as small, and with this many tasks even a modest key is hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
-    with configured(spark, settings):
+    with configured(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
 def either_size(request: pytest.FixtureRequest) -> None:
-    """Run a test through both the plain and the skew-safe form of each operator."""
+    """Run a test once with broadcast joins and once with salted ones."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")

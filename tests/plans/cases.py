@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import importlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.support import AS_IF_LARGE
 from weirhouse.plans.behavior import actions
 from weirhouse.plans.sensors import event_time, intake, joins, levels, windows
 from weirhouse.plans.text import words
@@ -87,8 +90,7 @@ STATELESS_STREAMS: list[Query] = [
     records.dated_file_archive,
 ]
 
-# These cut or salt large input, and take a plainer way for small input.
-SIZE_DEPENDENT_BATCHES: list[Query] = [
+SKEW_HANDLING_BATCHES: list[Query] = [
     logs.new_visitor_repair,
     visits.search_click_pattern,
     identity.visitor_identity_groups,
@@ -130,3 +132,19 @@ def sql_for(query: Query) -> str:
     """The statement of the same name in the ``sql`` module beside the query."""
     area = query.__module__.rpartition(".")[0]
     return getattr(importlib.import_module(f"{area}.sql"), query.__name__.upper())
+
+
+def run_cases(
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    check: Callable[[SparkSession, Query, str], None],
+) -> Iterator[dict[tuple[Query, str], Future]]:
+    """Check a module's selected ``(query, size)`` cases a few at a time, as each is mostly idle."""
+    sessions = {"small": spark, "large": spark.newSession()}
+    for name, value in AS_IF_LARGE.items():
+        sessions["large"].conf.set(name, value)
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["size"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {(query, size): pool.submit(check, sessions[size], query, size) for query, size in cases}
+    pool.shutdown(cancel_futures=True)

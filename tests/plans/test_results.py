@@ -1,16 +1,30 @@
-"""Every batch query gives the rows and column types of its SQL."""
+"""Every query that is not restarted elsewhere gives the rows and column types of its SQL."""
 
 import pytest
 
-from tests.plans.cases import OTHER_BATCHES, SIZE_DEPENDENT_BATCHES, WATERMARKED_STREAMS, sql_for
+from tests.plans.cases import (
+    OTHER_BATCHES,
+    SKEW_HANDLING_BATCHES,
+    WATERMARKED_STREAMS,
+    Query,
+    run_cases,
+    sql_for,
+)
 from tests.support import assert_matches_sql
 
+CASES = [(query, "large") for query in SKEW_HANDLING_BATCHES] + [
+    (query, "small") for query in SKEW_HANDLING_BATCHES + OTHER_BATCHES + WATERMARKED_STREAMS
+]
 
-@pytest.mark.parametrize("query", [*OTHER_BATCHES, *WATERMARKED_STREAMS])
-def test_matches_sql(spark, data_dir, query):
-    assert assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir) > 0
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir):
+    def check(session, query: Query, _: str) -> None:
+        assert assert_matches_sql(query(session, data_dir), sql_for(query), data_dir) > 0
 
-@pytest.mark.parametrize("query", SIZE_DEPENDENT_BATCHES)
-def test_matches_sql_at_either_size(spark, data_dir, query, either_size):
-    assert assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir) > 0
+    yield from run_cases(request, spark, check)
+
+
+@pytest.mark.parametrize(("query", "size"), CASES)
+def test_matches_sql(outcomes, query, size):
+    outcomes[query, size].result()

@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from weirhouse.sources.feeds import Input
 
 ARRIVED = datetime(2024, 3, 1, tzinfo=timezone.utc)
+# No input counts as small, and with this many tasks even a modest key is hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
 
 
 @contextmanager
