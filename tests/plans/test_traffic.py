@@ -60,7 +60,7 @@ def test_a_late_page_withdraws_or_changes_a_bounce(spark, tmp_path):
     first = [view("m", 0), view("m", 30_000), view("m", 60_000)]
     late = [view("m", 9_999, after="home"), view("m", 40_000, after=""), view("m", 63_000)]
     source = log_feed(tmp_path, first + late, files=2)
-    bounces = visits.run_bounces(spark, source, f"{tmp_path}/out", FILE_BY_FILE)
+    bounces = visits.run_bounces(spark, source, f"{tmp_path}/out", pace=FILE_BY_FILE)
     assert_rows(
         bounces.select("ts", "reason"),
         [(30_000, "timeout"), (60_000, "reentry"), (63_000, "timeout")],
@@ -71,7 +71,7 @@ def test_a_live_bounce_is_reported_only_when_certain_and_then_stands(spark, tmp_
     first = [view("early", 0), view("waits", 1), view("clock", 12_000, after="home")]
     second = [view("early", 9_999, after="home"), view("waits", 10_000, after="home")]
     source = log_feed(tmp_path, [*first, *second, view("last", 13_000)], files=2)
-    final = visits.run_live_bounces(spark, source, f"{tmp_path}/out", FILE_BY_FILE)
+    final = visits.run_live_bounces(spark, source, f"{tmp_path}/out", pace=FILE_BY_FILE)
     stored = visits.LiveBounces(spark, f"{tmp_path}/out")
     assert_rows(stored.reported.batch(0).select("mid"), [("early",)])
     assert_rows(stored.late.read().select("seq"), [(3,)])
@@ -81,7 +81,7 @@ def test_a_live_bounce_is_reported_only_when_certain_and_then_stands(spark, tmp_
 def test_a_return_needs_eight_days_since_the_latest_earlier_login(spark, tmp_path):
     logins = [view("m", day * DAY_MS, uid="u") for day in (0, 7, 7, 15, 3, 22)]
     source = log_feed(tmp_path, logins, files=2)
-    summary = summaries.run_login_summary(spark, source, f"{tmp_path}/out", FILE_BY_FILE)
+    summary = summaries.run_login_summary(spark, source, f"{tmp_path}/out", pace=FILE_BY_FILE)
     assert_rows(
         summary.selectExpr("day(date_id) - 1", "back_ct", "uu_ct", "written_at IS NOT NULL"),
         [(day, int(day == 15), 1, True) for day in (0, 3, 7, 15, 22)],

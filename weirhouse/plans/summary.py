@@ -57,26 +57,28 @@ class Summary:
     name: str
     dimensions: tuple[str, ...]
     measures: tuple[str, ...]
-    size: int = WINDOW_SECONDS
 
-    def of(self, rows: DataFrame) -> DataFrame:
+    def of(self, rows: DataFrame, window: int = WINDOW_SECONDS) -> DataFrame:
         """Summarise rows that have ``seconds``, the dimensions and the measures; null adds 0."""
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self.measures]
-        return summarize(rows, self.dimensions, *sums, size=self.size)
+        return summarize(rows, self.dimensions, *sums, size=window)
 
 
 class SummaryTable(TotalsTable):
     """A stored :class:`Summary`, in one folder per day and stamped with the write time."""
 
-    def __init__(self, spark: SparkSession, output: str, summary: Summary) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, summary: Summary, window: int = WINDOW_SECONDS
+    ) -> None:
         keys = ["date_id", "stt", "edt", *summary.dimensions]
         totals = {name: sum_of(name) for name in summary.measures}
         totals["written_at"] = max_of("written_at")
         super().__init__(spark, f"{output}/{summary.name}", keys, totals, ["date_id"])
         self.summary = summary
+        self.window = window
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        self.write(stamped(self.summary.of(rows)), batch_id)
+        self.write(stamped(self.summary.of(rows, self.window)), batch_id)
 
 
 def daily_totals(

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.plans.summary import SummaryTable
+from weirhouse.plans.summary import WINDOW_SECONDS, SummaryTable
 from weirhouse.plans.traffic.logs import VisitorRegistry, stream_logs
 from weirhouse.plans.traffic.summaries import (
     KEYWORDS,
@@ -48,7 +48,12 @@ _DAILY_FIGURES = (
 
 
 def run_traffic_warehouse(
-    spark: SparkSession, logs: str, dictionary: str, output: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    logs: str,
+    dictionary: str,
+    output: str,
+    window: int = WINDOW_SECONDS,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Take raw logs through quarantine, facts and summaries, and return the daily figures.
 
@@ -57,10 +62,10 @@ def run_traffic_warehouse(
     """
     dirty = AppendTable(spark, f"{output}/dirty")
     registry = VisitorRegistry(spark, output)
-    traffic = TrafficSummary(spark, output)
-    keywords = KeywordSummary(spark, output, dictionary)
-    page_visitors = PageVisitorSummary(spark, output)
-    logins = LoginSummary(spark, output)
+    traffic = TrafficSummary(spark, output, window)
+    keywords = KeywordSummary(spark, output, dictionary, window)
+    page_visitors = PageVisitorSummary(spark, output, window)
+    logins = LoginSummary(spark, output, window)
 
     def process(batch: MicroBatch) -> None:
         decoded = batch.cache(decode_logs(batch.rows, [*COMMON, *PAGE]))

@@ -20,23 +20,30 @@ class Pace:
     arrived and stops. With one it keeps running. ``max_files`` or ``max_bytes``
     bounds each micro-batch; files are then taken oldest first, which jobs
     regard as the order of arrival. ``max_records`` does the same for Kafka.
+
+    With ``read_only`` the job takes in nothing and returns its stored result,
+    which is safe while the same job is running elsewhere.
     """
 
     interval: str | None = None
     max_files: int | None = None
     max_bytes: int | None = None
     max_records: int | None = None
+    read_only: bool = False
 
     def limit(self, reader: DataStreamReader) -> DataStreamReader:
         limits = {
             "maxFilesPerTrigger": self.max_files,
             "maxBytesPerTrigger": self.max_bytes,
             "maxOffsetsPerTrigger": self.max_records,
+            # By default Spark silently skips a new file that is dated a week before the newest.
+            "maxFileAge": "36500d",
         }
         return reader.options(**{name: size for name, size in limits.items() if size is not None})
 
 
 CATCH_UP = Pace()
+READ_ONLY = Pace(read_only=True)
 
 
 @dataclass
@@ -63,6 +70,8 @@ class MicroBatch:
 
 def run_stream(writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Run a stream, resuming from the checkpoint that is kept inside its ``output`` folder."""
+    if pace.read_only:
+        return
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
     try:
