@@ -26,7 +26,7 @@ from weirhouse.plans.trade import (
 )
 from weirhouse.plans.trade import summaries as trade_summaries
 from weirhouse.plans.traffic import identity, logs, summaries, visits, warehouse
-from weirhouse.plans.transport import messaging, records
+from weirhouse.plans.transport import databases, messaging, records
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -125,6 +125,7 @@ OTHER_BATCHES: list[Query] = [
     windows.gapped_windows,
     windows.arrival_windows,
     actions.key_bucket_layout,
+    databases.database_export,
 ]
 
 

@@ -25,6 +25,7 @@ def at(seconds: int):
         (levels.run_level_peaks, levels.running_max_by),
         (levels.run_top_levels, levels.running_top_k),
         (levels.run_level_smoothing, levels.keyed_reduce),
+        (partial(windows.run_time_windows, slide=5), windows.sliding_windows),
         (partial(windows.run_count_windows, size=4, step=2), windows.sliding_count_windows),
     ],
 )

@@ -92,3 +92,13 @@ def test_kafka_addresses_become_connector_options():
     replay = topic.replay_options({0: 2, 3: 0})
     assert json.loads(replay["assign"]) == {"clicks": [0, 3]}
     assert json.loads(replay["startingOffsets"]) == {"clicks": {"0": 2, "3": 0}}
+
+
+def test_records_leave_for_kafka_in_order_with_their_source_offset(spark):
+    schema = "key binary, value binary, partition int, offset bigint"
+    records = frame(spark, schema, [(b"k", None, 0, 12), (b"k", b"v", 0, 3)])
+    sent = KafkaTopic("a.invalid:9092", "carts").outgoing(records).collect()
+    assert [(row.topic, row.value, row.headers) for row in sent] == [
+        ("carts", b"v", [("source_offset", b"3")]),
+        ("carts", None, [("source_offset", b"12")]),
+    ]

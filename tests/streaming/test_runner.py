@@ -5,7 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from tests.support import ARRIVED, arriving, assert_rows
-from weirhouse.plans.sensors.windows import run_tumbling_windows
+from weirhouse.plans.sensors.windows import run_time_windows
 from weirhouse.plans.transport.records import run_relay
 from weirhouse.sources.feeds import APP_LOG, SENSOR_READINGS
 from weirhouse.streaming.runner import READ_ONLY, Pace
@@ -16,7 +16,7 @@ def test_a_running_job_takes_up_new_files_and_can_be_read_meanwhile(spark, tmp_p
     readings, output = arriving(SENSOR_READINGS, rows, tmp_path, files=2), f"{tmp_path}/out"
     with ThreadPoolExecutor(1) as pool:
         endless = Pace(interval="100 milliseconds")
-        job = pool.submit(run_tumbling_windows, spark, readings.path, output, pace=endless)
+        job = pool.submit(run_time_windows, spark, readings.path, output, pace=endless)
         while not (spark.streams.active or job.done()):
             time.sleep(0.05)
         (query,) = spark.streams.active
@@ -24,7 +24,7 @@ def test_a_running_job_takes_up_new_files_and_can_be_read_meanwhile(spark, tmp_p
             for delivered in (1, 2):
                 readings.deliver()
                 query.processAllAvailable()
-                stored = run_tumbling_windows(spark, readings.path, output, pace=READ_ONLY)
+                stored = run_time_windows(spark, readings.path, output, pace=READ_ONLY)
                 assert_rows(stored.select("reading_count"), [(delivered,)])
         finally:
             query.stop()

@@ -78,7 +78,7 @@ class SortedLiteral:
         ordered = F.sort_array(F.collect_list(F.struct(*rows.columns)))
         kept = F.filter(ordered, lambda _, index: (index + 1) % every == 0)
         text, self.size = rows.agg(F.to_json(kept, _MICROSECONDS), F.size(kept)).first()
-        self.array = F.from_json(F.lit(text), ArrayType(rows.schema), _MICROSECONDS)
+        self.array = F.sort_array(F.from_json(F.lit(text), ArrayType(rows.schema), _MICROSECONDS))
 
     def locate(
         self, rows: DataFrame, name: str, value: Column, field: str | None = None

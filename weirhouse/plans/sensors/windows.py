@@ -42,11 +42,12 @@ def _count_and_sum() -> dict[str, Total]:
     return {"reading_count": row_count(), "vc_sum": sum_of("vc")}
 
 
-def run_tumbling_windows(
+def run_time_windows(
     spark: SparkSession,
     readings: str,
     output: str,
     size: int = WINDOW_SECONDS,
+    slide: int | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Maintain each sensor's windows, counting readings however late, and return them."""
@@ -58,7 +59,7 @@ def run_tumbling_windows(
     )
 
     def process(batch: MicroBatch) -> None:
-        windows.add(assign_windows(batch.rows, "ts", size), batch.id)
+        windows.add(assign_windows(batch.rows, "ts", size, slide), batch.id)
 
     stream = stream_readings(spark, readings, pace).select(*SENSOR, "ts", "vc")
     run_batches(stream, output, process, pace)
@@ -67,7 +68,7 @@ def run_tumbling_windows(
 
 def tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's readings in ten-second windows of event time."""
-    return run_tumbling_windows(spark, SENSOR_READINGS.path(data_dir), scratch_dir(spark))
+    return run_time_windows(spark, SENSOR_READINGS.path(data_dir), scratch_dir(spark))
 
 
 def sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The transport results in plain DuckDB SQL, as an independent statement to test against."""
 
-from weirhouse.plans.trade.sql import CHANGES
+from weirhouse.plans.trade.sql import CHANGES, REGISTER_WINDOW
+
+DATABASE_EXPORT = REGISTER_WINDOW
 
 SHARD_REPLAY = """
 SELECT shard, row_number() OVER (ORDER BY seq) - 1 AS shard_offset, seq, msg_key, body

@@ -18,7 +18,8 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.storage import SharedPath
+from weirhouse.operators.sizing import task_count
+from weirhouse.storage import SharedPath, materialize_measured
 
 TEXT_BYTES = 3_200
 FILE_HEADER_BYTES = 3_600
@@ -55,6 +56,7 @@ IBM_FLOAT = 1
 # Code page IBM1047, as the JVM defines it, is code page 037 with these byte pairs exchanged.
 _IBM1047_SWAPS = ((0x15, 0x25), (0x5F, 0xB0), (0xAD, 0xBA), (0xBB, 0xBD))
 
+_LISTING_SCHEMA = "file_name string, file_bytes bigint"
 _TASK_BYTES = 128 * 1024 * 1024
 _FILES_PER_TASK = 2_000
 
@@ -205,13 +207,7 @@ class SegyFolder:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self._filesystem, self._root = arrow_filesystem(spark, folder)
-        found = self._filesystem.get_file_info(arrow_fs.FileSelector(self._root, recursive=True))
-        sizes = {posixpath.relpath(f.path, self._root): f.size for f in found if f.is_file}
-        self._sizes = {
-            name: size
-            for name, size in sizes.items()
-            if not any(part.startswith((".", "_")) for part in name.split("/"))
-        }
+        self._files, self._totals = self._list()
 
     def catalog(self) -> DataFrame:
         """One row per file, as :func:`describe` gives it. Only headers are read."""
@@ -222,18 +218,15 @@ class SegyFolder:
                 headers = [read(name, 0, FILE_HEADER_BYTES) for name in batch[0].to_pylist()]
                 yield batch.append_column("header", pa.array(headers, pa.binary()))
 
-        names = pa.array(list(self._sizes), pa.string())
-        sizes = pa.array(list(self._sizes.values()), pa.int64())
-        files = self.spark.createDataFrame(pa.table({"file_name": names, "file_bytes": sizes}))
-        schema = "file_name string, file_bytes bigint, header binary"
-        return describe(files.repartition(self._tasks(0)).mapInArrow(read_headers, schema))
+        files = self._files.repartition(self._tasks(0))
+        return describe(files.mapInArrow(read_headers, f"{_LISTING_SCHEMA}, header binary"))
 
     def traces(
         self, catalog: DataFrame, keep: SampleColumns = ALL_SAMPLES, block_bytes: int = BLOCK_BYTES
     ) -> DataFrame:
         """One row per trace of the intact files in ``catalog``. Only byte ranges are shuffled."""
         read = self._range_reader()
-        blocks = _blocks(catalog, block_bytes).repartition(self._tasks(sum(self._sizes.values())))
+        blocks = _blocks(catalog, block_bytes).repartition(self._tasks(self._totals["bytes"] or 0))
 
         def fetch(block: dict) -> bytes:
             raw = read(block["file_name"], block["block_start"], block["block_length"])
@@ -243,8 +236,26 @@ class SegyFolder:
 
         return _decode(blocks, ["block_start", "block_length"], fetch, keep)
 
+    def _list(self) -> tuple[DataFrame, dict]:
+        """Name the folder's own entries here, and let tasks walk its subfolders side by side."""
+        filesystem, root = self._filesystem, self._root
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch
+                for folder in batch.filter(batch["file_bytes"].is_null())["file_name"].to_pylist():
+                    yield _entries(filesystem, root, f"{root}/{folder}", recursive=True)
+
+        top = pa.Table.from_batches([_entries(filesystem, root, root, recursive=False)])
+        entries = self.spark.createDataFrame(top)
+        if subfolders := top["file_bytes"].null_count:
+            tasks = min(subfolders, task_count(self.spark))
+            entries = entries.repartition(tasks).mapInArrow(walk, _LISTING_SCHEMA)
+        files = entries.where("file_bytes IS NOT NULL")
+        return materialize_measured(files, files=F.count("*"), bytes=F.sum("file_bytes"))
+
     def _tasks(self, bytes_to_read: int) -> int:
-        needed = bytes_to_read // _TASK_BYTES + len(self._sizes) // _FILES_PER_TASK
+        needed = bytes_to_read // _TASK_BYTES + self._totals["files"] // _FILES_PER_TASK
         return max(needed, self.spark.sparkContext.defaultParallelism)
 
     def _range_reader(self) -> Callable[[str, int, int], bytes]:
@@ -257,6 +268,19 @@ class SegyFolder:
         return read
 
 
+def _entries(
+    filesystem: arrow_fs.FileSystem, root: str, folder: str, recursive: bool
+) -> pa.RecordBatch:
+    """A folder's visible entries, named relative to ``root``. Subfolders have no size."""
+    sizes = {}
+    for entry in filesystem.get_file_info(arrow_fs.FileSelector(folder, recursive=recursive)):
+        name = posixpath.relpath(entry.path, root)
+        if not any(part.startswith((".", "_")) for part in name.split("/")):
+            sizes[name] = entry.size if entry.is_file else None
+    columns = [pa.array(list(sizes), pa.string()), pa.array(list(sizes.values()), pa.int64())]
+    return pa.record_batch(columns, names=["file_name", "file_bytes"])
+
+
 def arrow_filesystem(spark: SparkSession, location: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a location as Spark would understand it."""
     return arrow_fs.FileSystem.from_uri(SharedPath(spark, location).uri().replace("s3a:", "s3:", 1))

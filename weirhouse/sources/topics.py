@@ -92,20 +92,25 @@ class KafkaTopic:
         return reader.load().select(*RECORD_COLUMNS)
 
     def publish(self, records: DataFrame, checkpoint: str, pace: Pace = CATCH_UP) -> None:
-        """Send each key's records in ``offset`` order, at least once.
-
-        The broker assigns new offsets. The given one travels in the header
-        ``source_offset``, by which a consumer can recognise a repeat.
-        """
+        """Send records at least once, as :meth:`outgoing` arranges them."""
 
         def send(batch: MicroBatch) -> None:
-            header = "named_struct('key', 'source_offset', 'value', binary(string(offset)))"
-            ordered = batch.rows.repartition("key").sortWithinPartitions("offset")
-            writer = ordered.withColumn("headers", F.expr(f"array({header})")).write.format("kafka")
-            writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+            writer = self.outgoing(batch.rows).write.format("kafka")
+            writer.option("kafka.bootstrap.servers", self.servers).save()
 
         run_batches(records, checkpoint, send, pace)
 
+    def outgoing(self, records: DataFrame) -> DataFrame:
+        """Records as the connector takes them. One task sends all of a key, to keep its order.
+
+        The broker assigns new offsets. The given one travels in the header
+        ``source_offset``, by which a consumer can recognise a repeat.
+        """
+        header = "named_struct('key', 'source_offset', 'value', binary(string(offset)))"
+        addressed = {"topic": F.lit(self.name), "headers": F.array(F.expr(header))}
+        ordered = records.repartition("key").sortWithinPartitions("offset")
+        return ordered.withColumns(addressed).drop("offset")
+
 
 @dataclass(frozen=True)
 class FileTopic:
