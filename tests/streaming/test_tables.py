@@ -11,6 +11,7 @@ from weirhouse.storage import (
     SnapshotTable,
     in_parallel,
     materialize,
+    publish,
     scratch_dir,
     scratch_scope,
 )
@@ -106,6 +107,22 @@ def test_a_failed_replacement_leaves_the_previous_content(spark, tmp_path):
     assert_rows(table.read(), [(0,)])
 
 
+def test_versions_continue_when_only_the_newest_is_left(spark, tmp_path):
+    publish(spark.range(1), f"{tmp_path}/version-9")
+    table = SnapshotTable(spark, str(tmp_path))
+    assert_rows(table.read(), [(0,)])
+    table.replace(spark.range(2))
+    assert table.current_folder() == f"{tmp_path}/version-10"
+
+
+def test_a_merged_folder_is_read_without_those_it_replaces(spark, tmp_path):
+    publish(frame(spark, "key string, n bigint", [("a", 16)]), f"{tmp_path}/batch=0-15")
+    table = TotalsTable(spark, str(tmp_path), ["key"], {"n": row_count()})
+    assert_rows(table.read(), [("a", 16)])
+    table.add(frame(spark, SCHEMA, [("a", 1)]), 16)
+    assert_rows(table.read(), [("a", 17)])
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark, tmp_path):
     unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with configured(spark, unlocked), configured(spark, {"spark.checkpoint.dir": str(tmp_path)}):

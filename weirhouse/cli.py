@@ -48,6 +48,7 @@ _FLAG_OF_TYPE = {
 
 
 def commands() -> dict[str, Command]:
+    """The entry points and queries of all areas, by command name."""
     found = {}
     for info in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(info.name)
@@ -79,6 +80,7 @@ def _add_flags(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of :func:`commands`."""
     parser = argparse.ArgumentParser("weirhouse")
     parser.add_argument("--show", type=int, default=20, help="result rows to print, 0 for none")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -91,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print the first rows of its result."""
     arguments = vars(build_parser().parse_args(argv))
     command, show = arguments.pop("command"), arguments.pop("show")
     if "pace" in inspect.signature(command).parameters:

@@ -26,14 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = materialize(_links(edges, *edges.columns).distinct())
     while True:
-        ends = links.select(
-            F.inline(
-                F.array(
-                    F.struct(F.col("high").alias("node"), F.col("low").alias("other")),
-                    F.struct(F.col("low").alias("node"), F.col("high").alias("other")),
-                )
-            )
-        )
+        ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
         nodes, seen = materialize_measured(
             ends.groupBy("node").agg(
                 F.least("node", F.min("other")).alias("component"),
@@ -41,6 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             ),
             tangled=F.count_if((F.col("component") < F.col("node")) & (F.col("degree") > 1)),
         )
+        # Done when every node that has a lesser neighbour has no other: all groups are stars.
         if seen["tangled"] == 0:
             return nodes.select("node", "component")
         links = materialize(_small_star(_large_star(links, nodes)))

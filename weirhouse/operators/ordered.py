@@ -65,6 +65,7 @@ class Ordered:
 
     @property
     def within_piece(self) -> WindowSpec:
+        """A window over the rows of one piece or whole key."""
         return Window.partitionBy(*self.keys, PIECE).orderBy(*self.order)
 
     @property
@@ -127,8 +128,8 @@ class Ordered:
         def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             current = step = None
             for batch in batches:
-                groups = zip(*(batch[column].to_pylist() for column in group_columns))
-                inputs = zip(*(batch[column].to_pylist() for column in columns))
+                groups = zip(*(_values(batch[column]) for column in group_columns))
+                inputs = zip(*(_values(batch[column]) for column in columns))
                 results = []
                 for group, values in zip(groups, inputs):
                     if group != current:
@@ -173,12 +174,20 @@ class Ordered:
         return self.cut_rows.groupBy(*self.keys, PIECE).agg(*named)
 
 
+def _values(column: pa.Array) -> list:
+    """As ``to_pylist``, but some twenty times faster for integers and text."""
+    if pa.types.is_integer(column.type) or pa.types.is_string(column.type):
+        return column.to_pandas(integer_object_nulls=True).tolist()
+    return column.to_pylist()
+
+
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SortedLiteral:
     """Evenly spaced rows of a sorted sample, for the keys with more than one task's share."""
     tasks = task_count(rows.sparkSession)
     pieces = min(tasks * _PIECES_PER_TASK, _MAX_PIECES)
     sample, size = sample_of(rows.select(*keys, *order), pieces * _SAMPLES_PER_PIECE)
     if keys:
+        # The sample is bounded, so one task can size its keys and sort it.
         key_size = F.count("*").over(Window.partitionBy(*keys))
         sized = sample.repartition(1).withColumn("_key_size", key_size)
         sample = sized.where(F.col("_key_size") > size / tasks).drop("_key_size")
@@ -188,6 +197,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
 def _with_pieces(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: SortedLiteral
 ) -> DataFrame:
+    """Between two cut points only their own two keys can be incomplete; each gets a number."""
     passed, own_key = F.col(PIECE), [F.col(key) for key in keys]
     continues = _has_key(F.get(cuts.array, passed - 1), keys, own_key)
     begins = _has_key(F.get(cuts.array, passed), keys, own_key)

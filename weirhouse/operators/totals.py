@@ -27,18 +27,22 @@ def _add(first: Column, second: Column) -> Column:
 
 
 def sum_of(value: Column | str) -> Total:
+    """The sum of the non-null values, in 64 bits for integers."""
     return Total(value, F.sum, _add)
 
 
 def row_count() -> Total:
+    """The number of rows."""
     return sum_of(F.lit(1))
 
 
 def max_of(value: Column | str) -> Total:
+    """The greatest value. A struct compares field by field, and so can carry a row along."""
     return Total(value, F.max, F.greatest)
 
 
 def min_of(value: Column | str) -> Total:
+    """The least value."""
     return Total(value, F.min, F.least)
 
 

@@ -28,6 +28,7 @@ _USER_AND_ITEM = ["user_id", "item_id"]
 
 
 def load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed actions, repeats included."""
     return well_formed(BEHAVIOR_LINES.load(spark, data_dir), ACTION_FIELDS)
 
 

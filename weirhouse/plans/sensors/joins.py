@@ -111,6 +111,7 @@ class PunctualJoin:
         )
 
     def advance(self, batch: MicroBatch) -> None:
+        """Judge a batch of both feeds, and update the pairs and the side tables."""
         minute = floor_div(F.unix_seconds("arrived_at"), 60)
         new = self._vicinity.index(batch.rows).withColumn("minute", minute)
         judged = batch.cache(self._judge(new, batch.id))

@@ -78,6 +78,7 @@ class SummaryTable(TotalsTable):
         self.window = window
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Summarise a batch's rows and store their share of each window."""
         self.write(stamped(self.summary.of(rows, self.window)), batch_id)
 
 

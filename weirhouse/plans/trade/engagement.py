@@ -53,6 +53,7 @@ def cart_adds(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def coupon_claims(changes: DataFrame) -> DataFrame:
+    """Coupons given to a user, dated by when they were claimed."""
     return select_changes(changes, "coupon_use", INSERT).select(
         "seq", *fields("id", "coupon_id", "user_id"), day_of("get_time"), *fields("get_time"), "ts"
     )
@@ -87,6 +88,7 @@ def favorite_adds(changes: DataFrame) -> DataFrame:
 
 
 def comments(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """New product reviews whose rating is a known code."""
     reviews = select_changes(changes, "comment_info", INSERT).select(
         "seq",
         *fields("id", "user_id", "sku_id", "order_id"),

@@ -28,10 +28,12 @@ class TouchedOrders:
 
     @property
     def changes(self) -> DataFrame:
+        """Everything known about the touched orders."""
         return union_all(self.earlier, self.new)
 
     @property
     def ids(self) -> DataFrame:
+        """The ``order_id`` of each touched order, with repeats."""
         return _known(self.changes, "order_id")
 
     def added(self, fact: Transform) -> DataFrame:

@@ -58,6 +58,7 @@ def day_of(column: str, name: str = "date_id") -> Column:
 
 
 def is_insert() -> Column:
+    """True for a new row, but not for one that comes with the initial load."""
     return F.col("type") == INSERT
 
 
@@ -76,6 +77,7 @@ def with_code_name(rows: DataFrame, dictionary: DataFrame, code: str, name: str)
 
 
 def stream_changes(spark: SparkSession, changes: str, pace: Pace) -> DataFrame:
+    """The raw change feed, with only the columns that decoding needs."""
     return DB_CHANGES.stream(spark, changes, pace).select("seq", "body")
 
 

@@ -188,6 +188,7 @@ class RefundSummary:
         self._refunds = HistoryTable(spark, f"{output}/refunds")
 
     def advance(self, batch: MicroBatch) -> None:
+        """Store a batch's refunds and dimension rows, and recount the groups they affect."""
         refunds, _ = in_parallel(
             self.spark, lambda: self._store_refunds(batch), lambda: self._store_dimensions(batch)
         )

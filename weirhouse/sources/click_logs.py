@@ -75,6 +75,7 @@ def decode_logs(records: DataFrame, fields: Collection[str] = ALL_FIELDS) -> Dat
 
 
 def valid_logs(logs: DataFrame) -> DataFrame:
+    """The decoded logs that have a device, a time, and a launch or a page."""
     return logs.where("fault IS NULL").drop("fault", "body")
 
 

@@ -30,12 +30,15 @@ class Input:
         return posixpath.join(data_dir, f"{self.name}.parquet")
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Read this table from a folder that holds all inputs."""
         return self.read(spark, self.path(data_dir))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Read the whole table at ``path``."""
         return spark.read.schema(self.schema).parquet(path)
 
     def stream(self, spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+        """Read the table at ``path`` as a stream of its files."""
         if SharedPath(spark, path).is_file():
             # The file source watches folders and patterns, so name the one file by a pattern.
             folder, file_name = posixpath.split(path)

@@ -42,6 +42,7 @@ class Subscription:
     committed_only: bool = True
 
     def check(self, spark: SparkSession) -> None:
+        """Raise ``ValueError`` if the consumer cannot start as asked."""
         if self.start not in STARTS:
             raise ValueError(f"start must be one of {STARTS}, not {self.start!r}")
         has_position = SharedPath(spark, f"{self.folder}/_checkpoint/offsets").exists()
@@ -57,6 +58,7 @@ class KafkaTopic:
     name: str
 
     def consumer_options(self, subscription: Subscription) -> dict[str, str]:
+        """The connector's options for :meth:`stream`."""
         isolation = "read_committed" if subscription.committed_only else "read_uncommitted"
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -66,6 +68,7 @@ class KafkaTopic:
         }
 
     def replay_options(self, starts: Mapping[int, int] | None) -> dict[str, str]:
+        """The connector's options for :meth:`read`."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
@@ -81,6 +84,7 @@ class KafkaTopic:
     def stream(
         self, spark: SparkSession, subscription: Subscription, pace: Pace = CATCH_UP
     ) -> DataFrame:
+        """The topic's records as they are published, each with its ``seq``."""
         subscription.check(spark)
         reader = spark.readStream.format("kafka").options(**self.consumer_options(subscription))
         seq = F.col("offset") * _MAX_PARTITIONS + F.col("partition")
@@ -121,6 +125,7 @@ class FileTopic:
     def stream(
         self, spark: SparkSession, subscription: Subscription, pace: Pace = CATCH_UP
     ) -> DataFrame:
+        """The topic's records as they are published, each with its ``seq``."""
         subscription.check(spark)
         reader = pace.limit(spark.readStream.schema(_RECORD_SCHEMA)).option("basePath", self.path)
         # The folder itself is read through the producer's commit log; a pattern bypasses it.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -39,6 +40,17 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def next_number(self, prefix: str) -> int:
+        """One more than the highest number that ends a child's name starting with ``prefix``."""
+        if not self.exists():
+            return 0
+        file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        arrays = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils")
+        # One string, {path,path,...}, saves several calls into the JVM for each child.
+        children = arrays.toString(file_util.stat2Paths(self._fs.listStatus(self._path)))
+        numbers = re.findall(rf"/{re.escape(prefix)}(?:\d+-)?(\d+)[,}}]", children)
+        return max(map(int, numbers), default=-1) + 1
+
     def make_temporary(self, scope: ExitStack | None) -> None:
         """Make this new folder, to be removed when ``scope`` or else the application ends."""
         if self.exists():
@@ -50,10 +62,12 @@ class SharedPath:
             scope.callback(self._fs.delete, self._path, True)
 
     def rename(self, target: SharedPath) -> None:
+        """Give this path a name that nothing has yet."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot publish {target.uri()}; is another job writing there?")
 
     def write_text(self, text: str) -> None:
+        """Create this file. It must not exist."""
         stream = self._fs.create(self._path, False)
         try:
             stream.write(text.encode())
@@ -156,12 +170,13 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish new content and return it as stored."""
-        folder = self._folder(count_folders(self.spark, self._folder))
+        folder = self._folder(self._next_version())
         publish(gathered(rows, self.partition_by), folder, self.partition_by)
         return self._load(folder, rows.schema)
 
     def current_folder(self) -> str:
-        versions = count_folders(self.spark, self._folder)
+        """Where the current content lies, for readers that do not use this class."""
+        versions = self._next_version()
         if versions == 0:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self._folder(versions - 1)
@@ -170,6 +185,9 @@ class SnapshotTable:
         folder = self.current_folder()
         return self._load(folder, published_schema(self.spark, folder))
 
+    def _next_version(self) -> int:
+        return SharedPath(self.spark, self.path).next_number("version-")
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/version-{version}"
 
@@ -177,21 +195,6 @@ class SnapshotTable:
         return self.spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
-def count_folders(spark: SparkSession, folder_of: Callable[[int], str]) -> int:
-    """Count folders numbered 0, 1, 2, ... by bisection, without listing their parent."""
-
-    def present(count: int) -> bool:
-        return SharedPath(spark, folder_of(count - 1)).exists()
-
-    found, missing = 0, 1
-    while present(missing):
-        found, missing = missing, 2 * missing
-    while missing - found > 1:
-        middle = (found + missing) // 2
-        found, missing = (middle, missing) if present(middle) else (found, middle)
-    return found
-
-
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent writes as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

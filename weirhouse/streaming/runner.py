@@ -32,6 +32,7 @@ class Pace:
     read_only: bool = False
 
     def limit(self, reader: DataStreamReader) -> DataStreamReader:
+        """Apply the bounds on a micro-batch to a source."""
         limits = {
             "maxFilesPerTrigger": self.max_files,
             "maxBytesPerTrigger": self.max_bytes,
@@ -64,6 +65,7 @@ class MicroBatch:
         return rows if is_small(rows) else self.cache(rows)
 
     def release(self) -> None:
+        """Drop what this batch has cached."""
         while self._cached:
             self._cached.pop().unpersist()
 

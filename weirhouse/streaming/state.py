@@ -73,6 +73,7 @@ class RowNumbers:
         self._counts = TotalsTable(spark, f"{output}/row_counts", keys, {"_rows": row_count()})
 
     def advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Count a batch's rows, and return them with their numbers."""
         self._counts.add(rows, batch_id)
         weighted = rows.withColumn("_rows", F.lit(1))
         earlier = self._counts.before(batch_id, matching(rows, self.keys))

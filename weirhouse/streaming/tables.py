@@ -26,14 +26,7 @@ from weirhouse.operators.totals import (
     of_partial_results,
     totals_by,
 )
-from weirhouse.storage import (
-    SharedPath,
-    count_folders,
-    gathered,
-    materialize,
-    publish,
-    published_schema,
-)
+from weirhouse.storage import SharedPath, gathered, materialize, publish, published_schema
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -85,10 +78,11 @@ class AppendTable:
         return self.before(self._batches_written())
 
     def last_batch(self) -> DataFrame:
+        """What the newest batch wrote, for a table that each batch writes whole."""
         return self.batch(self._batches_written() - 1)
 
     def _batches_written(self) -> int:
-        count = count_folders(self.spark, self._folder)
+        count = SharedPath(self.spark, self.path).next_number("batch=")
         if count == 0:
             raise FileNotFoundError(f"no micro-batch has been written to {self.path}")
         return count
