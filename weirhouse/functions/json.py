@@ -25,7 +25,7 @@ _INEXACT_NUMBER = rf"-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0"
 # A quote that follows neither a separator nor a backslash closes a string, so a
 # colon after it lies outside all strings and introduces a field's value.
 _AFTER_FIELD_NAME = r'(?<=[^\s{\[,:\\]"\s{0,64}:)'
-_INEXACT_VALUE = rf":(?=\s*+({_INEXACT_NUMBER})\s*+[,}}]){_AFTER_FIELD_NAME}\s*+\1"
+_INEXACT_VALUE = rf":(?=[-\d\s])(?=\s*+({_INEXACT_NUMBER})\s*+[,}}]){_AFTER_FIELD_NAME}\s*+\1"
 
 
 def quote_fractions(text: Column) -> Column:

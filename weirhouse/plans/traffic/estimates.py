@@ -55,7 +55,8 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     views = decode_page_views(APP_LOG.load(spark, data_dir), ["page_id", "during_time"])
     timed = views.where("during_time IS NOT NULL")
     quantiles = F.percentile_approx("during_time", list(_QUANTILES.values()), _RANK_ACCURACY)
-    return timed.groupBy("date_id", "page_id").agg(
+    per_page = timed.groupBy("date_id", "page_id").agg(
         F.count("*").alias("view_count"),
         *(quantiles[position].alias(name) for position, name in enumerate(_QUANTILES)),
     )
+    return per_page.withColumn("date_id", F.col("date_id").cast("string"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.json import with_json_object
-from weirhouse.functions.times import date_id, seconds_of
+from weirhouse.functions.times import date_of, seconds_of
 from weirhouse.operators.sizing import use_all_cores
 
 # Device, user, new-visitor claim, area, brand, channel, model, system and app version.
@@ -50,8 +50,8 @@ def _log_schema(fields: Collection[str]) -> str:
 def decode_logs(records: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """One flat, typed row for every record that has a ``body``.
 
-    Every row has ``seq``, ``mid``, ``ts`` in epoch milliseconds, its ``date_id``
-    and ``is_launch``. The parser skips other ``fields`` than those asked for.
+    Every row has ``seq``, ``mid``, ``ts`` in epoch milliseconds, its UTC date
+    ``date_id``, and ``is_launch``. The parser skips ``fields`` not asked for.
     ``fault`` says why a log is invalid and is null for valid ones; only invalid
     logs keep their ``body``.
     """
@@ -70,7 +70,7 @@ def decode_logs(records: DataFrame, fields: Collection[str] = ALL_FIELDS) -> Dat
             "log.start.*",
             *(f"log.{name}" for name in _ATTACHMENTS if name in fields),
         )
-        .withColumn("date_id", date_id(seconds_of("ts")))
+        .withColumn("date_id", date_of(seconds_of("ts")))
     )
 
 
