@@ -53,6 +53,7 @@ STATEFUL_STREAMS: list[Query] = [
     refunds.refund_window,
     trade_summaries.register_window,
     trade_summaries.cart_user_window,
+    trade_summaries.province_order_window,
     levels.running_sum,
     levels.jump_alerts,
     levels.value_histogram,

@@ -15,8 +15,10 @@ from weirhouse.plans.trade import (
     orders,
     payments,
     refunds,
+    summaries,
 )
 from weirhouse.sources.feeds import ROUTE_CHANGES, ROW_CHANGES
+from weirhouse.streaming import tables
 
 NOON = "2024-03-01 12:00:05"
 
@@ -100,6 +102,20 @@ def test_refunds_move_with_their_product_to_its_new_brand(spark, tmp_path):
     )
 
 
+def test_a_resent_order_replaces_its_share_of_the_days_value(spark, tmp_path, monkeypatch):
+    def order(province, amount):
+        line = change("order_detail", id=1, order_id=9, split_total_amount=amount, create_time=NOON)
+        return [change("order_info", id=9, province_id=province), line]
+
+    monkeypatch.setattr(tables, "_FAN_IN", 2)
+    source, output = change_feed(tmp_path, order(1, 10.5) + order(2, 7.25), 2), f"{tmp_path}/out"
+    windows = summaries.run_order_summary(spark, source, output, window=60, pace=FILE_BY_FILE)
+    counts = windows.select("edt", "province_id", "order_count")
+    assert_rows(counts, [("2024-03-01 12:01:00", "2", 1)])
+    total = summaries.report_daily_total(spark, output, "order_amount", 20240301)
+    assert_rows(total, [(20240301, Decimal("7.25"))])
+
+
 def test_an_absent_column_keeps_its_value_and_a_null_overwrites_it(spark, tmp_path):
     def rule(table, key=None):
         target = {"sinkTable": f"dim_{table}", "sinkColumns": "code,name,size,never"}

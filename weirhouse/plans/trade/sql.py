@@ -390,6 +390,22 @@ LEFT JOIN dimensions p ON p.tbl = 'base_province' AND p.id = (o.data ->> 'provin
 WHERE d.tbl = 'order_detail' AND date_key IS NOT NULL GROUP BY ALL
 """
 
+PROVINCE_ORDER_WINDOW = f"""
+WITH {CHANGES},
+inserted AS (
+    SELECT *, {_time("data ->> 'create_time'")} AS moment
+    FROM shop WHERE type = 'insert' AND id IS NOT NULL
+    QUALIFY seq = max(seq) OVER (PARTITION BY tbl, id, if(tbl = 'order_detail', order_id, NULL))
+),
+placed AS (
+    SELECT id AS order_id, {_text("o", "province_id")} FROM inserted o WHERE tbl = 'order_info'
+)
+SELECT {_BOUNDS}, province_id, count(DISTINCT order_id) AS order_count,
+       coalesce(sum({_money("d", "split_total_amount")}), 0) AS order_amount
+FROM inserted d JOIN placed USING (order_id)
+WHERE tbl = 'order_detail' AND moment IS NOT NULL GROUP BY ALL
+"""
+
 
 def _control_totals(fact: str, sql: str, day: str = "date_id", amount: str = "NULL") -> str:
     return f"""

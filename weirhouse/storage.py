@@ -14,7 +14,7 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -124,11 +124,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, taking aggregates of the rows during the same pass."""
-    observation = Observation()
+    """Like :func:`materialize`, and also return the named aggregates of the stored rows."""
+    stored = materialize(rows)
     named = [measure.alias(name) for name, measure in measures.items()]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    return stored, stored.agg(*named).first().asDict()
 
 
 def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:

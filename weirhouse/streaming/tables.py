@@ -134,7 +134,8 @@ class MergeTable(AppendTable):
             folder = self._folder(end - span, span)
             parts = self._load(self._cover(end - span, end))
             if not self._exists(folder) and self._is_worth_merging(parts):
-                publish(self._lay_out(self.merge(parts)), folder, self.partition_by)
+                merged = self.merge(parts).to(parts.schema)
+                publish(self._lay_out(merged), folder, self.partition_by)
             span *= _FAN_IN
         return stored
 
