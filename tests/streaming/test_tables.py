@@ -16,9 +16,11 @@ from weirhouse.storage import (
     scratch_scope,
 )
 from weirhouse.streaming import tables
+from weirhouse.streaming.joins import Vicinity
 from weirhouse.streaming.tables import (
     AppendTable,
     FirstSeenTable,
+    HistoryTable,
     KeyedTable,
     TotalsTable,
     matching,
@@ -89,12 +91,22 @@ def test_only_the_first_row_of_a_key_is_ever_admitted(spark, tmp_path):
     assert_rows(table.admit(second, 1), [("A", 6)])
 
 
-@pytest.mark.parametrize(("wanted", "pushed"), [(3, "In(id"), (1_000, "GreaterThanOrEqual(id,50)")])
-def test_narrowing_reaches_the_scan_as_a_list_or_a_range(spark, wanted, pushed):
-    keys = spark.range(50, 50 + 2 * wanted, 2)
+def test_stragglers_do_not_widen_the_range_that_reaches_the_scan(spark):
+    keys = spark.range(3).union(spark.range(3_000, 4_000, 2))
     narrowed = matching(keys, ["id"])(materialize(spark.range(5_000)))
     assert_rows(narrowed, keys)
-    assert pushed in plan_of(narrowed)
+    pushed = plan_of(narrowed).split("PushedFilters")[1].splitlines()[0]
+    assert "In(id, [0,1,2,3000," in pushed
+    assert "And(GreaterThanOrEqual(id,3394),LessThanOrEqual(id,3998))" in pushed
+
+
+def test_a_vicinity_reaches_across_midnight_and_skips_other_days(spark, tmp_path):
+    vicinity, history = Vicinity(["key"], "seq", 5), HistoryTable(spark, str(tmp_path), ["day"])
+    stored = [("a", 86_395), ("a", 86_405), ("a", 86_420), ("b", 86_400), ("a", 900_000)]
+    history.write(vicinity.index(frame(spark, SCHEMA, stored)), 0)
+    nearby = history.before(1, vicinity.around(frame(spark, SCHEMA, [("a", 86_400)])))
+    assert_rows(nearby.select("key", "seq"), stored[:2])
+    assert "IN (0,1)" in plan_of(nearby).split("PartitionFilters")[1].splitlines()[0]
 
 
 def test_a_failed_replacement_leaves_the_previous_content(spark, tmp_path):

@@ -46,6 +46,24 @@ _FLAG_OF_TYPE = {
     "Database": {"type": _database, "metavar": "JSON_FILE"},
 }
 
+_HELP = {
+    "data_dir": "folder that holds the input tables as NAME.parquet",
+    "logs": "the click log feed",
+    "changes": "the database change feed",
+    "readings": "the feed of sensor readings",
+    "dictionary": "the table of codes or keywords; read anew for every micro-batch",
+    "output": "this job's own folder, for its tables and its checkpoint",
+    "warehouse": "the output folder of the job that stores the summary",
+    "topic": "kafka://HOST:PORT/NAME, or a folder",
+    "window": "window length in seconds",
+    "day": "yyyyMMdd, or 0 for today; all days if left out",
+    "interval": "keep running, with a micro-batch this often, such as '30 seconds'",
+    "max_files": "input files per micro-batch",
+    "max_bytes": "input bytes per micro-batch",
+    "max_records": "Kafka records per micro-batch",
+    "read_only": "take in nothing, and show the stored result",
+}
+
 
 def commands() -> dict[str, Command]:
     """The entry points and queries of all areas, by command name."""
@@ -73,6 +91,7 @@ def _add_flags(parser: argparse.ArgumentParser, function: Callable) -> None:
             is_required = parameter.default is parameter.empty
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
+                help=_HELP.get(name),
                 required=is_required,
                 default=None if is_required else parameter.default,
                 **_FLAG_OF_TYPE[parameter.annotation.removesuffix(" | None")],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +67,8 @@ def run_cart_purchase_join(
     spark: SparkSession, lines: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each cart action with each purchase of that item by that user; return the pairs."""
-    joined = StreamJoin(spark, output, ("cart", "buy"), _carts_with_purchases)
+    same_key = partial(matching, on=_USER_AND_ITEM)
+    joined = StreamJoin(spark, output, ("cart", "buy"), _carts_with_purchases, same_key)
 
     def process(batch: MicroBatch) -> None:
         actions = well_formed(batch.rows, ACTION_FIELDS).withColumnRenamed("behavior", "feed")
@@ -73,7 +76,7 @@ def run_cart_purchase_join(
         sides = actions.where(F.col("feed").isin(*joined.feeds)).select(
             "feed", *_USER_AND_ITEM, "ts", F.monotonically_increasing_id().alias("copy")
         )
-        joined.advance(sides, batch.id, lambda new: matching(new, _USER_AND_ITEM))
+        joined.advance(sides, batch.id)
 
     run_batches(BEHAVIOR_LINES.stream(spark, lines, pace).select("line"), output, process, pace)
     return joined.pairs.read()

@@ -62,11 +62,11 @@ def _run_join(
     output: str,
     pace: Pace,
 ) -> DataFrame:
-    joined = StreamJoin(stream.sparkSession, output, _FEEDS, join)
     vicinity = Vicinity(SENSOR, "ts", reach)
+    joined = StreamJoin(stream.sparkSession, output, _FEEDS, join, vicinity.around, ["day"])
 
     def process(batch: MicroBatch) -> None:
-        joined.advance(vicinity.index(batch.rows), batch.id, vicinity.around)
+        joined.advance(vicinity.index(batch.rows), batch.id)
 
     run_batches(stream.drop("arrived_at"), output, process, pace)
     return joined.pairs.read()
@@ -104,7 +104,7 @@ class PunctualJoin:
         self._vicinity = Vicinity(SENSOR, "ts", MATCH_SECONDS)
         # The feed and seq identify a row. The further keys let reads skip other times.
         self._punctual = KeyedTable(
-            spark, f"{output}/punctual", ["feed", "seq", "minute", "period", "sensor_id", "ts"]
+            spark, f"{output}/punctual", ["feed", "seq", "minute", "day", "hour", *SENSOR, "ts"]
         )
         self._progress = TotalsTable(
             spark, f"{output}/progress", ["feed", "minute"], {"ts": max_of("ts")}

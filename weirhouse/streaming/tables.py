@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +32,9 @@ Transform = Callable[[DataFrame], DataFrame]
 
 _FAN_IN = 16
 _LARGE_FOLDER_BYTES = 16 * 1024**3
-_MAX_LISTED_VALUES = 256
+_MAX_LISTED_VALUES = 200
+# Parquet compares a longer list with a row group's statistics only by its least and greatest value.
+_EXACT_LIST_LENGTH = 10
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -254,22 +256,34 @@ class FirstSeenTable(MergeTable):
         return self.write(firsts, batch_id)
 
 
-def matching(wanted: DataFrame, on: Sequence[str]) -> Transform:
+def matching(wanted: DataFrame, on: Sequence[str], pushed: int = 1) -> Transform:
     """Narrow stored rows to those whose ``on`` values occur in ``wanted``. Null matches null.
 
-    The values of the leading column are also pushed into the scan, as a list or
-    else as a range, which skips the folders and row groups of other times.
+    The values of the first ``pushed`` columns also become filters of the scan,
+    which then skips the folders and row groups of other times.
     """
 
     def narrow(stored: DataFrame) -> DataFrame:
         # Once stored, the keys have a known size, and Spark broadcasts them only if small.
         keys = materialize(wanted.select(*on).distinct())
-        leading = F.col(on[0])
-        values = [row[0] for row in keys.select(leading).distinct().head(_MAX_LISTED_VALUES + 1)]
-        if len(values) <= _MAX_LISTED_VALUES:
-            near = leading.isin([value for value in values if value is not None])
-        else:
-            near = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
-        return with_keys(stored.where(near | leading.isNull()), keys, on)
+        for column in on[:pushed]:
+            stored = stored.where(_covering(keys, F.col(column)))
+        return with_keys(stored, keys, on)
 
     return narrow
+
+
+def _covering(keys: DataFrame, column: Column) -> Column:
+    """A filter that passes all of a column's values: the lowest by name, the rest as a range.
+
+    Times and ids grow, so the lowest are the stragglers, which would otherwise
+    stretch the range over the whole history.
+    """
+    distinct = keys.select(column).dropna().distinct()
+    lowest = [value for (value,) in distinct.sort(column).head(_MAX_LISTED_VALUES + 1)]
+    covered = column.isNull()
+    if len(lowest) > _MAX_LISTED_VALUES:
+        covered |= column.between(lowest.pop(), keys.agg(F.max(column)).first()[0])
+    for start in range(0, len(lowest), _EXACT_LIST_LENGTH):
+        covered |= column.isin(lowest[start : start + _EXACT_LIST_LENGTH])
+    return covered
