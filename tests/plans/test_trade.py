@@ -6,7 +6,7 @@ import json
 from decimal import Decimal
 
 from tests.plans.feeds import FILE_BY_FILE, change, change_feed, dictionary, image_feed
-from tests.support import assert_rows
+from tests.support import ARRIVED, arriving, assert_rows
 from weirhouse.plans.trade import (
     backfill,
     capture,
@@ -17,7 +17,7 @@ from weirhouse.plans.trade import (
     refunds,
     summaries,
 )
-from weirhouse.sources.feeds import ROUTE_CHANGES, ROW_CHANGES
+from weirhouse.sources.feeds import DB_CHANGES, ROUTE_CHANGES, ROW_CHANGES
 from weirhouse.streaming import tables
 
 NOON = "2024-03-01 12:00:05"
@@ -139,6 +139,26 @@ def test_an_absent_column_keeps_its_value_and_a_null_overwrites_it(spark, tmp_pa
     assert_rows(store.table("dim_idle"), [])
 
 
+def test_the_latest_rules_apply_to_changes_that_came_before_them(spark, tmp_path):
+    def rule(table, columns):
+        return {"sourceTable": table, "sinkTable": table, "sinkColumns": columns}
+
+    first = [("r", None, rule(table, "id")) for table in ("kept", "altered", "dropped")]
+    later = [("u", None, rule("altered", "name")), ("c", None, rule("added", "name"))]
+    later += [("d", rule("dropped", "id"), None)]
+    bodies = [change(table, id=1, name="n") for table in ("kept", "altered", "dropped", "added")]
+    rows = [(seq, ARRIVED, 0, json.dumps(body)) for seq, body in enumerate(bodies + [{}] * 4)]
+    changes = arriving(DB_CHANGES, rows, tmp_path, files=2)
+    for rules in (first, first + later):
+        changes.deliver()
+        routes = image_feed(ROUTE_CHANGES, tmp_path / str(len(rules)), rules)
+        cells = dimension_sync.run_dimension_sync(spark, changes.path, routes, f"{tmp_path}/out")
+    assert_rows(
+        cells.drop("row_key"),
+        [("kept", "id", "1"), ("altered", "name", "n"), ("added", "name", "n")],
+    )
+
+
 def test_a_mirror_follows_deletes_and_returns(spark, tmp_path):
     def row(key, name=None):
         return {"id": key, "name": name}

@@ -37,7 +37,10 @@ def load_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_user_layout(
     spark: SparkSession, lines: str, output: str, buckets: int = USER_BUCKETS
 ) -> DataFrame:
-    """Store the actions in one folder per bucket of users, and return them as stored."""
+    """Store the actions in one folder per bucket of users, and return them as stored.
+
+    Every task writes to every folder, so there is no shuffle for a busy user to stall.
+    """
     actions = well_formed(BEHAVIOR_LINES.read(spark, lines), ACTION_FIELDS)
     placed = actions.withColumn("bucket_id", key_bucket("user_id", buckets))
     return SnapshotTable(spark, output, ["bucket_id"]).replace(placed)

@@ -14,7 +14,7 @@ from weirhouse.operators.routing import merge_feeds
 from weirhouse.plans.trade import engagement, orders, payments, refunds
 from weirhouse.plans.trade.model import read_changes
 from weirhouse.sources.feeds import BASE_DIC, DB_CHANGES
-from weirhouse.storage import SnapshotTable, in_parallel, scratch_dir
+from weirhouse.storage import SnapshotTable, gathered, in_parallel, scratch_dir
 
 _ENGAGEMENT_TABLES = ("cart_info", "coupon_use", "favor_info", "comment_info", "user_info")
 
@@ -65,7 +65,8 @@ def run_trade_backfill(
         rows = fact.build(decoded)
         if fact.time is not None:
             rows = rows.withColumn("date_id", clock_date_id(F.col(fact.time)))
-        stored = SnapshotTable(spark, f"{output}/{name}", ["date_id"]).replace(rows)
+        table = SnapshotTable(spark, f"{output}/{name}", ["date_id"])
+        stored = table.replace(gathered(rows, table.partition_by))
         return stored.selectExpr("date_id", f"CAST({fact.amount} AS decimal(16,2)) AS amount")
 
     stored = in_parallel(spark, *(partial(rebuild, name, fact) for name, fact in facts.items()))

@@ -1,13 +1,13 @@
 """Routing business changes into keyed dimension tables, as a table of rules directs.
 
 Dimensions are stored as cells, one per row and column, in a folder per table.
-An update that carries only some columns then leaves the others alone, a rule
-can add a column without rewriting anything, and one write serves all tables.
+An update that carries only some columns then leaves the others alone, names
+from the rules need not be valid column names, and one write serves all tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.text import folder_name
@@ -33,18 +33,28 @@ _MAX_SEARCHED_TABLES = 24
 
 
 def current_routes(route_changes: DataFrame) -> DataFrame:
-    """The rule in force for each source ``table``: its ``sink_table``, ``columns`` and ``key``."""
-    rules = latest_changes(decode_row_images(route_changes, "sourceTable"), "sourceTable")
-    return rules.where(F.col("type") != DELETE).select(
+    """The rule in force for each source ``table``: its ``sink_table``, ``columns`` and ``key``.
+
+    ``layout`` is a fingerprint of all rules that feed the same sink table.
+    """
+    changes = latest_changes(decode_row_images(route_changes, "sourceTable"), "sourceTable")
+    rules = changes.where(F.col("type") != DELETE).select(
         data("sourceTable").alias("table"),
         data("sinkTable").alias("sink_table"),
         F.array_distinct(F.split(data("sinkColumns"), ",")).alias("columns"),
         F.coalesce(F.nullif(data("sinkPk"), F.lit("")), F.lit("id")).alias("key"),
     )
+    layout = F.bit_xor(F.xxhash64(*rules.columns)).over(Window.partitionBy("sink_table"))
+    return rules.withColumn("layout", layout)
+
 
+def routed_cells(records: DataFrame, routes: DataFrame) -> DataFrame:
+    """The listed columns of a raw feed's routed inserts and updates.
 
-def routed_cells(changes: DataFrame, routes: DataFrame) -> DataFrame:
-    """The listed columns of routed inserts and updates. ``seq`` is null for an absent column."""
+    ``seq`` is null for a column that the change does not carry, so any value outranks it.
+    """
+    tables = [rule["table"] for rule in routes.select("table").head(_MAX_SEARCHED_TABLES + 1)]
+    changes = decode_changes(records, tables if len(tables) <= _MAX_SEARCHED_TABLES else None)
     row, column = F.col("data"), F.col("column_name")
     return (
         lookup_join(changes.where(F.col("type").isin(*UPSERTS)), routes, ["table"])
@@ -53,6 +63,7 @@ def routed_cells(changes: DataFrame, routes: DataFrame) -> DataFrame:
         .withColumn("column_name", F.explode("columns"))
         .select(
             folder_name(F.col("sink_table")).alias("dimension"),
+            "layout",
             *_CELL,
             row[column].alias("column_value"),
             F.when(F.array_contains(F.map_keys(row), column), F.col("seq")).alias("seq"),
@@ -61,7 +72,7 @@ def routed_cells(changes: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def _latest_cells(cells: DataFrame) -> DataFrame:
-    return latest_per_key(cells, ["dimension", *_CELL], "seq")
+    return latest_per_key(cells, ["dimension", "layout", *_CELL], "seq")
 
 
 class DimensionStore:
@@ -71,43 +82,55 @@ class DimensionStore:
         self._routes = AppendTable(spark, f"{output}/routes")
         self._cells = MergeTable(spark, f"{output}/dimensions", _latest_cells, ["dimension"])
 
-    def upsert(self, records: DataFrame, routes: DataFrame, batch_id: int) -> None:
-        """Apply a batch of the raw change feed."""
+    def upsert(self, batch: MicroBatch, routes: DataFrame, archive: str) -> None:
+        """Apply a batch of raw changes. New and altered rules also get the feed at ``archive``."""
         # The rules are stored first, so a replayed batch follows the same ones.
-        routes = self._routes.write(routes, batch_id)
-        routed = [rule["table"] for rule in routes.select("table").head(_MAX_SEARCHED_TABLES + 1)]
-        changes = decode_changes(records, routed if len(routed) <= _MAX_SEARCHED_TABLES else None)
-        self._cells.write(_latest_cells(routed_cells(changes, routes)), batch_id)
+        routes = self._routes.write(routes, batch.id)
+        cells = routed_cells(batch.rows, routes)
+        if batch.id > 0:
+            altered = routes.exceptAll(self._routes.batch(batch.id - 1))
+            if not altered.isEmpty():
+                whole_feed = DB_CHANGES.read(routes.sparkSession, archive)
+                cells = cells.unionByName(routed_cells(whole_feed, altered))
+        self._cells.write(_latest_cells(cells), batch.id)
 
     def cells(self) -> DataFrame:
         """All tables, as one row per table, key and column."""
-        return self._cells.read().select(*_CELL, "column_value")
+        _, cells = self._current()
+        return cells.select(*_CELL, "column_value")
 
     def table(self, name: str) -> DataFrame:
-        """One dimension, with a row per key and the columns that its rule now lists."""
+        """One dimension, with a row per key and the columns that its rule lists."""
+        routes, cells = self._current()
         is_named = F.col("sink_table") == name
-        rule = self._routes.last_batch().where(is_named).first()
+        rule = routes.where(is_named).first()
         if rule is None:
             raise KeyError(f"no rule routes changes to {name!r}")
         in_folder = F.col("dimension") == folder_name(F.lit(name))
-        cells = self._cells.read().where(in_folder & is_named)
-        rows = cells.groupBy(F.col("row_key").alias("_key"))
+        rows = cells.where(in_folder & is_named).groupBy(F.col("row_key").alias("_key"))
         return rows.pivot("column_name", rule["columns"]).agg(F.max("column_value")).drop("_key")
 
+    def _current(self) -> tuple[DataFrame, DataFrame]:
+        """The rules of the last complete batch, and the cells that were made by those rules."""
+        batches = self._cells.batch_count()
+        routes = self._routes.batch(batches - 1)
+        layouts = routes.select("layout").distinct()
+        return routes, lookup_join(self._cells.before(batches), layouts, ["layout"])
+
 
 def run_dimension_sync(
     spark: SparkSession, changes: str, routes: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the dimension tables current, and return their cells.
 
-    The rules are read before every batch. A new rule applies from then on; the
-    rows that its table already had come with the feed's next initial load.
+    The rules are read before every batch, and the latest apply to all changes: a
+    table whose rule is new or altered is rebuilt, and one without a rule is gone.
     """
     store = DimensionStore(spark, output)
 
     def process(batch: MicroBatch) -> None:
         rules = current_routes(ROUTE_CHANGES.read(spark, routes))
-        store.upsert(batch.rows, rules, batch.id)
+        store.upsert(batch, rules, archive=changes)
 
     run_batches(stream_changes(spark, changes, pace), output, process, pace)
     return store.cells()

@@ -77,13 +77,14 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table's current content. Safe while the job is running."""
-        return self.before(self._batches_written())
+        return self.before(self.batch_count())
 
     def last_batch(self) -> DataFrame:
         """What the newest batch wrote, for a table that each batch writes whole."""
-        return self.batch(self._batches_written() - 1)
+        return self.batch(self.batch_count() - 1)
 
-    def _batches_written(self) -> int:
+    def batch_count(self) -> int:
+        """How many batches have been written. A table without any does not exist yet."""
         count = SharedPath(self.spark, self.path).next_number("batch=")
         if count == 0:
             raise FileNotFoundError(f"no micro-batch has been written to {self.path}")
