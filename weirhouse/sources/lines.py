@@ -80,7 +80,7 @@ def archive_lines(lines: DataFrame, output: str, pace: Pace, roll_bytes: int = R
         open_files: dict[str, bytearray] = defaultdict(bytearray)
 
         def close(day: str) -> pa.RecordBatch:
-            text = open_files.pop(day)[:-1].decode(errors="replace")
+            text = bytes(open_files.pop(day)[:-1])
             return pa.record_batch({"dt": pa.array([day], pa.string()), "value": [text]})
 
         for batch in batches:
@@ -91,8 +91,10 @@ def archive_lines(lines: DataFrame, output: str, pace: Pace, roll_bytes: int = R
         yield from map(close, list(open_files))
 
     storable = lines.where(~F.col("line").rlike("[\n\r]"))
-    files = storable.select("dt", F.col("line").cast("binary")).mapInArrow(
-        pack, "dt string, value string"
+    files = (
+        storable.select("dt", F.col("line").cast("binary"))
+        .mapInArrow(pack, "dt string, value binary")
+        .select("dt", F.col("value").cast("string"))
     )
     writer = files.writeStream.format("text").options(path=output, maxRecordsPerFile=1)
     run_stream(writer.partitionBy("dt"), output, pace)
