@@ -25,15 +25,18 @@ def at(seconds: int):
         (levels.run_level_peaks, levels.running_max_by),
         (levels.run_top_levels, levels.running_top_k),
         (levels.run_level_smoothing, levels.keyed_reduce),
+        (windows.run_level_sessions, windows.dynamic_sessions),
+        (windows.run_arrival_windows, windows.arrival_windows),
         (partial(windows.run_time_windows, slide=5), windows.sliding_windows),
         (partial(windows.run_count_windows, size=4, step=2), windows.sliding_count_windows),
     ],
 )
 def test_a_stream_equals_its_batch_query(spark, data_dir, tmp_path, job, query):
-    readings = Arrivals(pq.read_table(SENSOR_READINGS.path(data_dir)), tmp_path / "in", files=3)
-    readings.deliver(3)
+    kind = SENSOR_LINES if query is windows.arrival_windows else SENSOR_READINGS
+    feed = Arrivals(pq.read_table(kind.path(data_dir)), tmp_path / "in", files=3)
+    feed.deliver(3)
     expected = query(spark, data_dir)
-    streamed = job(spark, readings.path, f"{tmp_path}/out", pace=FILE_BY_FILE)
+    streamed = job(spark, feed.path, f"{tmp_path}/out", pace=FILE_BY_FILE)
     assert_rows(streamed.select(*expected.columns), expected)
 
 

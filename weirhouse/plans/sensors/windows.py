@@ -2,30 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import floor_div
 from weirhouse.operators import running
 from weirhouse.operators.routing import union_all
 from weirhouse.operators.sizing import reusable
-from weirhouse.operators.totals import Total, max_of, min_of, of_partial_results, row_count, sum_of
-from weirhouse.operators.windows import (
-    assign_windows,
-    merge_sessions,
-    pane_counts,
-    sessions,
-    window_top_n,
-    window_totals,
-)
+from weirhouse.operators.totals import Total, max_of, min_of, row_count, sum_of
+from weirhouse.operators.windows import pane_counts, sessions, window_top_n, window_totals
 from weirhouse.plans.sensors.model import ARRIVAL, SENSOR, load_readings, stream_readings
 from weirhouse.sources.feeds import SENSOR_LINES, SENSOR_READINGS
 from weirhouse.storage import scratch_dir
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from weirhouse.streaming.state import RowNumbers
-from weirhouse.streaming.tables import MergeTable, TotalsTable
+from weirhouse.streaming.tables import TotalsTable
+from weirhouse.streaming.windows import maintain_sessions, maintain_windows
 
 WINDOW_SECONDS = 10
 SLIDE_SECONDS = 5
@@ -42,6 +34,10 @@ def _count_and_sum() -> dict[str, Total]:
     return {"reading_count": row_count(), "vc_sum": sum_of("vc")}
 
 
+def _stream_levels(spark: SparkSession, readings: str, pace: Pace) -> DataFrame:
+    return stream_readings(spark, readings, pace).select(*SENSOR, "ts", "vc")
+
+
 def run_time_windows(
     spark: SparkSession,
     readings: str,
@@ -51,19 +47,9 @@ def run_time_windows(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Maintain each sensor's windows, counting readings however late, and return them."""
-    windows = TotalsTable(
-        spark,
-        f"{output}/windows",
-        [*SENSOR, "window_start", "window_end"],
-        {**_count_and_sum(), "vc_max": max_of("vc")},
-    )
-
-    def process(batch: MicroBatch) -> None:
-        windows.add(assign_windows(batch.rows, "ts", size, slide), batch.id)
-
-    stream = stream_readings(spark, readings, pace).select(*SENSOR, "ts", "vc")
-    run_batches(stream, output, process, pace)
-    return windows.read()
+    stream = _stream_levels(spark, readings, pace)
+    totals = {**_count_and_sum(), "vc_max": max_of("vc")}
+    return maintain_windows(stream, output, pace, SENSOR, "ts", size, slide, **totals)
 
 
 def tumbling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,16 +96,8 @@ def run_sessions(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Maintain each sensor's sessions and return them. A late reading may merge two."""
-    totals = _count_and_sum()
-    merge = partial(merge_sessions, keys=SENSOR, **of_partial_results(totals))
-    stored = MergeTable(spark, f"{output}/sessions", merge)
-
-    def process(batch: MicroBatch) -> None:
-        stored.write(sessions(batch.rows, SENSOR, "ts", gap, **totals), batch.id)
-
-    stream = stream_readings(spark, readings, pace).select(*SENSOR, "ts", "vc")
-    run_batches(stream, output, process, pace)
-    return stored.read()
+    stream = _stream_levels(spark, readings, pace)
+    return maintain_sessions(stream, output, pace, SENSOR, "ts", gap, **_count_and_sum())
 
 
 def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,22 +105,43 @@ def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_sessions(spark, SENSOR_READINGS.path(data_dir), scratch_dir(spark))
 
 
+def _gap_by_level() -> Column:
+    return F.least(floor_div("vc", _LEVEL_PER_SECOND), F.lit(_LONGEST_GAP_SECONDS))
+
+
+def run_level_sessions(
+    spark: SparkSession, readings: str, output: str, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Maintain sessions in which each reading sets its own gap, and return them."""
+    stream, gap = _stream_levels(spark, readings, pace), _gap_by_level()
+    return maintain_sessions(stream, output, pace, SENSOR, "ts", gap, reading_count=row_count())
+
+
 def dynamic_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions in which a higher level keeps the session open for longer."""
-    gap = F.least(floor_div("vc", _LEVEL_PER_SECOND), F.lit(_LONGEST_GAP_SECONDS))
-    return sessions(load_readings(spark, data_dir), SENSOR, "ts", gap, reading_count=row_count())
+    readings = load_readings(spark, data_dir)
+    return sessions(readings, SENSOR, "ts", _gap_by_level(), reading_count=row_count())
+
+
+def _count_and_first() -> dict[str, Total]:
+    first = F.expr("struct(seq AS first_seq, line AS first_line)")
+    return {"record_count": row_count(), "first": min_of(first)}
+
+
+def run_arrival_windows(
+    spark: SparkSession, lines: str, output: str, size: int = WINDOW_SECONDS, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Maintain the count and first of the raw lines per window of arrival, and return them."""
+    stream, arrival = SENSOR_LINES.stream(spark, lines, pace), F.unix_seconds("arrived_at")
+    windows = maintain_windows(stream, output, pace, [], arrival, size, **_count_and_first())
+    return windows.select("*", "first.*").drop("first")
 
 
 def arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines arrived in each ten seconds, and which came first."""
-    return window_totals(
-        SENSOR_LINES.load(spark, data_dir),
-        [],
-        F.unix_seconds("arrived_at"),
-        WINDOW_SECONDS,
-        record_count=row_count(),
-        first=min_of(F.expr("struct(seq AS first_seq, line AS first_line)")),
-    ).select("window_start", "window_end", "record_count", "first.*")
+    lines, arrival = SENSOR_LINES.load(spark, data_dir), F.unix_seconds("arrived_at")
+    windows = window_totals(lines, [], arrival, WINDOW_SECONDS, **_count_and_first())
+    return windows.select("*", "first.*").drop("first")
 
 
 def arrival_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
