@@ -63,11 +63,9 @@ def recommend(actions: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     touched = materialize(
         actions.groupBy("user_id", "item_id").agg(F.min("category_id").alias("category_id"))
     )
-    items = reusable(
-        touched.groupBy("item_id").agg(
-            F.min("category_id").alias("category_id"), F.count("*").alias("users")
-        )
-    )
+    # The commonest category is the item's, so that a few mislabelled actions do not move it.
+    category = F.mode("category_id", deterministic=True).alias("category_id")
+    items = reusable(touched.groupBy("item_id").agg(category, F.count("*").alias("users")))
     seen = reusable(lookup_join(touched.drop("category_id"), items.drop("users"), ["item_id"]))
     scores = (
         lookup_join(reusable(_places_to_try(seen, n)), _shelves(items), ["shelf", "place"])

@@ -133,7 +133,8 @@ class PunctualJoin:
             stored = self._punctual.before(batch_id, lambda earlier: earlier.where(reopened))
             rows = union_all(rows, reusable(stored.withColumn("is_new", F.lit(False))))
             settled = self._progress.before(batch_id).where(~reopened)
-            reached.update(settled.groupBy("feed").agg(F.max("ts")).collect())
+            highs = [F.max(F.when(F.col("feed") == feed, F.col("ts"))) for feed in _FEEDS]
+            reached = dict(zip(_FEEDS, settled.agg(*highs).first()))
         return with_joint_lateness(rows, "feed", "ts", "arrived_at", "seq", reached)
 
     def _pair(self, accepted: DataFrame, late: DataFrame, batch_id: int) -> None:

@@ -146,6 +146,7 @@ class FileTopic:
         run_stream(writer.option("path", self.path).partitionBy("partition"), checkpoint, pace)
 
     def _ends_when_subscribing(self, spark: SparkSession, subscription: Subscription) -> list:
+        """Each partition's last offset, noted once so that a restart skips nothing more."""
         note = SharedPath(spark, f"{subscription.folder}/_subscribed_at.json")
         if not note.exists():
             ends = self.read(spark).groupBy("partition").agg(F.max("offset"))

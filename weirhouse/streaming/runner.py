@@ -58,6 +58,9 @@ class MicroBatch:
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several writes share until this batch is done."""
         self._cached.append(rows.persist())
+        if not is_small(rows):
+            # Filled first, or writes that start together would each compute the rows.
+            rows.count()
         return rows
 
     def share(self, rows: DataFrame) -> DataFrame:
