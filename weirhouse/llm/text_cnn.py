@@ -1,9 +1,10 @@
 """A small convolutional network that scores texts, and its training in NumPy.
 
 A word's vector is the sum of hashed embeddings of the word and of its stems.
-Filters of several widths slide over a text's words, each keeps its strongest
-response, and a logistic layer turns those into a probability. See Kim,
-"Convolutional Neural Networks for Sentence Classification" (2014).
+Filters of several widths slide over a text's words, and max pooling keeps each
+one's strongest response. Its mean response goes along, to tell a stray ambiguous
+word from a text that is full of them. A logistic layer turns both into a
+probability. See Kim, "Convolutional Neural Networks for Sentence Classification" (2014).
 """
 
 from __future__ import annotations
@@ -18,13 +19,17 @@ from weirhouse.llm.arrays import Ragged, scramble
 from weirhouse.llm.letters import letters_of, word_hashes
 from weirhouse.llm.rows import in_portions
 
-_STEMS = (4, 5, 6)
-# A word or stem gets an embedding if this many training texts have it.
-_LEAST_TEXTS = 3
+_STEMS = (4, 5, 6, 7)
+# A word or stem gets an embedding if the training texts have it this often.
+_LEAST_USES = 3
 # Imagined texts of the rarer class that pull every word's evidence towards none.
-_PRIOR_TEXTS = 3
+_PRIOR_TEXTS = 6
+# Further uses of a word in one text add nothing to its evidence.
+_COUNTED_USES = 4
+# Mean responses are taken per so many words.
+_DENSITY_WORDS = 100
 _TEXTS_PER_STEP = 32
-_LEARNING_RATE = 0.02
+_LEARNING_RATE = 0.03
 _EMBEDDING_RATE = 0.02
 
 
@@ -59,8 +64,7 @@ class TextCnn:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each whole text is to be of class 1."""
         words = self.padded(self.rows_of(word_hashes(letters_of(texts), _STEMS)))
-        strongest = np.maximum.reduceat(self.responses(self.windows(words)), words.offsets[:-1], 1)
-        return self.classify(strongest.T)[1]
+        return self.classify(_pool(self.responses(self.windows(words)), words))
 
     def rows_of(self, hashes: Ragged) -> Ragged:
         """The embedding rows of each word."""
@@ -80,16 +84,29 @@ class TextCnn:
         """For each word, its vector and those of the next words that a filter can see."""
         _, width, dimensions = self.filters.shape
         vectors = sum(self.embeddings.take(rows, axis=0) for rows in words.values.T)
-        return sliding_window_view(vectors.ravel(), width * dimensions)[::dimensions].copy()
+        windows = sliding_window_view(vectors.ravel(), width * dimensions)[::dimensions]
+        return windows[: words.offsets[-1]].copy()
 
     def responses(self, windows: np.ndarray) -> np.ndarray:
         """One row per filter, with its response to each window."""
-        return self.filters.reshape(len(self.filters), -1) @ windows.T
+        responses = self.filters.reshape(len(self.filters), -1) @ windows.T
+        responses += self.filter_biases[:, None]
+        return np.maximum(responses, 0, out=responses)
 
-    def classify(self, strongest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pooled features and the probability of each text."""
-        features = np.maximum(strongest + self.filter_biases, 0)
-        return features, np.exp(-np.logaddexp(0, -(features @ self.output + self.bias)))
+    def classify(self, pooled: np.ndarray) -> np.ndarray:
+        return np.exp(-np.logaddexp(0, -(np.tensordot(self.output, pooled) + self.bias)))
+
+
+def _pool(responses: np.ndarray, words: Ragged) -> np.ndarray:
+    """The strongest and the damped mean response, for each filter and text."""
+    starts = words.offsets[:-1]
+    density = np.add.reduceat(responses, starts, axis=1) * _DENSITY_WORDS / _spans(words)
+    return np.stack([np.maximum.reduceat(responses, starts, axis=1), np.log1p(density)])
+
+
+def _spans(words: Ragged) -> np.ndarray:
+    """The words over which a mean is taken. One word is not dense in a very short text."""
+    return np.maximum(words.lengths, _DENSITY_WORDS)
 
 
 def train(
@@ -103,9 +120,9 @@ def train(
     words = network.rows_of(hashes)
     trainer = _Trainer(network)
     targets = np.repeat([0, 1], _TEXTS_PER_STEP // 2)
-    for _ in range(architecture.steps):
+    for pace in np.linspace(1, 0, architecture.steps):
         drawn = [random.choice(members, _TEXTS_PER_STEP // 2) for members in classes]
-        trainer.step(network.padded(words.take(np.concatenate(drawn))), targets)
+        trainer.step(network.padded(words.take(np.concatenate(drawn))), targets, pace)
     # Training saw both classes equally often.
     network.bias[:] += np.log(prior / (1 - prior))
     return network
@@ -125,15 +142,21 @@ def _without_near_copies(hashes: Ragged, texts: np.ndarray) -> np.ndarray:
 
 def _evidence(hashes: Ragged, classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes worth an embedding, and the smoothed log odds with which each marks class 1."""
-    held = [np.concatenate([np.unique(words) for words in hashes.take(c)]) for c in classes]
+    held = [np.concatenate([_counted(hashes[t : t + 1].values) for t in c]) for c in classes]
     known, total = np.unique(np.concatenate(held), return_counts=True)
     positive = np.bincount(np.searchsorted(known, np.sort(held[1])), minlength=len(known))
     prior = _PRIOR_TEXTS / min(map(len, classes))
     odds = (positive / len(classes[1]) + prior) / ((total - positive) / len(classes[0]) + prior)
-    frequent = (total >= min(_LEAST_TEXTS, *map(len, classes))) & (known != 0)
+    frequent = (total >= min(_LEAST_USES, *map(len, classes))) & (known != 0)
     return known[frequent], np.log(odds[frequent])
 
 
+def _counted(words: np.ndarray) -> np.ndarray:
+    ordered = np.sort(words, axis=None)
+    surplus = np.flatnonzero(ordered[_COUNTED_USES:] == ordered[:-_COUNTED_USES])
+    return np.delete(ordered, surplus)
+
+
 def _initial_network(
     known: np.ndarray, evidence: np.ndarray, shape: Architecture, random: np.random.Generator
 ) -> TextCnn:
@@ -153,9 +176,10 @@ def _initial_network(
     widths = np.repeat(shape.widths, shape.filters_per_width)
     filters = random.normal(0, 0.1, (len(widths), max(widths), shape.dimensions))
     filters[np.arange(max(widths)) >= widths[:, None]] = 0
-    output = random.normal(0, 0.1, len(widths))
-    filters[0, 0, 0] = output[0] = 1
-    biases = np.zeros(len(widths))
+    output, biases = random.uniform(0, 0.1, (2, len(widths))), np.zeros(len(widths), np.float32)
+    # A few filters start out as detectors of ever stronger evidence.
+    for row, least in enumerate((1, 3, 5, 8)[: shape.filters_per_width]):
+        filters[row, 0, 0], biases[row] = 1, -least
     return TextCnn(owners, embeddings, filters.astype(np.float32), biases, output, np.zeros(1))
 
 
@@ -169,27 +193,36 @@ class _Trainer:
         self.within_width = network.filters != 0
         self.steps = 0
 
-    def step(self, words: Ragged, targets: np.ndarray) -> None:
+    def step(self, words: Ragged, targets: np.ndarray, pace: float) -> None:
         network = self.network
         windows = network.windows(words)
         responses = network.responses(windows)
         bounds = zip(words.offsets, words.offsets[1:])
         peaks = np.array([start + responses[:, start:stop].argmax(1) for start, stop in bounds])
-        features, probabilities = network.classify(responses[np.arange(len(responses)), peaks])
-
-        errors = (probabilities - targets) / len(targets)
-        at_peaks = errors[:, None] * network.output * (features > 0)
-        at_filters = np.einsum("tf,tfw->fw", at_peaks, windows[peaks])
+        pooled = _pool(responses, words)
+
+        errors = (network.classify(pooled) - targets) / len(targets)
+        at_strongest, at_density = network.output[:, :, None] * errors
+        at_sums = at_density * np.exp(-pooled[1]) * _DENSITY_WORDS / _spans(words)
+        at_peaks = (at_strongest * (pooled[0] > 0)).T
+        at_responses = np.repeat(at_sums.astype(np.float32), words.lengths, axis=1)
+        at_responses *= responses > 0
+        at_responses[np.arange(len(responses)), peaks] += at_peaks
+        at_filters = at_responses @ windows
+
+        # Embeddings learn through the peaks only, which keeps their update sparse.
         at_words = (at_peaks[:, :, None, None] * network.filters).astype(np.float32)
         rows = words.values[peaks[:, :, None] + np.arange(network.filters.shape[1])]
         np.subtract.at(network.embeddings, rows, _EMBEDDING_RATE * at_words[:, :, :, None])
         network.embeddings[-1] = 0
         at_filters = at_filters.reshape(network.filters.shape) * self.within_width
-        self._adam([at_filters, at_peaks.sum(axis=0), errors @ features, errors.sum()])
+        self._adam([at_filters, at_responses.sum(axis=1), pooled @ errors, errors.sum()], pace)
+        # Filters only ever speak for class 1, so harmless padding cannot outweigh a finding.
+        np.maximum(network.output, 0, out=network.output)
 
-    def _adam(self, gradients: list[np.ndarray]) -> None:
+    def _adam(self, gradients: list[np.ndarray], pace: float) -> None:
         self.steps += 1
-        rate = _LEARNING_RATE * np.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
+        rate = pace * _LEARNING_RATE * np.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
         for layer, (mean, square), gradient in zip(self.layers, self.moments, gradients):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
