@@ -20,6 +20,11 @@ NOT_ONE_OBJECT = [
     '{"n": 1}}',
     '{"n": 1}{"n": 2}',
     '{"n": 1}, "more": 2',
+    '{"n": 1}],"x":[1',
+    '{"n": 1}],"whole":true} junk',
+    '{"n": 1}],"all":[{"n": 0},{"n": 2}',
+    '{"n": 1},{"n": 2}',
+    '{1.50: 1, "s": 1.50}',
     "{'n': 1}",
     '{"n": NaN}',
     '{"n": 1, "s": 01.5}',
@@ -73,3 +78,26 @@ def test_a_long_record_is_read_whole(spark):
 def test_number_like_text_inside_strings_is_untouched(spark, texts):
     bodies = [f'{{"n": 1, "s": {json.dumps(text)}, "inner": {{"s": 1.50}}}}' for text in texts]
     assert_rows(decode(spark, bodies), [(i, 1, text, ("1.50",)) for i, text in enumerate(texts)])
+
+
+def test_no_amount_of_white_space_and_no_field_name_costs_digits(spark):
+    bodies = ['{"m": {"a"' + " " * 500 + ':12345678901234567.80, "p ":10.50, "\\\\":1.0, "":2.0}}']
+    (row,) = decode(spark, bodies, "m map<string, string>").collect()
+    assert row.m == {"a": "12345678901234567.80", "p ": "10.50", "\\": "1.0", "": "2.0"}
+
+
+def test_a_nested_value_in_a_map_keeps_its_numbers_as_written(spark):
+    nested = '{"a":1.50,"b":[2.50,"3.50",1e3]}'
+    body = f'{{"m": {{"x": {nested}, "y": 4.50, "z": {json.dumps(nested)}}}, "n": 7}}'
+    (row,) = decode(spark, [body], "m map<string, string>, n bigint").collect()
+    assert (row.m, row.n) == ({"x": nested, "y": "4.50", "z": nested}, 7)
+
+
+def test_an_object_or_list_is_no_text_but_a_string_that_looks_like_one_is(spark):
+    bodies = [
+        '{"n": 1, "s": {"a": 1}, "inner": {"s": 1.50}}',
+        '{"n": 1, "s": "{\\"a\\":1}", "inner": {"s": [1, 2]}}',
+        '{"n": "x", "s": "\\u005b1]", "other": {"twice": 1, "twice": 2}}',
+    ]
+    expected = [(0, 1, None, ("1.50",)), (1, 1, '{"a":1}', (None,)), (2, None, "[1]", None)]
+    assert_rows(decode(spark, bodies), expected)

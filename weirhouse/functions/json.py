@@ -1,16 +1,19 @@
 """Strict, lossless decoding of JSON records.
 
 ``from_json`` alone is too forgiving for a quarantine and too lossy for money:
-it returns part of a cut record, ignores text after the closing brace, and
-passes ``10.50`` through a double even when asked for a string.
+it returns part of a cut record, ignores text after the closing brace, takes an
+object for text, and passes ``10.50`` through a double even when asked for a string.
+
+An ordinary record is parsed once. Only those with something odd are parsed again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from weirhouse.functions import computed_once
 
@@ -21,37 +24,47 @@ _STRICT = {
 }
 
 _EXPONENT = r"[eE][+-]?\d++"
-_INEXACT_NUMBER = rf"-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0"
-# A quote that follows neither a separator nor a backslash closes a string, so a
-# colon after it lies outside all strings and introduces a field's value.
-_AFTER_FIELD_NAME = r'(?<=[^\s{\[,:\\]"\s{0,64}:)'
-_INEXACT_VALUE = rf":(?=[-\d\s])(?=\s*+({_INEXACT_NUMBER})\s*+[,}}]){_AFTER_FIELD_NAME}\s*+\1"
+_INEXACT = rf"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:{_EXPONENT})?|{_EXPONENT})|-0)(?=\s*+[,}}\]])"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# From the end of the last match, over whole strings and other numbers, to the next such number.
+_UP_TO_INEXACT = rf'\G((?:{_STRING}|[^"\d-]++|(?!{_INEXACT})[-+.\deE]++)*+)({_INEXACT})'
+_TEXT_MAP = MapType(StringType(), StringType())
 
 
 def quote_fractions(text: Column) -> Column:
     """Turn field values such as ``10.50`` or ``1e3`` into strings, so they stay as written."""
-    return F.regexp_replace(text, _INEXACT_VALUE, ':"$1"')
+    quoted = F.regexp_replace(text, _UP_TO_INEXACT, '$1"$2"')
+    return F.when(text.rlike(rf":\s*+{_INEXACT}"), quoted).otherwise(text)
 
 
-def with_json_object(records: DataFrame, source: str, fields: str, name: str) -> DataFrame:
+def with_json_object(
+    records: DataFrame, source: str, fields: str, name: str, raw: Sequence[str] = ()
+) -> DataFrame:
     """Add column ``name``: the JSON object in ``source`` as a struct of ``fields``.
 
     The struct is null unless the text is exactly one well-formed object. A
-    field that is absent or does not fit its type is null on its own. Declare
-    lists that may hold anything as ``array<string>`` and decode their elements
-    afterwards.
+    field that is absent or does not fit its type is null on its own. An object
+    or list fits a string only in the ``raw`` fields, in arrays and in maps, where
+    it stays JSON text that can be decoded afterwards.
     """
-    # Only a single value that ends where the text does gives one element and the closing marker.
-    framed = F.concat(F.lit('{"all":['), quote_fractions(F.col(source)), F.lit('],"whole":true}'))
-    schema = f"all array<struct<{fields}>>, whole boolean, flawed string"
+    text, result = F.col(source), F.col(name)
+    # The text stands between two seals that it cannot forge. Only if it is one whole value
+    # do both end up in one list of three.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+    listed = F.concat(sealed, F.lit(","), quote_fractions(text), F.lit(","), sealed)
+    framed = F.concat(F.lit('{"all":['), listed, F.lit('],"whole":true}'))
+    schema = f"all array<struct<{fields}, _seal bigint>>, whole boolean, flawed string"
     parsed = records.withColumn(name, computed_once(F.from_json(framed, schema, _STRICT)))
-    result = F.col(name)
-    # A flaw is either a misfit value or bad syntax; only these rare rows are parsed again.
+    # A flaw is either a misfit value or bad syntax.
     is_whole = F.when(result["flawed"].isNull(), result["whole"]).otherwise(
         F.from_json(framed, "whole boolean", _STRICT)["whole"]
     )
-    only = F.when(is_whole & (F.size(result["all"]) == 1), result["all"][0])
-    return parsed.withColumn(name, computed_once(only))
+    first, value, last = (F.get(result["all"], place) for place in range(3))
+    is_sealed = (F.size(result["all"]) == 3) & (first["_seal"] == seal) & (last["_seal"] == seal)
+    only = parsed.withColumn(name, computed_once(F.when(is_whole & is_sealed, value)))
+    mended = _with_containers_mended(result, text, StructType.fromDDL(fields), raw)
+    return only.withColumn(name, computed_once(F.coalesce(mended, result.dropFields("_seal"))))
 
 
 def decode_json_table(
@@ -67,3 +80,52 @@ def decode_json_table(
     parsed = with_json_object(records, source, fields, "_object").where("_object IS NOT NULL")
     kept = [column for column in records.columns if column != source]
     return parsed.select(*kept, "_object.*").withColumns(dict(computed or {}))
+
+
+def _as_variants(schema: StructType) -> str:
+    """The same nesting, with leaves that tell which kind of JSON value they hold."""
+    kinds = (
+        _as_variants(field.dataType) if isinstance(field.dataType, StructType) else "variant"
+        for field in schema
+    )
+    return f"struct<{', '.join(f'`{name}` {kind}' for name, kind in zip(schema.names, kinds))}>"
+
+
+def _with_containers_mended(
+    decoded: Column, text: Column, schema: StructType, raw: Sequence[str]
+) -> Column:
+    """Null the text fields that hold an object or list, and keep the numbers of those in maps.
+
+    Null for the usual record, in which no text begins like an object or list.
+    """
+    kinds = F.from_json(text, _as_variants(schema))
+    # Numbers pass the parser as strings that begin with a mark which the text cannot contain.
+    mark = F.md5(text)
+    marked = F.regexp_replace(text, _UP_TO_INEXACT, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    number = F.concat(F.lit('"?'), mark, F.lit('([^"]*+)"?'))
+
+    def mend(own: Column, kind: Column, exact: Column, wanted: DataType) -> Column:
+        if isinstance(wanted, StructType):
+            parts = {n: mend(own[n], kind[n], exact[n], wanted[n].dataType) for n in wanted.names}
+            parts.update({name: own[name] for name in raw if name in parts})
+            return F.when(own.isNotNull(), F.struct(*(c.alias(name) for name, c in parts.items())))
+        if wanted == StringType():
+            return F.when(~own.rlike(r"^[{\[]") | (F.schema_of_variant(kind) == "STRING"), own)
+        if wanted == _TEXT_MAP:
+            return F.transform_values(exact, lambda _, value: F.regexp_replace(value, number, "$1"))
+        return own
+
+    # Inside a lambda, each further reading is parsed once and stays out of the generated code.
+    readings = F.array(F.struct(kinds.alias("kinds"), F.from_json(marked, schema).alias("exact")))
+    mended = F.transform(readings, lambda read: mend(decoded, read.kinds, read.exact, schema))[0]
+    joined = F.concat_ws("\0", F.lit(""), *_texts(decoded, schema, raw))
+    return F.when(joined.contains("\0{") | joined.contains("\0["), mended)
+
+
+def _texts(value: Column, kind: DataType, raw: Sequence[str]) -> Iterator[Column]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            if field.name not in raw:
+                yield from _texts(value[field.name], field.dataType, raw)
+    elif kind in (StringType(), _TEXT_MAP):
+        yield value if kind == StringType() else F.map_values(value)

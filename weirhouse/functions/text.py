@@ -14,6 +14,15 @@ def strict_integer(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast(data_type))
 
 
+def strict_decimal(text: Column, precision: int, scale: int) -> Column:
+    """Read a number without spaces; null for anything else, or if it would need rounding."""
+    value = text.try_cast(f"decimal({precision},{scale})")
+    is_plain = text.rlike(rf"\A[+-]?[0-9]++(?:\.[0-9]{{1,{scale}}}+0*+)?\z")
+    has_exponent = text.rlike(r"\A[+-]?[0-9]++(?:\.[0-9]++)?[eE][+-]?[0-9]{1,3}\z")
+    is_exact = text.try_cast(f"decimal(38,{38 - precision + scale})") == value
+    return F.when(is_plain | has_exponent & is_exact, value)
+
+
 def words(text: Column | str) -> Column:
     """The non-empty pieces between spaces and line breaks."""
     return F.array_remove(F.split(text, "[ \n\r]"), "")

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.text import strict_integer
 from weirhouse.functions.times import clock_date_id
 from weirhouse.plans.trade.model import (
     COUPON_RESERVED,
@@ -34,8 +35,7 @@ def cart_add_time() -> Column:
 
 def cart_adds(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """New cart rows with their quantity, and raised quantities with the increase."""
-    quantity = data("sku_num").try_cast("bigint")
-    before = old("sku_num").try_cast("bigint")
+    quantity, before = strict_integer(data("sku_num")), strict_integer(old("sku_num"))
     is_new = F.col("type") == INSERT
     adds = (
         select_changes(changes, "cart_info", INSERT, UPDATE, database=SHOP)

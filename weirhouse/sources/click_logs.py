@@ -57,7 +57,7 @@ def decode_logs(records: DataFrame, fields: Collection[str] = ALL_FIELDS) -> Dat
     """
     bodies = use_all_cores(records.select("seq", "body").where("body IS NOT NULL"))
     return (
-        with_json_object(bodies, "body", _log_schema(fields), "log")
+        with_json_object(bodies, "body", _log_schema(fields), "log", raw=[*_ATTACHMENTS])
         .withColumn("fault", F.expr(_FAULT))
         .selectExpr(
             "seq",
