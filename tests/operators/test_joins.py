@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, configured, frame
+from tests.support import assert_rows, configured, frame, plan_of
 from weirhouse.operators.joins import (
     as_of_join,
     enrich,
@@ -18,6 +18,7 @@ from weirhouse.operators.joins import (
     with_keys,
     without_keys,
 )
+from weirhouse.operators.sizing import fits_broadcast
 
 _rng = random.Random(5)
 _COLD = [f"k{n}" for n in range(20)]
@@ -107,3 +108,28 @@ def test_key_filters_match_null_with_null(spark):
     others = frame(spark, "key string", [("a",), ("a",), (None,)])
     assert_rows(with_keys(rows, others, ["key"]), [("a",), ("a",), (None,)])
     assert_rows(without_keys(rows, others, ["key"]), [("",)])
+
+
+@pytest.mark.parametrize("versions", [10_000, 10_001])
+def test_an_as_of_join_keeps_a_fact_without_an_id_at_any_size(spark, versions):
+    prices = frame(spark, "time bigint, price bigint", [(n, n) for n in range(versions)])
+    facts = frame(spark, "fact bigint, time bigint", [(None, 5), (1, 5)])
+    assert_rows(as_of_join(facts, prices, [], "time", "fact"), [(None, 5, 5), (1, 5, 5)])
+
+
+def test_a_left_interval_join_spreads_a_hot_right_side(spark, as_if_large):
+    left = frame(spark, "key bigint, t bigint", [(n, 0) for n in range(2_000)] + [(0, 2), (0, 2)])
+    right = frame(spark, "key bigint, u bigint, n bigint", [(0, -1, n) for n in range(600)])
+    joined = interval_join(left, right, ["key"], ("t", "u"), (-2, 2), "left")
+    assert "_salt" in plan_of(joined)
+    unmatched = [(n, 0, None, None) for n in range(1, 2_000)] + [(0, 2, None, None)] * 2
+    assert_rows(joined, unmatched + [(0, 0, -1, n) for n in range(600)])
+
+
+def test_rows_that_grow_from_a_small_input_are_measured_before_a_broadcast(spark):
+    exploded = spark.range(10).select(F.explode(F.sequence(F.lit(1), F.lit(5_000))), "id")
+    dimension = exploded.select(F.xxhash64("id", "col").alias("id"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        assert fits_broadcast(spark.range(10).where("id > 3").distinct())
+        assert not fits_broadcast(dimension)
+        assert "Broadcast" not in plan_of(lookup_join(spark.range(100_000), dimension, ["id"]))

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
+from weirhouse.operators.joins import with_keys, without_keys
 from weirhouse.operators.ordered import PIECE, Ordered
+from weirhouse.operators.routing import union_all
 from weirhouse.operators.totals import max_of, sum_of
 from weirhouse.storage import materialize
 
@@ -36,18 +38,46 @@ def expiring_histogram(
     writes = (
         Ordered.of(rows, [*keys, value], order)
         .previous("_last_write", clock)
+        .following("_next_write", clock)
         .running(_written=sum_of(added))
     )
     expired = F.col(clock) - F.col("_last_write")[clock] >= time_to_live
+    lapses = F.col("_next_write")[clock] - F.col(clock) >= time_to_live
     counted = (
         writes.running(_forgotten=max_of(F.when(expired, F.col("_written") - added).otherwise(0)))
         .rows.withColumn("entry_count", F.col("_written") - F.col("_forgotten"))
-        .drop("_last_write", "_written", "_forgotten")
+        .withColumn("_opens", F.coalesce(expired, F.lit(True)))
+        .withColumn("_closes", F.coalesce(lapses, F.lit(True)))
+        .drop("_last_write", "_next_write", "_written", "_forgotten")
     )
-    return _with_live_entries(materialize(counted), keys, order, value, clock, time_to_live)
+    counted = materialize(counted)
+
+    steps = Ordered.of(counted, keys, [*order, clock]).previous("_before", clock).rows
+    unsteady = steps.where(F.col("_before")[clock] > F.col(clock))
+    unsteady = materialize(unsteady.select(*keys, F.lit(True).alias("_unsteady")).distinct())
+    if unsteady.isEmpty():
+        return _live_by_events(counted, keys, order, clock, time_to_live)
+    erratic = with_keys(counted, unsteady, keys).drop("_opens", "_closes")
+    return union_all(
+        _live_by_events(without_keys(counted, unsteady, keys), keys, order, clock, time_to_live),
+        _live_by_scan(erratic, keys, order, value, clock, time_to_live),
+    )
+
+
+def _live_by_events(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], clock: str, time_to_live: int
+) -> DataFrame:
+    """Under a clock that never steps back, a running sum of entries opened and entries lapsed."""
+    lapse = F.try_add(clock, F.lit(time_to_live)).alias(clock)
+    lapses = rows.where("_closes").groupBy(*keys, lapse).agg((-F.count("*")).alias("_change"))
+    writes = rows.withColumns({"_change": F.col("_opens").cast("bigint"), "_own": F.lit(True)})
+    events = writes.unionByName(lapses.dropna(subset=clock), allowMissingColumns=True)
+    in_time = Ordered.of(events, keys, [clock, "_own", *order])
+    summed = in_time.running(live_entries=sum_of("_change")).rows
+    return summed.where("_own").drop("_opens", "_closes", "_change", "_own")
 
 
-def _with_live_entries(
+def _live_by_scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -55,6 +85,8 @@ def _with_live_entries(
     clock: str,
     time_to_live: int,
 ) -> DataFrame:
+    """A clock that steps back revives entries, which takes a look at each write in turn."""
+
     def start_piece(_: int | None) -> Callable[[Any, int], int]:
         written_at: dict[Any, int] = {}
         times: list[int] = []

@@ -16,8 +16,15 @@ from pyspark.sql.types import AtomicType
 
 from weirhouse.functions.times import floor_div, floor_to
 from weirhouse.operators.ordered import Ordered
-from weirhouse.operators.sizing import SortedLiteral, is_small, sample_of, task_count
+from weirhouse.operators.sizing import (
+    SortedLiteral,
+    fits_broadcast,
+    is_small,
+    sample_of,
+    task_count,
+)
 from weirhouse.operators.totals import max_of
+from weirhouse.storage import materialize
 
 _SALT = "_salt"
 _SAMPLES_PER_TASK = 64
@@ -34,6 +41,8 @@ def skew_join(
     the other side's rows of that key are copied to each. Small sides, which Spark
     broadcasts, and streams, which cannot be sampled, are taken as they are.
     """
+    if fits_broadcast(right):
+        return _salted_join(left, F.broadcast(right), on, how, None, None)
     return _salted_join(left, right, on, how, _salt_counts(left, on), _salt_counts(right, on))
 
 
@@ -45,7 +54,10 @@ def lookup_join(
     The dimension is broadcast if its size is known to be small. Otherwise the
     facts' hot keys are spread as in :func:`skew_join`.
     """
-    if is_small(dimension):
+    if not (fits := fits_broadcast(dimension)) and is_small(dimension):
+        # Derived from small inputs by steps that may multiply rows, so it is measured.
+        fits = fits_broadcast(dimension := materialize(dimension))
+    if fits:
         return facts.join(F.broadcast(dimension), list(on), how)
     return _salted_join(facts, dimension, on, how, _salt_counts(facts, on), None)
 
@@ -82,14 +94,12 @@ def interval_join(
     times: tuple[str, str],
     bounds: tuple[int, int],
     how: str = "inner",
-    also: Column | None = None,
 ) -> DataFrame:
     """Pair rows of one key whose right time minus left time is within ``bounds``, inclusive.
 
     Time is cut into cells as wide as the interval, and the cell becomes part of
     the join key. A right row is offered to the one or two cells that can match
-    it, so rows far apart in time are never compared. ``also`` is a further
-    condition that pairs must meet.
+    it, so rows far apart in time are never compared.
     """
     left_time, right_time = map(F.col, times)
     lower, upper = bounds
@@ -97,16 +107,22 @@ def interval_join(
         raise ValueError(f"the interval {bounds} is empty")
     width = upper - lower + 1
     reachable = [floor_div(F.try_subtract(right_time, F.lit(bound)), width) for bound in bounds]
-    left = left.withColumn("_cell", floor_div(left_time, width))
-    right = right.withColumn("_cell", F.explode(F.array_distinct(F.array(*reachable))))
+    lefts = left.withColumn("_cell", floor_div(left_time, width))
+    rights = right.withColumn("_cell", F.explode(F.array_distinct(F.array(*reachable))))
     keys = [*on, "_cell"]
     close = F.try_subtract(right_time, left_time).between(lower, upper)
-    if also is not None:
-        close &= also
-    left_salts = _salt_counts(left, keys)
-    # A left join cannot copy left rows: a copy without a partner would be padded with nulls.
-    right_salts = _salt_counts(right, keys) if how == "inner" else None
-    return _salted_join(left, right, keys, how, left_salts, right_salts, close).drop("_cell")
+    right_salts = None if fits_broadcast(right) else _salt_counts(rights, keys)
+    salts = _salt_counts(lefts, keys), right_salts
+    if how != "left" or right_salts is None:
+        return _salted_join(lefts, rights, keys, how, *salts, close).drop("_cell")
+
+    # Spreading the right side copies left rows, and a copy without a partner proves nothing.
+    # So the unmatched rows are found apart, from each side's distinct times.
+    moments = [side.select(*on, time).distinct() for side, time in zip((left, right), times)]
+    met = interval_join(*moments, on, times, bounds).select(*on, left_time).distinct()
+    marked = lookup_join(left, met.withColumn("_met", F.lit(True)), [*on, times[0]], "left")
+    pairs = _salted_join(lefts, rights, keys, "inner", *salts, close).drop("_cell")
+    return pairs.unionByName(marked.where("_met IS NULL").drop("_met"), allowMissingColumns=True)
 
 
 def window_join(
@@ -138,8 +154,8 @@ def as_of_join(
         located = history.locate(facts, "_passed", F.col(time), field=time)
         found = located.withColumn("_version", F.get(history.array, F.col("_passed") - 1))
     else:
-        # Versions have no fact id, so they come before the facts of the same instant.
-        merged = facts.withColumn("_fact", F.col(fact_id)).unionByName(
+        # Versions have no such struct, so they come before the facts of the same instant.
+        merged = facts.withColumn("_fact", F.struct(fact_id)).unionByName(
             versions.select(*on, time, F.struct(time, *added).alias("_update")),
             allowMissingColumns=True,
         )
@@ -154,7 +170,7 @@ def _salt_counts(rows: DataFrame, on: Sequence[str]) -> Column | None:
     A key is hot with over half a task's share of the rows, so there are at most
     two per task. Each gets salts in proportion to its size.
     """
-    if rows.isStreaming or is_small(rows):
+    if rows.isStreaming or fits_broadcast(rows):
         return None
     tasks = task_count(rows.sparkSession)
     sample, size = sample_of(rows.select(*on), tasks * _SAMPLES_PER_TASK)

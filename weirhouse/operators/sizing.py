@@ -17,6 +17,11 @@ MAX_TASKS = 8_192
 
 _PARSE_BYTES_PER_TASK = 256 * 1024
 
+_STEPS_THAT_ADD_NO_ROWS = frozenset(
+    "Aggregate Deduplicate Except Filter GlobalLimit LocalLimit Project Repartition"
+    " RepartitionByExpression ResolvedHint Sort SubqueryAlias Union Window".split()
+)
+
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -32,6 +37,32 @@ def is_small(rows: DataFrame) -> bool:
     return not rows.isStreaming and input_bytes(rows) <= limit
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows themselves are known to be small: their inputs are, and nothing adds rows.
+
+    Runs no job. The result of a join or an explosion has to be stored to be measured.
+    """
+    if not is_small(rows):
+        return False
+    steps = [rows._jdf.queryExecution().analyzed()]
+    for step in steps:
+        inputs = step.children()
+        if inputs.nonEmpty() and not _never_adds_rows(step):
+            return False
+        steps += [inputs.apply(place) for place in range(inputs.size())]
+    return True
+
+
+def _never_adds_rows(step) -> bool:
+    kind = step.nodeName()
+    if kind == "Join":
+        return step.joinType().toString() in ("LeftSemi", "LeftAnti")
+    if kind == "Generate":
+        exploded = step.generator().children().head()
+        return exploded.nodeName() == "CreateArray" and exploded.children().size() == 1
+    return kind in _STEPS_THAT_ADD_NO_ROWS
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the plan's largest input, from the statistics that Spark plans with."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
