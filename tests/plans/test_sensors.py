@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.plans.feeds import FILE_BY_FILE
-from tests.support import ARRIVED, Arrivals, arriving, assert_rows, delivered
+from tests.support import ARRIVED, Arrivals, arriving, assert_rows, delivered, frame
 from weirhouse.plans.sensors import event_time, intake, joins, levels, windows
 from weirhouse.sources.feeds import SENSOR_CHECKS, SENSOR_LINES, SENSOR_READINGS, SENSOR_THRESHOLDS
 
@@ -100,3 +100,18 @@ def test_a_row_turns_late_when_the_other_feed_catches_up(spark, tmp_path):
         outcomes.select("kind", "reading_seq", "check_seq"),
         [("match", 1, 2), ("late_reading", 2, None)],
     )
+
+
+def test_every_reading_is_in_a_window_or_set_aside(spark, tmp_path):
+    rows = [(seq, ARRIVED, "s", ts, 1) for seq, ts in enumerate([-5, 1, 12, 2, 13, 3, 25])]
+    readings, output = delivered(SENSOR_READINGS, rows, tmp_path), f"{tmp_path}/out"
+    closed = event_time.run_closing_windows(spark, readings, output)
+    assert_rows(closed.select("window_start", "reading_count"), [(-10, 1), (0, 2), (10, 2)])
+    assert_rows(spark.read.parquet(f"{output}/late").select("ts"), [(3,)])
+    assert_rows(spark.read.parquet(f"{output}/open").select("reading_count"), [(1,)])
+
+
+def test_every_level_has_a_flow_also_beyond_the_gauged_ones(spark):
+    ratings = frame(spark, "level bigint, flow int", [(20, 30), (10, 10), (15, None), (40, 50)])
+    flows = {None: None, -7: 0.0, 8: 6.0, 15: 20.0, 20: 30.0, 2**31 - 1: 2.0**31 + 9}
+    assert_rows(intake.with_flow(frame(spark, "vc int", zip(flows)), ratings), flows.items())

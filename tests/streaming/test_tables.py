@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, configured, frame, plan_of
+from tests.support import assert_rows, configured, frame, plan_of, rows_scanned
 from weirhouse.operators.totals import row_count
 from weirhouse.storage import (
     SharedPath,
@@ -24,6 +24,7 @@ from weirhouse.streaming.tables import (
     KeyedTable,
     TotalsTable,
     matching,
+    with_id_numbers,
 )
 
 SCHEMA = "key string, seq bigint"
@@ -59,7 +60,7 @@ def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
 
 def test_merged_folders_keep_every_earlier_state_readable(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "_FAN_IN", 2)
-    table = TotalsTable(spark, str(tmp_path), ["key"], {"n": row_count()}, ["key"])
+    table = TotalsTable(spark, f"{tmp_path}/totals", ["key"], {"n": row_count()}, ["key"])
     for batch_id in range(7):
         table.add(frame(spark, SCHEMA, [("a", batch_id)]), batch_id)
     for batches in range(1, 8):
@@ -70,7 +71,7 @@ def test_merged_folders_keep_every_earlier_state_readable(spark, tmp_path, monke
 
 def test_upserts_replace_delete_and_restore(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "_FAN_IN", 2)
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, f"{tmp_path}/rows", ["key"])
     changes = [
         ([("a", 1), ("b", 1), ("c", 1), (None, 1)], []),
         ([("a", 2)], ["a", "b"]),
@@ -91,7 +92,7 @@ def test_only_the_first_row_of_a_key_is_ever_admitted(spark, tmp_path):
     assert_rows(table.admit(second, 1), [("A", 6)])
 
 
-def test_stragglers_do_not_widen_the_range_that_reaches_the_scan(spark):
+def test_stragglers_do_not_widen_the_range_that_reaches_the_scan(spark, as_if_large):
     keys = spark.range(3).union(spark.range(3_000, 4_000, 2))
     narrowed = matching(keys, ["id"])(materialize(spark.range(5_000)))
     assert_rows(narrowed, keys)
@@ -100,7 +101,7 @@ def test_stragglers_do_not_widen_the_range_that_reaches_the_scan(spark):
     assert "And(GreaterThanOrEqual(id,3394),LessThanOrEqual(id,3998))" in pushed
 
 
-def test_a_vicinity_reaches_across_midnight_and_skips_other_days(spark, tmp_path):
+def test_a_vicinity_reaches_across_midnight_and_skips_other_days(spark, tmp_path, as_if_large):
     vicinity, history = Vicinity(["key"], "seq", 5), HistoryTable(spark, str(tmp_path), ["day"])
     stored = [("a", 86_395), ("a", 86_405), ("a", 86_420), ("b", 86_400), ("a", 900_000)]
     history.write(vicinity.index(frame(spark, SCHEMA, stored)), 0)
@@ -128,8 +129,8 @@ def test_versions_continue_when_only_the_newest_is_left(spark, tmp_path):
 
 
 def test_a_merged_folder_is_read_without_those_it_replaces(spark, tmp_path):
-    publish(frame(spark, "key string, n bigint", [("a", 16)]), f"{tmp_path}/batch=0-15")
-    table = TotalsTable(spark, str(tmp_path), ["key"], {"n": row_count()})
+    publish(frame(spark, "key string, n bigint", [("a", 16)]), f"{tmp_path}/t.merged/batch=0-15")
+    table = TotalsTable(spark, f"{tmp_path}/t", ["key"], {"n": row_count()})
     assert_rows(table.read(), [("a", 16)])
     table.add(frame(spark, SCHEMA, [("a", 1)]), 16)
     assert_rows(table.read(), [("a", 17)])
@@ -148,3 +149,34 @@ def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
         assert all(SharedPath(spark, folder).exists() for folder in passing)
     assert not any(SharedPath(spark, folder).exists() for folder in passing)
     assert SharedPath(spark, lasting).exists()
+
+
+def test_any_reader_sees_each_row_once_after_folders_were_merged(spark, tmp_path):
+    path = f"{tmp_path}/facts"
+    for batch_id in range(17):
+        rows = frame(spark, SCHEMA, [(f"k{batch_id}", batch_id), ("k0", 99)])
+        FirstSeenTable(spark, path, ["key"]).admit(rows, batch_id)
+    stored = FirstSeenTable(spark, path, ["key"]).read()
+    assert any("batch=0-15" in name for name in stored.inputFiles())
+    assert_rows(stored, [(f"k{n}", n) for n in range(17)])
+    assert_rows(spark.read.parquet(path).select("key", "seq"), stored)
+
+
+def test_a_lookup_by_id_reads_no_more_as_the_history_grows(spark, tmp_path, as_if_large):
+    def ids(start, stop):
+        return spark.range(start, stop, numPartitions=1).selectExpr("string(id) AS order_id")
+
+    def rows_read(batches):
+        # Recent ids, one that is a digit shorter, and stragglers from all over the history.
+        newest = batches * 20_000
+        late = frame(spark, "order_id string", [(str(newest * n // 9),) for n in range(9)])
+        wanted = ids(newest - 2_000, newest).union(late).union(ids(99_999, 100_000))
+        found = history.before(batches, matching(wanted, ["order_id"]))
+        assert found.count() == 2_010
+        return rows_scanned(found)
+
+    history = HistoryTable(spark, f"{tmp_path}/history")
+    for batch_id in range(32):
+        rows = ids(batch_id * 20_000, (batch_id + 1) * 20_000)
+        history.write(with_id_numbers(rows, "order_id"), batch_id)
+    assert rows_read(32) <= 1.2 * rows_read(8) < 25_000

@@ -48,6 +48,15 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan, and count the rows that its scans took from files."""
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        run = rows.select("*")
+        run.collect()
+    scans = run._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def arrow_table(schema: str, rows: Iterable[Sequence[Any]]) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)

@@ -14,9 +14,10 @@ from weirhouse.plans.sensors.model import ARRIVAL, SENSOR, stream_readings
 from weirhouse.plans.sensors.windows import WINDOW_SECONDS
 from weirhouse.sources.feeds import SENSOR_READINGS
 from weirhouse.storage import in_parallel, scratch_dir
-from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_to_files
+from weirhouse.streaming.arrival import run_in_arrival_order
+from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from weirhouse.streaming.tables import AppendTable, FirstSeenTable, TotalsTable
-from weirhouse.streaming.watermarks import closing_windows
+from weirhouse.streaming.watermarks import ClosingWindows
 
 DISORDER_SECONDS = 3
 GRACE_SECONDS = 2
@@ -49,7 +50,8 @@ def _run_judging_lateness(
             lambda: progress.add(rows, batch.id),
         )
 
-    run_batches(stream_readings(spark, readings, pace), output, process, pace)
+    stream = stream_readings(spark, readings, pace.whole_backlog)
+    run_in_arrival_order(stream, output, process, pace)
 
 
 def run_late_split(
@@ -102,11 +104,15 @@ def run_closing_windows(
     slide: int | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append each sensor's windows once, as the watermark closes them, and return them."""
-    stream = stream_readings(spark, readings, pace)
+    """Append each sensor's windows once, as the watermark closes them, and return them.
+
+    A reading that comes after its window has closed goes to the table ``late``.
+    """
+    stream = stream_readings(spark, readings, pace.whole_backlog)
     totals = {"reading_count": row_count(), "vc_sum": sum_of("vc")}
-    closed = closing_windows(stream, SENSOR, "ts", DISORDER_SECONDS, size, slide, **totals)
-    return run_to_files(closed, output, pace)
+    windows = ClosingWindows(spark, output, SENSOR, "ts", DISORDER_SECONDS, size, slide, **totals)
+    run_in_arrival_order(stream, output, windows.advance, pace)
+    return windows.closed.read()
 
 
 def closed_sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:

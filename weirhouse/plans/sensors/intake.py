@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.resources import map_with_resource
 from weirhouse.operators.routing import first_match, flat_map, merge_feeds, split_by
-from weirhouse.sources.feeds import SENSOR_CHECKS, SENSOR_LINES, SENSOR_READINGS
+from weirhouse.sources.feeds import FLOW_RATINGS, SENSOR_CHECKS, SENSOR_LINES, SENSOR_READINGS
 from weirhouse.sources.lines import parse_delimited
 from weirhouse.storage import in_parallel, scratch_dir
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_to_files
@@ -21,8 +21,8 @@ from weirhouse.streaming.tables import AppendTable
 
 READING_FIELDS = {"sensor_id": "string", "ts": "bigint", "vc": "int"}
 
-# The highest level, in centimetres, that a gauge is rated for.
-_RATED_LEVEL = 1_000
+# The rating curve travels with the tasks, so a larger one is refused.
+_MAX_GAUGED_POINTS = 1_000_000
 
 
 def run_line_parsing(
@@ -115,18 +115,39 @@ def sensor_feed_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _open_rating_table() -> Iterator[pa.Array]:
-    """Flow over a weir one metre wide, in cubic metres a second, for each centimetre of level."""
-    yield pa.array(1.84 * (np.arange(_RATED_LEVEL + 1) / 100) ** 1.5)
+def _open_curve(points: pa.Table) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
+    """Straight lines between the gauged points, of which the first and last run on for ever."""
+    levels, flows = (column.to_numpy().astype(float) for column in points.sort_by("level").columns)
+    slopes = np.diff(flows) / np.diff(levels)
 
+    def flow_at(level: np.ndarray) -> np.ndarray:
+        if not len(slopes):
+            return np.full(len(level), np.nan)
+        below = np.clip(levels.searchsorted(level, "right") - 1, 0, len(slopes) - 1)
+        return np.maximum(flows[below] + slopes[below] * (level - levels[below]), 0)
 
-def _rate(table: pa.Array, readings: pa.RecordBatch) -> pa.RecordBatch:
-    level = readings["vc"]
-    is_rated = pc.and_(pc.greater_equal(level, 0), pc.less(level, len(table)))
-    return readings.append_column("flow", table.take(pc.if_else(is_rated, level, None)))
+    yield flow_at
+
+
+def _rate(flow_at: Callable[[np.ndarray], np.ndarray], readings: pa.RecordBatch) -> pa.RecordBatch:
+    flows = flow_at(readings["vc"].to_numpy(zero_copy_only=False))
+    return readings.append_column("flow", pa.array(flows, from_pandas=True))
+
+
+def with_flow(readings: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add the ``flow`` at each level ``vc``, by a rating curve that every task opens once.
+
+    Every level has a flow, never below 0. It is null only without a level, or
+    without two gauged points to draw a curve through.
+    """
+    points = ratings.select("level", "flow").dropna().limit(_MAX_GAUGED_POINTS + 1).toArrow()
+    if len(points) > _MAX_GAUGED_POINTS:
+        raise ValueError(f"a rating curve may have {_MAX_GAUGED_POINTS} points at most")
+    schema = f"{readings.schema.toDDL()}, flow double"
+    return map_with_resource(readings, partial(_open_curve, points), _rate, schema)
 
 
 def rated_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's flow by a rating table that every task opens once; null off the table."""
-    rows = SENSOR_READINGS.load(spark, data_dir).drop("arrived_at")
-    return map_with_resource(rows, _open_rating_table, _rate, f"{rows.schema.toDDL()}, flow double")
+    """The flow in litres a second for every sensor reading."""
+    readings = SENSOR_READINGS.load(spark, data_dir).drop("arrived_at")
+    return with_flow(readings, FLOW_RATINGS.load(spark, data_dir))

@@ -9,7 +9,8 @@ from weirhouse.operators import expiry, folds, running, totals
 from weirhouse.plans.sensors.model import ARRIVAL, SENSOR, load_readings, stream_readings
 from weirhouse.sources.feeds import SENSOR_READINGS
 from weirhouse.storage import materialize, scratch_dir
-from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
+from weirhouse.streaming.arrival import run_in_arrival_order
+from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace
 from weirhouse.streaming.state import run_aggregation, run_keyed_scan
 from weirhouse.streaming.tables import AppendTable, KeyedTable, matching
 
@@ -20,7 +21,8 @@ ENTRY_LIFE_MICROS = 5_000_000
 
 def _stream_levels(spark: SparkSession, readings: str, pace: Pace) -> DataFrame:
     """Levels are widened to 64 bits, so that a stand-in row can hold a sum."""
-    return stream_readings(spark, readings, pace).selectExpr("seq", "sensor_id", "bigint(vc) AS vc")
+    stream = stream_readings(spark, readings, pace.whole_backlog)
+    return stream.selectExpr("seq", "sensor_id", "bigint(vc) AS vc")
 
 
 def run_level_sums(
@@ -87,7 +89,7 @@ def run_level_peaks(
 ) -> DataFrame:
     """Append each reading's highest reading so far, and return them all."""
     scanned = run_keyed_scan(
-        _as_candidates(stream_readings(spark, readings, pace)),
+        _as_candidates(stream_readings(spark, readings, pace.whole_backlog)),
         output,
         pace,
         SENSOR,
@@ -112,7 +114,7 @@ def run_top_levels(
 ) -> DataFrame:
     """Append each reading's three highest levels so far, and return them all."""
     return run_keyed_scan(
-        stream_readings(spark, readings, pace).select("seq", "sensor_id", "vc"),
+        stream_readings(spark, readings, pace.whole_backlog).select("seq", "sensor_id", "vc"),
         output,
         pace,
         SENSOR,
@@ -165,7 +167,7 @@ def run_jump_alerts(
 ) -> DataFrame:
     """Append the readings more than ``tolerance`` from their sensor's previous one, at first 0."""
     return run_keyed_scan(
-        stream_readings(spark, readings, pace).drop("arrived_at"),
+        stream_readings(spark, readings, pace.whole_backlog).drop("arrived_at"),
         output,
         pace,
         SENSOR,
@@ -222,10 +224,10 @@ def run_expiring_histogram(
         written = results.write(counted.where("seq IS NOT NULL").drop("n"), batch.id)
         entries.upsert(totals.latest_per_key(written, entries.keys, "seq"), batch.id)
 
-    stream = stream_readings(spark, readings, pace).selectExpr(
+    stream = stream_readings(spark, readings, pace.whole_backlog).selectExpr(
         "seq", "sensor_id", "vc", "unix_micros(arrived_at) AS clock", "1L AS n"
     )
-    run_batches(stream, output, process, pace)
+    run_in_arrival_order(stream, output, process, pace)
     return results.read().selectExpr(
         "seq", "sensor_id", "vc", "entry_count AS vc_count", "live_entries AS live_values"
     )

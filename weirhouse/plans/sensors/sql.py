@@ -70,9 +70,14 @@ SELECT 'check', sensor_id, ts, CAST(check_vc AS VARCHAR) FROM sensor_checks
 """
 
 RATED_FLOWS = """
-SELECT seq, sensor_id, ts, vc,
-       CASE WHEN vc BETWEEN 0 AND 1000 THEN 1.84 * pow(vc / 100, 1.5) END AS flow
-FROM sensor_readings
+WITH segments AS (
+    SELECT level, flow AS base,
+           (lead(flow) OVER up - flow) / (lead(level) OVER up - level) AS slope,
+           if(row_number() OVER up = 1, -2147483648, level) AS lowest
+    FROM flow_ratings WHERE flow IS NOT NULL WINDOW up AS (ORDER BY level) QUALIFY slope IS NOT NULL
+)
+SELECT seq, sensor_id, ts, vc, if(vc IS NULL, NULL, greatest(base + slope * (vc - level), 0)) flow
+FROM sensor_readings ASOF LEFT JOIN segments ON vc >= lowest
 """
 
 RUNNING_SUM = f"""
@@ -301,5 +306,7 @@ FROM readings ASOF LEFT JOIN settings USING (arrived_at) WHERE vc > threshold
 CLOSED_SENSOR_WINDOWS = f"""
 WITH {_READINGS}
 SELECT sensor_id, start10 AS window_start, start10 + 10 AS window_end, {_COUNT_AND_SUM}
-FROM readings WHERE window_end BETWEEN 1 AND (SELECT max(ts) - 3 FROM readings) GROUP BY ALL
+FROM readings
+WHERE coalesce(high_ts < window_end + 3, true) AND window_end <= (SELECT max(ts) - 3 FROM readings)
+GROUP BY ALL
 """

@@ -14,6 +14,7 @@ from weirhouse.operators.windows import pane_counts, sessions, window_top_n, win
 from weirhouse.plans.sensors.model import ARRIVAL, SENSOR, load_readings, stream_readings
 from weirhouse.sources.feeds import SENSOR_LINES, SENSOR_READINGS
 from weirhouse.storage import scratch_dir
+from weirhouse.streaming.arrival import run_in_arrival_order
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from weirhouse.streaming.state import RowNumbers
 from weirhouse.streaming.tables import TotalsTable
@@ -183,7 +184,8 @@ def run_count_windows(
         numbered = numbers.advance(batch.rows, batch.id)
         windows.write(running.count_windows(numbered, SENSOR, "n", size, step, **totals), batch.id)
 
-    run_batches(stream_readings(spark, readings, pace), output, process, pace)
+    stream = stream_readings(spark, readings, pace.whole_backlog)
+    run_in_arrival_order(stream, output, process, pace)
     return _closed(windows.read())
 
 

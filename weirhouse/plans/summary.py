@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import clock_text, date_id, date_key, floor_to, in_calendar
 from weirhouse.operators.totals import max_of, sum_of, totals_by
-from weirhouse.streaming.tables import TotalsTable
+from weirhouse.streaming.tables import TotalsTable, matching
 
 WINDOW_SECONDS = 10
 TODAY = 0
 
+_WIDE_INTEGER = "decimal(38,0)"
+
 
 def summarize(
     rows: DataFrame, dimensions: Sequence[str], *measures: Column, size: int = WINDOW_SECONDS
@@ -46,8 +48,19 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 
 def figures(summary: DataFrame) -> DataFrame:
-    """A stored summary without the columns that serve only its storage."""
-    return summary.drop("date_id", "written_at")
+    """A stored summary without the columns and types that serve only its storage."""
+    return narrowed(summary.drop("date_id", "written_at"))
+
+
+def wide(measure: str) -> str:
+    """SQL for an integer from the data in a type whose sums cannot overflow and stop a job."""
+    return f"CAST({measure} AS {_WIDE_INTEGER})"
+
+
+def narrowed(totals: DataFrame) -> DataFrame:
+    """Turn sums of :func:`wide` integers into ``bigint``; null where one does not fit."""
+    sums = [name for name, kind in totals.dtypes if kind == _WIDE_INTEGER]
+    return totals.withColumns({name: F.col(name).try_cast("bigint") for name in sums})
 
 
 @dataclass(frozen=True)
@@ -81,6 +94,10 @@ class SummaryTable(TotalsTable):
         """Summarise a batch's rows and store their share of each window."""
         self.write(stamped(self.summary.of(rows, self.window)), batch_id)
 
+    def changed_by(self, batch_id: int) -> DataFrame:
+        """The rows that a stored batch has a share in, with their totals after it."""
+        return self.before(batch_id + 1, matching(self.batch(batch_id), self.keys))
+
 
 def daily_totals(
     summary: DataFrame, dimensions: Sequence[str], day: int | None = None, **measures: str

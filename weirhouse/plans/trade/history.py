@@ -8,12 +8,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.operators.joins import without_keys
 from weirhouse.operators.routing import union_all
 from weirhouse.plans.trade.model import stream_changes
 from weirhouse.sources.changes import data, decode_changes
 from weirhouse.storage import materialize
 from weirhouse.streaming.runner import MicroBatch, Pace, run_batches
-from weirhouse.streaming.tables import HistoryTable, KeyedTable, Transform, matching
+from weirhouse.streaming.tables import (
+    HistoryTable,
+    KeyedTable,
+    Transform,
+    matching,
+    with_id_numbers,
+)
 
 # These tables name an order line, and reach their order only through it.
 DISCOUNT_TABLES = ("order_detail_activity", "order_detail_coupon")
@@ -50,9 +57,18 @@ class OrderHistory:
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, tables: Sequence[str], order_changes: Column
+        self,
+        spark: SparkSession,
+        output: str,
+        tables: Sequence[str],
+        order_changes: Column,
+        all_line_versions: bool = False,
     ) -> None:
-        """Of the changes to orders themselves, only those that meet ``order_changes`` are kept."""
+        """Of the changes to orders themselves, only those that meet ``order_changes`` are kept.
+
+        With ``all_line_versions``, a line touches every order that it was ever sent under.
+        """
+        self.all_line_versions = all_line_versions
         self.spark = spark
         self.output = output
         self.tables = tables
@@ -61,36 +77,54 @@ class OrderHistory:
 
     def advance(self, batch: MicroBatch) -> TouchedOrders:
         """Decode and store a batch of the raw feed, and fetch the history that it touches."""
-        changes = decode_changes(batch.rows, self.tables).where(self._is_kept)
-        new = self._changes.write(_linked(changes), batch.id)
-        history = self._changes.before(batch.id)
+        return self.record(decode_changes(batch.rows, self.tables), batch.id)
+
+    def record(self, changes: DataFrame, batch_id: int) -> TouchedOrders:
+        """As :meth:`advance`, for a batch that is decoded already."""
+        kept = changes.where(F.col("table").isin(*self.tables) & self._is_kept)
+        new = self._changes.write(_linked(kept), batch_id)
+        history = self._changes.before(batch_id)
         if history is None:
             return TouchedOrders(new, None)
-        if set(self.tables).isdisjoint(DISCOUNT_TABLES):
+        by_line = [table for table in DISCOUNT_TABLES if table in self.tables]
+        by_line += ["order_detail"] if self.all_line_versions else []
+        if not by_line:
             return TouchedOrders(new, materialize(_sharing(history, new, "order_id")))
 
-        is_discount = F.col("table").isin(*DISCOUNT_TABLES)
+        follows_line = F.col("table").isin(by_line)
         lines = history.where("table = 'order_detail'")
-        discounted = _sharing(lines, new.where(is_discount), "line_id")
-        orders = materialize(_sharing(history, union_all(new, discounted), "order_id"))
-        discounts = _sharing(history.where(is_discount), union_all(new, orders), "line_id")
-        return TouchedOrders(new, union_all(orders, materialize(discounts)))
+        named_lines = _sharing(lines, new.where(follows_line), "line_id")
+        orders = materialize(_sharing(history, union_all(new, named_lines), "order_id"))
+        of_lines = _sharing(history.where(follows_line), union_all(new, orders), "line_id")
+        if self.all_line_versions:
+            of_lines = without_keys(of_lines, orders, ["seq"])
+        return TouchedOrders(new, union_all(orders, materialize(of_lines)))
+
+
+class OrderFactTable(KeyedTable):
+    """A fact whose rows are unique in ``identity``, and are replaced order by order.
+
+    A partner that comes late thus leaves no null-padded row behind.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, identity: Sequence[str]) -> None:
+        super().__init__(spark, path, ["order_id", *identity], ids=["order_id"])
+
+    def replace(self, touched: TouchedOrders, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store ``rows`` in place of all that the touched orders had; return them as stored."""
+        stale = self.before(batch_id, matching(touched.ids, ["order_id"]))
+        return self.upsert(rows, batch_id, delete=stale)
 
 
 def maintain_order_fact(
     history: OrderHistory, fact: Transform, identity: Sequence[str], changes: str, pace: Pace
 ) -> DataFrame:
-    """Run a fact whose rows are unique in ``identity`` over the change stream, and return it.
-
-    All rows of a touched order are replaced, so a partner that comes late leaves
-    no null-padded row behind.
-    """
-    facts = KeyedTable(history.spark, f"{history.output}/facts", ["order_id", *identity])
+    """Keep a fact in an :class:`OrderFactTable` over the change stream, and return it."""
+    facts = OrderFactTable(history.spark, f"{history.output}/facts", identity)
 
     def process(batch: MicroBatch) -> None:
         touched = history.advance(batch)
-        stale = facts.before(batch.id, matching(touched.ids, ["order_id"]))
-        facts.upsert(fact(touched.changes), batch.id, delete=stale)
+        facts.replace(touched, fact(touched.changes), batch.id)
 
     run_batches(stream_changes(history.spark, changes, pace), history.output, process, pace)
     return facts.read()
@@ -102,7 +136,8 @@ def _linked(changes: DataFrame) -> DataFrame:
     is_discount = table.isin(*DISCOUNT_TABLES)
     order_id = F.when(table == "order_info", data("id")).when(~is_discount, data("order_id"))
     line_id = F.when(table == "order_detail", data("id")).when(is_discount, data("order_detail_id"))
-    return changes.withColumns({"order_id": order_id, "line_id": line_id})
+    links = {"order_id": order_id, "line_id": line_id}
+    return with_id_numbers(changes.withColumns(links), *links)
 
 
 def _known(changes: DataFrame, link: str) -> DataFrame:

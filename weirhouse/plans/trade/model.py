@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.functions.text import strict_decimal, strict_integer
 from weirhouse.functions.times import clock_date_id
 from weirhouse.operators.joins import lookup_join
 from weirhouse.sources.changes import INSERT, UPDATE, data, decode_changes, old
 from weirhouse.sources.feeds import DB_CHANGES
 from weirhouse.storage import materialize
-from weirhouse.streaming.runner import Pace
+from weirhouse.streaming.arrival import run_in_arrival_order
+from weirhouse.streaming.runner import MicroBatch, Pace
 
 SHOP = "shop"
 
@@ -29,27 +31,29 @@ COUPON_RESERVED = "1402"
 # An order must be paid within 15 minutes; 5 seconds more allow for delay in the feed.
 PAYMENT_WAIT_SECONDS = 905
 
-_MONEY = "decimal(16,2)"
-_TYPE_OF_COLUMN = {
-    "sku_num": "bigint",
-    "refund_num": "bigint",
-    "price": _MONEY,
-    "cart_price": _MONEY,
-    "order_price": _MONEY,
-    "total_amount": _MONEY,
-    "refund_amount": _MONEY,
-    "split_total_amount": _MONEY,
-    "split_activity_amount": _MONEY,
-    "split_coupon_amount": _MONEY,
+_QUANTITIES = {"sku_num", "refund_num"}
+_MONEY = {
+    "price",
+    "cart_price",
+    "order_price",
+    "total_amount",
+    "refund_amount",
+    "split_total_amount",
+    "split_activity_amount",
+    "split_coupon_amount",
 }
 
 
 def fields(*columns: str, **renamed: str) -> list[Column]:
     """Columns of the changed row. Quantities and money are typed, and null if they do not fit."""
-    return [
-        F.expr(f"try_cast(data['{column}'] AS {_TYPE_OF_COLUMN.get(column, 'string')}) AS {name}")
-        for name, column in [*zip(columns, columns), *renamed.items()]
-    ]
+    named = [*zip(columns, columns), *renamed.items()]
+    return [_typed(column).alias(name) for name, column in named]
+
+
+def _typed(column: str) -> Column:
+    if column in _QUANTITIES:
+        return strict_integer(data(column))
+    return strict_decimal(data(column), 16, 2) if column in _MONEY else data(column)
 
 
 def day_of(column: str, name: str = "date_id") -> Column:
@@ -81,6 +85,17 @@ def stream_changes(spark: SparkSession, changes: str, pace: Pace) -> DataFrame:
     return DB_CHANGES.stream(spark, changes, pace).select("seq", "body")
 
 
+def run_on_changes(
+    spark: SparkSession,
+    changes: str,
+    output: str,
+    process: Callable[[MicroBatch], object],
+    pace: Pace,
+) -> None:
+    """Hand the raw change feed to ``process`` in its order of arrival."""
+    run_in_arrival_order(stream_changes(spark, changes, pace.whole_backlog), output, process, pace)
+
+
 def read_changes(spark: SparkSession, changes: str, tables: Sequence[str]) -> DataFrame:
     """Decode some tables' changes once, and store them by table for the plans that follow."""
     return materialize(decode_changes(DB_CHANGES.read(spark, changes), tables), ["table"])

@@ -19,7 +19,7 @@ from weirhouse.plans.trade.model import (
     moves_order_to,
     with_code_name,
 )
-from weirhouse.sources.changes import old, select_changes
+from weirhouse.sources.changes import INSERT, UPDATE, old, select_changes
 from weirhouse.sources.feeds import BASE_DIC, DB_CHANGES
 from weirhouse.storage import scratch_dir
 from weirhouse.streaming.runner import CATCH_UP, Pace
@@ -82,10 +82,11 @@ class OrderParts:
 
     def joined(self) -> DataFrame:
         """Every combination of a line and its order, with nulls for a missing discount."""
-        wide = skew_join(self.lines, self.orders, ["order_id"])
+        # Orders have many changes, so they come last and the widest rows are never stored.
+        lines = self.lines
         for discounts in (self.activities, self.coupons):
-            wide = skew_join(reusable(wide), discounts, ["id"], "left")
-        return wide
+            lines = reusable(skew_join(lines, discounts, ["id"], "left"))
+        return skew_join(lines, self.orders, ["order_id"])
 
 
 def order_wide(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -95,14 +96,26 @@ def order_wide(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def placed_lines(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The lines as they were ordered. Later changes to the order remove nothing."""
-    wide = OrderParts(changes, dictionary, is_insert()).joined()
-    return wide.select("id", *LINE_COLUMNS, "create_time", "split_total_amount", *ORIGIN)
+    return placed_among(OrderParts(changes, dictionary, is_insert()).joined()).drop("line_ts")
 
 
 def cancelled_lines(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The lines of orders whose status changed to cancelled."""
-    wide = OrderParts(changes, dictionary, moves_order_to(ORDER_CANCELLED)).joined()
-    return wide.selectExpr(
+    parts = OrderParts(changes, dictionary, moves_order_to(ORDER_CANCELLED))
+    return cancelled_among(parts.joined())
+
+
+def placed_among(wide: DataFrame) -> DataFrame:
+    """The placed lines among wide rows, each with the time ``line_ts`` of its change."""
+    return wide.where(F.col("change_type") == INSERT).select(
+        "id", *LINE_COLUMNS, "create_time", "split_total_amount", *ORIGIN, "line_ts"
+    )
+
+
+def cancelled_among(wide: DataFrame) -> DataFrame:
+    """The cancelled lines among wide rows."""
+    moved = (F.col("change_type") == UPDATE) & old("order_status").isNotNull()
+    return wide.where(moved & (F.col("order_status") == ORDER_CANCELLED)).selectExpr(
         "id", *LINE_COLUMNS, "operate_time AS cancel_time", "split_total_amount", *ORIGIN
     )
 

@@ -14,16 +14,17 @@ from weirhouse.plans.trade.model import (
     PAYMENT_WAIT_SECONDS,
     fields,
     is_insert,
+    run_on_changes,
     stream_changes,
     with_code_name,
 )
 from weirhouse.plans.trade.orders import LINE_COLUMNS, ORDER_TABLES, ORIGIN, OrderParts
-from weirhouse.sources.changes import INSERT, UPDATE, decode_changes, select_changes
+from weirhouse.sources.changes import INSERT, UPDATE, data, decode_changes, select_changes
 from weirhouse.sources.feeds import BASE_DIC, DB_CHANGES
 from weirhouse.storage import scratch_dir
-from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_to_files
+from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from weirhouse.streaming.tables import MergeTable
-from weirhouse.streaming.watermarks import expiring_join
+from weirhouse.streaming.watermarks import ExpiringAntiJoin
 
 PAYMENT_TABLES = (*ORDER_TABLES, "payment_info")
 FEED_DISORDER_SECONDS = 5
@@ -65,39 +66,61 @@ def paid_lines(
     Where the line, its order or a discount was sent more than once, the last counts.
     """
     parts = OrderParts(changes, dictionary, is_insert())
-    payments = with_code_name(
-        _settled_payments(changes), dictionary, "payment_type_code", "payment_type_name"
-    )
+    payments = _named_payments(changes, dictionary)
     orders = latest_per_key(parts.orders, ["order_id"], "order_seq")
     paid = lookup_join(_last_timely_payments(parts.lines, payments, wait), orders, ["order_id"])
     matches = lookup_join(parts.lines.where("id IS NOT NULL"), paid, ["order_id", "line_ts"])
-    return (
+    return _as_paid(
         latest_per_key(matches, ["id"], "payment_seq", "line_seq")
         .join(latest_per_key(parts.activities, ["id"], "activity_seq"), "id", "left")
         .join(latest_per_key(parts.coupons, ["id"], "coupon_seq"), "id", "left")
-        .selectExpr(
-            "id AS order_detail_id",
-            *LINE_COLUMNS,
-            "payment_type_code",
-            "payment_type_name",
-            "callback_time",
-            "split_total_amount AS split_payment_amount",
-            "payment_seq",
-            *ORIGIN,
-        )
     )
 
 
+def paid_among(
+    placed: DataFrame, changes: DataFrame, dictionary: DataFrame, wait: int = PAYMENT_WAIT_SECONDS
+) -> DataFrame:
+    """The same rows as :func:`paid_lines`, from placed lines that are stored already."""
+    paid = _last_timely_payments(placed, _named_payments(changes, dictionary), wait)
+    matches = lookup_join(placed.where("id IS NOT NULL"), paid, ["order_id", "line_ts"])
+    return _latest_payments(_as_paid(matches))
+
+
+def _named_payments(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    settled = _settled_payments(changes)
+    return with_code_name(settled, dictionary, "payment_type_code", "payment_type_name")
+
+
+def _as_paid(matches: DataFrame) -> DataFrame:
+    return matches.selectExpr(
+        "id AS order_detail_id",
+        *LINE_COLUMNS,
+        "payment_type_code",
+        "payment_type_name",
+        "callback_time",
+        "split_total_amount AS split_payment_amount",
+        "payment_seq",
+        *ORIGIN,
+    )
+
+
+def _latest_payments(versions: DataFrame) -> DataFrame:
+    return latest_per_key(versions, ["order_detail_id"], "payment_seq", *ORIGIN)
+
+
+class PaidLineTable(MergeTable):
+    """The payment fact: for each order line, the last of the rows that batches have written."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, _latest_payments)
+
+
 def run_paid_lines(
     spark: SparkSession, changes: str, dictionary: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Upsert the payment fact table by order line and return it."""
-
-    def latest(versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, ["order_detail_id"], "payment_seq", *ORIGIN)
-
     history = OrderHistory(spark, output, PAYMENT_TABLES, is_insert())
-    facts = MergeTable(spark, f"{output}/facts", latest)
+    facts = PaidLineTable(spark, f"{output}/facts")
 
     def process(batch: MicroBatch) -> None:
         touched = history.advance(batch)
@@ -153,14 +176,29 @@ def run_unpaid_order_alerts(
 ) -> DataFrame:
     """Append each order once its time to pay has passed without a payment; return them.
 
-    Unlike :func:`run_payment_watch`, this keeps only the last ``wait`` seconds
-    of orders, and ignores payments that come over ``disorder`` seconds late.
+    Time is told by all changes of the feed, so alerts go on when payments stop.
+    Unlike :func:`run_payment_watch`, this decides an order for good ``disorder``
+    seconds after its ``wait`` and then forgets it. Orders and payments that come
+    later than that are set aside in the tables ``late_left`` and ``late_right``.
     """
-    decoded = decode_changes(stream_changes(spark, changes, pace), _WATCHED_TABLES)
-    sides = _orders_and_payments(decoded)
-    outcomes = expiring_join(*sides, ["order_id"], _WATCHED_TIMES, (-wait, wait), disorder, "left")
-    unpaid = outcomes.where("payment_seq IS NULL").select("order_seq", "order_id", "order_ts")
-    return run_to_files(unpaid, output, pace)
+    watch = ExpiringAntiJoin(spark, output, ["order_id"], "ts", wait, disorder)
+
+    def process(batch: MicroBatch) -> None:
+        is_order = (F.col("table") == "order_info") & is_insert()
+        is_settled = (F.col("type") == UPDATE) & (data("payment_status") == PAYMENT_SETTLED)
+        events = decode_changes(batch.rows).where("ts IS NOT NULL").select(
+            "seq",
+            "ts",
+            F.when(is_order, data("id")).otherwise(data("order_id")).alias("order_id"),
+            is_order.alias("is_order"),
+            ((F.col("table") == "payment_info") & is_settled).alias("is_payment"),
+        )
+        marked, reached = watch.clock.advance(batch.cache(events), batch)
+        kinds = "is_order", "is_payment"
+        watch.advance(*(marked.where(kind).drop(*kinds) for kind in kinds), reached, batch.id)
+
+    run_on_changes(spark, changes, output, process, pace)
+    return watch.unmatched.read().selectExpr("seq AS order_seq", "order_id", "ts AS order_ts")
 
 
 def unpaid_order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -265,13 +265,20 @@ WHERE tbl = 'order_info' AND type = 'insert' AND ts IS NOT NULL
 """
 
 UNPAID_ORDER_ALERTS = f"""
-WITH {_WIDE}, placed AS (SELECT * FROM changes WHERE tbl = 'order_info' AND type = 'insert')
+WITH {CHANGES},
+timed AS (
+    SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+    FROM changes
+)
 SELECT seq AS order_seq, id AS order_id, ts AS order_ts
-FROM placed ANTI JOIN payments
-  ON payments.order_id = id AND payment_ts > 0 AND abs(payment_ts - ts) <= 905
-WHERE ts > 0
-  AND ts + 905 < (SELECT max(ts) - 5 FROM placed)
-  AND ts + 905 < (SELECT max(payment_ts) - 5 FROM payments WHERE order_id IS NOT NULL)
+FROM timed o
+WHERE tbl = 'order_info' AND type = 'insert'
+  AND coalesce(high < ts + 910, true) AND ts + 910 <= (SELECT max(ts) FROM changes)
+  AND NOT EXISTS (
+      SELECT 1 FROM timed p
+      WHERE p.tbl = 'payment_info' AND p.type = 'update' AND (p.data ->> 'payment_status') = '1602'
+        AND p.order_id = o.id AND abs(p.ts - o.ts) <= 905 AND coalesce(p.high < o.ts + 910, true)
+  )
 """
 
 ORDER_REFUND_FACT = f"""
@@ -395,15 +402,54 @@ WITH {CHANGES},
 inserted AS (
     SELECT *, {_time("data ->> 'create_time'")} AS moment
     FROM shop WHERE type = 'insert' AND id IS NOT NULL
-    QUALIFY seq = max(seq) OVER (PARTITION BY tbl, id, if(tbl = 'order_detail', order_id, NULL))
+    QUALIFY seq = max(seq) OVER (PARTITION BY tbl, id)
 ),
 placed AS (
     SELECT id AS order_id, {_text("o", "province_id")} FROM inserted o WHERE tbl = 'order_info'
+),
+lines AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id, CAST(moment AS DATE) ORDER BY moment) AS n
+    FROM inserted WHERE tbl = 'order_detail' AND moment IS NOT NULL
 )
-SELECT {_BOUNDS}, province_id, count(DISTINCT order_id) AS order_count,
+SELECT {_BOUNDS}, province_id, count(*) FILTER (n = 1) AS order_count, count(*) AS line_count,
        coalesce(sum({_money("d", "split_total_amount")}), 0) AS order_amount
-FROM inserted d JOIN placed USING (order_id)
-WHERE tbl = 'order_detail' AND moment IS NOT NULL GROUP BY ALL
+FROM lines d JOIN placed USING (order_id) GROUP BY ALL
+"""
+
+_SYNCED = f"""{_images("route_changes", "sourceTable")},
+synced AS (
+    SELECT rule.data ->> 'sourceTable' AS tbl, row_key,
+           map(list(column_name), list(column_value)) AS data
+    FROM ({DIM_SYNC}) JOIN current rule ON sink_table = (rule.data ->> 'sinkTable') GROUP BY 1, 2
+),
+found AS MATERIALIZED (
+    SELECT tbl, data, data['id'] AS id FROM synced
+    QUALIFY row_key = min(row_key) OVER (PARTITION BY tbl, id)
+),
+products AS (
+    SELECT s.id AS sku_id, s.data['tm_id'] AS trademark_id, t.data['tm_name'] AS trademark_name,
+           s.data['category3_id'] AS category3_id,
+           c2.data['category1_id'] AS category1_id, c1.data['name'] AS category1_name
+    FROM found s
+    LEFT JOIN found t ON t.tbl = 'base_trademark' AND t.id = s.data['tm_id']
+    LEFT JOIN found c3 ON c3.tbl = 'base_category3' AND c3.id = s.data['category3_id']
+    LEFT JOIN found c2 ON c2.tbl = 'base_category2' AND c2.id = c3.data['category2_id']
+    LEFT JOIN found c1 ON c1.tbl = 'base_category1' AND c1.id = c2.data['category1_id']
+    WHERE s.tbl = 'sku_info'
+)
+"""
+
+PAID_SALES_REPORT = f"""
+WITH {_SYNCED}
+SELECT {_day("callback_time")} AS date_id, trademark_id, trademark_name, category1_id,
+       category1_name, province_id, p.data['name'] AS province_name,
+       u.data['user_level'] AS user_level, count(*) AS line_count,
+       count(DISTINCT order_id) AS order_count,
+       CAST(coalesce(sum(split_payment_amount), 0) AS DECIMAL(26, 2)) AS paid_amount
+FROM ({PAYMENT_SUCCESS_FACT}) LEFT JOIN products USING (sku_id)
+LEFT JOIN found u ON u.tbl = 'user_info' AND u.id = user_id
+LEFT JOIN found p ON p.tbl = 'base_province' AND p.id = province_id
+WHERE date_id IS NOT NULL GROUP BY ALL
 """
 
 
@@ -437,3 +483,24 @@ TRADE_WAREHOUSE_BACKFILL = " UNION ALL ".join(
         _control_totals("user_register", USER_REGISTER_FACT),
     ]
 )
+
+_SYNCED_REFUND_WINDOW = f"""
+WITH {_SYNCED}, refunds AS (SELECT *, {_time("create_time")} AS moment FROM ({ORDER_REFUND_FACT}))
+SELECT {_BOUNDS}, trademark_id, category3_id, user_id, count(DISTINCT order_id) AS refund_count
+FROM refunds LEFT JOIN products USING (sku_id) WHERE moment IS NOT NULL GROUP BY ALL
+"""
+
+TRADE_WAREHOUSE_TOTALS = f"""
+SELECT 'dimension' AS layer, sink_table AS table_name, CAST(NULL AS VARCHAR) AS date_id,
+       count(DISTINCT row_key) AS row_count, CAST(NULL AS DECIMAL(26, 2)) AS total
+FROM ({DIM_SYNC}) GROUP BY ALL
+UNION ALL
+SELECT 'fact', *
+FROM ({TRADE_WAREHOUSE_BACKFILL} UNION ALL {_control_totals("order_wide", ORDER_WIDE_FACT)})
+UNION ALL
+SELECT 'summary', * FROM (
+    {_control_totals("cart_user_window", CART_USER_WINDOW, "stt[:10]", "cart_add_uu_ct")} UNION ALL
+    {_control_totals("register_window", REGISTER_WINDOW, "stt[:10]", "register_ct")} UNION ALL
+    {_control_totals("refund_window", _SYNCED_REFUND_WINDOW, "stt[:10]", "refund_count")}
+)
+"""

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.plans.summary import WINDOW_SECONDS, SummaryTable
-from weirhouse.plans.traffic.logs import VisitorRegistry, stream_logs
+from weirhouse.plans.summary import WINDOW_SECONDS, SummaryTable, narrowed
+from weirhouse.plans.traffic.logs import VisitorRegistry, run_on_logs
 from weirhouse.plans.traffic.summaries import (
     KEYWORDS,
     LOGINS,
@@ -29,7 +29,7 @@ from weirhouse.sources.click_logs import (
 )
 from weirhouse.sources.feeds import APP_LOG, KEYWORD_DICT
 from weirhouse.storage import in_parallel, scratch_dir
-from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
+from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace
 from weirhouse.streaming.tables import AppendTable
 
 _DAILY_FIGURES = (
@@ -69,7 +69,7 @@ def run_traffic_warehouse(
 
     def process(batch: MicroBatch) -> None:
         decoded = batch.cache(decode_logs(batch.rows, [*COMMON, *PAGE]))
-        repaired = registry.repair(valid_logs(decoded), batch.id)
+        repaired = registry.repair(valid_logs(decoded), batch)
         views = traffic.pages.add(page_views(repaired), batch.id)
         in_parallel(
             spark,
@@ -80,7 +80,7 @@ def run_traffic_warehouse(
             lambda: logins.advance(views, batch),
         )
 
-    run_batches(stream_logs(spark, logs, pace), output, process, pace)
+    run_on_logs(spark, logs, output, process, pace)
     return report_traffic_days(spark, output)
 
 
@@ -93,7 +93,7 @@ def report_traffic_days(spark: SparkSession, warehouse: str) -> DataFrame:
     traffic = traffic.withColumn("new_uv_ct", F.when(F.col("is_new") == "1", F.col("uv_ct")))
     windows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), others, traffic)
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _DAILY_FIGURES]
-    return windows.groupBy("date_id").agg(*sums)
+    return narrowed(windows.groupBy("date_id").agg(*sums))
 
 
 def traffic_warehouse_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from weirhouse.sources.feeds import APP_LOG, SENSOR_LINES
 from weirhouse.sources.lines import ROLL_BYTES, archive_lines, read_archive
 from weirhouse.sources.topics import from_offsets
 from weirhouse.storage import SnapshotTable, scratch_dir
-from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_to_files
+from weirhouse.streaming.arrival import run_in_arrival_order
+from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_to_files
 from weirhouse.streaming.state import RowNumbers
 from weirhouse.streaming.tables import AppendTable
 
@@ -37,7 +38,8 @@ def run_shard_counts(
     def process(batch: MicroBatch) -> None:
         numbered.write(numbers.advance(batch.rows, batch.id), batch.id)
 
-    run_batches(APP_LOG.stream(spark, records, pace).select("seq", "shard"), output, process, pace)
+    stream = APP_LOG.stream(spark, records, pace.whole_backlog).select("seq", "shard")
+    run_in_arrival_order(stream, output, process, pace)
     return numbered.read()
 
 

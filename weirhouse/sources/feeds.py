@@ -54,6 +54,14 @@ SENSOR_READINGS = Input("sensor_readings", f"{_FEED}, sensor_id string, ts bigin
 SENSOR_CHECKS = Input("sensor_checks", f"{_FEED}, sensor_id string, ts bigint, check_vc int")
 SENSOR_LINES = Input("sensor_lines", f"{_FEED}, line string")
 SENSOR_THRESHOLDS = Input("sensor_thresholds", f"{_FEED}, line string")
+TOPIC_LOG = Input(
+    "topic_log",
+    f"{_FEED}, shard int, shard_offset bigint, kind string, txn_id bigint,"
+    " msg_key string, body string",
+)
+TOPIC_POSITIONS = Input(
+    "topic_positions", f"{_FEED}, group_id string, shard int, next_offset bigint"
+)
 
 BASE_DIC = Input(
     "base_dic",
@@ -61,6 +69,7 @@ BASE_DIC = Input(
     " create_time timestamp, operate_time timestamp",
 )
 KEYWORD_DICT = Input("keyword_dict", "word string")
+FLOW_RATINGS = Input("flow_ratings", "level bigint, flow int")
 BEHAVIOR_LINES = Input("behavior_lines", "file_name string, line string")
 SEGY_FILES = Input("segy_files", "file_name string, content binary")
 CONVERSATIONS = Input("conversations", "text string")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import posixpath
 import re
@@ -51,11 +52,15 @@ class SharedPath:
         numbers = re.findall(rf"/{re.escape(prefix)}(?:\d+-)?(\d+)[,}}]", children)
         return max(map(int, numbers), default=-1) + 1
 
+    def make_folder(self) -> None:
+        """Make this folder unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def make_temporary(self, scope: ExitStack | None) -> None:
         """Make this new folder, to be removed when ``scope`` or else the application ends."""
         if self.exists():
             raise FileExistsError(self.uri())
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         if scope is None:
             self._fs.deleteOnExit(self._path)
         else:
@@ -74,6 +79,21 @@ class SharedPath:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Create this file so that it appears whole or not at all."""
+        staging = copy.copy(self)
+        staging._path = self._path.suffix(f".{uuid.uuid4().hex}")
+        staging.write_text(text)
+        staging.rename(self)
+
+    def children(self) -> Iterator[tuple[str, int | None]]:
+        """The name and size of each entry, fetched page by page. Folders have no size."""
+        entries = self._fs.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            size = entry.getLen() if entry.isFile() else None
+            yield entry.getPath().getName(), size
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -130,7 +150,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, stored.agg(*named).first().asDict()
 
 
-def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options) -> None:
     """Write rows as a new Parquet folder that appears whole or not at all.
 
     The files are written under a hidden name, which Spark's readers skip, and
@@ -138,7 +158,7 @@ def publish(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> N
     """
     spark = rows.sparkSession
     staging = f"{posixpath.dirname(folder)}/_writing-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(staging, compression="snappy")
+    rows.write.options(**options).partitionBy(*partition_by).parquet(staging, compression="snappy")
     SharedPath(spark, f"{staging}/{_SCHEMA_FILE}").write_text(rows.schema.json())
     SharedPath(spark, staging).rename(SharedPath(spark, folder))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -18,8 +18,11 @@ class Pace:
 
     Without an ``interval`` such as ``"30 seconds"`` the job works off what has
     arrived and stops. With one it keeps running. ``max_files`` or ``max_bytes``
-    bounds each micro-batch; files are then taken oldest first, which jobs
-    regard as the order of arrival. ``max_records`` does the same for Kafka.
+    bounds the size of each micro-batch and never changes a result.
+    ``max_records`` does the same for Kafka.
+
+    A job that depends on the order of arrival stops if a record lands after later
+    ones were processed. With ``accept_stragglers`` it takes it as arriving now.
 
     With ``read_only`` the job takes in nothing and returns its stored result,
     which is safe while the same job is running elsewhere.
@@ -30,6 +33,12 @@ class Pace:
     max_bytes: int | None = None
     max_records: int | None = None
     read_only: bool = False
+    accept_stragglers: bool = False
+
+    @property
+    def whole_backlog(self) -> Pace:
+        """This pace without its limits on files, for a job that cuts its input by itself."""
+        return replace(self, max_files=None, max_bytes=None)
 
     def limit(self, reader: DataStreamReader) -> DataStreamReader:
         """Apply the bounds on a micro-batch to a source."""
@@ -67,10 +76,14 @@ class MicroBatch:
         """Like :meth:`cache`, unless the rows are so few that computing them again is cheaper."""
         return rows if is_small(rows) else self.cache(rows)
 
-    def release(self) -> None:
-        """Drop what this batch has cached."""
-        while self._cached:
-            self._cached.pop().unpersist()
+    def run(self, process: Callable[[MicroBatch], object]) -> None:
+        """Process this batch, and then drop what it has cached or put into scratch space."""
+        try:
+            with scratch_scope():
+                process(self)
+        finally:
+            while self._cached:
+                self._cached.pop().unpersist()
 
 
 def run_stream(writer: DataStreamWriter, output: str, pace: Pace) -> None:
@@ -98,17 +111,15 @@ def run_batches(
     only to the tables of :mod:`weirhouse.streaming.tables`, which ignore a repeat.
     """
 
+    def read_and_process(batch: MicroBatch) -> None:
+        if mode != "append":
+            # Spark commits aggregation state only once every partition has been read,
+            # which a write that is skipped as a repeat would not do.
+            batch.cache(batch.rows).count()
+        process(batch)
+
     def process_batch(rows: DataFrame, batch_id: int) -> None:
-        batch = MicroBatch(batch_id, rows)
-        try:
-            if mode != "append":
-                # Spark commits aggregation state only once every partition has been read,
-                # which a write that is skipped as a repeat would not do.
-                batch.cache(rows).count()
-            with scratch_scope():
-                process(batch)
-        finally:
-            batch.release()
+        MicroBatch(batch_id, rows).run(read_and_process)
 
     run_stream(stream.writeStream.outputMode(mode).foreachBatch(process_batch), output, pace)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weirhouse.operators.running import running_sum
 from weirhouse.operators.totals import latest_per_key, row_count
 from weirhouse.storage import in_parallel, materialize
+from weirhouse.streaming.arrival import run_in_arrival_order
 from weirhouse.streaming.runner import MicroBatch, Pace, run_batches
 from weirhouse.streaming.tables import AppendTable, KeyedTable, TotalsTable, Transform, matching
 
@@ -30,6 +31,7 @@ def run_keyed_scan(
     ``seq``, so they are scanned ahead of the new rows, and are then dropped.
     A hot key is thus split within each micro-batch just as in a batch job,
     which a per-key state store cannot do. ``keep`` picks the results to store.
+    Open the stream with ``pace.whole_backlog``.
     """
     spark = stream.sparkSession
     results = AppendTable(spark, f"{output}/results")
@@ -47,7 +49,7 @@ def run_keyed_scan(
             lambda: last_results.upsert(latest_per_key(scanned, keys, "seq"), batch.id),
         )
 
-    run_batches(stream, output, process, pace)
+    run_in_arrival_order(stream, output, process, pace)
     return results.read()
 
 

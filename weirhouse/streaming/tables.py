@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.operators.joins import with_keys, without_keys
+from weirhouse.operators.routing import union_all
 from weirhouse.operators.sizing import input_bytes, is_small
 from weirhouse.operators.totals import (
     Total,
@@ -30,11 +31,16 @@ from weirhouse.storage import SharedPath, gathered, materialize, publish, publis
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_NUMBER_OF = "_number_of_"
 _FAN_IN = 16
 _LARGE_FOLDER_BYTES = 16 * 1024**3
 _MAX_LISTED_VALUES = 200
 # Parquet compares a longer list with a row group's statistics only by its least and greatest value.
 _EXACT_LIST_LENGTH = 10
+_MAX_PUSHED_RANGES = 128
+_MAX_MEASURED_CELLS = 20_000
+# A lookup reads whole Parquet pages, so tables that are looked up by id get short ones.
+_PAGE_ROWS = 1_000
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ class AppendTable:
             raise RuntimeError(f"{self.path} is ahead of its stream; was the checkpoint lost?")
         self._schema = rows.schema
         if not self._exists(self._folder(batch_id)):
-            publish(self._lay_out(rows), self._folder(batch_id), self.partition_by)
+            self._publish(self._lay_out(rows), self._folder(batch_id))
         return self.batch(batch_id)
 
     def batch(self, batch_id: int) -> DataFrame:
@@ -83,18 +89,34 @@ class AppendTable:
         """What the newest batch wrote, for a table that each batch writes whole."""
         return self.batch(self.batch_count() - 1)
 
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return self._next_batch() > 0
+
     def batch_count(self) -> int:
         """How many batches have been written. A table without any does not exist yet."""
-        count = SharedPath(self.spark, self.path).next_number("batch=")
-        if count == 0:
+        if (count := self._next_batch()) == 0:
             raise FileNotFoundError(f"no micro-batch has been written to {self.path}")
         return count
 
+    def _next_batch(self) -> int:
+        return max(SharedPath(self.spark, root).next_number("batch=") for root in self._roots())
+
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         if self.partition_by and is_small(rows):
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         return rows if self._comes_in_arrival_order else gathered(rows, self.partition_by)
 
+    def _publish(self, rows: DataFrame, folder: str) -> None:
+        options = {}
+        if numbers := _number_columns(rows):
+            rows = rows.sortWithinPartitions(*self.partition_by, *numbers)
+            options["parquet.page.row.count.limit"] = _PAGE_ROWS
+        publish(rows, folder, self.partition_by, **options)
+
+    def _roots(self) -> list[str]:
+        return [self.path]
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
@@ -104,8 +126,12 @@ class AppendTable:
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if self._schema is None:
             self._schema = published_schema(self.spark, folders[-1])
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self._schema.names)
+        parts = []
+        for root in self._roots():
+            if own := [folder for folder in folders if folder.rpartition("/")[0] == root]:
+                reader = self.spark.read.schema(self._schema).option("basePath", root)
+                parts.append(reader.parquet(*own).select(*self._schema.names))
+        return union_all(*parts)
 
 
 class MergeTable(AppendTable):
@@ -114,8 +140,9 @@ class MergeTable(AppendTable):
     ``merge`` must give the same result whether it sees all rows at once or
     results of its own, and the rows of a batch must be merged already. A write
     then costs only as much as its batch. Every 16 folders are merged into one,
-    every 16 of those again, and so on, so a read opens few folders. Read the
-    table through this class: the merged folders lie beside those they replace.
+    every 16 of those again, and so on, so a read opens few folders. The merged
+    copies lie outside the table, in ``<path>.merged``, so that any other reader
+    sees each batch's rows once.
     """
 
     _comes_in_arrival_order = False
@@ -138,7 +165,7 @@ class MergeTable(AppendTable):
             parts = self._load(self._cover(end - span, end))
             if not self._exists(folder) and self._is_worth_merging(parts):
                 merged = self.merge(parts).to(parts.schema)
-                publish(self._lay_out(merged), folder, self.partition_by)
+                self._publish(self._clustered(merged), folder)
             span *= _FAN_IN
         return stored
 
@@ -153,9 +180,19 @@ class MergeTable(AppendTable):
     def _is_worth_merging(self, parts: DataFrame) -> bool:
         return True
 
+    def _clustered(self, merged: DataFrame) -> DataFrame:
+        """Give each file of a table with numbered ids its own range of them."""
+        if numbers := _number_columns(merged):
+            return merged.repartitionByRange(*self.partition_by, *numbers)
+        return self._lay_out(merged)
+
+    def _roots(self) -> list[str]:
+        return [self.path, f"{self.path}.merged"]
+
     def _folder(self, batch_id: int, span: int = 1) -> str:
-        suffix = "" if span == 1 else f"-{batch_id + span - 1}"
-        return super()._folder(batch_id) + suffix
+        if span == 1:
+            return super()._folder(batch_id)
+        return f"{self.path}.merged/batch={batch_id}-{batch_id + span - 1}"
 
     def _cover(self, start: int, end: int) -> list[str]:
         """The fewest existing folders that hold the batches from ``start`` up to ``end``."""
@@ -205,22 +242,28 @@ class TotalsTable(MergeTable):
 
 
 class KeyedTable:
-    """One row per key, which later batches may replace or delete."""
+    """One row per key, which later batches may replace or delete.
+
+    ``ids`` names the key columns to store :func:`with_id_numbers`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], ids: Sequence[str] = ()
+    ) -> None:
         self.keys = keys
+        self.ids = ids
         self._versions = MergeTable(
             spark, path, lambda rows: latest_per_key(rows, keys, "_batch", "_present")
         )
 
-    def upsert(self, rows: DataFrame, batch_id: int, delete: DataFrame | None = None) -> None:
-        """Delete the keys found in ``delete``, then store ``rows``, which are unique by key."""
+    def upsert(self, rows: DataFrame, batch_id: int, delete: DataFrame | None = None) -> DataFrame:
+        """Delete the keys in ``delete``, then store and return ``rows``, one for each key."""
         version = F.lit(batch_id).cast("bigint").alias("_batch")
         changes = rows.select("*", version, F.lit(True).alias("_present"))
         if delete is not None:
             gone = delete.select(*self.keys, version, F.lit(False).alias("_present"))
             changes = self._versions.merge(changes.unionByName(gone, allowMissingColumns=True))
-        self._versions.write(changes, batch_id)
+        return self._present(self._versions.write(with_id_numbers(changes, *self.ids), batch_id))
 
     def before(self, batch_id: int, narrow: Transform = _unchanged) -> DataFrame | None:
         """The rows that earlier batches left. ``narrow`` may use only key columns."""
@@ -232,7 +275,7 @@ class KeyedTable:
 
     @staticmethod
     def _present(versions: DataFrame) -> DataFrame:
-        return versions.where("_present").drop("_batch", "_present")
+        return versions.where("_present").drop("_batch", "_present", *_number_columns(versions))
 
 
 class FirstSeenTable(MergeTable):
@@ -257,23 +300,67 @@ class FirstSeenTable(MergeTable):
         return self.write(firsts, batch_id)
 
 
+def with_id_numbers(rows: DataFrame, *ids: str) -> DataFrame:
+    """Add the numeric form of text ``ids``, by which a table is then sorted and looked up.
+
+    As text, 99 lies between 989 and 990, so no range of texts stays among recent
+    ids. All ids that are not numbers share one number.
+    """
+    for name in ids:
+        number = F.coalesce(F.col(name).try_cast("bigint"), F.when(F.isnotnull(name), -1))
+        rows = rows.withColumn(f"{_NUMBER_OF}{name}", number)
+    return rows
+
+
+def _number_columns(rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns if column.startswith(_NUMBER_OF)]
+
+
 def matching(wanted: DataFrame, on: Sequence[str], pushed: int = 1) -> Transform:
     """Narrow stored rows to those whose ``on`` values occur in ``wanted``. Null matches null.
 
     The values of the first ``pushed`` columns also become filters of the scan,
-    which then skips the folders and row groups of other times.
+    which then skips the folders, row groups and pages of other times and ids.
     """
 
     def narrow(stored: DataFrame) -> DataFrame:
+        if is_small(stored) and is_small(wanted):
+            return with_keys(stored, wanted, on)
         # Once stored, the keys have a known size, and Spark broadcasts them only if small.
         keys = materialize(wanted.select(*on).distinct())
         for column in on[:pushed]:
-            stored = stored.where(_covering(keys, F.col(column)))
+            if (number := f"{_NUMBER_OF}{column}") in stored.columns:
+                stored = stored.where(_in_ranges(with_id_numbers(keys, column), F.col(number)))
+            else:
+                stored = stored.where(_covering(keys, F.col(column)))
         return with_keys(stored, keys, on)
 
     return narrow
 
 
+def _in_ranges(keys: DataFrame, number: Column) -> Column:
+    """A filter that passes all the keys' numbers, as a few ranges around the widest gaps."""
+    for shift in range(8, 64, 6):
+        cells = keys.groupBy(F.shiftright(number, shift)).agg(F.min(number), F.max(number))
+        if len(found := cells.head(_MAX_MEASURED_CELLS + 1)) <= _MAX_MEASURED_CELLS:
+            break
+    spans = sorted((low, high) for _, low, high in found if low is not None)
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    starts = [0, *sorted(by_gap[: _MAX_PUSHED_RANGES - 1])]
+    starts = [at for at in starts if at == 0 or spans[at][0] - spans[at - 1][1] > _PAGE_ROWS // 8]
+
+    def search(starts: list[int], stop: int) -> Column:
+        """Nested like a binary search, so that a row costs few comparisons."""
+        if len(starts) == 1:
+            return number.between(spans[starts[0]][0], spans[stop - 1][1])
+        lower, upper = starts[: len(starts) // 2], starts[len(starts) // 2 :]
+        is_low = number < spans[upper[0]][0]
+        return is_low & search(lower, upper[0]) | ~is_low & search(upper, stop)
+
+    covered = search(starts, len(spans)) if spans else F.lit(False)
+    return covered | number.isNull() if len(spans) < len(found) else covered
+
+
 def _covering(keys: DataFrame, column: Column) -> Column:
     """A filter that passes all of a column's values: the lowest by name, the rest as a range.
 

@@ -1,80 +1,164 @@
-"""Windows and joins on Spark's state store, which a watermark closes and clears.
+"""Windows and joins that the progress of event time closes and clears.
 
 Use these where each result must be emitted once, promptly and for good, and
-state must stay small. The price is that rows behind the watermark are dropped,
-and since it moves once per micro-batch, which rows those are depends on how the
-stream is cut. It starts at the epoch, so earlier times are always behind it.
-The rest of this package accepts rows however late.
+state must stay small. Spark's own watermark moves once per micro-batch and drops
+late rows without a trace. This one moves after every record, so results do not
+depend on how the stream is cut, and each late row goes to a side table.
+
+Feed them through ``run_in_arrival_order``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import in_calendar
 from weirhouse.operators.joins import interval_join
-from weirhouse.operators.totals import Total, totals_by
+from weirhouse.operators.lateness import with_high_mark
+from weirhouse.operators.routing import union_all
+from weirhouse.operators.sizing import reusable
+from weirhouse.operators.totals import Total, max_of, of_partial_results, totals_by
+from weirhouse.operators.windows import assign_windows
+from weirhouse.storage import in_parallel
+from weirhouse.streaming.runner import MicroBatch
+from weirhouse.streaming.tables import AppendTable, TotalsTable
 
+# The greatest event time of all records that arrived before a row.
+HIGH = "high_time"
 
-def with_event_time(stream: DataFrame, seconds: str, delay: int, name: str) -> DataFrame:
-    """Add the timestamp ``name``, with a watermark ``delay`` seconds behind its greatest value.
 
-    For processing time, give a column of ``unix_timestamp()`` and no delay.
-    """
-    timed = stream.withColumn(name, F.timestamp_seconds(in_calendar(F.col(seconds))))
-    return timed.withWatermark(name, f"{delay} seconds")
+def has_passed(high: Column, moment: str, delay: int) -> Column:
+    """Whether event time ``high`` is at least ``delay`` past ``moment``. Never null."""
+    return F.coalesce(high.cast("decimal(20,0)") - F.col(moment) >= delay, F.lit(False))
+
+
+class EventTime:
+    """The greatest time that a stream has shown, kept across batches and restarts."""
+
+    def __init__(self, spark: SparkSession, output: str, time: str) -> None:
+        self.time = time
+        self._progress = TotalsTable(spark, f"{output}/progress", [], {time: max_of(time)})
 
+    def advance(self, rows: DataFrame, batch: MicroBatch) -> tuple[DataFrame, Column]:
+        """A batch's rows, each with its ``HIGH`` on arrival, and event time after all of them."""
+        self._progress.add(rows, batch.id)
+        before = self._reached(batch.id) if batch.id else None
+        marked = with_high_mark(rows, self.time, ["seq"], before)
+        reached = F.lit(self._reached(batch.id + 1))
+        return batch.cache(marked.withColumnRenamed(f"high_{self.time}", HIGH)), reached
 
-def closing_windows(
-    stream: DataFrame,
-    keys: Sequence[str],
-    seconds: str,
-    delay: int,
-    size: int,
-    slide: int | None = None,
-    **totals: Total,
-) -> DataFrame:
-    """Totals per key and window, emitted when event time is ``delay`` past the window's end.
+    def _reached(self, batch_id: int) -> int | None:
+        return self._progress.before(batch_id).first()[self.time]
+
+
+class ClosingWindows:
+    """Totals per key and window, appended to ``closed`` when event time is ``delay`` past the end.
 
     Windows tumble, slide or leave gaps as in ``operators.windows.assign_windows``.
+    A row goes to ``late`` once for each of its windows that had closed when it came.
     """
-    slide = size if slide is None else slide
-    timed = with_event_time(stream, seconds, delay, "_time")
-    # Spark has no gapped windows. Tumbling ones with the same ends, less the gaps' rows, serve.
-    inside = timed.where(F.pmod(F.unix_seconds("_time"), F.lit(slide)) < size)
-    shape = (size, slide, 0) if slide <= size else (slide, slide, size)
-    window = F.window("_time", *(f"{length} seconds" for length in shape))
-    end = F.unix_seconds("window.end")
-    return totals_by(inside, [*keys, window], **totals).select(
-        *keys, (end - size).alias("window_start"), end.alias("window_end"), *totals
-    )
-
-
-def expiring_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    times: tuple[str, str],
-    bounds: tuple[int, int],
-    delay: int,
-    how: str = "inner",
-) -> DataFrame:
-    """An interval join of two streams that forgets rows once no punctual partner can come.
-
-    A left join gives an unmatched row only then, so it never has to be withdrawn.
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        keys: Sequence[str],
+        time: str,
+        delay: int,
+        size: int,
+        slide: int | None = None,
+        **totals: Total,
+    ) -> None:
+        self.keys = [*keys, "window_start", "window_end"]
+        self.delay = delay
+        self.shape = time, size, slide
+        self.totals = totals
+        self.closed = AppendTable(spark, f"{output}/closed")
+        self.late = AppendTable(spark, f"{output}/late")
+        self.open = AppendTable(spark, f"{output}/open")
+        self._clock = EventTime(spark, output, time)
+
+    def advance(self, batch: MicroBatch) -> DataFrame:
+        """Take in a batch, and return the windows that it closes."""
+        marked, reached = self._clock.advance(batch.rows, batch)
+        windowed = assign_windows(marked, *self.shape)
+        is_late = has_passed(F.col(HIGH), "window_end", self.delay)
+        shares = totals_by(windowed.where(~is_late), self.keys, **self.totals)
+        known = union_all(shares, self.open.batch(batch.id - 1) if batch.id else None)
+        windows = batch.share(totals_by(known, self.keys, **of_partial_results(self.totals)))
+        is_closed = has_passed(reached, "window_end", self.delay)
+        closed, *_ = in_parallel(
+            self.closed.spark,
+            lambda: self.closed.write(windows.where(is_closed), batch.id),
+            lambda: self.open.write(windows.where(~is_closed), batch.id),
+            lambda: self.late.write(windowed.where(is_late), batch.id),
+        )
+        return closed
+
+
+class ExpiringAntiJoin:
+    """Appends to ``unmatched`` each left row for which no partner came in time, and forgets both.
+
+    A partner has the same keys and a time at most ``reach`` away. A left row is
+    decided when event time is ``delay`` past its reach, and partners that come
+    after that do not count. Event time is that of the whole feed, so rows are
+    decided even while one side is silent.
+
+    ``late_left`` gets the rows that came after their own decision was due, which
+    are not judged. ``late_right`` gets the partners that came too late for a left
+    row of their own time. They still count for any that is undecided.
     """
-    lower, upper = (f"_left_time + INTERVAL {bound} SECONDS" for bound in bounds)
-    joined = interval_join(
-        with_event_time(left, times[0], delay, "_left_time"),
-        with_event_time(right, times[1], delay, "_right_time"),
-        on,
-        times,
-        bounds,
-        how,
-        # Spark derives the expiry from a range condition on the watermarked columns.
-        also=F.expr(f"_right_time >= {lower} AND _right_time <= {upper}"),
-    )
-    return joined.drop("_left_time", "_right_time")
+
+    def __init__(
+        self, spark: SparkSession, output: str, on: Sequence[str], time: str, reach: int, delay: int
+    ) -> None:
+        self.on = on
+        self.reach = reach
+        self.patience = reach + delay
+        self.clock = EventTime(spark, output, time)
+        self.unmatched = AppendTable(spark, f"{output}/unmatched")
+        self.late_left = AppendTable(spark, f"{output}/late_left")
+        self.late_right = AppendTable(spark, f"{output}/late_right")
+        self._waiting = AppendTable(spark, f"{output}/waiting")
+        self._partners = AppendTable(spark, f"{output}/partners")
+
+    def advance(self, left: DataFrame, right: DataFrame, reached: Column, batch_id: int) -> None:
+        """Take in both sides of a batch, as ``clock`` has marked them."""
+        time = self.clock.time
+        is_late = has_passed(F.col(HIGH), time, self.patience)
+        waiting, partners = left.where(~is_late).drop(HIGH), right.select(*self.on, time, HIGH)
+        if batch_id:
+            waiting = union_all(waiting, self._waiting.batch(batch_id - 1))
+            partners = union_all(partners, self._partners.batch(batch_id - 1))
+        # Of the partners of one key and time, only the first to arrive matters.
+        first = F.min(F.struct(HIGH))[HIGH].alias(HIGH)
+        usable = partners.dropna(subset=[*self.on, time])
+        partners = reusable(usable.groupBy(*self.on, time).agg(first))
+        alone = reusable(waiting.join(self._met(waiting, partners), [*self.on, time], "left_anti"))
+        alone = alone.select(*waiting.columns)
+
+        is_due = has_passed(reached, time, self.patience)
+        is_spent = has_passed(reached, time, self.reach + self.patience)
+        in_parallel(
+            self.unmatched.spark,
+            lambda: self.unmatched.write(alone.where(is_due), batch_id),
+            lambda: self._waiting.write(alone.where(~is_due), batch_id),
+            lambda: self._partners.write(partners.where(~is_spent), batch_id),
+            lambda: self.late_left.write(left.where(is_late), batch_id),
+            lambda: self.late_right.write(right.where(is_late), batch_id),
+        )
+
+    def _met(self, waiting: DataFrame, partners: DataFrame) -> DataFrame:
+        """The keys and times of the waiting rows that have a partner."""
+        time = self.clock.time
+        pairs = interval_join(
+            waiting.select(*self.on, time).distinct(),
+            partners.withColumnRenamed(time, "_partner_time"),
+            self.on,
+            (time, "_partner_time"),
+            (-self.reach, self.reach),
+        )
+        in_time = ~has_passed(F.col(HIGH), time, self.patience)
+        return pairs.where(in_time).select(*self.on, time).distinct()
