@@ -5,18 +5,22 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pyarrow.parquet as pq
+
 from tests.plans.feeds import FILE_BY_FILE, change, change_feed, dictionary, image_feed
-from tests.support import ARRIVED, arriving, assert_rows
+from tests.support import ARRIVED, arriving, arrow_table, assert_rows, frame
 from weirhouse.plans.trade import (
     backfill,
     capture,
     dimension_sync,
     engagement,
+    order_reports,
     orders,
     payments,
     refunds,
     summaries,
 )
+from weirhouse.plans.trade.model import fields
 from weirhouse.sources.feeds import DB_CHANGES, ROUTE_CHANGES, ROW_CHANGES
 from weirhouse.streaming import tables
 
@@ -135,7 +139,7 @@ def test_an_absent_column_keeps_its_value_and_a_null_overwrites_it(spark, tmp_pa
     store = dimension_sync.DimensionStore(spark, output)
     assert cells.count() == 4
     assert_rows(store.table("dim_a"), [("x", "first", None, None)])
-    assert store.table("dim_idle").columns == ["code", "name", "size", "never"]
+    assert store.table("dim_idle").columns == ["code", "name", "size", "never", "id"]
     assert_rows(store.table("dim_idle"), [])
 
 
@@ -179,3 +183,56 @@ def test_a_second_backfill_replaces_the_tables(spark, tmp_path):
     totals = backfill.run_trade_backfill(spark, second, codes, str(output))
     assert_rows(totals, [("user_register", "2024-03-01", 2, None)])
     assert (output / "user_register/version-1/date_id=2024-03-01").is_dir()
+
+
+def test_unpaid_orders_are_reported_although_payments_have_stopped(spark, tmp_path):
+    def payment(order_id, ts):
+        return change("payment_info", "update", ts, order_id=order_id, payment_status="1602")
+
+    bodies = [payment(9, 90), change("order_info", ts=100, id=9)]
+    bodies += [change("order_info", ts=3_600 * hour, id=hour) for hour in range(1, 6)]
+    bodies += [payment(1, 3_601), change("order_info", ts=200, id=8)]
+    source, output = change_feed(tmp_path, bodies, files=2), f"{tmp_path}/out"
+    alerts = payments.run_unpaid_order_alerts(spark, source, output, pace=FILE_BY_FILE)
+    assert_rows(alerts.select("order_id"), zip("1234"))
+    assert_rows(spark.read.parquet(f"{output}/late_left").select("order_id"), [("8",)])
+    assert_rows(spark.read.parquet(f"{output}/late_right").select("order_id"), [("1",)])
+
+
+def test_a_change_of_rules_alone_takes_effect_and_an_unlisted_key_is_kept(spark, tmp_path):
+    def rule(table):
+        return {"sourceTable": table, "sinkTable": table, "sinkColumns": "name"}
+
+    source = change_feed(tmp_path, [change(table, id=1, name="n") for table in "ab"])
+    routes, output = tmp_path / "route_changes.parquet", f"{tmp_path}/out"
+    images = [{"op": "c", "after": rule("a")}, {"op": "d", "before": rule("a")}]
+    images.append({"op": "c", "after": rule("b")})
+    for known, table in [(1, "a"), (3, "b")]:
+        rows = [(seq, ARRIVED, json.dumps(image)) for seq, image in enumerate(images[:known])]
+        pq.write_table(arrow_table(ROUTE_CHANGES.schema, rows), routes)
+        cells = dimension_sync.run_dimension_sync(spark, source, str(routes), output)
+        assert_rows(cells, [(table, "1", "name", "n")])
+    stored = dimension_sync.DimensionStore(spark, output).table("b")
+    assert_rows(stored.select("id", "name"), [("1", "n")])
+
+
+def test_order_windows_add_up_to_the_day_when_a_line_moves_to_another_order(spark, tmp_path):
+    def line(line_id, order_id, amount, second):
+        known = {"split_total_amount": amount, "create_time": f"2024-03-01 12:00:{second}"}
+        return change("order_detail", id=line_id, order_id=order_id, **known)
+
+    first, second = (change("order_info", id=order_id, province_id=7) for order_id in (1, 2))
+    bodies = [first, line(1, 1, 10, "00"), second, line(1, 2, 10, "00"), line(2, 2, 5, "30"), first]
+    source, output = change_feed(tmp_path, bodies, files=3), f"{tmp_path}/out"
+    windows = summaries.run_order_summary(spark, source, output, pace=FILE_BY_FILE)
+    assert_rows(windows.select("order_count", "order_amount"), [(1, 10), (0, 5)])
+    day = order_reports.province_order_amount(spark, str(tmp_path))
+    assert_rows(day.select("order_count", "order_amount"), [(1, 15)])
+
+
+def test_quantities_and_money_are_never_trimmed_or_rounded(spark):
+    written = [" 3 ", "3", "10.505", "10.500", "1.05e1", "1e-3", "1" * 15]
+    rows = frame(spark, "text string", zip(written))
+    changes = rows.selectExpr("map('sku_num', text, 'price', text) AS data")
+    fitting = [(3, 3), (None, Decimal("10.5")), (None, Decimal("10.5")), (int("1" * 15), None)]
+    assert_rows(changes.select(*fields("sku_num", "price")), fitting + [(None, None)] * 3)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,35 +17,58 @@ from weirhouse.storage import SnapshotTable, gathered, in_parallel, scratch_dir
 
 _ENGAGEMENT_TABLES = ("cart_info", "coupon_use", "favor_info", "comment_info", "user_info")
 
-
-@dataclass(frozen=True)
-class _Fact:
-    build: Callable[[DataFrame], DataFrame]
-    # The time that dates a fact without a date_id of its own.
-    time: str | None = None
-    amount: str = "NULL"
-
-
-def _facts(dictionary: DataFrame) -> dict[str, _Fact]:
-    def coded(fact: Callable[..., DataFrame]) -> Callable[[DataFrame], DataFrame]:
-        return partial(fact, dictionary=dictionary)
-
-    return {
-        "cart_add": _Fact(coded(engagement.cart_adds)),
-        "order_detail": _Fact(coded(orders.placed_lines), "create_time", "split_total_amount"),
-        "order_cancel": _Fact(coded(orders.cancelled_lines), "cancel_time", "split_total_amount"),
-        "payment_success": _Fact(
-            coded(payments.paid_lines), "callback_time", "split_payment_amount"
-        ),
-        "order_refund": _Fact(coded(refunds.refund_requests), amount="refund_amount"),
-        "refund_success": _Fact(coded(refunds.paid_refunds), amount="refund_amount"),
-        "coupon_get": _Fact(engagement.coupon_claims),
-        "coupon_order": _Fact(engagement.coupon_orders),
-        "coupon_pay": _Fact(engagement.coupon_payments),
-        "favorite_add": _Fact(engagement.favorite_adds),
-        "comment": _Fact(coded(engagement.comments)),
-        "user_register": _Fact(engagement.registrations),
+# The time that dates each fact without a date_id of its own, and the amount that a fact totals.
+_TIMES = {
+    "order_detail": "create_time",
+    "order_cancel": "cancel_time",
+    "payment_success": "callback_time",
+}
+_AMOUNTS = {
+    "order_detail": "split_total_amount",
+    "order_cancel": "split_total_amount",
+    "payment_success": "split_payment_amount",
+    "order_refund": "refund_amount",
+    "refund_success": "refund_amount",
+}
+
+# A fact is a function of the decoded changes and the code dictionary.
+Fact = Callable[[DataFrame, DataFrame], DataFrame]
+
+SINGLE_CHANGE_FACTS: dict[str, Fact] = {
+    "cart_add": engagement.cart_adds,
+    "coupon_get": lambda changes, _: engagement.coupon_claims(changes),
+    "coupon_order": lambda changes, _: engagement.coupon_orders(changes),
+    "coupon_pay": lambda changes, _: engagement.coupon_payments(changes),
+    "favorite_add": lambda changes, _: engagement.favorite_adds(changes),
+    "comment": engagement.comments,
+    "user_register": lambda changes, _: engagement.registrations(changes),
+}
+_FACTS: dict[str, Fact] = {
+    **SINGLE_CHANGE_FACTS,
+    "order_detail": orders.placed_lines,
+    "order_cancel": orders.cancelled_lines,
+    "payment_success": payments.paid_lines,
+    "order_refund": refunds.refund_requests,
+    "refund_success": refunds.paid_refunds,
+}
+
+
+def _dated(name: str, rows: DataFrame) -> DataFrame:
+    if "date_id" in rows.columns:
+        return rows
+    return rows.withColumn("date_id", clock_date_id(F.col(_TIMES[name])))
+
+
+def control_totals(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` and ``amount`` of each named ``fact`` per ``date_id``."""
+    amounts = {
+        name: _dated(name, rows).selectExpr(
+            "date_id", f"CAST({_AMOUNTS.get(name, 'NULL')} AS decimal(16,2)) AS amount"
+        )
+        for name, rows in facts.items()
     }
+    by_day = merge_feeds(amounts, "fact").groupBy("fact", "date_id")
+    return by_day.agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
 
 
 def run_trade_backfill(
@@ -59,22 +81,15 @@ def run_trade_backfill(
     """
     tables = sorted({*_ENGAGEMENT_TABLES, *payments.PAYMENT_TABLES, *refunds.REFUND_TABLES})
     decoded = read_changes(spark, changes, tables)
-    facts = _facts(BASE_DIC.read(spark, dictionary))
+    codes = BASE_DIC.read(spark, dictionary)
 
-    def rebuild(name: str, fact: _Fact) -> DataFrame:
-        rows = fact.build(decoded)
-        if fact.time is not None:
-            rows = rows.withColumn("date_id", clock_date_id(F.col(fact.time)))
+    def rebuild(name: str) -> DataFrame:
         table = SnapshotTable(spark, f"{output}/{name}", ["date_id"])
-        stored = table.replace(gathered(rows, table.partition_by))
-        return stored.selectExpr("date_id", f"CAST({fact.amount} AS decimal(16,2)) AS amount")
-
-    stored = in_parallel(spark, *(partial(rebuild, name, fact) for name, fact in facts.items()))
-    return (
-        merge_feeds(dict(zip(facts, stored)), "fact")
-        .groupBy("fact", "date_id")
-        .agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount"))
-    )
+        rows = _dated(name, _FACTS[name](decoded, codes))
+        return table.replace(gathered(rows, table.partition_by))
+
+    stored = in_parallel(spark, *(partial(rebuild, name) for name in _FACTS))
+    return control_totals(dict(zip(_FACTS, stored)))
 
 
 def trade_warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,15 @@ from the rules need not be valid column names, and one write serves all tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.functions.text import folder_name
-from weirhouse.operators.joins import lookup_join
-from weirhouse.operators.totals import latest_per_key
+from weirhouse.operators.joins import lookup_join, skew_join
+from weirhouse.operators.totals import earliest_per_key, latest_per_key
 from weirhouse.plans.trade.model import stream_changes
 from weirhouse.sources.changes import (
     DELETE,
@@ -23,7 +26,7 @@ from weirhouse.sources.changes import (
     latest_changes,
 )
 from weirhouse.sources.feeds import DB_CHANGES, ROUTE_CHANGES
-from weirhouse.storage import scratch_dir
+from weirhouse.storage import SharedPath, scratch_dir
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches
 from weirhouse.streaming.tables import AppendTable, MergeTable
 
@@ -48,19 +51,24 @@ def current_routes(route_changes: DataFrame) -> DataFrame:
     return rules.withColumn("layout", layout)
 
 
-def routed_cells(records: DataFrame, routes: DataFrame) -> DataFrame:
-    """The listed columns of a raw feed's routed inserts and updates.
+def routed_changes(records: DataFrame, routes: DataFrame) -> DataFrame:
+    """Decode at least those records of a raw feed whose table has a route."""
+    tables = [rule["table"] for rule in routes.select("table").head(_MAX_SEARCHED_TABLES + 1)]
+    return decode_changes(records, tables if len(tables) <= _MAX_SEARCHED_TABLES else None)
+
 
-    ``seq`` is null for a column that the change does not carry, so any value outranks it.
+def routed_cells(changes: DataFrame, routes: DataFrame) -> DataFrame:
+    """The listed columns of the routed inserts and updates.
+
+    ``seq`` is null for a column that the change does not carry, so any value
+    outranks it. A rule that lists no column gives one nameless cell, for the key.
     """
-    tables = [rule["table"] for rule in routes.select("table").head(_MAX_SEARCHED_TABLES + 1)]
-    changes = decode_changes(records, tables if len(tables) <= _MAX_SEARCHED_TABLES else None)
     row, column = F.col("data"), F.col("column_name")
     return (
         lookup_join(changes.where(F.col("type").isin(*UPSERTS)), routes, ["table"])
         .withColumn("row_key", row[F.col("key")])
         .where("row_key IS NOT NULL")
-        .withColumn("column_name", F.explode("columns"))
+        .withColumn("column_name", F.explode_outer("columns"))
         .select(
             folder_name(F.col("sink_table")).alias("dimension"),
             "layout",
@@ -79,36 +87,84 @@ class DimensionStore:
     """The dimension tables under one output folder. A table exists once a rule names it."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
+        self.spark = spark
+        self._prompts = f"{output}/prompts"
         self._routes = AppendTable(spark, f"{output}/routes")
         self._cells = MergeTable(spark, f"{output}/dimensions", _latest_cells, ["dimension"])
 
-    def upsert(self, batch: MicroBatch, routes: DataFrame, archive: str) -> None:
-        """Apply a batch of raw changes. New and altered rules also get the feed at ``archive``."""
+    def stream(self, changes: str, routes: str, pace: Pace) -> DataFrame:
+        """The raw change feed, with a micro-batch also when only the rules have changed.
+
+        If they differ from those of the last batch, a prompt is left for the
+        stream to find: one record without a body.
+        """
+        records = stream_changes(self.spark, changes, pace)
+        if pace.read_only:
+            return records
+        SharedPath(self.spark, self._prompts).make_folder()
+        if self._cells.exists() and _digest(self._current()[0]) != _digest(self._rules(routes)):
+            self.spark.range(1).write.mode("append").parquet(self._prompts)
+        return records.union(stream_changes(self.spark, self._prompts, pace))
+
+    def upsert(
+        self, batch: MicroBatch, routes: str, archive: str, decoded: DataFrame | None = None
+    ) -> None:
+        """Apply a batch, whose changes may be ``decoded`` already, by the rules at ``routes``.
+
+        New and altered rules also get the whole feed at ``archive``.
+        """
         # The rules are stored first, so a replayed batch follows the same ones.
-        routes = self._routes.write(routes, batch.id)
-        cells = routed_cells(batch.rows, routes)
+        rules = self._routes.write(self._rules(routes), batch.id)
+        changes = routed_changes(batch.rows, rules) if decoded is None else decoded
+        cells = routed_cells(changes, rules)
         if batch.id > 0:
-            altered = routes.exceptAll(self._routes.batch(batch.id - 1))
+            altered = rules.exceptAll(self._routes.batch(batch.id - 1))
             if not altered.isEmpty():
-                whole_feed = DB_CHANGES.read(routes.sparkSession, archive)
+                whole_feed = routed_changes(DB_CHANGES.read(self.spark, archive), altered)
                 cells = cells.unionByName(routed_cells(whole_feed, altered))
         self._cells.write(_latest_cells(cells), batch.id)
 
     def cells(self) -> DataFrame:
-        """All tables, as one row per table, key and column."""
+        """All tables, as one row per table, key and listed column."""
         _, cells = self._current()
-        return cells.select(*_CELL, "column_value")
+        return cells.where("column_name IS NOT NULL").select(*_CELL, "column_value")
+
+    def row_keys(self) -> DataFrame:
+        """The ``sink_table`` and ``row_key`` of every stored row."""
+        return self._current()[1].select("sink_table", "row_key").distinct()
 
     def table(self, name: str) -> DataFrame:
-        """One dimension, with a row per key and the columns that its rule lists."""
+        """One dimension: a row per key, with that key and the columns that its rule lists."""
         routes, cells = self._current()
         is_named = F.col("sink_table") == name
         rule = routes.where(is_named).first()
         if rule is None:
             raise KeyError(f"no rule routes changes to {name!r}")
         in_folder = F.col("dimension") == folder_name(F.lit(name))
-        rows = cells.where(in_folder & is_named).groupBy(F.col("row_key").alias("_key"))
-        return rows.pivot("column_name", rule["columns"]).agg(F.max("column_value")).drop("_key")
+        rows = cells.where(in_folder & is_named).groupBy("row_key").agg(_as_row().alias("data"))
+        columns = {column: data(column) for column in rule["columns"] or []}
+        columns[rule["key"]] = F.col("row_key")
+        return rows.select(*columns.values()).toDF(*columns)
+
+    def rows_by_id(self, tables: Sequence[str]) -> DataFrame:
+        """The stored rows of some source tables, as their ``table`` and a text map ``data``.
+
+        Lookups go by the listed ``id`` column. Rows without one are left out, and
+        of several with the same id the one with the least key is given.
+        """
+        routes, cells = self._current()
+        sinks = routes.where(F.col("table").isin(*tables)).select("table", "sink_table")
+        folders = [name for (name,) in sinks.select(folder_name(F.col("sink_table"))).collect()]
+        rows = (
+            skew_join(cells.where(F.col("dimension").isin(folders)), sinks, ["sink_table"])
+            .groupBy("table", "row_key")
+            .agg(_as_row().alias("data"))
+            .withColumn("id", data("id"))
+        )
+        return earliest_per_key(rows.where("id IS NOT NULL"), ["table", "id"], "row_key")
+
+    def _rules(self, routes: str) -> DataFrame:
+        return current_routes(ROUTE_CHANGES.read(self.spark, routes))
 
     def _current(self) -> tuple[DataFrame, DataFrame]:
         """The rules of the last complete batch, and the cells that were made by those rules."""
@@ -118,6 +174,16 @@ class DimensionStore:
         return routes, lookup_join(self._cells.before(batches), layouts, ["layout"])
 
 
+def _digest(rules: DataFrame) -> int | None:
+    return rules.agg(F.bit_xor(F.xxhash64(*rules.columns))).first()[0]
+
+
+def _as_row() -> Column:
+    """Gathers one row's cells, as many as its rule lists, into a map."""
+    named = F.when(F.isnotnull("column_name"), F.struct("column_name", "column_value"))
+    return F.map_from_entries(F.collect_list(named))
+
+
 def run_dimension_sync(
     spark: SparkSession, changes: str, routes: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -127,12 +193,8 @@ def run_dimension_sync(
     table whose rule is new or altered is rebuilt, and one without a rule is gone.
     """
     store = DimensionStore(spark, output)
-
-    def process(batch: MicroBatch) -> None:
-        rules = current_routes(ROUTE_CHANGES.read(spark, routes))
-        store.upsert(batch, rules, archive=changes)
-
-    run_batches(stream_changes(spark, changes, pace), output, process, pace)
+    process = partial(store.upsert, routes=routes, archive=changes)
+    run_batches(store.stream(changes, routes, pace), output, process, pace)
     return store.cells()
 
 

@@ -33,6 +33,7 @@ from weirhouse.streaming.tables import AppendTable, HistoryTable, KeyedTable, Me
 REQUEST_TABLES = ("order_info", "order_refund_info")
 REFUND_TABLES = (*REQUEST_TABLES, "refund_payment")
 
+_REFUNDED = ("user_id", "order_id", "sku_id")
 _SUMMARY_DIMENSIONS = (
     "trademark_id",
     "trademark_name",
@@ -87,19 +88,18 @@ def refund_requests(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _refunded_products(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The distinct window, user, order and product of :func:`refund_requests`, without pairing."""
-    requests = (
-        _named_requests(changes, dictionary)
-        .withColumn("seconds", floor_to(clock_seconds(F.col("create_time")), WINDOW_SECONDS))
-        .where("seconds IS NOT NULL")
-        .select("seconds", "user_id", "order_id", "sku_id")
-        .distinct()
-    )
+def _confirmed_requests(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The requests of :func:`refund_requests`, without pairing them with their order's updates."""
+    requests = _named_requests(changes, dictionary).select("create_time", *_REFUNDED)
     orders = _orders_reaching(changes, ORDER_REFUND_ASKED).select("order_id").distinct()
-    return lookup_join(requests, orders, ["order_id"]).withColumn(
-        "stt", clock_text(F.col("seconds"))
-    )
+    return lookup_join(requests.distinct(), orders, ["order_id"])
+
+
+def _by_window(requests: DataFrame) -> DataFrame:
+    """The distinct window, user, order and product of the requests that have a valid time."""
+    seconds = floor_to(clock_seconds(F.col("create_time")), WINDOW_SECONDS).alias("seconds")
+    timed = requests.select(seconds, *_REFUNDED).where("seconds IS NOT NULL").distinct()
+    return timed.withColumn("stt", clock_text(F.col("seconds")))
 
 
 def paid_refunds(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -175,58 +175,60 @@ class RefundSummary:
     window if it brings a refund there, or changes a product refunded there.
     """
 
-    def __init__(self, spark: SparkSession, output: str, dictionary: str) -> None:
-        self.spark = spark
-        self.dictionary = dictionary
+    def __init__(self, spark: SparkSession, output: str) -> None:
         self.table = KeyedTable(
             spark, f"{output}/refund_summary", ["stt", "user_id", "trademark_id", "category3_id"]
         )
-        self._history = OrderHistory(
-            spark, output, REQUEST_TABLES, moves_order_to(ORDER_REFUND_ASKED)
-        )
-        self._dimensions = MergeTable(spark, f"{output}/dimensions", dimension_rows)
         self._refunds = HistoryTable(spark, f"{output}/refunds")
-
-    def advance(self, batch: MicroBatch) -> None:
-        """Store a batch's refunds and dimension rows, and recount the groups they affect."""
-        refunds, _ = in_parallel(
-            self.spark, lambda: self._store_refunds(batch), lambda: self._store_dimensions(batch)
-        )
-        catalogue = self._catalogue_before(batch.id + 1)
+        # How each refunded product was classified when its refunds were last counted.
+        self._counted_as = KeyedTable(spark, f"{output}/counted_as", ["sku_id"], ids=["sku_id"])
+
+    def advance(self, requests: DataFrame, catalogue: DataFrame, batch_id: int) -> None:
+        """Store a batch's refund requests, and recount what they and the ``catalogue`` affect."""
+        refunds = self._refunds.write(_by_window(requests), batch_id)
+        known = self._counted_as.before(batch_id)
+        skus = union_all(*(rows.select("sku_id") for rows in (refunds, known) if rows is not None))
+        described = enrich(skus.dropna().distinct(), (catalogue.drop("sku_name"), ["sku_id"]))
+        current = materialize(described)
         stale = None
-        if batch.id > 0:
-            earlier = self._refunds.before(batch.id)
-            changed = catalogue.exceptAll(self._catalogue_before(batch.id))
-            touched = materialize(union_all(refunds, matching(changed, ["sku_id"])(earlier)))
-            same_group = matching(touched, ["stt", "user_id"])
+        if known is None:
+            self._counted_as.upsert(current, batch_id)
+        else:
+            outdated = reusable(known.exceptAll(current))
+            changed = self._counted_as.upsert(current.exceptAll(known), batch_id, delete=outdated)
+            earlier = self._refunds.before(batch_id)
+            reclassified = matching(union_all(changed, outdated), ["sku_id"])(earlier)
+            same_group = matching(materialize(union_all(refunds, reclassified)), ["stt", "user_id"])
             refunds = union_all(refunds, reusable(same_group(earlier)))
-            stale = self.table.before(batch.id, same_group)
+            stale = self.table.before(batch_id, same_group)
         counts = summarize(
-            enrich(refunds, (catalogue, ["sku_id"])),
+            enrich(refunds, (current, ["sku_id"])),
             _SUMMARY_DIMENSIONS,
             F.count_distinct("order_id").alias("refund_count"),
         )
-        self.table.upsert(stamped(counts), batch.id, delete=stale)
-
-    def _store_refunds(self, batch: MicroBatch) -> DataFrame:
-        codes = BASE_DIC.read(self.spark, self.dictionary)
-        touched = self._history.advance(batch)
-        refunds = touched.added(lambda changes: _refunded_products(changes, codes))
-        return self._refunds.write(refunds, batch.id)
-
-    def _store_dimensions(self, batch: MicroBatch) -> None:
-        self._dimensions.write(dimension_rows(decode_changes(batch.rows, PRODUCT_TABLES)), batch.id)
-
-    def _catalogue_before(self, batch_id: int) -> DataFrame:
-        return products(reusable(self._dimensions.before(batch_id))).drop("sku_name")
+        self.table.upsert(stamped(counts), batch_id, delete=stale)
 
 
 def run_refund_summary(
     spark: SparkSession, changes: str, dictionary: str, output: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Maintain the refund summary and return it."""
-    summary = RefundSummary(spark, output, dictionary)
-    run_batches(stream_changes(spark, changes, pace), output, summary.advance, pace)
+    """Maintain the refund summary, with product dimensions of its own, and return it."""
+    history = OrderHistory(spark, output, REQUEST_TABLES, moves_order_to(ORDER_REFUND_ASKED))
+    dimensions = MergeTable(spark, f"{output}/dimensions", dimension_rows)
+    summary = RefundSummary(spark, output)
+
+    def process(batch: MicroBatch) -> None:
+        decoded = batch.share(decode_changes(batch.rows, [*REQUEST_TABLES, *PRODUCT_TABLES]))
+        touched, _ = in_parallel(
+            spark,
+            lambda: history.record(decoded, batch.id),
+            lambda: dimensions.write(dimension_rows(decoded), batch.id),
+        )
+        codes = BASE_DIC.read(spark, dictionary)
+        requests = touched.added(lambda known: _confirmed_requests(known, codes))
+        summary.advance(requests, products(reusable(dimensions.before(batch.id + 1))), batch.id)
+
+    run_batches(stream_changes(spark, changes, pace), output, process, pace)
     return summary.table.read()
 
 
