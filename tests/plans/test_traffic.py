@@ -6,7 +6,9 @@ import time
 
 from tests.plans.feeds import DAY_MS, FILE_BY_FILE, log_feed, view
 from tests.support import assert_rows, frame, plan_of
-from weirhouse.plans.traffic import identity, logs, summaries, visits
+from weirhouse.plans.summary import figures
+from weirhouse.plans.traffic import funnel, identity, logs, retention, summaries, visits
+from weirhouse.streaming.runner import READ_ONLY
 
 
 def test_each_invalid_log_gets_the_first_reason_that_applies(spark, tmp_path):
@@ -14,6 +16,8 @@ def test_each_invalid_log_gets_the_first_reason_that_applies(spark, tmp_path):
     reasons = {
         '{"common": {"mid": "m"}, "ts": 1, "page": {}': "not_object",
         "": "not_object",
+        '{"common": {"mid": "m"}, "ts": 1, "page": {}}],"x":[1': "not_object",
+        '{"common": {"mid": {"a": 1}}, "ts": 1, "page": {}}': "no_mid",
         '{"Common": {"mid": "m"}, "ts": "soon"}': "no_mid",
         '{"common": {"mid": "m"}, "ts": 1.5, "page": {}}': "bad_ts",
         '{"common": {"mid": "m"}, "ts": 1, "page": "home", "start": []}': "no_content",
@@ -106,3 +110,49 @@ def test_devices_chain_through_users_and_never_through_equal_names(spark):
         identity.identity_groups(frame(spark, "mid string, uid string", links)),
         [("a", "a", 3, 2), ("b", "a", 3, 2), ("c", "a", 3, 2), ("1", "1", 1, 1), ("z", "z", 1, 0)],
     )
+
+
+def test_a_reader_sees_only_bounces_that_will_never_be_withdrawn(spark, tmp_path):
+    source, output = log_feed(tmp_path, [view("a", 0), view("b", 60_000)]), f"{tmp_path}/out"
+    assert visits.run_live_bounces(spark, source, output).count() == 2
+    assert_rows(visits.run_live_bounces(spark, source, output, READ_ONLY).select("mid"), [("a",)])
+
+
+def test_an_absurd_time_on_page_spoils_only_its_own_sum(spark, tmp_path):
+    views = [view("a", 0, ch="web"), view("b", 1, ch="web"), view("c", 20_000, ch="web")]
+    for body, dwell in zip(views, [2**63 - 1, 5, 7]):
+        body["page"]["during_time"] = dwell
+    output = f"{tmp_path}/out"
+    summary = figures(summaries.run_traffic_summary(spark, log_feed(tmp_path, views), output))
+    assert_rows(summary.select("pv_ct", "dur_sum"), [(2, None), (1, 7)])
+    assert_rows(summaries.report_channels(spark, output), [(19700101, "web", 3, 3)])
+
+
+def test_a_visit_reaches_a_stage_only_through_those_before_it(spark, tmp_path, either_size):
+    def visit(mid, start, *pages, entry=True):
+        return [
+            view(mid, start + step, None if entry and not step else "x", page, ch=mid)
+            for step, page in enumerate(pages)
+        ]
+
+    views = visit("whole", DAY_MS - 2, "cart", "good_detail", "home", "cart", "trade", "payment")
+    views += visit("skips", 0, "good_detail", "trade", "cart", "payment", entry=False)
+    views += visit("twice", 0, "good_detail") + visit("twice", 1, "cart")
+    assert_rows(
+        funnel.run_visit_funnel(spark, log_feed(tmp_path, views[::-1]), f"{tmp_path}/out"),
+        [
+            ("1970-01-01", "whole", 1, 6, 1, 1, 1, 1),
+            ("1970-01-01", "skips", 1, 4, 1, 1, 0, 0),
+            ("1970-01-01", "twice", 2, 2, 1, 0, 0, 0),
+        ],
+    )
+
+
+def test_retention_counts_from_a_users_first_registration(spark):
+    days = [("a", "1970-01-03"), ("a", "1970-01-02"), ("b", "1970-01-02"), ("c", "1970-01-09")]
+    registered = frame(spark, "user_id string, date_id string", [*days, (None, "1970-01-02")])
+    seen = [("a", 0), ("a", 3 * DAY_MS), ("a", 3 * DAY_MS + 1), ("stranger", DAY_MS)]
+    assert_rows(
+        retention.retention(registered, frame(spark, "uid string, ts bigint", seen)),
+        [("1970-01-02", 0, 2, 0, 0.0), ("1970-01-02", 2, 2, 1, 0.5), ("1970-01-09", 0, 1, 0, 0.0)],
+    )

@@ -1,5 +1,7 @@
 """The traffic results in plain DuckDB SQL, as an independent statement to test against."""
 
+from weirhouse.plans.trade.sql import USER_REGISTER_FACT
+
 _LOGS = """
 parsed AS (
     SELECT seq, body, CASE WHEN json_valid(body) THEN body END AS j
@@ -231,3 +233,39 @@ SELECT seq, mid, ts, CAST(day AS VARCHAR) AS date_id, ch, page_id, during_time,
        reason IS NOT NULL AS bounced
 FROM visits
 """
+
+VISIT_FUNNEL = f"""
+WITH {_LOGS},
+numbered AS (SELECT *, sum(is_entry::INT) OVER trail AS visit_no FROM views WINDOW {_TRAIL}),
+paths AS (
+    SELECT CAST(first(day ORDER BY ts, seq) AS VARCHAR) AS date_id,
+           first(ch ORDER BY ts, seq) AS ch, count(*) AS pages,
+           string_agg(
+               list_position(['good_detail', 'cart', 'trade', 'payment'], page_id) ORDER BY ts, seq
+           ) AS path
+    FROM numbered GROUP BY mid, visit_no
+)
+SELECT date_id, ch, count(*) AS visit_ct, CAST(sum(pages) AS BIGINT) AS pv_ct,
+       count(*) FILTER (path LIKE '%1%') AS detail_ct,
+       count(*) FILTER (path LIKE '%1%2%') AS cart_ct,
+       count(*) FILTER (path LIKE '%1%2%3%') AS trade_ct,
+       count(*) FILTER (path LIKE '%1%2%3%4%') AS payment_ct
+FROM paths GROUP BY ALL
+"""
+
+USER_RETENTION = f"""
+WITH {_LOGS},
+users AS (
+    SELECT user_id, min(date_id) AS cohort_date FROM ({USER_REGISTER_FACT})
+    WHERE user_id IS NOT NULL AND date_id IS NOT NULL GROUP BY 1
+),
+sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM users GROUP BY 1),
+days AS (
+    SELECT cohort_date, day - CAST(cohort_date AS DATE) AS day_no, user_id
+    FROM views JOIN users ON uid = user_id WHERE is_entry OR last_page_id = 'login'
+    UNION ALL SELECT cohort_date, 0, NULL FROM sizes
+)
+SELECT cohort_date, day_no, cohort_size, count(DISTINCT user_id) AS active_users,
+       active_users / cohort_size AS retention_rate
+FROM days JOIN sizes USING (cohort_date) WHERE day_no >= 0 GROUP BY 1, 2, 3
+"""
