@@ -95,3 +95,11 @@ def test_gather_quality_of_the_whole_archive(spark, data_dir):
     table = pq.read_table(Path(data_dir, "segy_files.parquet")).to_pydict()
     files = dict(zip(table["file_name"], table["content"]))
     assert_rows(segy_gather_quality(spark, data_dir), gather_rows(files))
+
+
+def test_a_large_folder_is_listed_page_by_page(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("weirhouse.sources.segy._LISTING_PAGE", 2)
+    names = ["a", "b b", "c%20", "é"]
+    for name in [*names, "_hidden", ".hidden"]:
+        (tmp_path / name).write_bytes(b"short")
+    assert_rows(SegyFolder(spark, str(tmp_path)).catalog().select("file_name"), zip(names))

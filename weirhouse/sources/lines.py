@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions import computed_once
 from weirhouse.functions.text import strict_integer
+from weirhouse.operators.sizing import input_bytes
 from weirhouse.streaming.runner import Pace, run_stream
 
 ROLL_BYTES = 1024 * 1024
@@ -84,15 +87,23 @@ def archive_lines(lines: DataFrame, output: str, pace: Pace, roll_bytes: int = R
             return pa.record_batch({"dt": pa.array([day], pa.string()), "value": [text]})
 
         for batch in batches:
-            for day, line in zip(batch["dt"].to_pylist(), batch["line"].to_pylist()):
-                open_files[day] += line + b"\n"
-                if len(open_files[day]) >= roll_bytes:
-                    yield close(day)
+            days = batch["dt"].dictionary_encode(null_encoding="encode")
+            for number, day in enumerate(days.dictionary.to_pylist()):
+                own = batch["line"].filter(pc.equal(days.indices, number))
+                text, ends = own.buffers()[2], np.cumsum(pc.binary_length(own).to_numpy())
+                start = 0
+                while start < ends[-1]:
+                    last = ends.searchsorted(start + roll_bytes - len(open_files[day]))
+                    stop = ends[min(last, len(ends) - 1)]
+                    open_files[day] += text[start:stop]
+                    if len(open_files[day]) >= roll_bytes:
+                        yield close(day)
+                    start = stop
         yield from map(close, list(open_files))
 
     storable = lines.where(~F.col("line").rlike("[\n\r]"))
     files = (
-        storable.select("dt", F.col("line").cast("binary"))
+        storable.select("dt", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
         .mapInArrow(pack, "dt string, value binary")
         .select("dt", F.col("value").cast("string"))
     )
@@ -104,7 +115,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The ``dt`` and ``line`` of every line in the finished files of an archive."""
     # Files are small, and the line reader would strip a byte order mark from their first line.
     files = spark.read.schema("value string, dt string").text(path, wholetext=True)
-    if not files.inputFiles():
+    if input_bytes(files) == 0:
         return spark.createDataFrame([], "dt string, line string")
     pieces = files.select("dt", F.split("value", "\n").alias("lines"))
     return pieces.select("dt", F.explode(F.slice("lines", 1, F.size("lines") - 1)).alias("line"))

@@ -9,8 +9,9 @@ Tasks decode block by block, so a file of any size spreads over the cluster.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.operators.sizing import task_count
-from weirhouse.storage import SharedPath, materialize_measured
+from weirhouse.storage import SharedPath, materialize, scratch_dir
 
 TEXT_BYTES = 3_200
 FILE_HEADER_BYTES = 3_600
@@ -58,6 +59,7 @@ _IBM1047_SWAPS = ((0x15, 0x25), (0x5F, 0xB0), (0xAD, 0xBA), (0xBB, 0xBD))
 
 _LISTING_SCHEMA = "file_name string, file_bytes bigint"
 _TASK_BYTES = 128 * 1024 * 1024
+_LISTING_PAGE = 50_000
 _FILES_PER_TASK = 2_000
 
 
@@ -207,7 +209,7 @@ class SegyFolder:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self._filesystem, self._root = arrow_filesystem(spark, folder)
-        self._files, self._totals = self._list()
+        self._files, self._totals = self._list(folder)
 
     def catalog(self) -> DataFrame:
         """One row per file, as :func:`describe` gives it. Only headers are read."""
@@ -236,23 +238,29 @@ class SegyFolder:
 
         return _decode(blocks, ["block_start", "block_length"], fetch, keep)
 
-    def _list(self) -> tuple[DataFrame, dict]:
-        """Name the folder's own entries here, and let tasks walk its subfolders side by side."""
+    def _list(self, folder: str) -> tuple[DataFrame, dict]:
+        """Store the folder's own entries page by page, and let tasks walk its subfolders."""
         filesystem, root = self._filesystem, self._root
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch
-                for folder in batch.filter(batch["file_bytes"].is_null())["file_name"].to_pylist():
-                    yield _entries(filesystem, root, f"{root}/{folder}", recursive=True)
-
-        top = pa.Table.from_batches([_entries(filesystem, root, root, recursive=False)])
-        entries = self.spark.createDataFrame(top)
-        if subfolders := top["file_bytes"].null_count:
+                for subfolder in batch["file_name"].to_pylist():
+                    yield _entries_below(filesystem, root, subfolder)
+
+        listing, subfolders = f"{scratch_dir(self.spark)}/listing", 0
+        children, is_full = SharedPath(self.spark, folder).children(), True
+        while is_full:
+            listed = [*islice(children, _LISTING_PAGE)]
+            page, is_full = pa.table(_visible(listed)), len(listed) == _LISTING_PAGE
+            self.spark.createDataFrame(page).coalesce(1).write.mode("append").parquet(listing)
+            subfolders += page["file_bytes"].null_count
+        entries = self.spark.read.schema(_LISTING_SCHEMA).parquet(listing)
+        if subfolders:
             tasks = min(subfolders, task_count(self.spark))
-            entries = entries.repartition(tasks).mapInArrow(walk, _LISTING_SCHEMA)
+            folders = entries.where("file_bytes IS NULL").repartition(tasks)
+            entries = materialize(entries.union(folders.mapInArrow(walk, _LISTING_SCHEMA)))
         files = entries.where("file_bytes IS NOT NULL")
-        return materialize_measured(files, files=F.count("*"), bytes=F.sum("file_bytes"))
+        return files, files.selectExpr("count(*) files", "sum(file_bytes) bytes").first().asDict()
 
     def _tasks(self, bytes_to_read: int) -> int:
         needed = bytes_to_read // _TASK_BYTES + self._totals["files"] // _FILES_PER_TASK
@@ -268,15 +276,19 @@ class SegyFolder:
         return read
 
 
-def _entries(
-    filesystem: arrow_fs.FileSystem, root: str, folder: str, recursive: bool
-) -> pa.RecordBatch:
-    """A folder's visible entries, named relative to ``root``. Subfolders have no size."""
-    sizes = {}
-    for entry in filesystem.get_file_info(arrow_fs.FileSelector(folder, recursive=recursive)):
-        name = posixpath.relpath(entry.path, root)
-        if not any(part.startswith((".", "_")) for part in name.split("/")):
-            sizes[name] = entry.size if entry.is_file else None
+def _entries_below(filesystem: arrow_fs.FileSystem, root: str, subfolder: str) -> pa.RecordBatch:
+    """All visible entries under a subfolder, named relative to ``root``."""
+    found = filesystem.get_file_info(arrow_fs.FileSelector(f"{root}/{subfolder}", recursive=True))
+    return _visible((posixpath.relpath(e.path, root), e.size if e.is_file else None) for e in found)
+
+
+def _visible(entries: Iterable[tuple[str, int | None]]) -> pa.RecordBatch:
+    """The names and sizes of the entries that are not hidden. Folders have no size."""
+    sizes = {
+        name: size
+        for name, size in entries
+        if not any(part.startswith((".", "_")) for part in name.split("/"))
+    }
     columns = [pa.array(list(sizes), pa.string()), pa.array(list(sizes.values()), pa.int64())]
     return pa.record_batch(columns, names=["file_name", "file_bytes"])
 
