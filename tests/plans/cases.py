@@ -23,10 +23,11 @@ from weirhouse.plans.trade import (
     orders,
     payments,
     refunds,
+    sales,
 )
 from weirhouse.plans.trade import summaries as trade_summaries
-from weirhouse.plans.traffic import identity, logs, summaries, visits, warehouse
-from weirhouse.plans.transport import databases, messaging, records
+from weirhouse.plans.traffic import funnel, identity, logs, retention, summaries, visits, warehouse
+from weirhouse.plans.transport import databases, messaging, records, transactions
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +48,7 @@ STATEFUL_STREAMS: list[Query] = [
     orders.order_cancel_fact,
     payments.payment_success_fact,
     payments.order_payment_timeout,
+    payments.unpaid_order_alerts,
     order_reports.order_lifecycle,
     refunds.order_refund_fact,
     refunds.refund_success_fact,
@@ -64,6 +66,7 @@ STATEFUL_STREAMS: list[Query] = [
     event_time.late_row_split,
     event_time.windows_with_lateness,
     event_time.timer_alerts,
+    event_time.closed_sensor_windows,
     joins.sensor_interval_join,
     joins.sensor_window_join,
     joins.interval_join_with_late,
@@ -109,11 +112,10 @@ SKEW_HANDLING_BATCHES: list[Query] = [
     windows.sliding_count_windows,
     windows.global_count_windows,
     records.shard_replay,
+    funnel.visit_funnel,
+    transactions.committed_group_backlog,
 ]
 
-# What a watermark drops depends on the cut, so SQL states these for a single batch only.
-WATERMARKED_STREAMS: list[Query] = [event_time.closed_sensor_windows, payments.unpaid_order_alerts]
-
 OTHER_BATCHES: list[Query] = [
     logs.log_typed_decode,
     summaries.uv_by_channel,
@@ -127,6 +129,8 @@ OTHER_BATCHES: list[Query] = [
     windows.arrival_windows,
     actions.key_bucket_layout,
     databases.database_export,
+    retention.user_retention,
+    sales.paid_sales_report,
 ]
 
 

@@ -2,18 +2,11 @@
 
 import pytest
 
-from tests.plans.cases import (
-    OTHER_BATCHES,
-    SKEW_HANDLING_BATCHES,
-    WATERMARKED_STREAMS,
-    Query,
-    run_cases,
-    sql_for,
-)
+from tests.plans.cases import OTHER_BATCHES, SKEW_HANDLING_BATCHES, Query, run_cases, sql_for
 from tests.support import assert_matches_sql
 
 CASES = [(query, "large") for query in SKEW_HANDLING_BATCHES] + [
-    (query, "small") for query in SKEW_HANDLING_BATCHES + OTHER_BATCHES + WATERMARKED_STREAMS
+    (query, "small") for query in SKEW_HANDLING_BATCHES + OTHER_BATCHES
 ]
 
 

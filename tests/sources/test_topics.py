@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from tests.support import ARRIVED, arriving, assert_rows, frame
 from weirhouse.plans.transport.messaging import run_line_publishing, run_topic_consumer
 from weirhouse.plans.transport.records import run_shard_counts
+from weirhouse.plans.transport.transactions import committed_records
 from weirhouse.sources.feeds import SENSOR_LINES
-from weirhouse.sources.topics import KafkaTopic, Subscription, as_upserts, open_topic
+from weirhouse.sources.topics import (
+    KafkaTopic,
+    Subscription,
+    as_upserts,
+    open_topic,
+    with_arrival_seq,
+)
 
 LINES = ["s1,1,1", "s2,2,2", "é", "s1,4,4"]
 
@@ -102,3 +109,26 @@ def test_records_leave_for_kafka_in_order_with_their_source_offset(spark):
         ("carts", b"v", [("source_offset", b"3")]),
         ("carts", None, [("source_offset", b"12")]),
     ]
+
+
+def test_records_that_need_no_order_leave_without_a_shuffle(spark):
+    records = frame(spark, "key binary, value binary, partition int, offset bigint", [])
+    sent = KafkaTopic("a.invalid:9092", "lines").outgoing(records, in_order=False)
+    assert "Repartition" not in sent._jdf.queryExecution().analyzed().toString()
+
+
+def test_consumed_records_are_numbered_by_time_but_keep_their_partitions_order(spark):
+    rows = [(0, 900, 1), (1, 5, 2), (0, 901, 4), (0, 902, 0), (1, 6, 3)]
+    records = frame(spark, "partition int, offset bigint, timestamp bigint", rows)
+    first, second = (with_arrival_seq(records, n).orderBy("seq").collect() for n in (0, 1))
+    assert [row.offset for row in first] == [900, 5, 6, 901, 902]
+    assert first[-1].seq < second[0].seq
+
+
+def test_a_committed_read_skips_aborted_records_and_stops_at_an_open_transaction(spark):
+    log = [("record", 1), ("record", 2), ("record", None), ("abort", 1), ("record", 3)]
+    log += [("record", 2), ("commit", 2), ("record", None)]
+    rows = [(0, offset, *entry) for offset, entry in enumerate(log)] + [(1, 9, "record", None)]
+    entries = frame(spark, "shard int, shard_offset bigint, kind string, txn_id bigint", rows)
+    visible = committed_records(entries).select("shard", "shard_offset")
+    assert_rows(visible, [(0, 1), (0, 2), (1, 9)])

@@ -14,9 +14,11 @@ from weirhouse.sources.topics import (
     as_upserts,
     latest_records,
     open_topic,
+    with_arrival_seq,
 )
 from weirhouse.storage import scratch_dir
-from weirhouse.streaming.runner import CATCH_UP, Pace, run_to_files
+from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_to_files
+from weirhouse.streaming.tables import AppendTable
 
 CART_PARTITIONS = 4
 
@@ -68,11 +70,11 @@ def run_cart_publishing(
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Publish the shop's cart changes as JSON upserts keyed by id; return the topic."""
-    decoded = decode_changes(stream_changes(spark, changes, pace), ["cart_info"])
+    decoded = decode_changes(stream_changes(spark, changes, pace.whole_backlog), ["cart_info"])
     carts = select_changes(decoded, "cart_info", *UPSERTS, DELETE, database=SHOP)
     rows = carts.select("seq", "type", *fields(*_CART_COLUMNS)).where("id IS NOT NULL")
     records = as_upserts(rows, ["id"], list(_CART_COLUMNS), F.col("type") == DELETE, partitions)
-    open_topic(topic).publish(records, checkpoint, pace)
+    open_topic(topic).publish(records, checkpoint, pace, in_order=True)
     return open_topic(topic).read(spark)
 
 
@@ -109,11 +111,23 @@ def run_topic_consumer(
     and ``committed_only``.
     """
     records = open_topic(topic).stream(spark, Subscription(output, start, committed_only), pace)
-    feed = records.where("value IS NOT NULL").selectExpr(
+    records = records.where("value IS NOT NULL")
+    if "seq" in records.columns:
+        return run_to_files(_as_feed(records), output, pace)
+    feed = AppendTable(spark, output)
+
+    def process(batch: MicroBatch) -> None:
+        feed.write(_as_feed(with_arrival_seq(batch.cache(batch.rows), batch.id)), batch.id)
+
+    run_batches(records, output, process, pace)
+    return feed.read()
+
+
+def _as_feed(records: DataFrame) -> DataFrame:
+    return records.selectExpr(
         "seq",
         "current_timestamp() AS arrived_at",
         "partition AS shard",
         "string(key) AS msg_key",
         "string(value) AS body",
     )
-    return run_to_files(feed, output, pace)

@@ -1,6 +1,7 @@
 """The transport results in plain DuckDB SQL, as an independent statement to test against."""
 
-from weirhouse.plans.trade.sql import CHANGES, REGISTER_WINDOW
+from weirhouse.plans.trade.sql import CART_USER_WINDOW, CHANGES, REGISTER_WINDOW
+from weirhouse.plans.traffic import sql as traffic
 
 DATABASE_EXPORT = REGISTER_WINDOW
 
@@ -29,3 +30,35 @@ FROM (SELECT *, CASE WHEN is_upsert THEN data END AS value FROM shop)
 WHERE tbl = 'cart_info' AND id IS NOT NULL AND (is_upsert OR type = 'delete')
 QUALIFY seq = max(seq) OVER (PARTITION BY id)
 """
+
+SERVED_SUMMARIES = f"""
+SELECT summary, stt, edt, vc, ch, ar, is_new, source, keyword, uv_ct, sv_ct, pv_ct, dur_sum, uj_ct,
+       keyword_count, home_uv_ct, good_detail_uv_ct, back_ct, uu_ct, cart_add_uu_ct, register_ct
+FROM (
+    SELECT 'traffic_window' AS summary, * FROM ({traffic.TRAFFIC_WINDOW}) UNION ALL BY NAME
+    SELECT 'keyword_window' AS summary, * FROM ({traffic.KEYWORD_WINDOW}) UNION ALL BY NAME
+    SELECT 'page_uv_window' AS summary, * FROM ({traffic.PAGE_UV_WINDOW}) UNION ALL BY NAME
+    SELECT 'login_window' AS summary, * FROM ({traffic.LOGIN_WINDOW}) UNION ALL BY NAME
+    SELECT 'cart_user_window' AS summary, * FROM ({CART_USER_WINDOW}) UNION ALL BY NAME
+    SELECT 'register_window' AS summary, * FROM ({REGISTER_WINDOW})
+)
+"""
+
+COMMITTED_GROUP_BACKLOG = """
+WITH records AS (
+    SELECT r.*, (
+        SELECT arg_min(m.kind, m.shard_offset) FROM topic_log m
+        WHERE m.shard = r.shard AND m.txn_id = r.txn_id AND m.kind IN ('commit', 'abort')
+    ) AS outcome
+    FROM topic_log r WHERE kind = 'record' AND shard_offset IS NOT NULL
+),
+saved AS (
+    SELECT shard, arg_max(next_offset, seq) AS position FROM topic_positions
+    WHERE group_id = 'warehouse' AND next_offset IS NOT NULL GROUP BY 1
+)
+SELECT shard, shard_offset, seq, msg_key, body
+FROM records LEFT JOIN saved USING (shard)
+WINDOW so_far AS (PARTITION BY shard ORDER BY shard_offset)
+QUALIFY (txn_id IS NULL OR outcome = 'commit') AND (position IS NULL OR shard_offset >= position)
+    AND NOT bool_or(txn_id IS NOT NULL AND outcome IS NULL) OVER so_far
+"""

@@ -1,8 +1,7 @@
 """Message topics, on a Kafka cluster or as a folder of files that stands in for one.
 
 A *record* has a binary ``key`` and ``value``, a ``partition``, and an
-``offset`` that grows within its partition and may have gaps. A consumer also
-gets a ``seq`` that is unique in the topic and ordered within each partition.
+``offset`` that grows within its partition and may have gaps.
 """
 
 from __future__ import annotations
@@ -15,16 +14,20 @@ from urllib.parse import urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirhouse.operators.ordered import Ordered
 from weirhouse.operators.routing import even_bucket
+from weirhouse.operators.running import running_count
+from weirhouse.operators.sizing import reusable
 from weirhouse.operators.totals import max_of, row_count, totals_by
 from weirhouse.storage import SharedPath
+from weirhouse.streaming.arrival import run_in_arrival_order
 from weirhouse.streaming.runner import CATCH_UP, MicroBatch, Pace, run_batches, run_stream
 
 RECORD_COLUMNS = ("key", "value", "partition", "offset")
 STARTS = ("earliest", "latest", "committed")
 
 _RECORD_SCHEMA = "key binary, value binary, partition int, offset bigint"
-_MAX_PARTITIONS = 1 << 16
+_RECORDS_PER_BATCH = 1 << 38
 
 
 @dataclass(frozen=True)
@@ -84,36 +87,39 @@ class KafkaTopic:
     def stream(
         self, spark: SparkSession, subscription: Subscription, pace: Pace = CATCH_UP
     ) -> DataFrame:
-        """The topic's records as they are published, each with its ``seq``."""
+        """The topic's records as they are published, each with its ``timestamp``."""
         subscription.check(spark)
         reader = spark.readStream.format("kafka").options(**self.consumer_options(subscription))
-        seq = F.col("offset") * _MAX_PARTITIONS + F.col("partition")
-        return pace.limit(reader).load().select(*RECORD_COLUMNS, seq.alias("seq"))
+        return pace.limit(reader).load().select(*RECORD_COLUMNS, "timestamp")
 
     def read(self, spark: SparkSession, starts: Mapping[int, int] | None = None) -> DataFrame:
         """All records, or those of the given partitions from the given offsets on."""
         reader = spark.read.format("kafka").options(**self.replay_options(starts))
         return reader.load().select(*RECORD_COLUMNS)
 
-    def publish(self, records: DataFrame, checkpoint: str, pace: Pace = CATCH_UP) -> None:
-        """Send records at least once, as :meth:`outgoing` arranges them."""
+    def publish(
+        self, records: DataFrame, checkpoint: str, pace: Pace = CATCH_UP, in_order: bool = False
+    ) -> None:
+        """Send records at least once, and with ``in_order`` each key's by their offsets."""
 
         def send(batch: MicroBatch) -> None:
-            writer = self.outgoing(batch.rows).write.format("kafka")
+            writer = self.outgoing(batch.rows.drop("seq"), in_order).write.format("kafka")
             writer.option("kafka.bootstrap.servers", self.servers).save()
 
-        run_batches(records, checkpoint, send, pace)
+        run = run_in_arrival_order if in_order else run_batches
+        run(records.withColumn("seq", F.col("offset")), checkpoint, send, pace)
 
-    def outgoing(self, records: DataFrame) -> DataFrame:
-        """Records as the connector takes them. One task sends all of a key, to keep its order.
+    def outgoing(self, records: DataFrame, in_order: bool = True) -> DataFrame:
+        """Records as the connector takes them. Only ``in_order`` makes one task send all of a key.
 
         The broker assigns new offsets. The given one travels in the header
         ``source_offset``, by which a consumer can recognise a repeat.
         """
         header = "named_struct('key', 'source_offset', 'value', binary(string(offset)))"
         addressed = {"topic": F.lit(self.name), "headers": F.array(F.expr(header))}
-        ordered = records.repartition("key").sortWithinPartitions("offset")
-        return ordered.withColumns(addressed).drop("offset")
+        if in_order:
+            records = records.repartition("key").sortWithinPartitions("offset")
+        return records.withColumns(addressed).drop("offset")
 
 
 @dataclass(frozen=True)
@@ -140,8 +146,10 @@ class FileTopic:
         records = spark.read.schema(_RECORD_SCHEMA).parquet(self.path).select(*RECORD_COLUMNS)
         return records if starts is None else records.where(from_offsets(starts))
 
-    def publish(self, records: DataFrame, checkpoint: str, pace: Pace = CATCH_UP) -> None:
-        """Append records exactly once."""
+    def publish(
+        self, records: DataFrame, checkpoint: str, pace: Pace = CATCH_UP, in_order: bool = False
+    ) -> None:
+        """Append records exactly once. They keep their offsets, and so are always ``in_order``."""
         writer = records.select(*RECORD_COLUMNS).writeStream.format("parquet")
         run_stream(writer.option("path", self.path).partitionBy("partition"), checkpoint, pace)
 
@@ -172,6 +180,17 @@ def from_offsets(
     return wanted
 
 
+def with_arrival_seq(records: DataFrame, batch_id: int) -> DataFrame:
+    """Number a batch of timestamped records with a ``seq`` that rises across partitions too.
+
+    Records follow the times at which they were published, except that none
+    overtakes an earlier one of its partition, nor one of an earlier batch.
+    """
+    steady = Ordered.of(records, ["partition"], ["offset"]).running(_time=max_of("timestamp")).rows
+    numbered = running_count(reusable(steady), [], ["_time", "partition", "offset"], "seq")
+    return numbered.withColumn("seq", F.col("seq") + batch_id * _RECORDS_PER_BATCH).drop("_time")
+
+
 def as_records(rows: DataFrame, key: Column, value: Column, partition: Column) -> DataFrame:
     """Records with UTF-8 keys and values, in the order of the rows' ``seq``."""
     return rows.select(
