@@ -98,6 +98,7 @@ def test_furniture_and_odd_pages(spark):
         ("http://d.example/", "<div>" * 5_000 + "deep", "deep"),
         ("http://e.example/", "<nav>Menu</nav><footer>End</footer>", ""),
         ("not a url", '<article><p>Cut off <a href="x', "Cut off"),
+        ("http://f.example/", "<p>&#" + "9" * 5_000 + ";", "\ufffd"),
         (None, "bare text", "bare text"),
         (None, None, ""),
         ("", "", ""),

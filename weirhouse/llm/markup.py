@@ -26,6 +26,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Beyond every character, and possibly too long for Python to read as a number.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _NAME = re.compile(r"[a-z][a-z_-]*")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
@@ -100,7 +102,7 @@ class _PageBuilder:
 
     def add_text(self, text: str) -> None:
         if self.control is None:
-            self.pieces.append(html.unescape(text))
+            self.pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)))
             if self.in_link:
                 self.link_size += len(self.pieces[-1].strip())
 

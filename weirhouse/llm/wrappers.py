@@ -127,7 +127,7 @@ def fold_repeats(parts: list[Pattern]) -> list[Pattern]:
         for start in range(len(labels) - 2 * length + 1)
         if labels[start : start + length] == labels[start + length : start + 2 * length]
     }
-    return _grouped(folded, squares)
+    return _fold_neighbours(_grouped(folded, squares))
 
 
 def _fold_neighbours(parts: list[Pattern]) -> list[Pattern]:
@@ -153,7 +153,7 @@ def _grouped(parts: list[Pattern], groups: set[tuple[str, ...]]) -> list[Pattern
         else:
             grouped.append(parts[start])
         start += len(found) or 1
-    return _fold_neighbours(grouped)
+    return grouped
 
 
 def align(first: Pattern, second: Pattern) -> Iterator[tuple[Pattern | None, Pattern | None]]:
