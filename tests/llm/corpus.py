@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ ODD_TEXTS = [
     "x" * 30_000,
 ]
 
+_FRAGMENTS = st.sampled_from([*"aab !.,'s\n1é́", "<|endoftext|>", "ll", "the"])
+TEXTS = st.lists(st.one_of(_FRAGMENTS, _FRAGMENTS, st.text(max_size=3))).map("".join)
+
 
 def prose(seed: int, words: int, alphabet: str = "etaoinshrdlu", line: int = 12) -> str:
     """Random words from a vocabulary that depends only on the alphabet."""

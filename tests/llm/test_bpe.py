@@ -7,15 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import DOCUMENTS, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, TEXTS, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 from weirhouse.llm import tokenizer_files
 from weirhouse.llm.bpe import BpeCodec, decode, encode, round_trip
 from weirhouse.llm.tokenizer_files import read_tokenizer
 
-FRAGMENTS = st.sampled_from([*"aab !.'s\n1é́", "<|endoftext|>", "ll", "the"])
-TEXTS = st.lists(st.one_of(FRAGMENTS, FRAGMENTS, st.text(max_size=3))).map("".join)
-
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def both(request):

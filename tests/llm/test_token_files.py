@@ -1,14 +1,15 @@
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import DOCUMENTS, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, TEXTS, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame
 from weirhouse.llm.grammar import Grammar, compress
 from weirhouse.llm.token_files import read_token_files, write_token_files
-from weirhouse.llm.tokenizer_files import read_tokenizer
+from weirhouse.llm.tokenizer_files import library_encoder, read_tokenizer
 
 PHRASES = st.lists(st.tuples(st.lists(st.integers(0, 4), max_size=5), st.integers(1, 20)))
 
@@ -45,6 +46,16 @@ def test_files_hold_what_the_library_makes_of_whole_texts(spark, tmp_path, name)
     assert_rows(read_token_files(spark, path, between=(-5, 120)), some)
 
 
+@settings(deadline=None, max_examples=30)
+@given(st.lists(TEXTS, min_size=10, max_size=30))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
+    description = read_tokenizer("word_bpe_49k.json")
+    encoded = library_encoder(description).encode(pa.array(texts))
+    found = [ids.tolist() for some in encoded for ids in some]
+    whole = Tokenizer.from_str(description).encode_batch(texts, add_special_tokens=False)
+    assert found == [encoding.ids for encoding in whole]
+
+
 def test_an_empty_table_gives_empty_files(spark, tmp_path):
     path, tokenizer = str(tmp_path / "tokens"), read_tokenizer("word_bpe_49k.json")
     write_token_files(frame(spark, DOCUMENTS, []), path, tokenizer, end_id=1)

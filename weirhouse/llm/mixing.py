@@ -59,6 +59,10 @@ class Recipe:
     max_epochs: float = 1.0
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not self.levels or min(self.tokens or 0, self.share, self.max_epochs) < 0:
+            raise ValueError("a recipe needs a level, and a budget and epochs of at least 0")
+
 
 def word_tokens(text: Column | str) -> Column:
     """A cheap token count: the words between white space, and one for the document's end."""
