@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import portions
-from weirhouse.operators.sizing import SortedLiteral, sample_of
+from weirhouse.operators.sizing import SortedLiteral, sample_of, task_count
 
 # Bounds the cut points of an id order, and so every table that has one row per range.
 MAX_RANGES = 32_768
 
 _SAMPLES_PER_RANGE = 64
+_PIECES_PER_TASK = 4
 _PORTION_BYTES = 1 << 18
 
 
@@ -67,6 +68,25 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def running_by_draw(
+    rows: DataFrame, keys: Sequence[str], value: Column | str, ranks: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``end``: each key's sum of ``value`` so far, in the order of ``ranks`` and ``draw``.
+
+    Keys and ranks are not null, and ``draw`` is a 64-bit hash. Its leading bits cut
+    even the hottest key into equal pieces without any sampling, and only the
+    pieces' totals are added up in one place. The rows are read twice.
+    """
+    bits = (_PIECES_PER_TASK * task_count(rows.sparkSession) - 1).bit_length()
+    cut, piece = rows.withColumn("piece", F.shiftright("draw", 64 - bits)), [*keys, *ranks, "piece"]
+    totals = cut.groupBy(*piece).agg(F.sum(value).alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy(*keys).orderBy(*ranks, "piece"))
+    starts = totals.select(*piece, (earlier - F.col("total")).alias("start"))
+    so_far = Window.partitionBy(*piece).orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("start") + F.sum(value).over(so_far)
+    return cut.join(starts, piece).select(*rows.columns, end.alias("end"))
+
+
 def id_cuts(rows: DataFrame, id_column: str, ranges: int) -> SortedLiteral:
     """Ids that cut the rows into about ``ranges`` ranges of equally many. Reads only the ids."""
     ids = rows.select(F.col(id_column).alias("id")).dropna()

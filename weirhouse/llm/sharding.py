@@ -19,10 +19,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.rows import packed, unpacked
+from weirhouse.llm.rows import packed, running_by_draw, unpacked
 from weirhouse.operators.joins import lookup_join
-from weirhouse.operators.ordered import Ordered
-from weirhouse.operators.totals import row_count, sum_of
 from weirhouse.storage import materialize, materialize_measured
 
 # Bounds the table of quotas, which has an entry for each pair of shards.
@@ -49,7 +47,7 @@ def assign_shards(
     slack: float = 0.02,
     max_passes: int = 12,
 ) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there, both gapless from 0, slots in id order.
+    """Add each row's ``shard`` and its ``slot`` there, gapless from 0 in a shuffled order.
 
     ``links`` has two columns of ids. To cut fewer links, a shard may grow ``slack``
     above the mean size, give or take a few documents. A linked group that is
@@ -76,27 +74,27 @@ def assign_shards(
 
     placed = materialize(_pour(nodes, [linked["total"] / shards] * shards))
     capacity = seen["total"] / shards * (1 + slack)
+    loads = _loads(placed, shards)
     for _ in range(max_passes):
-        moves = _granted(_requests(placed, edges), _loads(placed, shards), capacity)
-        if moves.isEmpty():
+        if (moves := _moves(placed, edges, [capacity - load for load in loads])) is None:
             break
         moved = placed.join(moves.select("node", "target"), "node", "left")
         shard = F.coalesce("target", "shard").alias("shard")
         placed = materialize(moved.select("node", "size", "degree", shard))
+        loads = _loads(placed, shards)
 
     located = materialize(lookup_join(docs, placed.select("node", "shard"), ["node"], "left"))
-    rooms = _rooms_to_level(_loads(placed, shards), seen["total"] - linked["total"])
-    filled = _pour(located.where("shard IS NULL").drop("shard"), rooms)
-    everyone = materialize(located.where("shard IS NOT NULL").unionByName(filled))
-    in_order = Ordered.of(_with_draw(everyone), ["shard"], ["node", "draw"])
-    numbered = in_order.running(slot=row_count()).rows
-    return unpacked(numbered.withColumn("slot", F.col("slot") - 1), "shard", "slot")
+    rooms = _rooms_to_level(loads, seen["total"] - linked["total"])
+    filled = materialize(_pour(located.where("shard IS NULL").drop("shard"), rooms))
+    everyone = located.where("shard IS NOT NULL").unionByName(filled)
+    numbered = running_by_draw(_with_draw(everyone, "slot"), ["shard"], F.lit(1))
+    return unpacked(numbered.withColumn("slot", F.col("end") - 1), "shard", "slot")
 
 
-def _with_draw(rows: DataFrame) -> DataFrame:
-    """Add a number that stands for the row in a shuffled but repeatable order."""
+def _with_draw(rows: DataFrame, purpose: str) -> DataFrame:
+    """Add each row's place in a repeatable order, which is shuffled anew for each purpose."""
     name = F.coalesce(F.col("node").cast("string"), F.struct("*").cast("string"))
-    return rows.withColumn("draw", F.xxhash64(name))
+    return rows.withColumn("draw", F.xxhash64(F.lit(purpose), name))
 
 
 def _literal(numbers: Sequence[float]) -> Column:
@@ -105,7 +103,7 @@ def _literal(numbers: Sequence[float]) -> Column:
 
 def _pour(rows: DataFrame, rooms: Sequence[float]) -> DataFrame:
     """Lay the rows end to end in hash order, and give each the shard that its middle is in."""
-    laid = Ordered.of(_with_draw(rows), [], ["draw"]).running(end=sum_of("size")).rows
+    laid = running_by_draw(_with_draw(rows, "shard"), [], "size")
     middle = F.col("end") - F.col("size") / 2
     passed = F.filter(_literal([*accumulate(rooms[:-1])]), lambda border: border <= middle)
     return laid.select(*rows.columns, F.size(passed).alias("shard"))
@@ -122,7 +120,17 @@ def _rooms_to_level(loads: Sequence[int], spare: int) -> list[float]:
     return [max(level - load, 0) for load in loads]
 
 
-def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
+def _moves(placed: DataFrame, edges: DataFrame, rooms: Sequence[float]) -> DataFrame | None:
+    """The nodes that move in one pass, each with its ``target``; ``None`` if none does."""
+    wishes = materialize(_wishes(placed, edges))
+    if wishes.isEmpty():
+        return None
+    requests = materialize(wishes.join(_yielding(wishes, edges), "node", "left_anti"))
+    granted = _granted(requests, rooms)
+    return None if granted.isEmpty() else granted
+
+
+def _wishes(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Nodes with the ``target`` shard of most of their neighbours, and the links they ``gain``."""
     others = placed.selectExpr("node AS other", "shard AS target", "degree AS crowd")
     around = lookup_join(edges, others, ["other"]).groupBy("node", "target")
@@ -133,10 +141,7 @@ def _requests(placed: DataFrame, edges: DataFrame) -> DataFrame:
         (F.max("count") - at_home).alias("gain"),
         F.max("crowd").alias("crowd"),
     )
-    wishes = materialize(best.where("gain > 0"))
-    if wishes.isEmpty():
-        return wishes
-    return materialize(wishes.join(_yielding(wishes, edges), "node", "left_anti"))
+    return best.where("gain > 0")
 
 
 def _yielding(wishes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -151,22 +156,24 @@ def _yielding(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     return crossing.where(outranked).select("node").distinct()
 
 
-def _granted(requests: DataFrame, loads: Sequence[int], capacity: float) -> DataFrame:
+def _granted(requests: DataFrame, rooms: Sequence[float]) -> DataFrame:
     """For each pair of shards, the requests with most gain that fit its quota.
 
     At equal gain small groups go first, since a huge one will be cut in any case.
     """
     totals = requests.groupBy("shard", "target").sum("size").collect()
     demands = {(source, target): size for source, target, size in totals}
-    quotas = _quotas(demands, [capacity - load for load in loads])
+    quotas = _quotas(demands, rooms)
     if all(quotas[route] >= size for route, size in demands.items()):
         return requests
-    shards = range(len(loads))
+    shards = range(len(rooms))
     table = _literal([quotas.get((source, target), 0) for source in shards for target in shards])
-    ranked = _with_draw(requests).withColumn("rank", -F.col("gain"))
-    queue = Ordered.of(ranked, ["shard", "target"], ["rank", "crowd", "draw"])
-    quota = table[F.col("shard") * len(loads) + F.col("target")]
-    return materialize(queue.running(end=sum_of("size")).rows.where(F.col("end") <= quota))
+    # Ranked by order of magnitude, so that there are few ranks however large the numbers.
+    ranks = {"gain": -F.ceil(2 * F.log2("gain")), "crowd": F.ceil(F.log2("crowd"))}
+    ranked = _with_draw(requests, "move").withColumns(ranks)
+    queue = running_by_draw(ranked, ["shard", "target"], "size", [*ranks])
+    quota = table[F.col("shard") * len(rooms) + F.col("target")]
+    return materialize(queue.where(F.col("end") <= quota))
 
 
 def _quotas(
