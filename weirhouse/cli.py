@@ -50,6 +50,7 @@ _HELP = {
     "data_dir": "folder that holds the input tables as NAME.parquet",
     "logs": "the click log feed",
     "changes": "the database change feed",
+    "routes": "the feed of changes to the dimension routing rules",
     "readings": "the feed of sensor readings",
     "dictionary": "the table of codes or keywords; read anew for every micro-batch",
     "output": "this job's own folder, for its tables and its checkpoint",
@@ -61,6 +62,7 @@ _HELP = {
     "max_files": "input files per micro-batch",
     "max_bytes": "input bytes per micro-batch",
     "max_records": "Kafka records per micro-batch",
+    "accept_stragglers": "take a record that lands after later ones as arriving now; do not stop",
     "read_only": "take in nothing, and show the stored result",
 }
 

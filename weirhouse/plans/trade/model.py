@@ -85,7 +85,7 @@ def stream_changes(spark: SparkSession, changes: str, pace: Pace) -> DataFrame:
     return DB_CHANGES.stream(spark, changes, pace).select("seq", "body")
 
 
-def run_on_changes(
+def follow_changes(
     spark: SparkSession,
     changes: str,
     output: str,

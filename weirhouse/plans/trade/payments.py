@@ -13,8 +13,8 @@ from weirhouse.plans.trade.model import (
     PAYMENT_SETTLED,
     PAYMENT_WAIT_SECONDS,
     fields,
+    follow_changes,
     is_insert,
-    run_on_changes,
     stream_changes,
     with_code_name,
 )
@@ -197,7 +197,7 @@ def run_unpaid_order_alerts(
         kinds = "is_order", "is_payment"
         watch.advance(*(marked.where(kind).drop(*kinds) for kind in kinds), reached, batch.id)
 
-    run_on_changes(spark, changes, output, process, pace)
+    follow_changes(spark, changes, output, process, pace)
     return watch.unmatched.read().selectExpr("seq AS order_seq", "order_id", "ts AS order_ts")
 
 

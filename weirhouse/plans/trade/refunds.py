@@ -181,7 +181,7 @@ class RefundSummary:
         )
         self._refunds = HistoryTable(spark, f"{output}/refunds")
         # How each refunded product was classified when its refunds were last counted.
-        self._counted_as = KeyedTable(spark, f"{output}/counted_as", ["sku_id"], ids=["sku_id"])
+        self._counted_as = KeyedTable(spark, f"{output}/counted_as", ["sku_id"])
 
     def advance(self, requests: DataFrame, catalogue: DataFrame, batch_id: int) -> None:
         """Store a batch's refund requests, and recount what they and the ``catalogue`` affect."""
@@ -194,11 +194,11 @@ class RefundSummary:
         if known is None:
             self._counted_as.upsert(current, batch_id)
         else:
-            outdated = reusable(known.exceptAll(current))
-            changed = self._counted_as.upsert(current.exceptAll(known), batch_id, delete=outdated)
+            self._counted_as.upsert(current.exceptAll(known), batch_id)
+            outdated = materialize(known.exceptAll(current))
             earlier = self._refunds.before(batch_id)
-            reclassified = matching(union_all(changed, outdated), ["sku_id"])(earlier)
-            same_group = matching(materialize(union_all(refunds, reclassified)), ["stt", "user_id"])
+            reclassified = None if outdated.isEmpty() else matching(outdated, ["sku_id"])(earlier)
+            same_group = matching(reusable(union_all(refunds, reclassified)), ["stt", "user_id"])
             refunds = union_all(refunds, reusable(same_group(earlier)))
             stale = self.table.before(batch_id, same_group)
         counts = summarize(

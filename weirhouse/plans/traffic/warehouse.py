@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.plans.summary import WINDOW_SECONDS, SummaryTable, narrowed
-from weirhouse.plans.traffic.logs import VisitorRegistry, run_on_logs
+from weirhouse.plans.traffic.logs import VisitorRegistry, follow_logs
 from weirhouse.plans.traffic.summaries import (
     KEYWORDS,
     LOGINS,
@@ -80,7 +80,7 @@ def run_traffic_warehouse(
             lambda: logins.advance(views, batch),
         )
 
-    run_on_logs(spark, logs, output, process, pace)
+    follow_logs(spark, logs, output, process, pace)
     return report_traffic_days(spark, output)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from weirhouse.operators.joins import with_keys, without_keys
 from weirhouse.operators.routing import union_all
-from weirhouse.operators.sizing import input_bytes, is_small
+from weirhouse.operators.sizing import input_bytes, is_small, reusable
 from weirhouse.operators.totals import (
     Total,
     earliest_per_key,
@@ -293,8 +293,16 @@ class FirstSeenTable(MergeTable):
 
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store and return the row with the lowest ``seq`` of each key not seen before."""
-        firsts = earliest_per_key(rows, self.keys, "seq")
+        return self._admit(rows, self.before(batch_id, matching(rows, self.keys)), batch_id)
+
+    def firsts_of(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Admit rows, and return the first row of each of their keys, whether new or not."""
         seen = self.before(batch_id, matching(rows, self.keys))
+        seen = None if seen is None else reusable(seen)
+        return union_all(seen, self._admit(rows, seen, batch_id))
+
+    def _admit(self, rows: DataFrame, seen: DataFrame | None, batch_id: int) -> DataFrame:
+        firsts = earliest_per_key(rows, self.keys, "seq")
         if seen is not None:
             firsts = without_keys(firsts, seen, self.keys)
         return self.write(firsts, batch_id)
