@@ -1,8 +1,8 @@
 """Re-Pair: a sequence of ids as a grammar in which frequent pairs became rules.
 
 See Larsson and Moffat, "Off-Line Dictionary-Based Compression" (2000). The
-original replaces one pair at a time. Here each pass replaces the most frequent
-few thousand together, and where two overlap the more frequent one wins.
+original replaces one pair at a time. Here each pass replaces thousands of the most
+frequent together, and where two overlap the more frequent one wins.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from weirhouse.llm.arrays import offsets_of
 
 # A rule takes about the room of this many symbols, so rarer pairs are not worth one.
 _LEAST_USES = 4
-_PAIRS_PER_PASS = 8_000
-_MAX_PASSES = 64
+_PAIRS_PER_PASS = 16_000
+# A pass costs the same however little it finds, so they end with one that saves less than this.
+_LEAST_SAVING = 0.02
 _SLOT_BITS = 19
 _NOT_CHOSEN = 0x7FFF
 
@@ -70,7 +71,7 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs until none is left, or symbols would outgrow their width."""
+    """Replace frequent pairs while that pays, and until symbols would outgrow their width."""
     is_used = np.bincount(ids) > 0
     alphabet = np.flatnonzero(is_used).astype(np.uint32)
     symbol = np.dtype("<u2" if len(alphabet) <= 2**15 else "<u4")
@@ -78,9 +79,8 @@ def compress(ids: np.ndarray) -> Grammar:
     # A pair is its two symbols read as one number of twice the width.
     pairs = np.empty(0, f"<u{2 * symbol.itemsize}")
     lengths = np.ones(len(alphabet), np.uint32)
-    for _ in range(_MAX_PASSES):
-        if len(sequence) <= _LEAST_USES or len(lengths) > np.iinfo(symbol).max:
-            break
+    pays = True
+    while pays and len(sequence) > _LEAST_USES and len(lengths) <= np.iinfo(symbol).max:
         neighbours = np.ndarray(len(sequence) - 1, pairs.dtype, sequence, 0, sequence.strides)
         chosen = _most_frequent(neighbours)
         starts, ranks = _occurrences(neighbours, chosen)
@@ -96,9 +96,7 @@ def compress(ids: np.ndarray) -> Grammar:
         lengths = np.append(lengths, lengths[halves[0::2]] + lengths[halves[1::2]])
 
         shorter = _replaced(sequence, starts, names.take(ranks))
-        if len(shorter) == len(sequence):
-            break
-        sequence = shorter
+        sequence, pays = shorter, len(shorter) < (1 - _LEAST_SAVING) * len(sequence)
     return Grammar(alphabet, pairs.view(symbol).reshape(-1, 2), lengths, sequence)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -18,7 +19,7 @@ from weirhouse.llm.rows import in_portions
 # Token ids in a binary column are little-endian unsigned 32-bit integers, end to end.
 TOKEN_ID = np.dtype("<u4")
 
-# Split patterns that neither match white space nor look across it.
+# Split patterns that neither match white space nor look across it, and part letters from marks.
 _WORDWISE_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 # Normalisers under which what happens to a word does not depend on its neighbours.
 _WORDWISE_NORMALIZERS = [
@@ -31,7 +32,8 @@ _WORDWISE_NORMALIZERS = [
 _SPLIT_BYTES = 12_000_000
 _MEMO_BYTES = 96_000_000
 _WORDS_AT_ONCE = 50_000
-_BYTES_PER_CALL = 20_000
+_BYTES_PER_CALL = 100_000
+_WORDS_PER_LINE = 32
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -51,7 +53,7 @@ def is_wordwise(description: dict) -> bool:
         all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
         and first.get("pattern", {}).get("Regex") in _WORDWISE_PATTERNS
         and (first["behavior"], first["invert"]) == ("Removed", True)
-        and all([t["content"]] == t["content"].split() for t in description["added_tokens"])
+        and not any(re.search(r"[\s.,]", token["content"]) for token in description["added_tokens"])
     )
 
 
@@ -82,7 +84,7 @@ class TextEncoder:
             self._forget()
         words, offsets = texts, np.arange(len(texts) + 1)
         if self._wordwise:
-            split = pc.ascii_split_whitespace(texts)
+            split = pc.ascii_split_whitespace(_with_marks_apart(texts))
             words, offsets = split.values, split.offsets.to_numpy()
         # Words are numbered as they first appear, so the known ones keep their numbers.
         numbered = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
@@ -92,6 +94,18 @@ class TextEncoder:
         return Ragged(numbered.indices.to_numpy(), offsets)
 
 
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """A space before each full stop and comma that follows a to z, for fewer distinct words."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
+    content = Ragged(np.frombuffer(texts.buffers()[2] or b"", np.uint8), offsets)[0 : len(texts)]
+    before, after = content.values[:-1], content.values[1:]
+    is_mark = (after == ord(".")) | (after == ord(","))
+    marks = np.flatnonzero(is_mark & (before >= ord("a")) & (before <= ord("z"))) + 1
+    spaced = np.insert(content.values, marks, ord(" "))
+    shifted = content.offsets + marks.searchsorted(content.offsets)
+    return Ragged(spaced, shifted).to_binary().view(pa.string())
+
+
 def library_encoder(tokenizer_json: str) -> TextEncoder:
     """Encodes with the ``tokenizers`` library: no special tokens added, no cutting or padding."""
     # Spark already runs one task per core.
@@ -99,13 +113,31 @@ def library_encoder(tokenizer_json: str) -> TextEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    description = json.loads(tokenizer_json)
+    wordwise, suffix = is_wordwise(description), description["model"].get("end_of_word_suffix")
+    ids_by_token = tokenizer.get_vocab()
+    ends_word = np.zeros(max(ids_by_token.values()) + 1, bool)
+    if wordwise and suffix:
+        ends_word[[n for token, n in ids_by_token.items() if token.endswith(suffix)]] = True
+
+    def one_by_one(texts: list[str]) -> Ragged:
+        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return Ragged.of([encoding.ids for encoding in encodings], TOKEN_ID)
+
+    def in_lines(words: list[str]) -> Ragged:
+        """Lines cost the library less. Each word has an end, so as many ends mean one for each."""
+        starts = range(0, len(words), _WORDS_PER_LINE)
+        ids = one_by_one([" ".join(words[at : at + _WORDS_PER_LINE]) for at in starts]).values
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else one_by_one(words)
 
     def encode_some(words: pa.Array) -> Ragged:
-        listed = words.to_numpy(zero_copy_only=False).tolist()
-        encodings = tokenizer.encode_batch_fast(listed, add_special_tokens=False)
-        return Ragged.of([encoding.ids for encoding in encodings], TOKEN_ID)
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & ends_word.any()
+        listed = words.to_numpy(zero_copy_only=False)
+        parts = one_by_one(listed[~is_plain].tolist()), in_lines(listed[is_plain].tolist())
+        return Ragged.stack(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def encode_words(words: pa.Array) -> Ragged:
         return Ragged.stack([encode_some(*w) for w in in_portions(words, limit=_BYTES_PER_CALL)])
 
-    return TextEncoder(encode_words, is_wordwise(json.loads(tokenizer_json)))
+    return TextEncoder(encode_words, wordwise)
