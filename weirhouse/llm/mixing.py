@@ -19,10 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.llm.rows import packed, unpacked
+from weirhouse.llm.rows import packed, running_by_draw, unpacked
 from weirhouse.operators.joins import lookup_join
-from weirhouse.operators.ordered import Ordered
-from weirhouse.operators.totals import sum_of
 from weirhouse.storage import materialize, materialize_measured
 
 
@@ -151,7 +149,6 @@ def _stops(sized: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     """Each leaf's ``whole_epochs``, and the draw of the document that meets its budget."""
     plans = budgets.selectExpr("path", "int(budget div stock) whole_epochs", "budget % stock rest")
     drawn = lookup_join(sized, plans.where("rest > 0"), ["path"])
-    drawn = materialize(drawn.select("path", "tokens", "rest", _last_draw(seed).alias("draw")))
-    laid = Ordered.of(drawn, ["path"], ["draw"]).running(end=sum_of("tokens")).rows
+    laid = running_by_draw(drawn.withColumn("draw", _last_draw(seed)), ["path"], "tokens")
     stops = laid.where("end - tokens < rest").groupBy("path").agg(F.max("draw").alias("stop"))
     return materialize(plans.join(stops, "path", "left").drop("rest"))
