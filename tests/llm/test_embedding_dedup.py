@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import least_reachable, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame
 from weirhouse.llm.embedding_dedup import Quantised, embedding_groups
+from weirhouse.llm.queries import embedding_near_duplicates, load_table
+from weirhouse.llm.sql import EMBEDDING_NEAR_DUPLICATES
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -62,5 +64,18 @@ def test_odd_vectors_and_cosines_closer_to_the_threshold_than_codes_can_tell(spa
     assert_rows(embedding_groups(with_clashing_columns(frame(spark, VECTORS, rows))), expected)
 
 
+def test_the_query_matches_its_sql_on_a_table_with_noisy_copies(spark, data_dir, tmp_path):
+    stored = load_table(spark, data_dir, "embeddings").select("embedding").dropna().toPandas()
+    vectors = np.stack(stored.embedding)
+    noisy = np.repeat(vectors[:40], 6, axis=0)
+    noisy += np.random.default_rng(3).normal(0, 0.3 * vectors.std(), noisy.shape)
+    rows = enumerate(np.vstack([vectors, noisy]).tolist())
+    table = frame(spark, "vec_id bigint, embedding array<float>", rows)
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = embedding_near_duplicates(spark, str(tmp_path))
+    assert_matches_sql(found, EMBEDDING_NEAR_DUPLICATES, tmp_path)
+    assert 100 < found.where("NOT kept").count() < len(noisy)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert embedding_groups(frame(spark, VECTORS, [])).collect() == []

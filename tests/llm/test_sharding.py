@@ -1,12 +1,13 @@
 import random
 import zlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 from weirhouse.llm.queries import balanced_shards
-from weirhouse.llm.sharding import assign_shards
+from weirhouse.llm.sharding import assign_shards, write_shards
 
 SIZED = "doc_id bigint, size bigint"
 LINKS = "first bigint, second bigint"
@@ -56,3 +57,11 @@ def test_empty_tables_odd_sizes_and_odd_links(spark, rows):
     found = assign_shards(with_clashing_columns(frame(spark, SIZED, rows)), links, 3)
     assert_rows(found.select("doc_id", "size"), rows)
     assert_gapless(found.toPandas())
+
+
+def test_a_shards_files_hold_its_rows_in_slot_order(spark, tmp_path):
+    rows = [(n % 2, n // 2) for n in random.Random(2).sample(range(400), 400)]
+    write_shards(frame(spark, "shard int, slot bigint", rows), f"{tmp_path}/shards")
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+    assert slots == list(range(200))

@@ -30,10 +30,10 @@ SHARDS = 8
 
 # The target mix. Sources that no domain lists are web text, and a language's sources weigh alike.
 SOURCES_OF_DOMAIN = {
-    "reference": ("src10", "src11", "src12", "src13", "src14"),
+    "papers": ("src10", "src11", "src12", "src13", "src14"),
     "books": ("src15", "src16", "src17", "src18", "src19"),
 }
-DOMAIN_WEIGHTS = {"web": 0.55, "reference": 0.30, "books": 0.15}
+DOMAIN_WEIGHTS = {"web": 0.55, "papers": 0.30, "books": 0.15}
 LANGUAGE_WEIGHTS = {"en": 0.46, "de": 0.18, "fr": 0.18, "es": 0.18}
 OTHER_LANGUAGE_WEIGHT = 0.05
 

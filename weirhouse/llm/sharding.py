@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.llm.rows import packed, running_by_draw, unpacked
 from weirhouse.operators.joins import lookup_join
-from weirhouse.storage import materialize, materialize_measured
+from weirhouse.storage import materialize, materialize_measured, publish
 
 # Bounds the table of quotas, which has an entry for each pair of shards.
 MAX_SHARDS = 1_024
@@ -91,6 +91,15 @@ def assign_shards(
     return unpacked(numbered.withColumn("slot", F.col("end") - 1), "shard", "slot")
 
 
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Store rows from :func:`assign_shards` in a new folder, with a subfolder for each shard.
+
+    A shard is written by many tasks. Its files, read by name, have its rows by slot.
+    """
+    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    publish(in_order, path, ["shard"])
+
+
 def _with_draw(rows: DataFrame, purpose: str) -> DataFrame:
     """Add each row's place in a repeatable order, which is shuffled anew for each purpose."""
     name = F.coalesce(F.col("node").cast("string"), F.struct("*").cast("string"))
