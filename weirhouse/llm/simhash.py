@@ -157,7 +157,7 @@ def fingerprint_groups(
             break
         rows = materialize(rows.join(crowded, "bucket", "left_semi"))
 
-    buckets = union_all(*settled).repartition(tasks, "bits", "bucket").groupBy("bits", "bucket")
+    buckets = union_all(*settled).repartition(tasks, "bucket").groupBy("bits", "bucket")
     members = buckets.agg(F.collect_list("fingerprint").alias("members"))
     links = members.mapInArrow(partial(_link_buckets, max_distance), "first bigint, second bigint")
     return connected_components(links).withColumnRenamed("node", "fingerprint")
