@@ -180,3 +180,10 @@ def test_a_lookup_by_id_reads_no_more_as_the_history_grows(spark, tmp_path, as_i
         rows = ids(batch_id * 20_000, (batch_id + 1) * 20_000)
         history.write(with_id_numbers(rows, "order_id"), batch_id)
     assert rows_read(32) <= 1.2 * rows_read(8) < 25_000
+
+
+def test_state_without_an_order_is_filtered_before_it_is_shuffled(spark, as_if_large):
+    devices = spark.range(50_000).selectExpr("IF(id = 0, NULL, md5(string(id))) AS mid", "id")
+    wanted = devices.where("id % 10 = 0")
+    assert_rows(matching(wanted, ["mid"])(materialize(devices)), wanted)
+    assert 5_000 <= tables._likely_among(devices, wanted.select("mid")).count() < 5_100
