@@ -9,7 +9,7 @@ An ordinary record is parsed once. Only those with something odd are parsed agai
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +63,7 @@ def with_json_object(
     first, value, last = (F.get(result["all"], place) for place in range(3))
     is_sealed = (F.size(result["all"]) == 3) & (first["_seal"] == seal) & (last["_seal"] == seal)
     only = parsed.withColumn(name, computed_once(F.when(is_whole & is_sealed, value)))
-    mended = _with_containers_mended(result, text, StructType.fromDDL(fields), raw)
+    mended = _with_containers_mended(name, text, fields, raw)
     return only.withColumn(name, computed_once(F.coalesce(mended, result.dropFields("_seal"))))
 
 
@@ -91,41 +91,47 @@ def _as_variants(schema: StructType) -> str:
     return f"struct<{', '.join(f'`{name}` {kind}' for name, kind in zip(schema.names, kinds))}>"
 
 
-def _with_containers_mended(
-    decoded: Column, text: Column, schema: StructType, raw: Sequence[str]
-) -> Column:
+def _with_containers_mended(name: str, text: Column, fields: str, raw: Sequence[str]) -> Column:
     """Null the text fields that hold an object or list, and keep the numbers of those in maps.
 
     Null for the usual record, in which no text begins like an object or list.
     """
-    kinds = F.from_json(text, _as_variants(schema))
+    schema = StructType.fromDDL(fields)
     # Numbers pass the parser as strings that begin with a mark which the text cannot contain.
     mark = F.md5(text)
     marked = F.regexp_replace(text, _UP_TO_INEXACT, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
-    number = F.concat(F.lit('"?'), mark, F.lit('([^"]*+)"?'))
-
-    def mend(own: Column, kind: Column, exact: Column, wanted: DataType) -> Column:
-        if isinstance(wanted, StructType):
-            parts = {n: mend(own[n], kind[n], exact[n], wanted[n].dataType) for n in wanted.names}
-            parts.update({name: own[name] for name in raw if name in parts})
-            return F.when(own.isNotNull(), F.struct(*(c.alias(name) for name, c in parts.items())))
-        if wanted == StringType():
-            return F.when(~own.rlike(r"^[{\[]") | (F.schema_of_variant(kind) == "STRING"), own)
-        if wanted == _TEXT_MAP:
-            return F.transform_values(exact, lambda _, value: F.regexp_replace(value, number, "$1"))
+    readings = F.struct(
+        F.from_json(text, _as_variants(schema)).alias("kinds"),
+        F.from_json(marked, fields).alias("exact"),
+        F.concat(F.lit('"?'), mark, F.lit('([^"]*+)"?')).alias("number"),
+    )
+
+    def mended(path: str, kind: DataType) -> str:
+        own = f"`{name}`{path}"
+        if isinstance(kind, StructType):
+            parts = (f"'{f}', {mended(*inner)}" for f, *inner in _parts(path, kind, raw))
+            return f"IF({own} IS NULL, NULL, named_struct({', '.join(parts)}))"
+        if kind == StringType():
+            is_text = f"schema_of_variant(_again.kinds{path}) = 'STRING'"
+            return f"IF(left({own}, 1) NOT IN ('{{', '[') OR {is_text}, {own}, NULL)"
+        if kind == _TEXT_MAP:
+            unmarked = "(key, value) -> regexp_replace(value, _again.number, '$1')"
+            return f"transform_values(_again.exact{path}, {unmarked})"
         return own
 
+    def texts(path: str, kind: DataType) -> list[str]:
+        if isinstance(kind, StructType):
+            return [found for _, *inner in _parts(path, kind, raw) for found in texts(*inner)]
+        own = f"`{name}`{path}"
+        return [own] if kind == StringType() else [f"map_values({own})"] * (kind == _TEXT_MAP)
+
+    joined = F.expr(f"concat_ws(char(0), {', '.join([repr(''), *texts('', schema)])})")
     # Inside a lambda, each further reading is parsed once and stays out of the generated code.
-    readings = F.array(F.struct(kinds.alias("kinds"), F.from_json(marked, schema).alias("exact")))
-    mended = F.transform(readings, lambda read: mend(decoded, read.kinds, read.exact, schema))[0]
-    joined = F.concat_ws("\0", F.lit(""), *_texts(decoded, schema, raw))
-    return F.when(joined.contains("\0{") | joined.contains("\0["), mended)
-
-
-def _texts(value: Column, kind: DataType, raw: Sequence[str]) -> Iterator[Column]:
-    if isinstance(kind, StructType):
-        for field in kind:
-            if field.name not in raw:
-                yield from _texts(value[field.name], field.dataType, raw)
-    elif kind in (StringType(), _TEXT_MAP):
-        yield value if kind == StringType() else F.map_values(value)
+    mend = F.expr(f"_again -> {mended('', schema)}")
+    result = F.call_function("transform", F.array(readings), mend)[0]
+    return F.when(joined.contains("\0{") | joined.contains("\0["), result)
+
+
+def _parts(path: str, schema: StructType, raw: Sequence[str]) -> list[tuple]:
+    """The name, path and type of each field. Raw fields get no type, and so stay as they are."""
+    return [(f.name, f"{path}.`{f.name}`", None if f.name in raw else f.dataType) for f in schema]
