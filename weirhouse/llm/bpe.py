@@ -250,7 +250,8 @@ def encode(codec: BpeCodec, text: Column | str) -> Column:
     """A whole text's ids, as little-endian unsigned 32-bit integers in one binary value.
 
     A null text is read as empty. No special token is added, but one that is
-    written out in the text gets its id.
+    written out in the text gets its id. Nothing is cut, however long the text or
+    word, and of overlapping equal pairs the left one merges.
     """
     return _map_ids(codec, text, Ragged.to_binary, "binary")
 
@@ -275,7 +276,8 @@ def decode(codec: BpeCodec, token_ids: Column | str) -> Column:
 def round_trip(docs: DataFrame, codec: BpeCodec, text_column: str = "text") -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and the ``decoded`` text, in one pass and with no shuffle.
 
-    See :func:`encode` and :func:`decode`. A repeated row gives a repeated result.
+    See :func:`encode` and :func:`decode`. A repeated row gives a repeated result, and
+    an empty table none. A column that is named like an added one is replaced.
     """
 
     def both(ids: Ragged) -> pa.Array:

@@ -115,7 +115,8 @@ def compare_versions(
 
     Adds ``fingerprint``, and ``NAME_fingerprint`` and ``NAME_difference`` for each
     version; see :func:`text_difference`. Rows are independent, so a repeated row
-    gives a repeated result, and nothing is shuffled.
+    gives a repeated result, an empty table none, and nothing is shuffled. Texts of
+    any length are taken whole. A column that is named like an added one is replaced.
     """
     added = {"fingerprint": fingerprint(text_column, cells)}
     for name in versions:

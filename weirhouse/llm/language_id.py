@@ -146,7 +146,8 @@ def drop_unidentified(
 ) -> DataFrame:
     """The rows whose :func:`language_of` is not ambiguous, unchanged, repeats included.
 
-    Without a model there is nothing to judge by, and all rows stay.
+    Without a model there is nothing to judge by, and all rows stay. Columns may have
+    any names, and an empty table gives no rows.
     """
     if model is None:
         return docs

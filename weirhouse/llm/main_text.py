@@ -80,6 +80,8 @@ def extract_main_text(
     Null, empty and articleless pages give an empty text, and broken or cut markup
     is read as far as it goes. Pages without a URL count as one host. A repeated
     page gives a repeated result, and never makes its article look like a template.
+    Pages of any length are read whole, and of two equal articles the first wins.
+    Other columns pass unchanged, whatever their names, and an empty table gives no rows.
     """
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages, url_column, html_column))

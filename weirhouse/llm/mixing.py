@@ -84,6 +84,7 @@ def mix_sources(
 
     Null is a node like any other. An epoch's order is a hash of seed, epoch, id and
     text, so rows without an id take part, and repeats of a row are taken together.
+    Other columns pass unchanged, whatever their names, and an empty table gives no rows.
     """
     path = F.array(*(level.node() for level in recipe.levels))
     identity = F.xxhash64(id_column, text_column)

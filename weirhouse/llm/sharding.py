@@ -56,7 +56,8 @@ def assign_shards(
     Rows with the same id move together if it has links. A row without an id has
     none, and a null or negative size counts as 0. Repeated links count once, and
     those to null, unknown or the same id not at all. Ties are broken by a hash of
-    the id, so the result does not depend on the partitioning.
+    the id, so the result does not depend on the partitioning. Other columns pass
+    unchanged, whatever their names, and an empty table gives no rows.
     """
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}, not {shards}")

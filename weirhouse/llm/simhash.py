@@ -44,6 +44,7 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     Words lie between ASCII white space, with A to Z in lower case. A shingle is
     ``shingle_words`` words joined by spaces, or all words of a shorter text, and
     its hash is XXH64 with seed 42. A text that is null or has no word gives 0.
+    All shingles count, however long the text, and a bit with a tied vote is 0.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -77,7 +78,8 @@ def simhash_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a
     group, ``component_id``, is all that links reach. Null and empty texts have the
     fingerprint 0 and link like any other. A repeated row gives a repeated result.
-    A row without an id takes part, but names no group.
+    A row without an id takes part, but names no group. Other columns are ignored,
+    and an empty table gives no rows.
     """
     rows = _grouped(docs, shingle_words, max_distance, id_column, text_column)
     return rows.select(
@@ -95,6 +97,7 @@ def drop_near_duplicates(
     """Keep exactly one row, that with the least id, of each of the :func:`simhash_groups`.
 
     A repeated row stays once at most, and a row without an id only if its group has no other.
+    All columns pass unchanged, whatever their names, and an empty table gives no rows.
     """
     rows = _grouped(docs, shingle_words, max_distance, id_column, text_column)
     is_keeper = (F.col("key") == F.col("keeper")).alias("is_keeper")

@@ -52,7 +52,8 @@ def write_token_files(
     A shard ends once it has ``shard_tokens``, which bounds a task's memory, and a
     task takes about ``part_documents``. A null text is read as empty, and so is
     stored as the end id alone. Rows without an id come first. Rows with the same
-    id are all stored, in the order of their texts.
+    id are all stored, in the order of their texts. A very long text makes its shard
+    larger. Other columns are ignored, and an empty table gives files without rows.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("bigint"), text_of(text_column)).toDF("id", "text")

@@ -47,7 +47,8 @@ def fit_toxicity(
 def toxicity_score(model: TextCnn | None, text: Column | str) -> Column:
     """How likely a whole text is toxic, from 0 to 1. Nothing but the text enters the score.
 
-    A null text scores as an empty one. Without a model, every text scores 0.
+    Every word counts, however long the text. A null text scores as an empty one.
+    Without a model, every text scores 0.
     """
     if model is None:
         return F.lit(0.0)
@@ -89,7 +90,8 @@ def rate_toxicity(
 
     Thresholds are calibrated on all labelled rows. A null language, or one with
     few labels, has the default threshold. A score equal to the threshold is
-    rejected. Repeated rows and rows without an id are rated like any other.
+    rejected. Repeated rows and rows without an id are rated like any other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     rated = _rated(docs, labels, model, id_column, text_column, language_column)
     return rated.select(F.col("key.id").alias(id_column), "score", "threshold", "rejected")
