@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, configured, frame, plan_of, rows_scanned
+from weirhouse.operators.joins import screen_by_keys
 from weirhouse.operators.totals import row_count
 from weirhouse.storage import (
     SharedPath,
@@ -186,4 +187,5 @@ def test_state_without_an_order_is_filtered_before_it_is_shuffled(spark, as_if_l
     devices = spark.range(50_000).selectExpr("IF(id = 0, NULL, md5(string(id))) AS mid", "id")
     wanted = devices.where("id % 10 = 0")
     assert_rows(matching(wanted, ["mid"])(materialize(devices)), wanted)
-    assert 5_000 <= tables._likely_among(devices, wanted.select("mid")).count() < 5_100
+    likely, unlikely = (part.count() for part in screen_by_keys(devices, wanted, ["mid"]))
+    assert 5_000 <= likely < 5_100 and likely + unlikely == 50_000

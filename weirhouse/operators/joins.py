@@ -30,6 +30,8 @@ _SALT = "_salt"
 _SAMPLES_PER_TASK = 64
 _SALTS_PER_TASK = 32
 _MAX_EMBEDDED_VERSIONS = 10_000
+# A Bloom filter has at most 2^21 words of 64 bits.
+_FILTER_WORD_BITS = 21
 
 
 def skew_join(
@@ -82,6 +84,26 @@ def without_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return _filter_by(rows, others, on, "left_anti")
 
 
+def screen_by_keys(
+    rows: DataFrame, others: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``others``, and those whose key certainly does not.
+
+    Neither is shuffled, so a join that follows moves only the former. The keys are
+    broadcast as a Bloom filter of bounded size, which passes about one stranger in
+    forty at ten million keys, and most at hundreds of millions. Null matches null.
+    """
+    mixed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in on))
+    word = F.shiftrightunsigned(mixed, 64 - _FILTER_WORD_BITS).alias("_word")
+    one = F.lit(1).cast("bigint")
+    first, second = (F.call_function("shiftleft", one, F.hash(mixed, F.lit(n))) for n in (0, 1))
+    bits = first.bitwiseOR(second)
+    words = others.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def _filter_by(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in on))
     return rows.join(keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in on], how)

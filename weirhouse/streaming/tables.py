@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.operators.joins import with_keys, without_keys
+from weirhouse.operators.joins import screen_by_keys, with_keys, without_keys
 from weirhouse.operators.routing import union_all
 from weirhouse.operators.sizing import input_bytes, is_small, reusable
 from weirhouse.operators.totals import (
@@ -39,8 +39,6 @@ _MAX_LISTED_VALUES = 200
 _EXACT_LIST_LENGTH = 10
 _MAX_PUSHED_RANGES = 128
 _MAX_MEASURED_CELLS = 20_000
-# A Bloom filter has at most 2^21 words of 64 bits.
-_FILTER_WORD_BITS = 21
 # A lookup reads whole Parquet pages, so tables that are looked up by id get short ones.
 _PAGE_ROWS = 1_000
 
@@ -343,27 +341,13 @@ def matching(wanted: DataFrame, on: Sequence[str], pushed: int = 1) -> Transform
                 stored = stored.where(_in_ranges(with_id_numbers(keys, column), F.col(number)))
             else:
                 stored = stored.where(_covering(keys, F.col(column)))
-        return with_keys(stored if is_small(keys) else _likely_among(stored, keys), keys, on)
+        if not is_small(keys):
+            stored, _ = screen_by_keys(stored, keys, on)
+        return with_keys(stored, keys, on)
 
     return narrow
 
 
-def _likely_among(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that pass a Bloom filter of keys which are too many to broadcast.
-
-    The filter has a fixed size, so the join that follows shuffles the rows that
-    are wanted and a small share of the others, not the whole table.
-    """
-    mixed = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys.columns))
-    word = F.shiftrightunsigned(mixed, 64 - _FILTER_WORD_BITS).alias("_word")
-    one = F.lit(1).cast("bigint")
-    first, second = (F.call_function("shiftleft", one, F.hash(mixed, F.lit(n))) for n in (0, 1))
-    bits = first.bitwiseOR(second)
-    words = keys.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    probed = stored.select("*", word).join(F.broadcast(words), "_word")
-    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(*stored.columns)
-
-
 def _in_ranges(keys: DataFrame, number: Column) -> Column:
     """A filter that passes all the keys' numbers, as a few ranges around the widest gaps."""
     for shift in range(8, 64, 6):
