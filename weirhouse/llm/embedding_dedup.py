@@ -16,6 +16,7 @@ Pairs never leave a task: a tile reports a count and one link per vector.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -129,7 +130,8 @@ def embedding_groups(
     A vector that is null, empty or zero, or has a null or non-finite component,
     links with nothing, and neither do vectors of different lengths. A repeated
     row is a copy like any other. A row without an id links with nothing, has a
-    null ``component_id`` and is kept.
+    null ``component_id`` and is kept. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine lies between -1 and 1, unlike {threshold}")
@@ -236,22 +238,36 @@ def _sample_pivots(distinct: DataFrame, count: int) -> dict[int, np.ndarray]:
 def _tile_pairs(distinct: DataFrame, cells: _Cells, tile_rows: int) -> DataFrame:
     """The codes of each vector, once for every pair of tiles that it takes part in."""
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in _by_dimension(batches):
             for block in _blocks(len(batch), cells.count(batch["dimension"][0].as_py())):
-                homes, present = cells.locate(Quantised.read(batch[block]))
-                rows, reached = np.nonzero(present)
-                placed = batch[block].take(rows).append_column("cell", pa.array(reached))
-                yield placed.append_column("home", pa.array(homes[rows]))
+                yield batch[block], *cells.locate(Quantised.read(batch[block]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = defaultdict(int)
+        for rows, homes, present in located(batches):
+            living = np.bincount(homes, minlength=present.shape[1])
+            tallies[rows["dimension"][0].as_py()] += np.stack([living, present.sum(0) - living])
+        for dimension, (living, visiting) in tallies.items():
+            cell = np.arange(len(living))
+            columns = [np.full(len(cell), dimension, np.int32), cell, living, visiting]
+            yield pa.record_batch(columns, ["dimension", "cell", "living", "visiting"])
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, homes, present in located(batches):
+            chosen, reached = np.nonzero(present)
+            placed = rows.take(chosen).append_column("cell", pa.array(reached))
+            yield placed.append_column("home", pa.array(homes[chosen]))
 
     coded = distinct.select("number", "dimension", "codes", "scale", "error")
-    placed = coded.mapInArrow(route, f"{coded.schema.toDDL()}, cell bigint, home bigint")
-    is_resident = F.col("cell") == F.col("home")
-    sizes = placed.groupBy("dimension", "cell").agg(
-        F.ceil(F.count_if(is_resident) / tile_rows).alias("resident_tiles"),
-        F.ceil(F.count_if(~is_resident) / tile_rows).alias("visitor_tiles"),
+    counts = coded.mapInArrow(count, "dimension int, cell bigint, living bigint, visiting bigint")
+    sizes = counts.groupBy("dimension", "cell").agg(
+        F.ceil(F.sum("living") / tile_rows).alias("resident_tiles"),
+        F.ceil(F.sum("visiting") / tile_rows).alias("visitor_tiles"),
     )
     sizes = materialize(sizes.where("resident_tiles > 0"))
+    placed = coded.mapInArrow(route, f"{coded.schema.toDDL()}, cell bigint, home bigint")
+    is_resident = F.col("cell") == F.col("home")
 
     # Residents' tiles are numbered first. They meet all tiles; visitors' tiles meet only them.
     residents, visitors, draw = F.col("resident_tiles"), F.col("visitor_tiles"), F.hash("number")
