@@ -58,7 +58,7 @@ def test_documents_get_the_plain_fingerprint_and_their_groups_least_id(spark):
     assert_rows(simhash_groups(with_clashing_columns(frame(spark, DOCUMENTS, rows))), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, either_size):
     rows = corpus()
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     group, first = plain_groups([plain_simhash(row[1]) for row in rows], 3), {}

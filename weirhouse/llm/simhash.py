@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from weirhouse.llm.arrays import unite
 from weirhouse.llm.rows import map_texts, packed, row_key, unpacked
 from weirhouse.operators.graphs import connected_components
-from weirhouse.operators.joins import lookup_join
+from weirhouse.operators.joins import lookup_join, screen_by_keys
 from weirhouse.operators.routing import union_all
-from weirhouse.operators.sizing import task_count
+from weirhouse.operators.sizing import is_small, task_count
 from weirhouse.storage import materialize, materialize_measured
 
 _BITS = 64
@@ -105,10 +105,13 @@ def drop_near_duplicates(
         rows.groupBy("key", is_keeper).count().where("NOT is_keeper OR count > 1"),
         repeated=F.count_if("is_keeper"),
     )
-    keyed = packed(docs, key=row_key(id_column, text_column))
-    kept = keyed.join(surplus.select("key"), "key", "left_anti")
+    suspects, clear = packed(docs, key=row_key(id_column, text_column)), None
+    if not is_small(surplus):
+        # The keys cannot be broadcast, so only the texts that may be among them are shuffled.
+        suspects, clear = screen_by_keys(suspects, surplus, ["key"])
+    kept = union_all(suspects.join(surplus.select("key"), "key", "left_anti"), clear)
     if seen["repeated"]:
-        repeats = keyed.join(surplus.where("is_keeper"), "key", "left_semi").groupBy("key")
+        repeats = suspects.join(surplus.where("is_keeper"), "key", "left_semi").groupBy("key")
         first = F.min_by("row", F.col("row").cast("string"))
         kept = kept.unionByName(repeats.agg(first.alias("row")))
     return unpacked(kept)

@@ -1,7 +1,7 @@
 """Toxicity scores from a convolutional classifier, with a threshold for each language.
 
-The network is fitted on a bounded sample. Every text is then scored once, where
-it lies, and only ids and scores are shuffled to calibrate the thresholds on all
+The network is fitted on a bounded sample. Texts are then scored where they
+lie, and only ids and scores are shuffled to calibrate the thresholds on all
 labelled rows.
 """
 
@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.rows import map_texts, packed, row_key, unpacked
+from weirhouse.llm.rows import map_texts, packed, unpacked
 from weirhouse.llm.sampling import SampleBound, draw_sample, text_facts
 from weirhouse.llm.text_cnn import Architecture, TextCnn, train
-from weirhouse.operators.joins import lookup_join
+from weirhouse.operators.joins import lookup_join, screen_by_keys
 from weirhouse.storage import materialize
 
 DEFAULT_THRESHOLD = 0.3
@@ -93,8 +93,11 @@ def rate_toxicity(
     rejected. Repeated rows and rows without an id are rated like any other. Other
     columns are ignored, and an empty table gives no rows.
     """
-    rated = _rated(docs, labels, model, id_column, text_column, language_column)
-    return rated.select(F.col("key.id").alias(id_column), "score", "threshold", "rejected")
+    named = _named(docs, id_column, text_column, language_column)
+    scored = materialize(_scored(named, model))
+    rated = _with_threshold(scored, _thresholds(scored, _marks(labels, id_column)))
+    rejected = (F.col("score") >= F.col("threshold")).alias("rejected")
+    return rated.select(F.col("id").alias(id_column), "score", "threshold", rejected)
 
 
 def drop_toxic(
@@ -105,11 +108,16 @@ def drop_toxic(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> DataFrame:
-    """The rows that :func:`rate_toxicity` does not reject, unchanged."""
-    rated = _rated(docs, labels, model, id_column, text_column, language_column)
-    rejected = materialize(rated.where("rejected").select("key").distinct())
-    keyed = packed(docs, key=row_key(id_column, text_column, language_column))
-    return unpacked(keyed.join(rejected, "key", "left_anti"))
+    """The rows that :func:`rate_toxicity` does not reject, with all their columns unchanged.
+
+    The labelled rows are scored first, for the thresholds. Each document is then
+    judged where it lies, so that none is shuffled however many are rejected.
+    """
+    marks = _marks(labels, id_column)
+    named = _named(docs, id_column, text_column, language_column)
+    labelled, _ = screen_by_keys(named, marks, ["id"])
+    rows = _with_threshold(named, _thresholds(_scored(labelled, model), marks))
+    return unpacked(rows.where(toxicity_score(model, "text") < F.col("threshold")))
 
 
 def _marks(labels: DataFrame, id_column: str) -> DataFrame:
@@ -118,24 +126,19 @@ def _marks(labels: DataFrame, id_column: str) -> DataFrame:
     return usable.groupBy("id").agg(F.max("label").alias("label"))
 
 
-def _rated(
-    docs: DataFrame,
-    labels: DataFrame,
-    model: TextCnn | None,
-    id_column: str,
-    text_column: str,
-    language_column: str,
-) -> DataFrame:
-    scored = materialize(
-        docs.select(
-            row_key(id_column, text_column, language_column).alias("key"),
-            F.col(language_column).cast("string").alias("language"),
-            toxicity_score(model, text_column).alias("score"),
-        )
-    )
-    labelled = scored.withColumn("id", F.col("key.id")).join(_marks(labels, id_column), "id")
-    thresholds = materialize(calibrate_thresholds(labelled))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return lookup_join(scored, thresholds, ["language"], "left").withColumns(
-        {"threshold": threshold, "rejected": F.col("score") >= threshold}
-    )
+def _named(docs: DataFrame, id_column: str, text_column: str, language_column: str) -> DataFrame:
+    language = F.col(language_column).cast("string")
+    return packed(docs, id=F.col(id_column), text=F.col(text_column), language=language)
+
+
+def _scored(named: DataFrame, model: TextCnn | None) -> DataFrame:
+    return named.select("id", "language", toxicity_score(model, "text").alias("score"))
+
+
+def _thresholds(scored: DataFrame, marks: DataFrame) -> DataFrame:
+    return materialize(calibrate_thresholds(scored.join(marks, "id")))
+
+
+def _with_threshold(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+    found = lookup_join(rows, thresholds, ["language"], "left")
+    return found.withColumn("threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
