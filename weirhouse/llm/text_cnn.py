@@ -9,7 +9,9 @@ probability. See Kim, "Convolutional Neural Networks for Sentence Classification
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -114,41 +116,50 @@ def train(
 ) -> TextCnn:
     """Fit a network to texts of both classes. ``prior`` is the true share of class 1."""
     random = np.random.default_rng(architecture.seed)
-    hashes = Ragged.stack([word_hashes(letters_of(*some), _STEMS) for some in in_portions(texts)])
-    classes = [_without_near_copies(hashes, np.flatnonzero(labels == label)) for label in (0, 1)]
-    network = _initial_network(*_evidence(hashes, classes), architecture, random)
-    words = network.rows_of(hashes)
+    classes = [_without_near_copies(texts.filter(labels == label)) for label in (0, 1)]
+    network = _initial_network(*_evidence(classes), architecture, random)
+    words = [Ragged.stack([*map(network.rows_of, _hashed(members))]) for members in classes]
     trainer = _Trainer(network)
     targets = np.repeat([0, 1], _TEXTS_PER_STEP // 2)
     for pace in np.linspace(1, 0, architecture.steps):
-        drawn = [random.choice(members, _TEXTS_PER_STEP // 2) for members in classes]
-        trainer.step(network.padded(words.take(np.concatenate(drawn))), targets, pace)
+        drawn = [own.take(random.choice(len(own), _TEXTS_PER_STEP // 2)) for own in words]
+        trainer.step(network.padded(Ragged.stack(drawn)), targets, pace)
     # Training saw both classes equally often.
     network.bias[:] += np.log(prior / (1 - prior))
     return network
 
 
-def _without_near_copies(hashes: Ragged, texts: np.ndarray) -> np.ndarray:
+def _hashed(texts: pa.Array) -> Iterator[Ragged]:
+    """Hashes take six times the room of their texts, so they are made anew for each use."""
+    return (word_hashes(letters_of(*some), _STEMS) for some in in_portions(texts))
+
+
+def _without_near_copies(texts: pa.Array) -> pa.Array:
     """One of each set of near copies, whose rare words would otherwise pass for evidence."""
-    seen, kept = set(), []
-    for text, words in zip(texts, hashes.take(texts)):
+    seen, is_new = set(), []
+    for words in chain.from_iterable(_hashed(texts)):
         triples = scramble(scramble(words[:-2, 0]) + words[1:-1, 0]) + words[2:, 0]
         marks = set(np.unique(triples)[:8].tolist())
-        if len(marks & seen) <= len(marks) / 2:
-            kept.append(text)
+        is_new.append(len(marks & seen) <= len(marks) / 2)
         seen |= marks
-    return np.array(kept)
+    return texts.filter(is_new)
 
 
-def _evidence(hashes: Ragged, classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(classes: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes worth an embedding, and the smoothed log odds with which each marks class 1."""
-    held = [np.concatenate([_counted(hashes[t : t + 1].values) for t in c]) for c in classes]
-    known, total = np.unique(np.concatenate(held), return_counts=True)
-    positive = np.bincount(np.searchsorted(known, np.sort(held[1])), minlength=len(known))
-    prior = _PRIOR_TEXTS / min(map(len, classes))
-    odds = (positive / len(classes[1]) + prior) / ((total - positive) / len(classes[0]) + prior)
-    frequent = (total >= min(_LEAST_USES, *map(len, classes))) & (known != 0)
-    return known[frequent], np.log(odds[frequent])
+
+    def tally(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        counted = np.concatenate([*map(_counted, chain.from_iterable(_hashed(texts)))])
+        return np.unique(counted, return_counts=True)
+
+    tallies = [*map(tally, classes)]
+    known = np.union1d(*(found for found, _ in tallies))
+    uses, sizes = np.zeros((len(known), 2)), np.array([*map(len, classes)])
+    for label, (found, counts) in enumerate(tallies):
+        uses[known.searchsorted(found), label] = counts
+    frequent = (uses.sum(axis=1) >= min(_LEAST_USES, *sizes)) & (known != 0)
+    rates = uses[frequent] / sizes + _PRIOR_TEXTS / sizes.min()
+    return known[frequent], np.log(rates[:, 1] / rates[:, 0])
 
 
 def _counted(words: np.ndarray) -> np.ndarray:
