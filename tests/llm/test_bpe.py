@@ -37,7 +37,7 @@ def test_any_batches_get_the_ids_of_the_library(both, batches):
 def test_forgetting_words_changes_nothing(both, monkeypatch):
     codec, library = both
     monkeypatch.setattr(tokenizer_files, "_MEMO_BYTES", 5_000)
-    monkeypatch.setattr(tokenizer_files, "_SPLIT_BYTES", 700)
+    monkeypatch.setattr("weirhouse.llm.bpe._INDEXED_BYTES", 700)
     texts = [prose(seed, 50) for seed in range(20)]
     found = [ids.tolist() for some in codec.encoder().encode(pa.array(texts)) for ids in some]
     assert found == [library_ids(library, text) for text in texts]

@@ -31,6 +31,8 @@ from weirhouse.llm.rows import in_portions, text_of
 from weirhouse.llm.tokenizer_files import TOKEN_ID, TextEncoder, is_wordwise
 
 _NO_RANK = -1
+# One index covers the new words of this much text, which bounds a task's memory.
+_INDEXED_BYTES = 6_000_000
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
@@ -176,7 +178,7 @@ class BpeCodec:
     def encoder(self) -> TextEncoder:
         """An encoder for one task."""
         split = _splitter(Tokenizer.from_str(self.splitter_json), [*self.special_ids])
-        return TextEncoder(partial(self._encode_words, split), self.wordwise)
+        return TextEncoder(partial(self._encode_words, split), self.wordwise, _INDEXED_BYTES)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes of each row's text. Ids that the vocabulary lacks are skipped."""

@@ -48,11 +48,12 @@ def is_wordwise(description: dict) -> bool:
     """Whether a text's ids are known to be those of its words between white space, in turn."""
     normalizer = description["normalizer"] or {"normalizers": []}
     splitter = description["pre_tokenizer"] or {}
-    first = splitter.get("pretokenizers", [splitter])[0]
+    first, *later = splitter.get("pretokenizers", [splitter])
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
         and first.get("pattern", {}).get("Regex") in _WORDWISE_PATTERNS
         and (first["behavior"], first["invert"]) == ("Removed", True)
+        and all(step["type"] == "ByteLevel" for step in later)
         and not any(re.search(r"[\s.,]", token["content"]) for token in description["added_tokens"])
     )
 
@@ -61,16 +62,20 @@ class TextEncoder:
     """Encodes texts through a function on words, remembering a bounded stock of its results.
 
     For a tokenizer that is not :func:`is_wordwise`, a whole text takes the place of a word.
+    The function gets the new words of at most ``text_bytes`` at a time.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], Ragged], wordwise: bool) -> None:
+    def __init__(
+        self, encode_words: Callable[[pa.Array], Ragged], wordwise: bool, text_bytes: int
+    ) -> None:
+        self.text_bytes = text_bytes
         self._encode_words = encode_words
         self._wordwise = wordwise
         self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of the texts, which are not null, a few texts at a time."""
-        for (some,) in in_portions(texts, limit=_SPLIT_BYTES):
+        for (some,) in in_portions(texts, limit=self.text_bytes):
             words = self._numbered_words(some.cast(pa.string()))
             for rows in portions(words.lengths, _WORDS_AT_ONCE):
                 yield self._ids.lookup(words[rows])
@@ -140,4 +145,4 @@ def library_encoder(tokenizer_json: str) -> TextEncoder:
     def encode_words(words: pa.Array) -> Ragged:
         return Ragged.stack([encode_some(*w) for w in in_portions(words, limit=_BYTES_PER_CALL)])
 
-    return TextEncoder(encode_words, wordwise)
+    return TextEncoder(encode_words, wordwise, _SPLIT_BYTES)
