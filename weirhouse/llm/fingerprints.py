@@ -35,6 +35,7 @@ _SECTIONS = 3
 _GROWTH = 4
 # A cell holds three sums modulo 2^64: of ones, of digests, and of the digests' own hashes.
 _COUNT, _DIGEST, _CHECK = range(3)
+_CELL_BYTES = 24
 _PARAGRAPH = re.compile(r"[^\n]{500}[^\n]*?(?:[.!?] |[。！？])|[^\n]+")
 _DIFFERENCE = "struct<removed array<bigint>, added array<bigint>, likeness double, cells int>"
 
@@ -78,7 +79,7 @@ def fingerprint_difference(old: Column | str, new: Column | str) -> Column:
 
     def compared(olds: pa.Array, news: pa.Array) -> pa.Array:
         raw = [base64.b64decode(text) for text in olds.to_pylist() + news.to_pylist()]
-        sizes = {len(table) for table in raw if table} or {DEFAULT_CELLS * 24}
+        sizes = {len(table) for table in raw if table} or {DEFAULT_CELLS * _CELL_BYTES}
         if len(sizes) > 1:
             raise ValueError("fingerprints of different sizes cannot be subtracted")
         filled = b"".join(table or bytes(*sizes) for table in raw)
