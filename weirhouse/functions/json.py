@@ -122,8 +122,9 @@ def _with_containers_mended(name: str, text: Column, fields: str, raw: Sequence[
     def texts(path: str, kind: DataType) -> list[str]:
         if isinstance(kind, StructType):
             return [found for _, *inner in _parts(path, kind, raw) for found in texts(*inner)]
-        own = f"`{name}`{path}"
-        return [own] if kind == StringType() else [f"map_values({own})"] * (kind == _TEXT_MAP)
+        if kind == _TEXT_MAP:
+            return [f"map_values(`{name}`{path})"]
+        return [f"`{name}`{path}"] if kind == StringType() else []
 
     joined = F.expr(f"concat_ws(char(0), {', '.join([repr(''), *texts('', schema)])})")
     # Inside a lambda, each further reading is parsed once and stays out of the generated code.
