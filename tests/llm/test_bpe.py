@@ -1,4 +1,5 @@
 import json
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from tests.support import assert_rows, frame, plan_of
 from weirhouse.llm import tokenizer_files
 from weirhouse.llm.bpe import BpeCodec, decode, encode, round_trip
 from weirhouse.llm.tokenizer_files import read_tokenizer
+from weirhouse.llm.word_memo import WordMemo
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -36,7 +38,7 @@ def test_any_batches_get_the_ids_of_the_library(both, batches):
 
 def test_forgetting_words_changes_nothing(both, monkeypatch):
     codec, library = both
-    monkeypatch.setattr(tokenizer_files, "_MEMO_BYTES", 5_000)
+    monkeypatch.setattr(tokenizer_files, "WordMemo", partial(WordMemo, capacity=150))
     monkeypatch.setattr("weirhouse.llm.bpe._INDEXED_BYTES", 700)
     texts = [prose(seed, 50) for seed in range(20)]
     found = [ids.tolist() for some in codec.encoder().encode(pa.array(texts)) for ids in some]

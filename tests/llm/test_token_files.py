@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import DOCUMENTS, TEXTS, odd_documents, prose, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, configured, frame
 from weirhouse.llm.grammar import Grammar, compress
 from weirhouse.llm.token_files import read_token_files, write_token_files
 from weirhouse.llm.tokenizer_files import library_encoder, read_tokenizer
@@ -60,3 +60,10 @@ def test_an_empty_table_gives_empty_files(spark, tmp_path):
     path, tokenizer = str(tmp_path / "tokens"), read_tokenizer("word_bpe_49k.json")
     write_token_files(frame(spark, DOCUMENTS, []), path, tokenizer, end_id=1)
     assert read_token_files(spark, path).collect() == []
+
+
+def test_writing_leaves_the_session_with_its_own_batch_size(spark, tmp_path):
+    setting, tokenizer = "spark.sql.execution.arrow.maxBytesPerBatch", "word_bpe_49k.json"
+    with configured(spark, {setting: "20MB"}):
+        write_token_files(frame(spark, DOCUMENTS, []), str(tmp_path), read_tokenizer(tokenizer), 1)
+        assert spark.conf.get(setting) == "20MB"

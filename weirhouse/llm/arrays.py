@@ -25,11 +25,25 @@ class Ragged:
     def of(cls, rows: Sequence[Sequence[int]], dtype: np.dtype | type) -> Ragged:
         return cls.with_lengths(np.fromiter(chain.from_iterable(rows), dtype), [*map(len, rows)])
 
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> Ragged:
+        """The UTF-8 bytes of strings that are not null, without a copy."""
+        _, offsets, content = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[texts.offset :]
+        return cls(np.frombuffer(content or b"", np.uint8), offsets)[0 : len(texts)]
+
     @classmethod
     def stack(cls, parts: Sequence[Ragged]) -> Ragged:
         values = np.concatenate([part.values for part in parts])
         return cls.with_lengths(values, np.concatenate([part.lengths for part in parts]))
 
+    @classmethod
+    def interleave(cls, parts: Sequence[Ragged], sources: np.ndarray) -> Ragged:
+        """Put rows back in order that were dealt out to the parts named by ``sources``."""
+        places = np.empty(len(sources), np.int64)
+        places[np.argsort(sources, kind="stable")] = np.arange(len(sources))
+        return cls.stack(parts).take(places)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -28,7 +28,8 @@ from tokenizers import Tokenizer
 
 from weirhouse.llm.arrays import Ragged
 from weirhouse.llm.rows import in_portions, text_of
-from weirhouse.llm.tokenizer_files import TOKEN_ID, TextEncoder, is_wordwise
+from weirhouse.llm.tokenizer_files import TextEncoder, is_wordwise
+from weirhouse.llm.word_memo import TOKEN_ID
 
 _NO_RANK = -1
 # One index covers the new words of this much text, which bounds a task's memory.

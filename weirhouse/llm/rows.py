@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import portions
@@ -18,6 +19,7 @@ MAX_RANGES = 32_768
 _SAMPLES_PER_RANGE = 64
 _PIECES_PER_TASK = 4
 _PORTION_BYTES = 1 << 18
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(text: Column | str) -> Column:
@@ -32,6 +34,20 @@ def in_portions(*columns: pa.Array, limit: int = _PORTION_BYTES) -> Iterator[lis
         yield [column[rows] for column in columns]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4MB") -> Iterator[None]:
+    """Have the jobs that run within a block hand their rows to Python in batches of ``size``.
+
+    A task holds several copies of a batch, all outside the executor's heap.
+    """
+    usual = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, usual)
+
+
 def map_texts(function: Callable[..., pa.Array], returns: str, *texts: Column | str) -> Column:
     """Apply a function from Arrow arrays of texts to one result per row.
 

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from weirhouse.llm.arrays import Ragged, offsets_of, portions
 from weirhouse.llm.grammar import Grammar, compress
-from weirhouse.llm.rows import id_cuts, text_of
-from weirhouse.llm.tokenizer_files import TOKEN_ID, library_encoder
+from weirhouse.llm.rows import id_cuts, small_batches, text_of
+from weirhouse.llm.tokenizer_files import library_encoder
+from weirhouse.llm.word_memo import TOKEN_ID
 from weirhouse.storage import publish
 
 _SHARDS = (
@@ -65,7 +66,8 @@ def write_token_files(
         .sortWithinPartitions("id", "text")
     )
     shards = in_order.mapInArrow(partial(_shards, tokenizer_json, end_id, shard_tokens), _SHARDS)
-    shards.write.option("maxRecordsPerFile", _SHARDS_PER_FILE).parquet(f"{path}/shards")
+    with small_batches(spark):
+        shards.write.option("maxRecordsPerFile", _SHARDS_PER_FILE).parquet(f"{path}/shards")
 
     # One row per part, of which there are at most about MAX_RANGES.
     sizes = _read_shards(spark, path).groupBy("part").agg(F.sum("tokens").alias("tokens"))

@@ -15,9 +15,7 @@ from tokenizers import Tokenizer
 
 from weirhouse.llm.arrays import Ragged, portions
 from weirhouse.llm.rows import in_portions
-
-# Token ids in a binary column are little-endian unsigned 32-bit integers, end to end.
-TOKEN_ID = np.dtype("<u4")
+from weirhouse.llm.word_memo import TOKEN_ID, WordMemo
 
 # Split patterns that neither match white space nor look across it, and part letters from marks.
 _WORDWISE_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
@@ -29,8 +27,7 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 
-_SPLIT_BYTES = 12_000_000
-_MEMO_BYTES = 96_000_000
+_SPLIT_BYTES = 1_000_000
 _WORDS_AT_ONCE = 50_000
 _BYTES_PER_CALL = 100_000
 _WORDS_PER_LINE = 32
@@ -69,40 +66,30 @@ class TextEncoder:
         self, encode_words: Callable[[pa.Array], Ragged], wordwise: bool, text_bytes: int
     ) -> None:
         self.text_bytes = text_bytes
-        self._encode_words = encode_words
+        self._memo = WordMemo(encode_words)
         self._wordwise = wordwise
-        self._forget()
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of the texts, which are not null, a few texts at a time."""
         for (some,) in in_portions(texts, limit=self.text_bytes):
-            words = self._numbered_words(some.cast(pa.string()))
-            for rows in portions(words.lengths, _WORDS_AT_ONCE):
-                yield self._ids.lookup(words[rows])
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), Ragged.of([], TOKEN_ID)
+            numbers, distinct = self._numbered_words(some.cast(pa.string()))
+            ids = self._memo.ids_of(distinct)
+            for rows in portions(numbers.lengths, _WORDS_AT_ONCE):
+                yield ids.lookup(numbers[rows])
 
-    def _numbered_words(self, texts: pa.Array) -> Ragged:
-        """Each text as the numbers of its words, having encoded those that are new."""
-        if self._words.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > _MEMO_BYTES:
-            self._forget()
+    def _numbered_words(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
+        """Each text as the numbers of its words, and the distinct words that these stand for."""
         words, offsets = texts, np.arange(len(texts) + 1)
         if self._wordwise:
             split = pc.ascii_split_whitespace(_with_marks_apart(texts))
             words, offsets = split.values, split.offsets.to_numpy()
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        numbered = pa.chunked_array([self._words, words]).dictionary_encode().chunks[-1]
-        if len(new := numbered.dictionary[len(self._words) :]):
-            self._ids = Ragged.stack([self._ids, self._encode_words(new)])
-            self._words = numbered.dictionary
-        return Ragged(numbered.indices.to_numpy(), offsets)
+        numbered = words.dictionary_encode()
+        return Ragged(numbered.indices.to_numpy(), offsets), numbered.dictionary
 
 
 def _with_marks_apart(texts: pa.Array) -> pa.Array:
     """A space before each full stop and comma that follows a to z, for fewer distinct words."""
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
-    content = Ragged(np.frombuffer(texts.buffers()[2] or b"", np.uint8), offsets)[0 : len(texts)]
+    content = Ragged.of_texts(texts)
     before, after = content.values[:-1], content.values[1:]
     is_mark = (after == ord(".")) | (after == ord(","))
     marks = np.flatnonzero(is_mark & (before >= ord("a")) & (before <= ord("z"))) + 1
@@ -140,7 +127,7 @@ def library_encoder(tokenizer_json: str) -> TextEncoder:
         is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & ends_word.any()
         listed = words.to_numpy(zero_copy_only=False)
         parts = one_by_one(listed[~is_plain].tolist()), in_lines(listed[is_plain].tolist())
-        return Ragged.stack(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+        return Ragged.interleave(parts, is_plain)
 
     def encode_words(words: pa.Array) -> Ragged:
         return Ragged.stack([encode_some(*w) for w in in_portions(words, limit=_BYTES_PER_CALL)])
