@@ -1,3 +1,5 @@
+import json
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -56,6 +58,19 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     assert found == [encoding.ids for encoding in whole]
 
 
+@pytest.mark.parametrize("normalizers", [["NFC", "Lowercase"], ["NFD"], []])
+@pytest.mark.parametrize("added", [[], ["ab"]])
+def test_plain_words_skip_only_steps_that_would_not_change_them(normalizers, added):
+    description = json.loads(read_tokenizer("word_bpe_49k.json"))
+    description["normalizer"]["normalizers"] = [{"type": name} for name in normalizers]
+    tokenizer = Tokenizer.from_str(json.dumps(description))
+    tokenizer.add_tokens(added)
+    texts = [f"{c} J{c}ab {c}{c} e{c}" for c in map(chr, range(0x600))]
+    encoded = library_encoder(tokenizer.to_str()).encode(pa.array(texts))
+    whole = tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for some in encoded for ids in some] == [found.ids for found in whole]
+
+
 def test_an_empty_table_gives_empty_files(spark, tmp_path):
     path, tokenizer = str(tmp_path / "tokens"), read_tokenizer("word_bpe_49k.json")
     write_token_files(frame(spark, DOCUMENTS, []), path, tokenizer, end_id=1)

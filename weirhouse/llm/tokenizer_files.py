@@ -6,12 +6,14 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from weirhouse.llm.arrays import Ragged, portions
 from weirhouse.llm.rows import in_portions
@@ -26,6 +28,8 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# Latin, Greek and Cyrillic, in which no two letters compose into one.
+_ALPHABETS = range(0x500)
 
 _SPLIT_BYTES = 1_000_000
 _WORDS_AT_ONCE = 50_000
@@ -44,17 +48,22 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 def is_wordwise(description: dict) -> bool:
     """Whether a text's ids are known to be those of its words between white space, in turn."""
     normalizer = description["normalizer"] or {"normalizers": []}
-    splitter = description["pre_tokenizer"] or {}
-    first, *later = splitter.get("pretokenizers", [splitter])
+    first, *later = _split_steps(description)
+    added = [token["content"] for token in description["added_tokens"]]
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
         and first.get("pattern", {}).get("Regex") in _WORDWISE_PATTERNS
         and (first["behavior"], first["invert"]) == ("Removed", True)
         and all(step["type"] == "ByteLevel" for step in later)
-        and not any(re.search(r"[\s.,]", token["content"]) for token in description["added_tokens"])
+        and not any(re.search(r"^\w|[\s.,]", token) for token in added)
     )
 
 
+def _split_steps(description: dict) -> list[dict]:
+    splitter = description["pre_tokenizer"] or {}
+    return splitter.get("pretokenizers", [splitter])
+
+
 class TextEncoder:
     """Encodes texts through a function on words, remembering a bounded stock of its results.
 
@@ -106,30 +115,61 @@ def library_encoder(tokenizer_json: str) -> TextEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     description = json.loads(tokenizer_json)
-    wordwise, suffix = is_wordwise(description), description["model"].get("end_of_word_suffix")
-    ids_by_token = tokenizer.get_vocab()
-    ends_word = np.zeros(max(ids_by_token.values()) + 1, bool)
-    if wordwise and suffix:
-        ends_word[[n for token, n in ids_by_token.items() if token.endswith(suffix)]] = True
-
-    def one_by_one(texts: list[str]) -> Ragged:
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return Ragged.of([encoding.ids for encoding in encodings], TOKEN_ID)
-
-    def in_lines(words: list[str]) -> Ragged:
-        """Lines cost the library less. Each word has an end, so as many ends mean one for each."""
-        starts = range(0, len(words), _WORDS_PER_LINE)
-        ids = one_by_one([" ".join(words[at : at + _WORDS_PER_LINE]) for at in starts]).values
-        ends = np.flatnonzero(ends_word[ids]) + 1
-        return Ragged(ids, np.append(0, ends)) if len(ends) == len(words) else one_by_one(words)
-
-    def encode_some(words: pa.Array) -> Ragged:
-        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & ends_word.any()
-        listed = words.to_numpy(zero_copy_only=False)
-        parts = one_by_one(listed[~is_plain].tolist()), in_lines(listed[is_plain].tolist())
-        return Ragged.interleave(parts, is_plain)
+    wordwise = is_wordwise(description)
+    if wordwise and description["model"].get("end_of_word_suffix"):
+        encode_some = _LineEncoder(tokenizer, description).encode
+    else:
+        encode_some = partial(_one_by_one, tokenizer)
 
     def encode_words(words: pa.Array) -> Ragged:
         return Ragged.stack([encode_some(*w) for w in in_portions(words, limit=_BYTES_PER_CALL)])
 
     return TextEncoder(encode_words, wordwise, _SPLIT_BYTES)
+
+
+def _one_by_one(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    listed = texts.to_numpy(zero_copy_only=False).tolist()
+    encodings = tokenizer.encode_batch_fast(listed, add_special_tokens=False)
+    return Ragged.of([encoding.ids for encoding in encodings], TOKEN_ID)
+
+
+class _LineEncoder:
+    """Spares a wordwise tokenizer that marks the ends of words most of its work on plain words.
+
+    A plain word has only letters that normalising leaves alone, so it is one piece as
+    it stands. Such words go to the tokenizer's model in lines, and their ids are parted
+    again at the tokens that end a word. All other words take every step of the tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, description: dict) -> None:
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
+        letters = [c for c in map(chr, _ALPHABETS) if c.isalpha() and normalize(c) == c]
+        self._plain_word = f"^[{''.join(letters)}]+$"
+        self._lowers = normalize("A") == "a"
+
+        self._whole, self._bare = tokenizer, Tokenizer(tokenizer.model)
+        to_bytes = [
+            ByteLevel(add_prefix_space=step["add_prefix_space"], use_regex=False)
+            for step in _split_steps(description)[1:]
+        ]
+        self._bare.pre_tokenizer = Sequence([WhitespaceSplit(), *to_bytes])
+
+        ids, suffix = tokenizer.get_vocab(), description["model"]["end_of_word_suffix"]
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: pa.Array) -> Ragged:
+        lowered = pc.ascii_lower(words) if self._lowers else words
+        plain = pc.match_substring_regex(lowered, self._plain_word).to_numpy(zero_copy_only=False)
+        others = _one_by_one(self._whole, words.filter(~plain))
+        return Ragged.interleave([others, self._in_lines(lowered.filter(plain))], plain)
+
+    def _in_lines(self, words: pa.Array) -> Ragged:
+        starts = pa.array([*range(0, len(words), _WORDS_PER_LINE), len(words)], pa.int32())
+        lines = pc.binary_join(pa.ListArray.from_arrays(starts, words), " ")
+        ids = _one_by_one(self._bare, lines).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) == len(words):
+            return Ragged(ids, np.append(0, ends))
+        # A word lacks its end if the vocabulary lacks its last letter.
+        return _one_by_one(self._whole, words)
