@@ -33,6 +33,8 @@ from weirhouse.streaming.tables import AppendTable, MergeTable
 _CELL = ("sink_table", "row_key", "column_name")
 # With more routed tables, searching each record for their names costs more than parsing it.
 _MAX_SEARCHED_TABLES = 24
+# Keeps the plan the same size however many columns a rule lists.
+_COLUMNS_PER_BLOCK = 8
 
 
 def current_routes(route_changes: DataFrame) -> DataFrame:
@@ -58,27 +60,37 @@ def routed_changes(records: DataFrame, routes: DataFrame) -> DataFrame:
 
 
 def routed_cells(changes: DataFrame, routes: DataFrame) -> DataFrame:
-    """The listed columns of the routed inserts and updates.
+    """The latest value of each listed column among the routed inserts and updates.
 
-    ``seq`` is null for a column that the change does not carry, so any value
-    outranks it. A rule that lists no column gives one nameless cell, for the key.
+    A key's changes are reduced as rows, a block of columns at a time, and become
+    cells only after the shuffle. ``seq`` is null for a column that no change carries,
+    so any value outranks it. A rule that lists no column gives one nameless cell, for the key.
     """
-    row, column = F.col("data"), F.col("column_name")
-    return (
-        lookup_join(changes.where(F.col("type").isin(*UPSERTS)), routes, ["table"])
-        .withColumn("row_key", row[F.col("key")])
+    listed = F.flatten(F.collect_list("columns").over(Window.partitionBy("sink_table")))
+    rules = routes.withColumn("sink_columns", F.sort_array(F.array_distinct(listed)))
+    last = F.greatest(F.array_size("sink_columns") - 1, F.lit(0))
+    blocks = (
+        lookup_join(changes.where(F.col("type").isin(*UPSERTS)), rules, ["table"])
+        .withColumn("row_key", F.expr("data[key]"))
         .where("row_key IS NOT NULL")
-        .withColumn("column_name", F.explode_outer("columns"))
-        .select(
-            folder_name(F.col("sink_table")).alias("dimension"),
-            "layout",
-            *_CELL,
-            row[column].alias("column_value"),
-            F.when(F.array_contains(F.map_keys(row), column), F.col("seq")).alias("seq"),
-        )
+        .withColumn("block", F.explode(F.sequence(F.lit(0), last, F.lit(_COLUMNS_PER_BLOCK))))
+        .groupBy("layout", "sink_table", "row_key", "block")
+        .agg(F.array(*map(_latest_cell, range(_COLUMNS_PER_BLOCK))).alias("cells"))
+    )
+    cells = blocks.select("*", F.inline_outer(F.array_compact("cells")))
+    return cells.where("column_name IS NOT NULL OR block = 0").select(
+        folder_name(F.col("sink_table")).alias("dimension"), "layout", *_CELL, "column_value", "seq"
     )
 
 
+def _latest_cell(place: int) -> Column:
+    """Aggregates the column at a place in the block, over the changes whose rule lists it."""
+    name = f"get(sink_columns, block + {place})"
+    seq = f"IF(map_contains_key(data, {name}), seq, NULL)"
+    cell = f"struct({seq} AS seq, {name} AS column_name, data[{name}] AS column_value)"
+    return F.expr(f"max(IF(array_contains(columns, {name}), {cell}, NULL))")
+
+
 def _latest_cells(cells: DataFrame) -> DataFrame:
     return latest_per_key(cells, ["dimension", "layout", *_CELL], "seq")
 
@@ -121,8 +133,8 @@ class DimensionStore:
             altered = rules.exceptAll(self._routes.batch(batch.id - 1))
             if not altered.isEmpty():
                 whole_feed = routed_changes(DB_CHANGES.read(self.spark, archive), altered)
-                cells = cells.unionByName(routed_cells(whole_feed, altered))
-        self._cells.write(_latest_cells(cells), batch.id)
+                cells = _latest_cells(cells.unionByName(routed_cells(whole_feed, altered)))
+        self._cells.write(cells, batch.id)
 
     def cells(self) -> DataFrame:
         """All tables, as one row per table, key and listed column."""
