@@ -38,6 +38,11 @@ def unmarked_page(seed):
     return f"https://Site.example:80/{seed}", source, "\n".join([title, *paragraphs])
 
 
+def own_name(number):
+    """A class name in letters, since digits do not tell names apart."""
+    return "tag-" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
 def test_mismatches_become_optional_and_repeated_groups():
     assert wrapper_of("<h1>a</h1><p>b", "<p>c<p>d<hr><pre>e</pre>") == (
         "page[h1[#text]? p[#text]+ pre[#text]?]"
@@ -81,6 +86,32 @@ def test_wrappers_do_not_depend_on_partitions(spark):
     assert infer_wrappers(pages.repartition(7)).collect() == [found]
 
 
+def test_a_common_layout_is_learnt_after_thousands_of_rare_ones(spark, either_size):
+    rare = [
+        (f"https://site.example/t/{n}", f'<div class="{own_name(n)}"><p>Note {n}', f"Note {n}")
+        for n in range(12_000)
+    ]
+    again = [("https://site.example/again", "<article><p>Again</article>", "Again")] * 5
+    odd = [("https://site.example/none", None, ""), ("https://small.example/", "<p>One", "One")]
+    pages = frame(spark, PAGES, [*rare, *again, *odd, *map(unmarked_page, range(1, 40))])
+    assert_rows(extract_main_text(pages).select("url", "text"), pages.select("url", "expected"))
+
+
+@pytest.mark.parametrize("links", [600, 1_200])
+def test_large_pages_teach_a_later_crawl_all_their_layouts(spark, links):
+    menu = "".join(f'<div class="{own_name(n)}"><a href="/">Go</a></div>' for n in range(links))
+    rows = [("https://site.example/", "<p>Front", "Front"), *map(unmarked_page, range(1, 12))]
+    rows = [(url, menu + source, text) for url, source, text in rows]
+    wrappers, later = infer_wrappers(frame(spark, PAGES, rows[:-1])), frame(spark, PAGES, rows[-1:])
+    assert_rows(extract_main_text(later, wrappers).select("text"), later.select("expected"))
+
+
+def test_a_stretch_has_the_same_paths_once_and_repeated():
+    once, twice = (parse_page(f"<p>a<dl>{'<dt>b<dd>c' * n}</dl><p>d")[0] for n in (1, 2))
+    assert once.slots_by_path().keys() == twice.slots_by_path().keys()
+    assert len(once.slots_by_path()) == 4
+
+
 def test_furniture_and_odd_pages(spark):
     furnished = (
         "<head><title>T</title><style>p{}</style></head><header><h1>Site</h1></header>"

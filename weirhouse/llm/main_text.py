@@ -4,10 +4,15 @@ Each task reduces its pages to distinct shapes. A host's shapes are aligned into
 few partial wrappers and those into one, so no task gets a whole host and no page
 is shuffled for this. A wrapper's slots know what all pages put into them, which
 tells the template and the lists of links from the article.
+
+A wrapper that outgrows one row is kept as a row for each slot instead. Spark adds
+up what all of the host's pages put into the slot at each path, and hands every
+page the sums for its own slots.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from itertools import groupby, islice
@@ -15,12 +20,13 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from weirhouse.llm.markup import HEADINGS, parse_page, split_label
 from weirhouse.llm.rows import in_portions, map_texts, packed, text_of, unpacked
 from weirhouse.llm.wrappers import SLOT, Evidence, Pattern, align
 from weirhouse.operators.joins import lookup_join
-from weirhouse.storage import materialize
+from weirhouse.storage import materialize, materialize_measured
 
 # Elements, and words in class, id and role names, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -37,12 +43,16 @@ _ARTICLE_NAMES = frozenset("article article-body".split())
 _PROSE_TAGS = HEADINGS | frozenset("blockquote dl ol p pre ul".split())
 
 _PARTIAL_WRAPPERS = 16
+# The most that one row holds. A larger wrapper is kept slot by slot.
 _MAX_WRAPPER_NODES = 2_000
 _WRAPPERS_PER_BATCH = 256
 _TEMPLATE_PAGES = 3
 _LINK_SHARE = 0.7
 _DOMINANT_SHARE = 0.6
-_WRAPPERS = "host string, wrapper string"
+_WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.string()})
+_SLOTS = pa.schema(
+    {"host": pa.string(), "path": pa.string(), **dict.fromkeys(Evidence._fields, pa.int64())}
+)
 
 
 def host_of(url: Column | str) -> Column:
@@ -55,14 +65,19 @@ def infer_wrappers(
 ) -> DataFrame:
     """One ``wrapper`` per ``host``, inferred from all its pages, as the JSON of a pattern.
 
-    A wrapper of 2,000 nodes still gathers evidence but grows no further. What it
-    lacks of a page is aligned when that page is read, so no text is lost to this.
+    If it would have over 2,000 nodes, ``wrapper`` is null and the host has a further
+    row for every slot, with the slot's ``path`` and the ``evidence`` of all pages.
     """
     named = pages.select(host_of(url_column).alias("host"), text_of(html_column).alias("html"))
     shapes = named.mapInArrow(_distinct_shapes, "host string, shape string, wrapper string")
+    shapes = materialize(shapes)
     share = F.pmod(F.xxhash64("shape"), F.lit(_PARTIAL_WRAPPERS))
     partial = _aligned(shapes.withColumn("share", share))
-    return _aligned(partial.withColumns({"share": F.lit(0), "shape": F.col("wrapper")}))
+    merged = _aligned(partial.withColumns({"share": F.lit(0), "shape": F.col("wrapper")}))
+    merged = materialize(merged)
+    drawn = shapes.select("host", "wrapper", F.xxhash64("wrapper").alias("draw"))
+    outgrown = lookup_join(drawn, merged.where("wrapper IS NULL").select("host"), ["host"])
+    return merged.unionByName(_summed_slots(outgrown), allowMissingColumns=True)
 
 
 def extract_main_text(
@@ -87,9 +102,16 @@ def extract_main_text(
         wrappers = materialize(infer_wrappers(pages, url_column, html_column))
     # The page's hash lets a join spread a large host.
     rows = packed(pages, host=host_of(url_column), draw=F.xxhash64(url_column, html_column))
-    joined = lookup_join(rows, wrappers, ["host"], "left")
-    text = map_texts(_main_texts, "string", F.col("row")[html_column], "wrapper")
-    return unpacked(joined.withColumn("text", text), "text")
+    hosts = wrappers.where("path IS NULL").selectExpr("host", "wrapper", "wrapper IS NULL by_slot")
+    hosts, seen = materialize_measured(hosts, by_slot=F.bool_or("by_slot"))
+    joined, source = lookup_join(rows, hosts, ["host"], "left"), F.col("row")[html_column]
+    known = joined.where("by_slot IS NOT TRUE").select("row", "wrapper", F.lit("").alias("slots"))
+    if seen["by_slot"]:
+        slots = wrappers.where("path IS NOT NULL").select("host", "path", "evidence")
+        others = _with_slots(joined.where("by_slot"), source, slots)
+        known = known.union(others.select(*known.columns))
+    text = map_texts(_main_texts, "string", source, "wrapper", "slots")
+    return unpacked(known.withColumn("text", text), "text")
 
 
 def _distinct_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,33 +131,88 @@ def _aligned(patterns: DataFrame) -> DataFrame:
     arranged = patterns.repartition("host", "share").sortWithinPartitions(
         "host", "share", F.length("shape"), "shape"
     )
-    return arranged.select("host", "share", "wrapper").mapInArrow(_align_runs, _WRAPPERS)
+    runs = arranged.select("host", "share", "wrapper")
+    return runs.mapInArrow(_align_runs, from_arrow_schema(_WRAPPERS))
 
 
 def _align_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     wrappers = (
-        {"host": host, "wrapper": _generalised(Pattern.from_json(row["wrapper"]) for row in run)}
+        {"host": host, "wrapper": _generalised(row["wrapper"] for row in run)}
         for (host, _), run in groupby(rows, lambda row: (row["host"], row["share"]))
     )
     while some := [*islice(wrappers, _WRAPPERS_PER_BATCH)]:
-        yield pa.RecordBatch.from_pylist(some)
+        yield pa.RecordBatch.from_pylist(some, _WRAPPERS)
 
 
-def _generalised(patterns: Iterator[Pattern]) -> str:
-    wrapper = next(patterns)
-    for pattern in patterns:
-        wrapper.absorb(pattern, grow=wrapper.size() + pattern.size() <= _MAX_WRAPPER_NODES)
+def _generalised(patterns: Iterator[str | None]) -> str | None:
+    """The pattern that matches all of these, or ``None`` if it or one of them outgrows a row."""
+    wrapper = None
+    for stored in patterns:
+        if stored is None:
+            return None
+        if wrapper is None:
+            wrapper = Pattern.from_json(stored)
+        else:
+            wrapper.absorb(Pattern.from_json(stored))
+        if wrapper.size() > _MAX_WRAPPER_NODES:
+            return None
     return wrapper.to_json()
 
 
-def _main_texts(sources: pa.Array, wrappers: pa.Array) -> pa.Array:
+def _summed_slots(shapes: DataFrame) -> DataFrame:
+    """The ``evidence`` of all shapes for each ``host`` and ``path``, as an array of its fields."""
+
+    def agreed(name: str) -> Column:
+        return F.when((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)), F.min(name))
+
+    slots = shapes.select("host", "wrapper").mapInArrow(_slot_rows, from_arrow_schema(_SLOTS))
+    sums = map(F.sum, ("pages", "characters", "link_characters"))
+    evidence = F.array(*sums, agreed("text"), agreed("story"))
+    return slots.groupBy("host", "path").agg(evidence.alias("evidence"))
+
+
+def _slot_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for hosts, shapes in in_portions(*batch.columns):
+            rows = [
+                (host, path, *slot.evidence)
+                for host, shape in zip(hosts.to_pylist(), shapes.to_pylist())
+                for path, slot in Pattern.from_json(shape).slots_by_path().items()
+            ]
+            if rows:
+                yield pa.record_batch([*map(list, zip(*rows))], schema=_SLOTS)
+
+
+def _with_slots(rows: DataFrame, source: Column, slots: DataFrame) -> DataFrame:
+    """Add ``slots``: the host's evidence for each path that the page has, as a JSON object."""
+    key = ["host", "digest"]
+    rows = rows.withColumn("digest", F.sha2(text_of(source), 256))
+    paths = rows.select(*key, map_texts(_slot_paths, "array<string>", source).alias("paths"))
+    wanted = paths.dropDuplicates(key).select(
+        *key, F.xxhash64("digest").alias("draw"), F.explode("paths").alias("path")
+    )
+    found = lookup_join(materialize(wanted), slots, ["host", "path"]).groupBy(*key)
+    by_path = F.to_json(F.map_from_entries(F.collect_list(F.struct("path", "evidence"))))
+    return lookup_join(rows, materialize(found.agg(by_path.alias("slots"))), key, "left")
+
+
+def _slot_paths(sources: pa.Array) -> pa.Array:
+    paths = [[*parse_page(source)[0].slots_by_path()] for source in sources.to_pylist()]
+    return pa.array(paths, pa.list_(pa.string()))
+
+
+def _main_texts(sources: pa.Array, wrappers: pa.Array, slots: pa.Array) -> pa.Array:
     stored, roles, texts = wrappers.to_pylist(), _Roles(), []
     parsed = {text: Pattern.from_json(text) for text in set(stored) if text}
-    for source, wrapper in zip(sources.to_pylist(), stored):
+    for source, wrapper, by_path in zip(sources.to_pylist(), stored, slots.to_pylist()):
         page, blocks = parse_page(source)
         if wrapper:
             _take_evidence(page, parsed[wrapper])
+        elif by_path:
+            own = page.slots_by_path()
+            for path, seen in json.loads(by_path).items():
+                own[path].evidence = Evidence(*seen)
         texts.append("\n".join(blocks[block] for block in _Layout(page, roles).article_blocks()))
     return pa.array(texts, pa.string())
 

@@ -20,6 +20,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+import xxhash
+
 SLOT = "#text"
 
 _LONGEST_GROUP = 4
@@ -79,11 +81,26 @@ class Pattern:
             nodes += node.parts
         return [node for node in nodes if node.label == SLOT]
 
-    def absorb(self, other: Pattern, grow: bool = True) -> None:
-        """Generalise this pattern to match ``other`` too, which has the same label and is used up.
+    def slots_by_path(self) -> dict[str, Pattern]:
+        """Each slot under a digest of the labels that lead to it.
 
-        Without ``grow``, parts that only ``other`` has are not taken over.
+        Siblings of one label are numbered. Groups are no step on the way, so a
+        stretch has the same paths whether or not a page repeats it.
         """
+        nodes = [("", self)]
+        for path, node in nodes:
+            pending, numbers = node.parts[::-1], {}
+            while pending:
+                part = pending.pop()
+                if part.is_group:
+                    pending += part.parts[::-1]
+                else:
+                    number = numbers[part.label] = numbers.get(part.label, 0) + 1
+                    nodes.append((xxhash.xxh128_hexdigest(f"{path} {part.label} {number}"), part))
+        return {path: node for path, node in nodes if node.label == SLOT}
+
+    def absorb(self, other: Pattern) -> None:
+        """Generalise this pattern to match ``other`` too, which has its label and is used up."""
         self.optional |= other.optional
         self.repeated |= other.repeated
         if self.label == SLOT:
@@ -93,11 +110,10 @@ class Pattern:
         parts = []
         for mine, theirs in align(self, other):
             if mine and theirs:
-                mine.absorb(theirs, grow)
+                mine.absorb(theirs)
             else:
                 (mine or theirs).optional = True
-            if mine or grow:
-                parts.append(mine or theirs)
+            parts.append(mine or theirs)
         self.parts = parts
 
     def to_json(self) -> str:
