@@ -140,6 +140,18 @@ def test_furniture_and_odd_pages(spark):
     assert_rows(found.select("url", "text"), pages.select("url", "expected"))
 
 
+def test_furniture_and_template_are_told_apart_at_any_depth(spark):
+    marked = '<nav>Menu</nav><article><p>Story<div class="ad">Buy</div></article><footer>End'
+    shallow = [(None, marked, "Story"), *map(unmarked_page, range(1, 6))]
+    rows = [
+        (f"https://{depth}.example/{n}", "<div>" * depth + source, text)
+        for depth in (60, 1_500, 5_000)
+        for n, (_, source, text) in enumerate(shallow)
+    ]
+    pages = frame(spark, PAGES, rows)
+    assert_rows(extract_main_text(pages).select("url", "text"), pages.select("url", "expected"))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 

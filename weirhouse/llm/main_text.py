@@ -219,12 +219,12 @@ def _main_texts(sources: pa.Array, wrappers: pa.Array, slots: pa.Array) -> pa.Ar
 
 def _take_evidence(page: Pattern, wrapper: Pattern) -> None:
     """Match a page against a wrapper, and give its slots what the wrapper's slots know."""
-    if page.label == SLOT:
-        page.evidence = wrapper.evidence
-        return
-    for general, own in align(wrapper, page):
-        if general and own:
-            _take_evidence(own, general)
+    pairs = [(wrapper, page)]
+    for general, own in pairs:
+        if own.label == SLOT:
+            own.evidence = general.evidence
+        else:
+            pairs += filter(all, align(general, own))
 
 
 class _Roles(dict):
@@ -257,10 +257,16 @@ class _Layout:
         self.host_pages = max((slot.evidence.pages for slot in page.slots()), default=0)
         self.weights: dict[int, float] = {}
         self.landmarks: dict[str, list[Pattern]] = {"article": [], "main": []}
+        self.held: dict[int, set[str]] = {}
+        for node in reversed(page.nodes()):
+            held = self.held[id(node)] = set()
+            for part in node.parts:
+                held.add(roles[part.label])
+                held |= self.held[id(part)]
 
     def article_blocks(self) -> list[int]:
-        total = self._weigh(self.page, self.page, in_article=False)
-        nodes = [self._article(total)]
+        self._weigh()
+        nodes = [self._article(self._weight(self.page))]
         for node in nodes:
             nodes += filter(self._weight, node.parts)
         return sorted(block for node in nodes for block in node.blocks)
@@ -268,20 +274,25 @@ class _Layout:
     def _weight(self, node: Pattern) -> float:
         return self.weights.get(id(node), 0)
 
-    def _weigh(self, node: Pattern, parent: Pattern, in_article: bool) -> float:
+    def _weigh(self) -> None:
         """Note how much text of its own an average page of the host has under each node."""
-        role = self.roles[node.label]
-        if node.label == SLOT:
-            weight = self._slot_weight(node.evidence, parent)
-        elif (role == "furniture" or role == "header" and not in_article) and not self._wraps(node):
-            return 0
-        else:
-            in_article |= role == "article"
-            weight = sum(self._weigh(part, node, in_article) for part in node.parts)
-        if weight and role in self.landmarks:
-            self.landmarks[role].append(node)
-        self.weights[id(node)] = weight
-        return weight
+        kept, pending = [], [(self.page, self.page, False)]
+        while pending:
+            node, parent, in_article = pending.pop()
+            role = self.roles[node.label]
+            surrounds = role == "furniture" or role == "header" and not in_article
+            if not surrounds or self._wraps(node):
+                kept.append((node, parent, role))
+                pending += [(part, node, in_article or role == "article") for part in node.parts]
+        # Backwards, parts come in page order and before what holds them.
+        for node, parent, role in reversed(kept):
+            if node.label == SLOT:
+                weight = self._slot_weight(node.evidence, parent)
+            else:
+                weight = sum(map(self._weight, node.parts))
+            if weight and role in self.landmarks:
+                self.landmarks[role].append(node)
+            self.weights[id(node)] = weight
 
     def _slot_weight(self, seen: Evidence, parent: Pattern) -> float:
         tag = parent.label.partition(".")[0]
@@ -293,7 +304,7 @@ class _Layout:
         return 1 + (seen.characters - seen.link_characters) / seen.pages
 
     def _holds(self, node: Pattern, role: str) -> bool:
-        return any(self.roles[part.label] == role or self._holds(part, role) for part in node.parts)
+        return role in self.held[id(node)]
 
     def _wraps(self, node: Pattern) -> bool:
         """Whether what looks like furniture, such as a form, lies around the whole article."""

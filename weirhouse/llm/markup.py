@@ -53,8 +53,6 @@ _ENDS = {
 }
 # Without a name these say nothing, so their first child tells them apart.
 _ANONYMOUS = frozenset("div section table td tr".split())
-# Deeper elements still break the text into blocks, but do not nest in the pattern.
-_MAX_DEPTH = 48
 
 
 def parse_page(source: str) -> tuple[Pattern, list[str]]:
@@ -94,11 +92,11 @@ class _PageBuilder:
         self.link_sizes: list[int] = []
         self.titles: list[str] = []
         self.open_tags, self.open_nodes = [""], [Pattern("page")]
+        self.open_counts = dict.fromkeys(_BLOCKS, 0)
         self.pieces: list[str] = []
         self.link_size = 0
         self.in_link = False
         self.control: str | None = None
-        self.too_deep = 0
 
     def add_text(self, text: str) -> None:
         if self.control is None:
@@ -152,23 +150,20 @@ class _PageBuilder:
     def _open(self, tag: str, attributes: str) -> None:
         while self.open_tags[-1] == "p" or self.open_tags[-1] in _ENDS.get(tag, ()):
             self._pop()
-        if len(self.open_tags) > _MAX_DEPTH:
-            self.too_deep += tag == self.open_tags[-1]
-            return
+        self.open_counts[tag] += 1
         self.open_tags.append(tag)
         self.open_nodes.append(Pattern(_label(tag, attributes) if attributes else tag))
 
     def _close(self, tag: str) -> None:
-        if self.too_deep and tag == self.open_tags[-1]:
-            self.too_deep -= 1
-        elif tag in self.open_tags:
+        if self.open_counts[tag]:
             while self._pop() != tag:
                 pass
 
     def _pop(self) -> str:
         """End the innermost element. One without any text leaves no trace."""
         tag, node = self.open_tags.pop(), self.open_nodes.pop()
-        self.too_deep, self.in_link = 0, False
+        self.open_counts[tag] -= 1
+        self.in_link = False
         if node.parts:
             if node.label in _ANONYMOUS:
                 node.label += ">" + split_label(node.parts[0].label)[0]

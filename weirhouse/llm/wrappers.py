@@ -11,6 +11,8 @@ Aligning two patterns and resolving their mismatches gives one that matches both
 A *wrapper* is the pattern that results from all pages of a host. See Crescenzi,
 Mecca and Merialdo, "RoadRunner: Towards Automatic Data Extraction from Large Web
 Sites" (2001).
+
+Unclosed tags can nest a page thousands deep, so nothing here walks it by recursion.
 """
 
 from __future__ import annotations
@@ -62,24 +64,38 @@ class Pattern:
     blocks: list[int] = field(default_factory=list)
 
     def __str__(self) -> str:
-        times = ("", "+", "?", "*")[2 * self.optional + self.repeated]
-        if self.label == SLOT:
-            return SLOT + times
-        inner = " ".join(map(str, self.parts))
-        return f"({inner}){times}" if self.is_group else f"{self.label}[{inner}]{times}"
+        pieces, pending = [], [self]
+        while pending:
+            node = pending.pop()
+            if isinstance(node, str):
+                pieces.append(node)
+                continue
+            times = ("", "+", "?", "*")[2 * node.optional + node.repeated]
+            if node.label == SLOT:
+                pieces.append(SLOT + times)
+                continue
+            opening, closing = "()" if node.is_group else (f"{node.label}[", "]")
+            pieces.append(opening)
+            pending.append(closing + times)
+            pending += [item for part in reversed(node.parts) for item in (" ", part)][1:]
+        return "".join(pieces)
 
     @property
     def is_group(self) -> bool:
         return self.label[0] == "("
 
-    def size(self) -> int:
-        return 1 + sum(part.size() for part in self.parts)
-
-    def slots(self) -> list[Pattern]:
+    def nodes(self) -> list[Pattern]:
+        """This node and all below it, level by level."""
         nodes = [self]
         for node in nodes:
             nodes += node.parts
-        return [node for node in nodes if node.label == SLOT]
+        return nodes
+
+    def size(self) -> int:
+        return len(self.nodes())
+
+    def slots(self) -> list[Pattern]:
+        return [node for node in self.nodes() if node.label == SLOT]
 
     def slots_by_path(self) -> dict[str, Pattern]:
         """Each slot under a digest of the labels that lead to it.
@@ -101,34 +117,41 @@ class Pattern:
 
     def absorb(self, other: Pattern) -> None:
         """Generalise this pattern to match ``other`` too, which has its label and is used up."""
-        self.optional |= other.optional
-        self.repeated |= other.repeated
-        if self.label == SLOT:
-            self.blocks += other.blocks
-            self.evidence = self.evidence and self.evidence.joined(other.evidence)
-            return
-        parts = []
-        for mine, theirs in align(self, other):
-            if mine and theirs:
-                mine.absorb(theirs)
-            else:
-                (mine or theirs).optional = True
-            parts.append(mine or theirs)
-        self.parts = parts
+        pairs = [(self, other)]
+        for node, like in pairs:
+            node.optional |= like.optional
+            node.repeated |= like.repeated
+            if node.label == SLOT:
+                node.blocks += like.blocks
+                node.evidence = node.evidence and node.evidence.joined(like.evidence)
+                continue
+            parts = []
+            for mine, theirs in align(node, like):
+                if mine and theirs:
+                    pairs.append((mine, theirs))
+                else:
+                    (mine or theirs).optional = True
+                parts.append(mine or theirs)
+            node.parts = parts
 
     def to_json(self) -> str:
-        def fields(node: Pattern) -> list:
-            return [node.label, node.parts, int(node.optional), int(node.repeated), node.evidence]
-
-        return json.dumps(self, default=fields, separators=(",", ":"))
+        """The nodes level by level, each with the number of its parts."""
+        fields = [
+            [node.label, len(node.parts), int(node.optional), int(node.repeated), node.evidence]
+            for node in self.nodes()
+        ]
+        return json.dumps(fields, separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> Pattern:
-        def node(label: str, parts: list, optional: int, repeated: int, seen: list) -> Pattern:
-            inner = [node(*part) for part in parts]
-            return cls(label, inner, bool(optional), bool(repeated), seen and Evidence(*seen))
-
-        return node(*json.loads(text))
+        fields, start = json.loads(text), 1
+        nodes = [
+            cls(label, [], bool(optional), bool(repeated), seen and Evidence(*seen))
+            for label, _, optional, repeated, seen in fields
+        ]
+        for node, (_, count, *_) in zip(nodes, fields):
+            node.parts, start = nodes[start : start + count], start + count
+        return nodes[0]
 
 
 def fold_repeats(parts: list[Pattern]) -> list[Pattern]:
