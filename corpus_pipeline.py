@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.llm import queries
 from weirhouse.llm.language_id import drop_unidentified
-from weirhouse.llm.mixing import mix_sources
 from weirhouse.llm.simhash import drop_near_duplicates
 from weirhouse.llm.toxicity import drop_toxic, fit_toxicity
 from weirhouse.storage import materialize
@@ -35,7 +34,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the sources that exceed their target weight. Null is a source like any other."""
-    return mix_sources(docs, queries.single_pass_recipe(), epoch_column=None)
+    return queries.mix_documents(docs, queries.single_pass_recipe(), epoch_column=None)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

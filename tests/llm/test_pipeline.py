@@ -1,8 +1,13 @@
+from collections import Counter
+
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose, with_clashing_columns
 from tests.support import frame
+from weirhouse.llm import queries
+from weirhouse.llm.tokenizer_files import read_tokenizer
 from weirhouse.storage import materialize
 
 
@@ -36,6 +41,23 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert sorted(kept[5], key=str) == sorted(kept[4], key=str)
 
 
+@pytest.mark.parametrize("single_pass", [False, True])
+def test_sources_of_equal_weight_give_equally_many_tokens(spark, tmp_path, single_pass):
+    # Made-up texts, half of them in a script without spaces.
+    spaced = [(n, "word " * 30, "en", "src0") for n in range(100)]
+    unspaced = [(n, "山川" * 8, "en", "src1") for n in range(100, 200)]
+    docs, folder = store(spark, tmp_path, spaced + unspaced, []), str(tmp_path)
+    if single_pass:
+        mixed = corpus_pipeline.mixed(spark, docs, folder)
+    else:
+        mixed = queries.source_mixture(spark, folder)
+
+    tokenizer, tokens = Tokenizer.from_str(read_tokenizer(queries.TOKENIZER)), Counter()
+    for source, text in mixed.select("source", "text").collect():
+        tokens[source] += len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+    assert tokens["src0"] > 0 and tokens["src1"] == pytest.approx(tokens["src0"], rel=0.02)
+
+
 @pytest.mark.parametrize("documents", [[], [(1, "alone", "en", "src0")]])
 def test_a_corpus_of_one_document_or_none(spark, tmp_path, documents):
     store(spark, tmp_path, documents, [])

@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -50,9 +51,11 @@ def test_a_command_stores_the_digests_of_the_round_trip(
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 
 
-def test_the_mixture_has_the_target_shares_of_languages(spark, data_dir):
+def test_the_mixture_has_the_target_shares_of_languages(spark, data_dir, tokenizer):
     mixed = queries.source_mixture(spark, str(Path(data_dir).with_name("sf0.1")))
-    sizes = mixed.selectExpr("lang", r"size(split(text, '\\s+')) AS words").groupBy("lang").sum()
-    words = dict(sizes.collect())
-    shares = {language: count / sum(words.values()) for language, count in words.items()}
+    rows, tokens = mixed.select("lang", "text").collect(), Counter()
+    encodings = tokenizer.encode_batch([row.text or "" for row in rows], add_special_tokens=False)
+    for row, encoding in zip(rows, encodings):
+        tokens[row.lang] += len(encoding) + 1
+    shares = {language: count / tokens.total() for language, count in tokens.items()}
     assert shares == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=0.02)

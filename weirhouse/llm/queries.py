@@ -17,10 +17,11 @@ from weirhouse.llm.embedding_dedup import embedding_groups
 from weirhouse.llm.language_id import LanguageModel, fit_languages, language_of
 from weirhouse.llm.main_text import extract_main_text
 from weirhouse.llm.mixing import Level, Recipe, mix_sources
+from weirhouse.llm.rows import small_batches
 from weirhouse.llm.sharding import assign_shards, links_within_groups
 from weirhouse.llm.simhash import simhash_groups
 from weirhouse.llm.token_files import read_token_files, write_token_files
-from weirhouse.llm.tokenizer_files import read_tokenizer
+from weirhouse.llm.tokenizer_files import read_tokenizer, token_count
 from weirhouse.llm.toxicity import DEFAULT_THRESHOLD, fit_toxicity, rate_toxicity
 from weirhouse.storage import materialize, scratch_dir
 
@@ -81,6 +82,13 @@ def single_pass_recipe() -> Recipe:
     return replace(training_recipe(), share=0.8, max_epochs=1)
 
 
+def mix_documents(docs: DataFrame, recipe: Recipe, epoch_column: str | None = "epoch") -> DataFrame:
+    """Mix by the tokens that a model reads: each document's ids, and the one that ends it."""
+    tokens = token_count("text", read_tokenizer(TOKENIZER)) + 1
+    with small_batches(docs.sparkSession):
+        return mix_sources(docs, recipe, tokens=tokens, epoch_column=epoch_column)
+
+
 def encode_documents(docs: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, with their number, their digest and that of their text."""
     coded = round_trip(docs.select("doc_id", "text"), BpeCodec.from_json(read_tokenizer(TOKENIZER)))
@@ -156,7 +164,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select and repeat documents to meet the target weights of domains and languages."""
-    return mix_sources(load_table(spark, data_dir, "documents"), training_recipe())
+    return mix_documents(load_table(spark, data_dir, "documents"), training_recipe())
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from weirhouse.llm.arrays import Ragged, portions
-from weirhouse.llm.rows import in_portions
+from weirhouse.llm.rows import in_portions, text_of
 from weirhouse.llm.word_memo import TOKEN_ID, WordMemo
 
 # Split patterns that neither match white space nor look across it, and part letters from marks.
@@ -127,6 +129,18 @@ def library_encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(encode_words, wordwise, _SPLIT_BYTES)
 
 
+def token_count(text: Column | str, tokenizer_json: str) -> Column:
+    """The number of ids that the tokenizer makes of the whole text. A null text has none."""
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = library_encoder(tokenizer_json)
+        for texts in batches:
+            lengths = [ids.lengths for ids in encoder.encode(texts)]
+            yield pa.array(np.concatenate([np.empty(0, np.int64), *lengths]))
+
+    return F.arrow_udf(count, "bigint")(text_of(text))
+
+
 def _one_by_one(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     listed = texts.to_numpy(zero_copy_only=False).tolist()
     encodings = tokenizer.encode_batch_fast(listed, add_special_tokens=False)
