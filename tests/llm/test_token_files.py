@@ -1,4 +1,6 @@
 import json
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,37 @@ def test_repeats_shrink_whatever_the_vocabulary(vocabulary, length):
     assert np.array_equal(Grammar.from_bytes(grammar.to_bytes()).expand(), ids)
 
 
+def most_uses(sequence):
+    """How often the most frequent pair occurs without overlapping itself."""
+    uses, ends = Counter(), {}
+    for place, pair in enumerate(pairwise(sequence.tolist())):
+        if ends.get(pair) != place:
+            uses[pair] += 1
+            ends[pair] = place + 1
+    return max(uses.values(), default=0)
+
+
+@given(PHRASES)
+def test_no_pair_worth_a_rule_is_left(phrases):
+    ids = np.array([token for phrase, times in phrases for token in phrase * times], np.uint32)
+    assert most_uses(compress(ids).sequence) < 4
+
+
+def test_a_passage_is_replaced_however_small_its_share():
+    noise = np.random.default_rng(1).integers(20_000, size=200_000, dtype=np.uint32)
+    ids = np.concatenate([np.append(some, noise[:256]) for some in np.split(noise, 8)])
+    grammar = compress(ids)
+    assert len(grammar.sequence) == len(noise) - 255 + 8
+    assert np.array_equal(grammar.expand(), ids)
+
+
+def test_rules_go_beyond_16_bits_where_that_saves_room():
+    ids = np.tile(np.random.default_rng(1).integers(30_000, size=90_000, dtype=np.uint32), 24)
+    grammar = Grammar.from_bytes(compress(ids).to_bytes())
+    assert most_uses(grammar.sequence) < 4
+    assert np.array_equal(grammar.expand(), ids)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_files_hold_what_the_library_makes_of_whole_texts(spark, tmp_path, name):
     rows = [(n * 7 % 400, prose(n, n % 50), "en", "web") for n in range(400)] + odd_documents()

@@ -17,8 +17,6 @@ from weirhouse.llm.arrays import offsets_of
 # A rule takes about the room of this many symbols, so rarer pairs are not worth one.
 _LEAST_USES = 4
 _PAIRS_PER_PASS = 16_000
-# A pass costs the same however little it finds, so they end with one that saves less than this.
-_LEAST_SAVING = 0.02
 _SLOT_BITS = 19
 _NOT_CHOSEN = 0x7FFF
 
@@ -71,33 +69,97 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs while that pays, and until symbols would outgrow their width."""
+    """Replace pairs until none is frequent enough to be worth a rule.
+
+    Rules beyond what 16 bits can name double the room of every symbol, so they
+    are kept only if the grammar is smaller with them.
+    """
     is_used = np.bincount(ids) > 0
     alphabet = np.flatnonzero(is_used).astype(np.uint32)
-    symbol = np.dtype("<u2" if len(alphabet) <= 2**15 else "<u4")
-    sequence = (np.cumsum(is_used) - 1).astype(symbol).take(ids)
-    # A pair is its two symbols read as one number of twice the width.
-    pairs = np.empty(0, f"<u{2 * symbol.itemsize}")
-    lengths = np.ones(len(alphabet), np.uint32)
-    pays = True
-    while pays and len(sequence) > _LEAST_USES and len(lengths) <= np.iinfo(symbol).max:
-        neighbours = np.ndarray(len(sequence) - 1, pairs.dtype, sequence, 0, sequence.strides)
-        chosen = _most_frequent(neighbours)
+    sequence = (np.cumsum(is_used) - 1).astype(np.uint32).take(ids)
+    grammar = Grammar(alphabet, np.empty((0, 2), np.uint32), np.ones_like(alphabet), sequence)
+    if len(alphabet) > 2**15:
+        return _Pairing(grammar, "<u4").finished()
+    narrow = _Pairing(grammar, "<u2").finished()
+    if len(narrow.lengths) < np.iinfo(np.uint16).max:
+        return narrow
+    return min(narrow, _Pairing(narrow, "<u4").finished(), key=lambda one: len(one.to_bytes()))
+
+
+class _Pairing:
+    """Adds rules to a grammar, in symbols of one width. The last of them, ``gap``, is no name."""
+
+    def __init__(self, grammar: Grammar, symbol: str) -> None:
+        self.symbol, self.gap = np.dtype(symbol), np.iinfo(symbol).max
+        self.alphabet, self.lengths = grammar.alphabet, grammar.lengths
+        self.sequence = grammar.sequence.astype(symbol)
+        # A pair is its two symbols read as one number of twice the width.
+        self.pairs = grammar.rules.astype(symbol).ravel().view(f"<u{2 * self.symbol.itemsize}")
+
+    def finished(self) -> Grammar:
+        sequence = self.sequence
+        while len(sequence) > _LEAST_USES:
+            neighbours = self._neighbours(sequence)
+            if not len(chosen := _most_frequent(neighbours, self.gap)):
+                break
+            if len(chosen) < _PAIRS_PER_PASS:
+                kept = self._replace_in_stretches(sequence, neighbours, chosen)
+            else:
+                kept = self._replace(sequence, neighbours, chosen)
+            if len(kept) == len(sequence):
+                break
+            sequence = sequence.take(kept)
+        rules = self.pairs.view(self.symbol).reshape(-1, 2)
+        return Grammar(self.alphabet, rules, self.lengths, sequence)
+
+    def _neighbours(self, sequence: np.ndarray) -> np.ndarray:
+        """The pair at each place. In a run of one symbol they overlap, so every second is a gap."""
+        pairs = np.ndarray(len(sequence) - 1, self.pairs.dtype, sequence, 0, sequence.strides)
+        pairs, twins = pairs.copy(), np.flatnonzero(sequence[1:] == sequence[:-1])
+        run_starts = np.maximum.accumulate(np.where(np.diff(twins, prepend=-2) > 1, twins, 0))
+        pairs[twins[(twins - run_starts) % 2 == 1]] = self.gap
+        return pairs
+
+    def _replace_in_stretches(
+        self, sequence: np.ndarray, neighbours: np.ndarray, chosen: np.ndarray
+    ) -> np.ndarray:
+        """Given all frequent pairs, run passes on only the stretches that they cover.
+
+        Late passes find little, and this way they cost little too.
+        """
+        in_slot = np.zeros(1 << _SLOT_BITS, bool)
+        in_slot[_slots(chosen)] = True
+        frequent = np.pad(in_slot.take(_slots(neighbours)), (2, 1))
+        covered = frequent[2:] | frequent[1:-1]
+        # The place after each stretch comes along, as the gap that parts it from the next.
+        places = np.flatnonzero(covered | frequent[:-2])
+        stretches = sequence.take(places)
+        stretches[~covered.take(places)] = self.gap
+        while len(chosen := _most_frequent(neighbours := self._neighbours(stretches), self.gap)):
+            kept = self._replace(stretches, neighbours, chosen)
+            if len(kept) == len(stretches):
+                break
+            stretches, places = stretches.take(kept), places.take(kept)
+        is_symbol, stays = stretches != self.gap, ~covered
+        sequence[places[is_symbol]], stays[places[is_symbol]] = stretches[is_symbol], True
+        return np.flatnonzero(stays)
+
+    def _replace(
+        self, sequence: np.ndarray, neighbours: np.ndarray, chosen: np.ndarray
+    ) -> np.ndarray:
+        """One pass: write rules over the starts of their pairs, and give the places that stay."""
         starts, ranks = _occurrences(neighbours, chosen)
-
-        names = np.zeros(len(chosen), symbol)
-        _, again, rule = np.intersect1d(chosen, pairs, assume_unique=True, return_indices=True)
-        names[again] = len(alphabet) + rule
+        # The name 0 leaves a pair as it is.
+        names, lengths = np.zeros(len(chosen), self.symbol), self.lengths
+        _, again, rule = np.intersect1d(chosen, self.pairs, assume_unique=True, return_indices=True)
+        names[again] = len(self.alphabet) + rule
         worth_it = (names == 0) & (np.bincount(ranks, minlength=len(chosen)) >= _LEAST_USES)
-        new = np.flatnonzero(worth_it)[: np.iinfo(symbol).max + 1 - len(lengths)]
+        new = np.flatnonzero(worth_it)[: self.gap - len(lengths)]
         names[new] = len(lengths) + np.arange(len(new))
-        pairs = np.append(pairs, chosen[new])
-        halves = chosen[new].view(symbol)
-        lengths = np.append(lengths, lengths[halves[0::2]] + lengths[halves[1::2]])
-
-        shorter = _replaced(sequence, starts, names.take(ranks))
-        sequence, pays = shorter, len(shorter) < (1 - _LEAST_SAVING) * len(sequence)
-    return Grammar(alphabet, pairs.view(symbol).reshape(-1, 2), lengths, sequence)
+        self.pairs = np.append(self.pairs, chosen[new])
+        halves = chosen[new].view(self.symbol)
+        self.lengths = np.append(lengths, lengths[halves[0::2]] + lengths[halves[1::2]])
+        return _replaced(sequence, starts, names.take(ranks))
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
@@ -105,13 +167,15 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
     return (pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))) >> (bits - _SLOT_BITS)
 
 
-def _most_frequent(neighbours: np.ndarray) -> np.ndarray:
+def _most_frequent(neighbours: np.ndarray, gap: int) -> np.ndarray:
     """The pairs to replace in one pass, the most frequent first."""
     ordered = np.sort(neighbours)
     reach = _LEAST_USES - 1
     repeats = ordered[reach:][ordered[reach:] == ordered[:-reach]]
     stops = np.append(np.flatnonzero(repeats[1:] != repeats[:-1]) + 1, len(repeats))[: len(repeats)]
     pairs, counts = repeats[stops - 1], np.diff(stops, prepend=0)
+    is_whole = (pairs & gap != gap) & (pairs >> gap.bit_length() != gap)
+    pairs, counts = pairs[is_whole], counts[is_whole]
     # Ties are shuffled. In sorted order each pair of a repeated passage would yield to the next.
     return pairs[np.lexsort([_slots(pairs), -counts])[:_PAIRS_PER_PASS]]
 
@@ -123,21 +187,18 @@ def _occurrences(neighbours: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray
     rank_in_slot = np.full(1 << _SLOT_BITS, _NOT_CHOSEN, np.uint16)
     rank_in_slot[slots] = holders
     ranks = rank_in_slot.take(_slots(neighbours))
-    # In a run of one symbol all pairs are equal, and those at even places win.
-    order = np.pad(2 * ranks, 1, constant_values=2 * _NOT_CHOSEN)
-    order[2::2] += 1
-    wins = (order[1:-1] < order[:-2]) & (order[1:-1] < order[2:]) & (ranks != _NOT_CHOSEN)
-    starts = np.flatnonzero(wins)
-    ranks = ranks.take(starts)
-    genuine = chosen.take(ranks) == neighbours[starts]
-    return starts[genuine], ranks[genuine]
+    is_stranger = chosen.take(ranks, mode="clip") != neighbours
+    ranks |= is_stranger * np.uint16(_NOT_CHOSEN)
+    order = np.pad(ranks, 1, constant_values=_NOT_CHOSEN)
+    starts = np.flatnonzero((ranks < order[:-2]) & (ranks < order[2:]))
+    return starts, ranks.take(starts)
 
 
 def _replaced(sequence: np.ndarray, starts: np.ndarray, names: np.ndarray) -> np.ndarray:
-    """Put each name in place of the pair at its start. The name 0 leaves a pair as it is."""
+    """Put each name but 0 at the start of its pair, and give the places that are still needed."""
     named = np.flatnonzero(names != 0)
     starts = starts.take(named)
     sequence[starts] = names.take(named)
     kept = np.ones(len(sequence), bool)
     kept[1:][starts] = False
-    return sequence.take(np.flatnonzero(kept))
+    return np.flatnonzero(kept)
