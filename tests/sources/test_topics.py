@@ -6,11 +6,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import ARRIVED, arriving, assert_rows, frame
+from tests.support import ARRIVED, arriving, assert_rows, delivered, frame
 from weirhouse.plans.transport.messaging import run_line_publishing, run_topic_consumer
 from weirhouse.plans.transport.records import run_shard_counts
-from weirhouse.plans.transport.transactions import committed_records
-from weirhouse.sources.feeds import SENSOR_LINES
+from weirhouse.plans.transport.transactions import committed_records, consume_topic_log
+from weirhouse.sources.feeds import SENSOR_LINES, TOPIC_LOG, TOPIC_POSITIONS
 from weirhouse.sources.topics import (
     KafkaTopic,
     Subscription,
@@ -132,3 +132,22 @@ def test_a_committed_read_skips_aborted_records_and_stops_at_an_open_transaction
     entries = frame(spark, "shard int, shard_offset bigint, kind string, txn_id bigint", rows)
     visible = committed_records(entries).select("shard", "shard_offset")
     assert_rows(visible, [(0, 1), (0, 2), (1, 9)])
+
+
+@pytest.mark.parametrize(
+    "start, committed, unchecked",
+    [
+        ("earliest", [0, 1, 3], [0, 1, 3, 4, 7]),
+        ("latest", [1, 3], [4, 7]),
+        ("committed", [3], [3, 4, 7]),
+    ],
+)
+def test_start_and_isolation_decide_what_a_log_gives(spark, tmp_path, start, committed, unchecked):
+    entries = {0: ("record", None), 1: ("record", 1), 3: ("record", None), 4: ("record", 2)}
+    entries |= {5: ("commit", 1), 6: ("abort", 2), 7: ("record", 3)}
+    rows = [(offset, ARRIVED, 0, offset, *entry, None, None) for offset, entry in entries.items()]
+    log = delivered(TOPIC_LOG, rows, tmp_path)
+    positions = delivered(TOPIC_POSITIONS, [(0, ARRIVED, "readers", 0, 2)], tmp_path)
+    for committed_only, offsets in ((True, committed), (False, unchecked)):
+        read = consume_topic_log(spark, log, positions, "readers", start, committed_only, 3)
+        assert_rows(read.select("shard_offset"), zip(offsets))

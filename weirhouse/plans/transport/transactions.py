@@ -50,6 +50,39 @@ def report_group_backlog(
     return unread.select("shard", "shard_offset", "seq", "msg_key", "body")
 
 
+def consume_topic_log(
+    spark: SparkSession,
+    log: str,
+    positions: str,
+    group: str,
+    start: str = "committed",
+    committed_only: bool = True,
+    joined_after: int | None = None,
+) -> DataFrame:
+    """The records that a reader gets from the ``earliest``, ``latest`` or ``committed`` position.
+
+    ``committed`` is where ``group`` left off. ``latest`` is where each shard ended when
+    the reader joined: after the entry whose ``seq`` is ``joined_after``, or else after
+    all. For a reader of committed data, a transaction then open holds that end back.
+    """
+    if start not in ("earliest", "latest", "committed"):
+        raise ValueError(f"start must be 'earliest', 'latest' or 'committed', not {start!r}")
+    if start == "committed":
+        return report_group_backlog(spark, log, positions, group, committed_only)
+
+    def visible(entries: DataFrame) -> DataFrame:
+        return committed_records(entries) if committed_only else entries.where("kind = 'record'")
+
+    entries = TOPIC_LOG.read(spark, log).where("shard_offset IS NOT NULL")
+    records = visible(entries)
+    if start == "latest":
+        earlier = entries if joined_after is None else entries.where(F.col("seq") <= joined_after)
+        missed = visible(earlier).groupBy("shard").agg(F.max("shard_offset").alias("missed"))
+        placed = lookup_join(records, materialize(missed), ["shard"], "left")
+        records = placed.where("missed IS NULL OR shard_offset > missed")
+    return records.select("shard", "shard_offset", "seq", "msg_key", "body")
+
+
 def committed_group_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The committed records that the warehouse's reader group has not consumed yet."""
     inputs = TOPIC_LOG.path(data_dir), TOPIC_POSITIONS.path(data_dir)
