@@ -3,6 +3,10 @@
 Each stage takes all that the one before it kept, as stored Parquet, so a lost
 executor costs only tasks of the running stage. All stages but the last return
 the columns that they were given. An empty input gives an empty result.
+
+Texts reach Python in small batches throughout, since an executor keeps much of the
+memory that a stage took. A stage that is called alone leaves that batch size set,
+because its rows are computed only when the caller stores them; :func:`run` restores it.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.llm import queries
 from weirhouse.llm.language_id import drop_unidentified
+from weirhouse.llm.rows import small_batches, use_small_batches
 from weirhouse.llm.simhash import drop_near_duplicates
 from weirhouse.llm.toxicity import drop_toxic, fit_toxicity
 from weirhouse.storage import materialize
@@ -18,17 +23,20 @@ from weirhouse.storage import materialize
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what scores at or above its language's threshold. Without labels, all stay."""
+    use_small_batches(spark)
     labels = queries.load_training_labels(spark, sf_dir)
     return drop_toxic(docs, labels, fit_toxicity(docs, labels))
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit two languages equally well."""
+    use_small_batches(spark)
     return drop_unidentified(docs, queries.learn_languages(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies, and a repeated row once."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -39,6 +47,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids and digests. A null text has no ids."""
+    use_small_batches(spark)
     return queries.encode_documents(docs)
 
 
@@ -54,6 +63,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a corpus folder."""
     docs = queries.load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs

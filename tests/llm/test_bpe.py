@@ -1,4 +1,5 @@
 import json
+import tracemalloc
 from functools import partial
 
 import numpy as np
@@ -11,8 +12,9 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import DOCUMENTS, TEXTS, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of
 from weirhouse.llm import tokenizer_files
-from weirhouse.llm.bpe import BpeCodec, decode, encode, round_trip
-from weirhouse.llm.tokenizer_files import read_tokenizer
+from weirhouse.llm.arrays import Ragged
+from weirhouse.llm.bpe import BpeCodec, PairIndex, decode, encode, round_trip
+from weirhouse.llm.tokenizer_files import read_tokenizer, token_count
 from weirhouse.llm.word_memo import WordMemo
 
 
@@ -45,6 +47,36 @@ def test_forgetting_words_changes_nothing(both, monkeypatch):
     assert found == [library_ids(library, text) for text in texts]
 
 
+def test_filing_pairs_a_few_at_a_time_changes_nothing(both, monkeypatch):
+    codec, library = both
+    monkeypatch.setattr("weirhouse.llm.bpe._PAIRS_AT_ONCE", 7)
+    texts = [prose(1, 50), "a" * 41, "!" * 30]
+    found = [ids.tolist() for some in codec.encoder().encode(pa.array(texts)) for ids in some]
+    assert found == [library_ids(library, text) for text in texts]
+
+
+def test_building_an_index_takes_little_more_room_than_keeping_it(both):
+    codec, _ = both
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z"), 1_000_000)
+    words = Ragged.with_lengths(codec.letter_ids[0][letters], [10] * 100_000)
+    tracemalloc.start()
+    try:
+        index = PairIndex(words, codec.merges)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert index.active_ranks and peak < 1.5 * kept
+
+
+def test_tasks_that_encode_or_count_release_their_memory(spark, tmp_path, monkeypatch):
+    for module in ("bpe", "tokenizer_files"):
+        monkeypatch.setattr(f"weirhouse.llm.{module}.release_memory", (tmp_path / module).touch)
+    description, texts = read_tokenizer("word_bpe_49k.json"), frame(spark, "text string", [("a",)])
+    texts.select(encode(BpeCodec.from_json(description), "text")).collect()
+    texts.select(token_count("text", description)).collect()
+    assert {path.name for path in tmp_path.iterdir()} == {"bpe", "tokenizer_files"}
+
+
 @pytest.mark.parametrize("rows", [[], odd_documents()])
 def test_odd_rows_are_encoded_and_decoded_as_by_the_library(spark, both, rows):
     codec, library = both

@@ -1,15 +1,19 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose, with_clashing_columns
-from tests.support import frame
+from tests.support import configured, frame
 from weirhouse.llm import queries
+from weirhouse.llm.rows import in_portions
 from weirhouse.llm.tokenizer_files import read_tokenizer
 from weirhouse.storage import materialize
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def store(spark, folder, documents, labels):
     docs = with_clashing_columns(frame(spark, DOCUMENTS, documents))
@@ -63,3 +67,26 @@ def test_a_corpus_of_one_document_or_none(spark, tmp_path, documents):
     store(spark, tmp_path, documents, [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.select("doc_id", "n_tokens").collect() == [(1, 1)] * len(documents)
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_takes_a_large_partition_in_small_batches(spark, tmp_path, monkeypatch, name):
+    def bounded(*columns, **limit):
+        if TaskContext.get() is not None and columns[0].nbytes > 4_500_000:
+            raise MemoryError(f"a batch of {columns[0].nbytes} bytes")
+        return in_portions(*columns, **limit)
+
+    monkeypatch.setattr("weirhouse.llm.rows.in_portions", bounded)
+    monkeypatch.setattr("weirhouse.llm.tokenizer_files.in_portions", bounded)
+    documents = [(seed, prose(seed, 50).ljust(100_000), "en", "src0") for seed in range(60)]
+    docs = store(spark, tmp_path, documents, [(seed, seed % 2) for seed in range(60)])
+    with configured(spark, {BATCH_BYTES: "64MB"}):
+        stage = dict(corpus_pipeline.STAGES)[name]
+        assert materialize(stage(spark, materialize(docs.coalesce(1)), str(tmp_path))).count() > 0
+
+
+def test_a_run_restores_the_batch_size_of_the_session(spark, tmp_path):
+    store(spark, tmp_path, [], [])
+    with configured(spark, {BATCH_BYTES: "32MB"}):
+        corpus_pipeline.run(spark, str(tmp_path))
+        assert spark.conf.get(BATCH_BYTES) == "32MB"

@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from weirhouse.llm.arrays import Ragged
-from weirhouse.llm.rows import in_portions, text_of
+from weirhouse.llm.rows import in_portions, release_memory, text_of
 from weirhouse.llm.tokenizer_files import TextEncoder, is_wordwise
 from weirhouse.llm.word_memo import TOKEN_ID
 
 _NO_RANK = -1
 # One index covers the new words of this much text, which bounds a task's memory.
 _INDEXED_BYTES = 6_000_000
+# Filing a pair takes several times the room that the index then needs for it.
+_PAIRS_AT_ONCE = 1 << 17
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
@@ -86,7 +88,8 @@ class PairIndex:
         self.rank_at = np.full_like(places, _NO_RANK)
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._file(places[:-1])
+        for first in range(0, len(places) - 1, _PAIRS_AT_ONCE):
+            self._file(places[:-1][first : first + _PAIRS_AT_ONCE])
 
     def merge_all(self) -> Ragged:
         """Apply every rank that occurs, and give each word's ids."""
@@ -304,5 +307,7 @@ def _map_ids(
         encoder = codec.encoder()
         for texts in batches:
             yield from map(finish, encoder.encode(texts))
+        del encoder
+        release_memory()
 
     return F.arrow_udf(apply, returns).asNondeterministic()(text_of(text))

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from weirhouse.llm.arrays import Ragged, portions
-from weirhouse.llm.rows import in_portions, text_of
+from weirhouse.llm.rows import in_portions, release_memory, text_of
 from weirhouse.llm.word_memo import TOKEN_ID, WordMemo
 
 # Split patterns that neither match white space nor look across it, and part letters from marks.
@@ -137,6 +137,8 @@ def token_count(text: Column | str, tokenizer_json: str) -> Column:
         for texts in batches:
             lengths = [ids.lengths for ids in encoder.encode(texts)]
             yield pa.array(np.concatenate([np.empty(0, np.int64), *lengths]))
+        del encoder
+        release_memory()
 
     return F.arrow_udf(count, "bigint")(text_of(text))
 
